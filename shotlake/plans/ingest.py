@@ -116,12 +116,14 @@ def archives_to_event_tables(
     def load(dataset: str) -> DataFrame:
         chunks = archives.csv_chunks(spread(payloads.where(payloads.dataset == dataset), "source_id", "name"))
         table = store.table(f"events/{dataset}", partition_by=[VERDICT])
-        table.write(csv_bodies.typed_records(chunks, StructType.fromDDL(schemas[dataset])))
+        files = chunks.withColumnsRenamed({"name": "archive_name", "url": "archive_url"})
+        table.write(csv_bodies.typed_records(files, StructType.fromDDL(schemas[dataset])))
         return table.read()
 
     tables = run_together(spark, *(partial(load, dataset) for dataset in schemas))
     events = stack(tables)
-    store.report("unreadable_event_archives").write(quarantined(events).select("source_id", "name", "url", "reason"))
+    unreadable = quarantined(events).select("source_id", "archive_name", "archive_url", "reason")
+    store.report("unreadable_event_archives").write(unreadable)
     columns = dict.fromkeys(name for ddl in schemas.values() for name in StructType.fromDDL(ddl).names)
     return accepted(events).select("source_id", "dataset", "season", "playoffs", *columns)
 

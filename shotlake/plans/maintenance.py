@@ -35,6 +35,7 @@ class CurrentShots:
 
     def __init__(self, store: Store):
         self.table = store.keyed_table("current_shots", SHOT_KEY)
+        self.deliveries = store.table("corrections", partition_by=[VERDICT])
 
     def start_from(self, records: DataFrame) -> None:
         """Store the current version of each raw shot, unless the table has been started already."""
@@ -45,8 +46,14 @@ class CurrentShots:
         }
         self.table.upsert(versions.current_shots(records).withColumns(origin), batch=0)
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply accepted records of delivered files. Only the shots that change are written."""
+    def receive(self, files: DataFrame) -> None:
+        """Store the files' records for the next merge. One that does not name its shot is quarantined too."""
+        unnamed = F.when(~all_present(SHOT_KEY), f"no number in {' or '.join(SHOT_KEY)}")
+        self.deliveries.write(screen(delivered_shots(files), F.coalesce("reason", unnamed)))
+
+    def merge(self) -> None:
+        """Apply the accepted records last received. Only the shots that change are written."""
+        changes = accepted(self.deliveries.read())
         winners = versions.keep_greatest(changes, SHOT_KEY, [*FILE_PRECEDENCE, "record_no", *LOCATION_COLUMNS])
         stored = self.table.lookup(changes).select(*SHOT_KEY, "action", F.struct(*FILE_PRECEDENCE).alias("origin"))
         action = F.when(F.col("action").isin("untouched", "replaced"), "replaced").otherwise("inserted")
@@ -65,12 +72,13 @@ class CurrentShots:
 
 def upsert_shot_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge delivered files of corrections and new games into the stored table of current shots."""
-    lake, store = Lake(spark, data_dir), Store(spark, out_dir)
-    shots, corrections = CurrentShots(store), store.table("corrections", partition_by=[VERDICT])
-    unnamed = F.when(~all_present(SHOT_KEY), f"no number in {' or '.join(SHOT_KEY)}")
-    records = screen(delivered_shots(lake.table("season_files")), F.coalesce("reason", unnamed))
-    run_together(spark, lambda: shots.start_from(lake.table("shot_detail")), lambda: corrections.write(records))
-    shots.merge(accepted(corrections.read()))
+    lake, shots = Lake(spark, data_dir), CurrentShots(Store(spark, out_dir))
+    run_together(
+        spark,
+        lambda: shots.start_from(lake.table("shot_detail")),
+        lambda: shots.receive(lake.table("season_files")),
+    )
+    shots.merge()
     return shots.read()
 
 

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from shotlake.functions.common import names_where
 from shotlake.functions.text import csv_fields, csv_header, csv_records, csv_value, whole_number
-from shotlake.operators.screening import is_accepted, screen
+from shotlake.operators.screening import VERDICT, is_accepted, screen
 from shotlake.operators.shots import SHOT_NUMBERS, missing_numbers
 
 SHOT_CSV_SCHEMA = """
@@ -21,6 +21,7 @@ SHOT_CSV_SCHEMA = """
     player_id bigint, team_id bigint, shot_type string"""
 NEEDED_SHOT_COLUMNS = (*SHOT_NUMBERS, "shot_type")
 
+_ADDED_COLUMNS = ("column_count", "record_no", "raw_record", "reason")
 # More records than fit into the longest string that Spark can hold.
 _ALL_RECORDS = 2**30
 
@@ -57,37 +58,38 @@ def _missing_columns(needed: Sequence[str]) -> Column:
     return names_where({name.upper(): ~F.array_contains("header", name.upper()) for name in needed})
 
 
-def _typed(field: StructField, truncate: bool) -> Column:
-    if isinstance(field.dataType, IntegralType):
-        return whole_number(F.col(field.name), field.dataType.simpleString(), truncate)
-    return F.col(field.name).try_cast(field.dataType)
+def _typed(text: Column, data_type: DataType, truncate: bool) -> Column:
+    if isinstance(data_type, IntegralType):
+        return whole_number(text, data_type.simpleString(), truncate)
+    return text.try_cast(data_type)
 
 
 def _records(files: DataFrame, schema: StructType, needed: Sequence[str], truncate: bool) -> DataFrame:
-    """One row per record, with its text as ``record`` and any ``problem`` of its whole file."""
+    """One row per record, with its ``raw_record`` and any ``reason`` to reject its whole file."""
+    passed_on = files.drop("body", "problem").columns
+    if taken := sorted({*passed_on, *_ADDED_COLUMNS, VERDICT} & {name.lower() for name in schema.names}):
+        raise ValueError(f"The column names {taken} are reserved.")
     missing = _missing_columns(needed)
-    problem = F.coalesce(
+    reason = F.coalesce(
         F.col("problem") if "problem" in files.columns else F.lit(None),
         F.when(F.array_size("header") == 0, "empty file"),
         F.when(missing != "", F.concat(F.lit("header lacks "), missing)),
     )
     indexes = F.array(*((F.array_position("header", name.upper()) - 1).cast("int") for name in schema.names))
     # The header is worked out once per file, before the records multiply the rows.
-    layouts = (
-        files.withColumn("header", csv_header(F.col("body")))
-        .withColumns({"problem": problem, "column_count": F.array_size("header"), "indexes": indexes})
-        .drop("header")
-    )
-    texts = {name: csv_value(F.col("fields"), F.col("indexes")[at]) for at, name in enumerate(schema.names)}
+    layout = {"reason": reason, "column_count": F.array_size("header"), "indexes": indexes}
+    texts = {f"text_{at}": csv_value(F.col("fields"), F.col("indexes")[at]) for at in range(len(schema))}
+    values = [_typed(F.col(text), field.dataType, truncate).alias(field.name) for text, field in zip(texts, schema)]
     return (
-        layouts.select(*layouts.drop("body").columns, F.posexplode_outer(_below_header()).alias("record_no", "record"))
-        .withColumns({"record_no": F.col("record_no") + 1, "fields": csv_fields(F.col("record"))})
+        files.withColumn("header", csv_header(F.col("body")))
+        .withColumns(layout)
+        .select(*passed_on, *layout, F.posexplode_outer(_below_header()).alias("record_no", "raw_record"))
+        .withColumns({"record_no": F.col("record_no") + 1, "fields": csv_fields(F.col("raw_record"))})
         .withColumns(texts)
-        .withColumns({field.name: _typed(field, truncate) for field in schema})
-        .drop("indexes", "fields")
+        .select(*passed_on, *values, *_ADDED_COLUMNS)
     )
 
 
 def _screened(records: DataFrame, record_problem: Column) -> DataFrame:
-    reason = F.coalesce("problem", F.when(F.col("record").isNull(), "no records"), record_problem)
-    return screen(records, reason).withColumn("record", F.when(~is_accepted(), F.col("record"))).drop("problem")
+    reason = F.coalesce("reason", F.when(F.col("raw_record").isNull(), "no records"), record_problem)
+    return screen(records, reason).withColumn("raw_record", F.when(~is_accepted(), F.col("raw_record")))

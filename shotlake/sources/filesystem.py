@@ -1,8 +1,15 @@
 """Listing folders and small marker files, through the same Hadoop file systems that Spark writes to."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape a path, which Spark's readers would otherwise take for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", str(path))
+
+
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 

@@ -1,10 +1,10 @@
 """The input tables. Each is ``NAME.parquet`` in the data folder: one file or a folder of files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shotlake.sources.filesystem import literal_path
+
 # Timestamps carry no zone and mean UTC.
 SCHEMAS = {
     "shot_detail": """
@@ -47,22 +47,16 @@ class SchemaError(ValueError):
     """A table or file does not have the declared columns."""
 
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema. Further stored columns are ignored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(_input_path(data_dir, name))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
-    # A file stream takes a folder or a pattern, but not a file. This pattern matches either layout.
-    folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(data_dir))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    # A file stream takes a folder or a pattern, but not a file. This pattern matches either layout.
+    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
 
 
 def validate_input(spark: SparkSession, data_dir: str, name: str) -> None:
@@ -70,7 +64,7 @@ def validate_input(spark: SparkSession, data_dir: str, name: str) -> None:
 
     A scan alone would read an absent column as null and so silently discard every row.
     """
-    stored = dict(spark.read.parquet(input_path(data_dir, name)).dtypes)
+    stored = dict(spark.read.parquet(_input_path(data_dir, name)).dtypes)
     stored = {column.lower(): data_type for column, data_type in stored.items()}
     problems = []
     for field in StructType.fromDDL(SCHEMAS[name]):
@@ -81,3 +75,7 @@ def validate_input(spark: SparkSession, data_dir: str, name: str) -> None:
             problems.append(f"{field.name} is {found}, not {declared}")
     if problems:
         raise SchemaError(f"Table {name}: {'; '.join(problems)}.")
+
+
+def _input_path(data_dir: str, name: str) -> str:
+    return f"{literal_path(data_dir)}/{name}.parquet"

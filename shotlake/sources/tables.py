@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shotlake.sources.filesystem import Folder
+from shotlake.sources.filesystem import Folder, literal_path
 from shotlake.sources.formats import read_table, write_table
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -105,7 +105,8 @@ class _NumberedWrites:
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         schema = StructType.fromJson(json.loads(self._folder.read_text(f"{writes[-1].name}/{SCHEMA_FILE}")))
-        return read_table(self.spark, [f"{self.path}/{write.name}" for write in writes], schema, self._format)
+        paths = [f"{literal_path(self.path)}/{write.name}" for write in writes]
+        return read_table(self.spark, paths, schema, self._format)
 
 
 class Table(_NumberedWrites):

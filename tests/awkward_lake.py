@@ -23,7 +23,7 @@ PLAYERS = [
     (6, "Flo Bench", "Flo", "Bench", False),
     (7, 'Gil "Ace" Roe, Jr. ', "", "Roe, Jr. ", True),
     (8, None, None, None, None),
-    (9, "Cy Ábel", " Cy", "Ábel", True),
+    (9, "Cy A\u0301bel", " Cy", "A\u0301bel", True),
     (10, "Юрий 100%_\\ Шум\r\n🏀 the longest name of all", "Юрий", "", True),
     (SHARED_ID, "Hal Hawks", "Hal", "zed", True),
 ]
@@ -139,7 +139,7 @@ def _archives() -> tuple[list, list]:
     urls = [f"https://files.example/{at}?raw=true&rev=2" for at in range(len(served))]
     texts = [(source, f"{name}={url}") for (source, name, _), url in zip(served, urls)]
     texts += [(3, f"shotdetail_2014={urls[0]}"), (3, "shotdetail_2022=https://files.example/gone")]
-    texts += [(5, text) for text in (None, "", " \t\r\n", " ", "no separator", "=", "=x", "shotdetail_2023=")]
+    texts += [(5, text) for text in (None, "", " \t\r\n", "\u00a0", "no separator", "=", "=x", "shotdetail_2023=")]
     payloads = [archive_of(payload) if isinstance(payload, dict) else payload for _, _, payload in served]
     return (
         [(source, at + 1, text) for at, (source, text) in enumerate(texts)] + [(6, 1, None)],
@@ -188,7 +188,7 @@ def _files() -> list[tuple]:
 
 
 def _searches(chance: random.Random) -> list[tuple]:
-    texts = ["SEA", "sea", "a", "%", "_", ".*", "\\", "abel", "ÁBEL", "zed ", "jr. ", " ", "\t", " ", "", None, "20"]
+    texts = ["SEA", "sea", "a", "%", "_", ".*", "\\", "abel", "ÁBEL", "zed ", "jr. ", " ", "\t", "\u2003", "", None, "20"]
     texts += ["season 2016", "шум\r\n🏀", "🏀 THE LONGEST NAME OF ALL", "the longest name of al!", "hawks", "x" * 300]
     # The sessions run across the turn of an hour that some time zones skip.
     rows = []

@@ -1,20 +1,26 @@
 """Building small inputs and comparing results. Every row built here is made up for the tests."""
 
+import importlib
+import importlib.util
 import io
 import lzma
 import math
 import tarfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from shotlake.jobs import JOBS
 from shotlake.lake_sql import WITH_VIEWS
+from shotlake.sources.formats import write_table
 from shotlake.sources.inputs import SCHEMAS
 
 TWO, THREE = "2PT Field Goal", "3PT Field Goal"
@@ -101,6 +107,12 @@ def archive_of(members: dict[str, str | bytes]) -> bytes:
     return lzma.compress(tar_of(members))
 
 
+def statement_of(job: str) -> str | None:
+    """The SQL that the library keeps beside a job, if any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a data folder."""
     with duckdb.connect() as connection:
@@ -154,6 +166,21 @@ def files_below(folder: Path | str) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
+@contextmanager
+def stopping_at(table: str) -> Iterator[None]:
+    """Expect the enclosed job to stop just before its write to a path containing ``table`` counts."""
+
+    def write_and_stop(rows: DataFrame, path: str, *layout) -> None:
+        write_table(rows, path, *layout)
+        if f"/{table}" in path:
+            Path(path, "_SUCCESS").unlink()
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr("shotlake.sources.tables.write_table", write_and_stop)
+        yield
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that Spark settled on while computing the result."""
     result.toArrow()

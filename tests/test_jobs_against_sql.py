@@ -1,18 +1,9 @@
 """Every job that has a SQL statement beside it returns what DuckDB computes from that statement."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from shotlake.jobs import JOBS
-from tests.support import assert_matches_sql
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
-
+from tests.support import assert_matches_sql, statement_of
 
 STATED_JOBS = [name for name in JOBS if statement_of(name)]
 
