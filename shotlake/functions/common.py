@@ -1,7 +1,7 @@
 """Small general-purpose expressions."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -37,6 +37,14 @@ def without_noise(value: Column) -> Column:
     return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
 
 
+def fingerprint(names: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns that tells nulls apart, for comparing the few versions of one record.
+
+    Shuffling it instead of the columns is far cheaper, and two versions collide with odds of 1 in 2**64.
+    """
+    return F.xxhash64(*names, *(F.col(name).isNull() for name in names))
+
+
 def repeatable_uniform(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends only on the keys, so a retried task redraws it."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2.0**52
@@ -52,6 +60,14 @@ def literal_table(spark: SparkSession, rows: Iterable[Mapping], fields: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(literal_rows(rows, fields)))
 
 
+def with_parameters(rows: DataFrame, **values: float) -> DataFrame:
+    """Add constant columns whose values change from one pass of an iteration to the next.
+
+    A plain literal becomes part of the generated code, so every pass would compile its code anew.
+    """
+    return rows.select("*", F.inline(literal_rows([values], ", ".join(f"{name} double" for name in values))))
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matching columns by name. A column that a table lacks is null."""
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)

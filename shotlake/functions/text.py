@@ -19,20 +19,15 @@ def csv_records(body: Column) -> Column:
 
 
 def csv_fields(record: Column) -> Column:
-    """The fields of one record, still quoted. Read them with :func:`csv_value`."""
+    """The unquoted fields of one record. Most records have no quote and take a plain split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
 def csv_header(body: Column) -> Column:
     """The column names of a CSV text; an empty array if the text is null or has no record."""
     first = F.regexp_extract(body, CSV_RECORD, 0)
-    return F.when(first != "", F.transform(csv_fields(first), _unquote)).otherwise(F.array())
-
-
-def csv_value(fields: Column, index: Column) -> Column:
-    """The field at a zero-based index, unquoted; null if it is empty or absent."""
-    return F.nullif(_unquote(F.get(fields, index)), F.lit(""))
+    return F.when(first != "", csv_fields(first)).otherwise(F.array())
 
 
 def whole_number(text: Column, data_type: str, truncate: bool = False) -> Column:

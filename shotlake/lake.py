@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shotlake.operators import court_maps, efficiency, entities, reconcile, shots, totals
 from shotlake.operators.selections import ChartTables
 from shotlake.session import run_together
-from shotlake.sources.inputs import read_input, validate_input
+from shotlake.sources.inputs import SCHEMAS, present_inputs, read_input, validate_input
 
 
 @dataclass(frozen=True)
@@ -23,8 +23,11 @@ class Lake:
         return read_input(self.spark, self.data_dir, name)
 
     def validated(self, *names: str) -> "Lake":
-        """This lake, after checking the columns and types of the named tables."""
-        checks = [partial(validate_input, self.spark, self.data_dir, name) for name in names]
+        """This lake, after checking the columns and types of the named tables, or of all that it has."""
+        present = present_inputs(self.spark, self.data_dir)
+        if not present or not set(names) <= set(present):
+            raise FileNotFoundError(f"{self.data_dir} lacks the tables {sorted({*(names or SCHEMAS)} - {*present})}.")
+        checks = [partial(validate_input, self.spark, self.data_dir, name) for name in names or present]
         run_together(self.spark, *checks)
         return self
 
@@ -60,6 +63,12 @@ class Lake:
         """The registered players who occur in the summary, and so can be searched for and selected."""
         return entities.players_with_threes(self.table("players"), totals.entity_ids(self.threes()))
 
-    def chart_tables(self) -> ChartTables:
-        """The four tables behind the charts, computed from the inputs."""
-        return ChartTables(self.shooters(), self.table("teams"), self.contested(), self.shots())
+    def chart_tables(self, summary: DataFrame | None = None) -> ChartTables:
+        """The four tables behind the charts. Two derive from the summary, so a computed one saves a scan."""
+        summary = self.summary() if summary is None else summary
+        return ChartTables(
+            players=entities.players_with_threes(self.table("players"), summary),
+            teams=self.table("teams"),
+            contested=reconcile.reconcile(summary, self.hustle()),
+            shots=self.shots(),
+        )

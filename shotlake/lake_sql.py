@@ -31,10 +31,17 @@ LOCATION_COLUMNS = "loc_x, loc_y, shot_made_flag, shot_attempted_flag, player_id
 THREE_POINT_SUMS = "sum(shot_made_flag)::BIGINT AS made_3pt, sum(shot_attempted_flag)::BIGINT AS attempted_3pt"
 ACCURACY = "count(*) AS attempts, sum(shot_made_flag)::BIGINT AS made, sum(shot_made_flag) / count(*) AS pct"
 SEASON_LABEL = "season || '-' || lpad(((season + 1) % 100)::VARCHAR, 2, '0')"
+EACH_SELECTION = """unnest(['season', 'team', 'player']) AS kind,
+    unnest([season::BIGINT, team_id, player_id]) AS selected_id"""
+TREND = """count(*) AS pairs, sum(made_3pt)::BIGINT AS made_3pt, sum(attempted_3pt)::BIGINT AS attempted_3pt,
+    sum(contested_3pt)::BIGINT AS contested_3pt, sum(made_3pt) / nullif(sum(attempted_3pt), 0) AS shot_pct,
+    sum(contested_3pt) / nullif(sum(attempted_3pt), 0) AS contest_pct"""
 
 SLOPE = "CASE WHEN count(DISTINCT x) > 1 THEN regr_slope(y, x) END"
 INTERCEPT = "CASE WHEN count(DISTINCT x) > 1 THEN regr_intercept(y, x) END"
 R_SQUARED = "CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN regr_r2(y, x) END"
+FIT = f"""count(*) AS points, min(x) AS min_x, max(x) AS max_x, {without_noise(SLOPE)} AS slope,
+    {without_noise(INTERCEPT)} AS intercept, {without_noise(R_SQUARED)} AS r_squared"""
 
 WITH_VIEWS = f"""
 WITH RECURSIVE
@@ -60,13 +67,7 @@ points AS (
     SELECT *, contested_3pt / attempted_3pt AS x, made_3pt / attempted_3pt AS y
     FROM contested WHERE attempted_3pt > 0
 ),
-trend AS (
-    SELECT season, count(*) AS pairs, sum(made_3pt)::BIGINT AS made_3pt,
-        sum(attempted_3pt)::BIGINT AS attempted_3pt, sum(contested_3pt)::BIGINT AS contested_3pt,
-        sum(made_3pt) / nullif(sum(attempted_3pt), 0) AS shot_pct,
-        sum(contested_3pt) / nullif(sum(attempted_3pt), 0) AS contest_pct
-    FROM contested GROUP BY season
-),
+trend AS (SELECT season, {TREND} FROM contested GROUP BY season),
 shooters AS (SELECT * FROM players WHERE id IN (SELECT x_id FROM summary)),
 current_shots AS (
     SELECT * FROM shot_detail

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shotlake.functions.common import literal_table, sums
+from shotlake.functions.common import literal_table, sums, with_parameters
 from shotlake.functions.court import court_zone, is_on_court
 from shotlake.operators.court_maps import spot_totals, with_pct
 from shotlake.operators.shots import half_court
@@ -25,15 +25,18 @@ ZONE_SHARES = {
 }
 
 
-def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """The number, from 1, of the centre nearest to a row. The lowest number wins a tie."""
-
-    def squared_distance(centre: Sequence[float]) -> str:
-        gaps = (f"({name} - {float(value)!r}D)" for name, value in zip(features, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    distances = F.expr(f"array({', '.join(map(squared_distance, centres))})")
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+def with_nearest_centre(
+    rows: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]], name: str
+) -> DataFrame:
+    """Add the number, from 1, of the centre nearest to each row. The lowest number wins a tie."""
+    numbers = range(1, len(centres) + 1)
+    places = {f"{feature}_{no}": value for no in numbers for feature, value in zip(features, centres[no - 1])}
+    gaps = [" + ".join(f"pow({feature} - {feature}_{no}, 2)" for feature in features) for no in numbers]
+    return (
+        with_parameters(rows, **places)
+        .withColumn("gaps", F.expr(f"array({', '.join(gaps)})"))
+        .select(*rows.columns, F.array_position("gaps", F.array_min("gaps")).cast("int").alias(name))
+    )
 
 
 def shooting_areas(
@@ -47,9 +50,9 @@ def shooting_areas(
     means = [(F.sum(F.col(f"loc_{axis}") * F.col("attempts")) / F.sum("attempts")).alias(axis) for axis in "xy"]
     centres, clusters = list(seeds), {}
     for _ in range(iterations):
-        cluster_no = nearest_centre(["loc_x", "loc_y"], centres).alias("cluster_no")
-        totals = spots.groupBy(cluster_no).agg(*sums("attempts", "made"), *means).collect()
-        clusters = {row.cluster_no: row for row in totals}
+        assigned = with_nearest_centre(spots, ["loc_x", "loc_y"], centres, "cluster_no")
+        totals = assigned.groupBy("cluster_no").agg(*sums("attempts", "made"), *means)
+        clusters = {row.cluster_no: row for row in totals.collect()}
         previous = centres
         centres = [(clusters[no].x, clusters[no].y) if no in clusters else at for no, at in enumerate(centres, 1)]
         if centres == previous:
@@ -77,7 +80,7 @@ def with_archetypes(shares: DataFrame, archetypes: int = 5, seed: int = 1) -> Da
     features = shares.select(array_to_vector(F.array(*ZONE_SHARES)).alias("features"))
     model = KMeans(k=archetypes, seed=seed, maxIter=30).fit(features)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
-    return shares.withColumn("archetype", nearest_centre(list(ZONE_SHARES), centres))
+    return with_nearest_centre(shares, list(ZONE_SHARES), centres, "archetype")
 
 
 def archetype_profiles(players: DataFrame) -> DataFrame:

@@ -5,22 +5,21 @@ the cell effects, each player's effect has a closed form. Substituting it leaves
 the cell effects alone, which conjugate gradients solve with one pass over the totals per step.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shotlake.functions.common import sums
+from shotlake.functions.common import sums, with_parameters
 from shotlake.functions.hexgrid import CELL
-from shotlake.session import cached, checkpoint
-
-# Up to this many cells (a few tens of megabytes) their vector is broadcast; beyond it, shuffled.
-MAX_BROADCAST_CELLS = 1_000_000
+from shotlake.session import MAX_BROADCAST_ROWS, cached, checkpoint
 
 _RELATIVE_RESIDUAL = 1e-10
 _MAX_STEPS = 500
 
 
 def adjusted_accuracy(
-    player_cells: DataFrame, penalty: float = 50.0, max_broadcast_cells: int = MAX_BROADCAST_CELLS
+    player_cells: DataFrame, penalty: float = 50.0, max_broadcast_cells: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Per player: ``attempts``, ``made`` and ``adjusted_pct``, the league mean plus the player's effect.
 
@@ -48,9 +47,11 @@ def adjusted_accuracy(
             return totals.join(F.broadcast(vector) if is_small else vector, list(CELL))
 
         def multiply(vector: DataFrame) -> DataFrame:
-            terms = left_to_cells(F.col("attempts") * F.col("direction"))
-            product = F.sum("term") + penalty * F.col("direction")
-            return beside_totals(vector).withColumn("term", terms).groupBy(*vector.columns).agg(product.alias("product"))
+            terms = beside_totals(vector.select(*CELL, "direction")).select(
+                *CELL, left_to_cells(F.col("attempts") * F.col("direction")).alias("product")
+            )
+            summed = vector.join(terms.groupBy(*CELL).agg(*sums("product")), list(CELL))
+            return summed.withColumn("product", F.col("product") + penalty * F.col("direction"))
 
         effects = _conjugate_gradients(cells, multiply)
         excess = F.col("made") - F.col("attempts") * (mean + F.col("effect"))
@@ -60,7 +61,7 @@ def adjusted_accuracy(
         )
 
 
-def _conjugate_gradients(cells: DataFrame, multiply) -> DataFrame:
+def _conjugate_gradients(cells: DataFrame, multiply: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Solve for each cell's ``effect``, given the right-hand side as ``residual`` and the ``diagonal``.
 
     ``multiply`` adds ``product``, the system's matrix applied to the column ``direction``.
@@ -81,8 +82,13 @@ def _conjugate_gradients(cells: DataFrame, multiply) -> DataFrame:
         step = size / curvature
         # Expanding the square gives the next residual's size without another pass.
         next_size = size - 2 * step * overlap + step * step * product_size
-        cells = cells.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * product})
+        cells = (
+            with_parameters(cells, step=step, carry=next_size / size)
+            .withColumn("effect", F.col("effect") + F.col("step") * direction)
+            .withColumn("residual", residual - F.col("step") * product)
+            .withColumn("direction", residual / diagonal + F.col("carry") * direction)
+            .drop("product", "step", "carry")
+        )
         if next_size <= target:
             return cells.select(*CELL, "effect")
-        cells = cells.withColumn("direction", residual / diagonal + next_size / size * direction).drop("product")
     raise ArithmeticError(f"The cell effects did not converge in {_MAX_STEPS} steps.")

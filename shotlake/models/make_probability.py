@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shotlake.functions.common import sums
 from shotlake.functions.court import distance_in_feet
-from shotlake.session import checkpoint
+from shotlake.session import broadcast_if_small, checkpoint
 
 LEAGUE, DISTANCE, SITUATION, SHOOTER = "league", "distance", "situation", "shooter"
 
@@ -28,13 +28,9 @@ _SITUATION_KEY = ["feet", "action"]
 
 
 def train(shots: DataFrame) -> DataFrame:
-    """The model learned from ``shots``, in one pass over them."""
-    totals = checkpoint(
-        _with_features(shots)
-        .groupBy("player_id", *_SITUATION_KEY)
-        .agg(F.count("*").alias("shots"), F.count_if(_is_made()).alias("made"))
-    )
-    situations = checkpoint(totals.groupBy(*_SITUATION_KEY).agg(*sums("shots", "made")))
+    """The model learned from ``shots``, in one pass over them for the situations and one for the shooters."""
+    featured = _with_features(shots).withColumn("made", _is_made().cast("int"))
+    situations = checkpoint(featured.groupBy(*_SITUATION_KEY).agg(F.count("*").alias("shots"), *sums("made")))
     league = situations.agg(((F.zeroifnull(F.sum("made")) + 1) / (F.zeroifnull(F.sum("shots")) + 2)).alias("rate"))
     distances = (
         situations.groupBy("feet").agg(*sums("shots", "made")).select("feet", _pulled_toward(league.scalar()))
@@ -42,11 +38,15 @@ def train(shots: DataFrame) -> DataFrame:
     rates = situations.join(distances, "feet").select(*_SITUATION_KEY, _pulled_toward(F.col("rate")))
 
     # One Newton step of a ridge-penalised logistic regression on the shooter.
-    expected = F.col("shots") * F.col("rate")
-    shift = F.sum(F.col("made") - expected) / (F.sum(expected * (1 - F.col("rate"))) + SHOOTER_PRECISION)
-    model = totals.join(rates, _SITUATION_KEY).groupBy(F.lit(SHOOTER).alias("level"), "player_id").agg(shift.alias("log_odds"))
+    rate = F.col("rate")
+    shift = F.sum(F.col("made") - rate) / (F.sum(rate * (1 - rate)) + SHOOTER_PRECISION)
+    model = (
+        featured.join(broadcast_if_small(rates), _SITUATION_KEY)
+        .groupBy(F.lit(SHOOTER).alias("level"), "player_id")
+        .agg(shift.alias("log_odds"))
+    )
     for level, table in {LEAGUE: league, DISTANCE: distances, SITUATION: rates}.items():
-        terms = table.withColumns({"level": F.lit(level), "log_odds": F.log(F.col("rate") / (1 - F.col("rate")))})
+        terms = table.withColumns({"level": F.lit(level), "log_odds": F.log(rate / (1 - rate))})
         model = model.unionByName(terms.drop("rate"), allowMissingColumns=True)
     return model
 

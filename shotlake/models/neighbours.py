@@ -6,15 +6,13 @@ similar landmark, which is a node of the next level. Each player then visits the
 few landmarks. Nodes shrink by about the number of landmarks per level, so the work is near n log n.
 """
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shotlake.functions.common import repeatable_uniform
+from shotlake.functions.common import repeatable_uniform, stack
 from shotlake.operators.ordering import first_rows, top_k
 from shotlake.session import checkpoint, ship_with_tasks
 
@@ -26,36 +24,37 @@ _CELLS_AT_A_TIME = 4096
 
 
 def similar_players(
-    player_cells: DataFrame, places: int = 5, min_shots: int = 50, landmarks_per_node: int = 256
+    player_cells: DataFrame, places: int = 5, min_shots: int = 50, landmarks_per_node: int = 256, beam: int = 4
 ) -> DataFrame:
     """For each player with enough shots, the most similar others, by ``place``.
 
     ``similarity`` is the exact cosine between two players' attempts per cell. The choice of players
-    is approximate; it is exact when ``landmarks_per_node`` is at least the number of players.
+    is approximate: each visits ``beam`` nodes per level. It is exact when ``landmarks_per_node`` is
+    at least the number of players.
     """
     if landmarks_per_node <= places:
         raise ValueError("landmarks_per_node must exceed places.")
-    cell = F.col("hex_i").cast("long") * 2**32 + F.col("hex_j")
-    maps = checkpoint(
-        player_cells.groupBy("player_id")
-        .agg(F.collect_list(F.struct(cell.alias("cell"), "attempts")).alias("map"), F.sum("attempts").alias("shots"))
-        .where(F.col("shots") >= min_shots)
-    )
+    entry = F.struct((F.col("hex_i").cast("long") * 2**32 + F.col("hex_j")).alias("cells"), "attempts")
     # Landmarks are drawn in favour of frequent shooters: their maps are the least noisy, and so the
     # likeliest to be someone's nearest.
     lot = -F.log(repeatable_uniform("player_id")) / F.pow("shots", 3)
-    visits = maps.select("player_id", lot.alias("lot"), F.lit(0).cast("long").alias("node"), F.lit(True).alias("is_member"))
-    levels = []
+    at_root = checkpoint(
+        player_cells.groupBy("player_id")
+        .agg(F.collect_list(entry).alias("map"), F.sum("attempts").alias("shots"))
+        .where(F.col("shots") >= min_shots)
+        .select("player_id", "map.cells", "map.attempts", lot.alias("lot"))
+        .withColumns({"node": F.lit(0).cast("long"), "is_member": F.lit(True)})
+    )
+    maps, visits, levels = at_root.select("player_id", "cells", "attempts"), at_root, []
     while not levels or not visits.where("is_member").isEmpty():
-        visits = checkpoint(_descend(visits, maps.drop("shots"), places + 1, landmarks_per_node))
-        levels.append(visits)
-    met = reduce(DataFrame.unionByName, levels).withColumnRenamed("node", "similar_player_id")
-    ranked = first_rows(met, ["player_id"], [F.desc("similarity"), "similar_player_id"], places)
-    return ranked.select("player_id", "place", "similar_player_id", "similarity")
+        levels.append(checkpoint(_descend(visits, maps, max(places + 1, beam), landmarks_per_node)))
+        visits = levels[-1].where(F.col("place") <= beam)
+    ranked = first_rows(stack(levels), ["player_id"], [F.desc("similarity"), "node"], places)
+    return ranked.select("player_id", "place", F.col("node").alias("similar_player_id"), "similarity")
 
 
-def _descend(visits: DataFrame, maps: DataFrame, beam: int, landmarks_per_node: int) -> DataFrame:
-    """The next level's visits: each player's best ``beam`` landmarks as ``node``, with the ``similarity``."""
+def _descend(visits: DataFrame, maps: DataFrame, keep: int, landmarks_per_node: int) -> DataFrame:
+    """Each player's best landmarks as ``node``, with ``similarity`` and ``place``; a member's new node is first."""
     nodes = (
         visits.groupBy("node")
         .agg(F.ceil(F.count("*") / _TILE_PLAYERS).alias("tiles"), F.bool_or("is_member").alias("has_members"))
@@ -73,25 +72,25 @@ def _descend(visits: DataFrame, maps: DataFrame, beam: int, landmarks_per_node:
         .join(maps, "player_id")
         .groupBy("node", "tile")
         .applyInArrow(
-            lambda tile: _best_landmarks(tile, beam),
+            lambda tile: _best_landmarks(tile, keep),
             "player_id bigint, lot double, node bigint, is_member boolean, similarity double",
         )
     )
-    return first_rows(matches, ["player_id"], [F.desc("is_member"), F.desc("similarity"), "node"], beam).drop("place")
+    return first_rows(matches, ["player_id"], [F.desc("is_member"), F.desc("similarity"), "node"], keep)
 
 
-def _best_landmarks(tile: pa.Table, beam: int) -> pa.Table:
+def _best_landmarks(tile: pa.Table, keep: int) -> pa.Table:
     """Each visitor's most similar landmarks. A member that is no landmark joins the first of them."""
     visitors = tile.filter(pc.invert(tile["is_landmark"]))
     landmarks = tile.filter(tile["is_landmark"]).sort_by("player_id")
     visitor_ids, landmark_ids = visitors["player_id"].to_numpy(), landmarks["player_id"].to_numpy()
-    similarity = _cosines(visitors["map"].combine_chunks(), landmarks["map"].combine_chunks())
+    similarity = _cosines(_Maps(visitors), _Maps(landmarks))
     similarity[visitor_ids[:, None] == landmark_ids] = -1
 
     # Each visitor breaks ties from a different landmark on, so that equal maps spread over all of them.
     lots = visitors["lot"].to_numpy()
     turn = (np.arange(len(landmarks)) + lots.view(np.int64)[:, None]) % len(landmarks)
-    best = np.lexsort((turn, -similarity))[:, :beam]
+    best = np.lexsort((turn, -similarity))[:, :keep]
     row, rank = np.nonzero(np.take_along_axis(similarity, best, axis=1) >= 0)
     moves_on = visitors["is_member"].to_numpy() & ~np.isin(visitor_ids, landmark_ids)
     return pa.table(
@@ -105,31 +104,31 @@ def _best_landmarks(tile: pa.Table, beam: int) -> pa.Table:
     )
 
 
-def _cosines(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """The cosine of every left map with every right map."""
-    cells = np.intersect1d(left.flatten().field("cell"), right.flatten().field("cell"))
-    products = np.zeros((len(left), len(right)))
-    for start in range(0, len(cells), _CELLS_AT_A_TIME):
-        some = cells[start : start + _CELLS_AT_A_TIME]
-        products += _dense(left, some) @ _dense(right, some).T
-    return np.minimum(products / np.sqrt(np.outer(_squared_lengths(left), _squared_lengths(right))), 1.0)
-
+class _Maps:
+    """Some players' maps as the entries of a sparse matrix."""
 
-def _entries(maps: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    flat = maps.flatten()
-    rows = np.repeat(np.arange(len(maps)), maps.value_lengths().to_numpy())
-    return rows, flat.field("cell").to_numpy(), flat.field("attempts").to_numpy().astype(float)
+    def __init__(self, players: pa.Table):
+        self.count = len(players)
+        self.rows = np.repeat(np.arange(self.count), pc.list_value_length(players["cells"]).to_numpy())
+        self.cells = pc.list_flatten(players["cells"]).to_numpy()
+        self.attempts = pc.list_flatten(players["attempts"]).to_numpy().astype(float)
 
+    def dense(self, cells: np.ndarray) -> np.ndarray:
+        """The matrix's columns for the given sorted cells."""
+        columns = np.searchsorted(cells, self.cells).clip(max=len(cells) - 1)
+        wanted = cells[columns] == self.cells
+        matrix = np.zeros((self.count, len(cells)))
+        matrix[self.rows[wanted], columns[wanted]] = self.attempts[wanted]
+        return matrix
 
-def _dense(maps: pa.ListArray, cells: np.ndarray) -> np.ndarray:
-    rows, own_cells, attempts = _entries(maps)
-    columns = np.searchsorted(cells, own_cells).clip(max=len(cells) - 1)
-    wanted = cells[columns] == own_cells
-    matrix = np.zeros((len(maps), len(cells)))
-    matrix[rows[wanted], columns[wanted]] = attempts[wanted]
-    return matrix
+    def squared_lengths(self) -> np.ndarray:
+        return np.bincount(self.rows, self.attempts**2, self.count)
 
 
-def _squared_lengths(maps: pa.ListArray) -> np.ndarray:
-    rows, _, attempts = _entries(maps)
-    return np.bincount(rows, attempts * attempts, len(maps))
+def _cosines(left: _Maps, right: _Maps) -> np.ndarray:
+    """The cosine of every left map with every right map."""
+    cells, products = np.unique(right.cells), np.zeros((left.count, right.count))
+    for start in range(0, len(cells), _CELLS_AT_A_TIME):
+        some = cells[start : start + _CELLS_AT_A_TIME]
+        products += left.dense(some) @ right.dense(some).T
+    return np.minimum(products / np.sqrt(np.outer(left.squared_lengths(), right.squared_lengths())), 1.0)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shotlake.functions.common import literal_rows, literal_table
 from shotlake.functions.court import court_zone, is_on_court
 from shotlake.functions.hexgrid import CELL
-from shotlake.operators.court_maps import hex_bins
+from shotlake.operators.court_maps import hex_accuracy, hex_bins, spot_totals
 from shotlake.session import checkpoint, run_together, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -77,14 +77,13 @@ def learn_patterns(shots: DataFrame, passes: int = 6) -> tuple[ShotPatterns, Dat
     There is one pattern for each zone of the court that has shots. It starts as the league's shots in
     that zone, with some weight everywhere so that it is free to move.
     """
-    binned = hex_bins(shots.where(is_on_court()), PATTERN_RADIUS)
+    shots = shots.where(is_on_court())
     player_maps = (
-        binned.groupBy("player_id", *CELL)
-        .agg(F.count("*").alias("attempts"))
+        hex_accuracy(shots, ["player_id"], PATTERN_RADIUS)
         .groupBy("player_id")
         .agg(F.sum("attempts").alias("shots"), F.collect_list(F.struct(*CELL, "attempts")).alias("map"))
     )
-    zone_cells = binned.groupBy(court_zone(), *CELL).count()
+    zone_cells = hex_bins(spot_totals(shots), PATTERN_RADIUS).groupBy(court_zone(), *CELL).sum("attempts")
     maps, league = run_together(shots.sparkSession, lambda: checkpoint(player_maps), zone_cells.collect)
 
     zones, cells = sorted({zone for zone, *_ in league}), sorted({(i, j) for _, i, j, _ in league})

@@ -15,6 +15,7 @@ from shotlake.functions.hexgrid import CELL, DEFAULT_RADIUS, hex_cell, hex_centr
 from shotlake.functions.labels import percent_text
 from shotlake.operators.ordering import first_rows
 from shotlake.operators.shots import half_court
+from shotlake.session import broadcast_if_small
 
 TEAM_SEASON = ("team_id", "season")
 
@@ -165,16 +166,12 @@ def above_average(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def making_over_expected(shots: DataFrame) -> DataFrame:
     """Per player and season, the makes against what the league makes from the same cells."""
-    player_cells = hex_accuracy(shots, ["player_id", "season"])
-    league = player_cells.groupBy("season", *CELL).agg((F.sum("made") / F.sum("attempts")).alias("rate"))
-    # Nearly every player shoots from under the basket. Spark splits such a hot key only between two
-    # fresh shuffles, which joining on a struct rather than on the grouping columns brings about.
-    place = F.struct("season", *CELL).alias("place")
+    rates = broadcast_if_small(hex_accuracy(shots, ["season"]).select("season", *CELL, "pct"))
     return (
-        player_cells.select("*", place)
-        .join(league.select(place, "rate"), "place")
+        hex_bins(shots)
+        .join(rates, ["season", *CELL])
         .groupBy("player_id", "season")
-        .agg(*sums("attempts", "made"), F.sum(F.col("attempts") * F.col("rate")).alias("expected_made"))
+        .agg(*attempts_and_made(), F.sum("pct").alias("expected_made"))
         .withColumn("expected_pct", F.col("expected_made") / F.col("attempts"))
         .withColumn("making_index", F.try_divide("made", "expected_made"))
     )

@@ -9,6 +9,7 @@ from shotlake.functions.common import sums, without_noise
 from shotlake.functions.labels import fit_caption
 from shotlake.operators.ordering import exact_median
 from shotlake.operators.totals import shot_pct
+from shotlake.session import checkpoint
 
 X, Y = "contest_pct", "shot_pct"
 
@@ -72,6 +73,7 @@ def weighted_fit(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def with_residuals(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``expected_pct``, the value of the group's line at each point, and the ``residual`` from it."""
+    points = checkpoint(points)
     lines = linear_fit(points, by).select(*by, "slope", "intercept")
     expected = _line_at(X)
     return points.join(lines, list(by)).select(
@@ -84,9 +86,12 @@ def with_residuals(points: DataFrame, by: Sequence[str]) -> DataFrame:
 def contest_bands(points: DataFrame, bands: int = 10) -> DataFrame:
     """Pooled and median accuracy of players and of teams in equal bands of contest rate."""
     band = F.least(F.expr(f"({bands} * contested_3pt) div attempted_3pt"), F.lit(bands - 1))
-    banded, key = points.withColumn("band", band.cast("int")), ["entity_type", "band"]
-    pooled = banded.groupBy(*key).agg(F.count("*").alias("points"), *sums("made_3pt", "attempted_3pt"))
-    return pooled.withColumn("pooled_pct", shot_pct()).join(exact_median(banded, key, Y, "median_pct"), key)
+    key, measures = ["entity_type", "band"], ["made_3pt", "attempted_3pt"]
+    values = checkpoint(
+        points.withColumn("band", band.cast("int")).groupBy(*key, Y).agg(F.count("*").alias("points"), *sums(*measures))
+    )
+    pooled = values.groupBy(*key).agg(*sums("points", *measures)).withColumn("pooled_pct", shot_pct())
+    return pooled.join(exact_median(values, key, Y, "points").withColumnRenamed("median", "median_pct"), key)
 
 
 def _line_from_moments(moments: DataFrame) -> DataFrame:

@@ -74,14 +74,14 @@ def first_rows(rows: DataFrame, by: Sequence[str], order: Order, k: int, name: s
     return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
-def exact_median(rows: DataFrame, by: Sequence[str], ratio: str, name: str) -> DataFrame:
-    """Each group's median of a column that lies mostly between 0 and 1.
+def exact_median(rows: DataFrame, by: Sequence[str], ratio: str, copies: str) -> DataFrame:
+    """Each group's ``median`` of a ratio, from one row per distinct value with its number of ``copies``.
 
     Spark's ``median`` holds a group's values in one task. Here a histogram finds the one or two
     buckets with the middle values, and only the distinct values in those are sorted.
     """
     bucket = F.width_bucket(ratio, F.lit(0.0), F.lit(1.0), F.lit(_MEDIAN_BUCKETS))
-    values = rows.groupBy(*by, ratio).agg(F.count("*").alias("copies")).withColumn("bucket", bucket)
+    values = rows.select(*by, ratio, F.col(copies).alias("copies"), bucket.alias("bucket"))
     group = Window.partitionBy(*by)
     histogram = (
         values.groupBy(*by, "bucket")
@@ -96,5 +96,5 @@ def exact_median(rows: DataFrame, by: Sequence[str], ratio: str, name: str) -> D
         .withColumn("below", F.col("below") + F.sum("copies").over(in_bucket) - F.col("copies"))
         .where(holds_middle)
         .groupBy(*by)
-        .agg(F.avg(ratio).alias(name))
+        .agg(F.avg(ratio).alias("median"))
     )

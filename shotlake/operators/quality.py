@@ -1,17 +1,35 @@
 """Finding the defects in the inputs that would distort totals and maps."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shotlake.functions.common import all_present, sum_if, sums
+from shotlake.functions.common import all_present, fingerprint, stack, sum_if, sums
 from shotlake.functions.court import CORNER_THREE_X, basket_distance, is_on_court
 from shotlake.operators.entities import stack_registers
 from shotlake.operators.shots import SHOT_KEY, THREE_POINTER, TWO_POINTER, is_complete, is_three
-from shotlake.operators.totals import ENTITY, per_entity
+from shotlake.operators.totals import ENTITY, shot_entities
 from shotlake.operators.versions import FETCH_PRECEDENCE, keep_greatest
 
+# The columns that each control total adds up, in whichever table has one of them.
+_CONTROL_SUMS = {
+    "made_sum": ("shot_made_flag", "made_3pt"),
+    "attempted_sum": ("shot_attempted_flag", "attempted_3pt"),
+    "contested_sum": ("contested_shots_3pt", "contested_3pt"),
+}
+
+
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``table_name``, its ``row_count`` and the sums of its made, attempted and contested columns."""
+
+    def described(name: str, rows: DataFrame) -> DataFrame:
+        absent = F.lit(None).cast("long")
+        columns = (next((c for c in options if c in rows.columns), absent) for options in _CONTROL_SUMS.values())
+        return rows.agg(F.lit(name), F.count("*"), *map(F.sum, columns)).toDF("table_name", "row_count", *_CONTROL_SUMS)
+
+    return stack(described(name, rows) for name, rows in tables.items())
+
 
 def row_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``row_count`` per ``by``, for a job's report on its input."""
@@ -28,13 +46,19 @@ def shot_defects(records: DataFrame) -> DataFrame:
         "off_court": all_present(["loc_x", "loc_y"]) & ~is_on_court(),
         "short_threes": is_three() & (basket_distance() < CORNER_THREE_X),
     }
+    flagged = records.select(
+        "season",
+        *SHOT_KEY,
+        fingerprint(records.columns).alias("content"),
+        *(defect.alias(name) for name, defect in defects.items()),
+    )
     per_shot = (
-        row_counts(records, records.columns)
+        row_counts(flagged, flagged.columns)
         .groupBy("season", *SHOT_KEY)
         .agg(
             *sums("row_count"),
             F.sum(F.col("row_count") - 1).alias("exact_repeats"),
-            *(sum_if(defect, "row_count").alias(name) for name, defect in defects.items()),
+            *(sum_if(F.col(name), "row_count").alias(name) for name in defects),
         )
     )
     return per_shot.groupBy("season").agg(
@@ -44,7 +68,7 @@ def shot_defects(records: DataFrame) -> DataFrame:
 
 def problem_ids(records: DataFrame, hustle: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """The ids in shots and feeds that are ``unknown``, registered as the ``wrong_kind`` or ``ambiguous``."""
-    in_shots = per_entity(records).select(*ENTITY, F.lit(True).alias("is_shot"))
+    in_shots = shot_entities(records).select(*ENTITY, F.lit(True).alias("is_shot"))
     uses = (
         in_shots.unionByName(hustle.select(*ENTITY, F.lit(False).alias("is_shot")))
         .where(F.col("x_id").isNotNull())

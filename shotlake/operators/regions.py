@@ -24,24 +24,22 @@ def connected_regions(cells: DataFrame, by: Sequence[str], tile_size: int = 128)
 
     A region is named by its first cell in the order of ``hex_j``, then ``hex_i``.
     """
-
-    def tile(i: Column, j: Column) -> Column:
-        # The margin keeps shots just outside the lines in the same tile as the court.
-        indexes = (F.floor((index + tile_size // 4) / tile_size) for index in (i, j))
-        return F.struct(*(index.alias(name) for index, name in zip(indexes, "ij")))
+    # The margin keeps shots just outside the lines in the same tile as the court.
+    shifted = [F.col(index) + tile_size // 4 for index in CELL]
+    tile = F.array(*(F.floor(index / tile_size) for index in shifted))
+    on_side, on_end = (F.pmod(index, tile_size).isin(0, tile_size - 1) for index in shifted)
 
     first_cells = F.arrow_udf(_first_connected_cells, "array<struct<hex_j int, hex_i int>>")
-    pieces = checkpoint(
-        cells.groupBy(*by, tile(F.col("hex_i"), F.col("hex_j")).alias("tile"))
+    tiles = checkpoint(
+        cells.groupBy(*by, tile)
         .agg(F.sort_array(F.collect_list(F.struct("hex_j", "hex_i", "attempts", "made"))).alias("cell"))
-        .withColumn("piece", first_cells("cell"))
-        .select(*by, "tile", F.inline(F.arrays_zip("cell", "piece")))
-        .select(*by, "tile", "piece", "cell.*")
+        .select(*by, "cell", first_cells("cell").alias("piece"))
     )
+    pieces = tiles.select(*by, F.inline(F.arrays_zip("cell", "piece"))).select(*by, "piece", "cell.*")
     across_edges = (
-        pieces.select(*by, "tile", F.col("piece").alias("other"), F.inline(touching_cells()))
-        .where(tile(F.col("hex_i"), F.col("hex_j")) != F.col("tile"))
-        .drop("tile")
+        pieces.where(on_side | on_end)
+        .select(*by, tile.alias("own_tile"), F.col("piece").alias("other"), F.inline(touching_cells()))
+        .where(tile != F.col("own_tile"))
     )
     if not across_edges.isEmpty():
         links = across_edges.join(pieces, [*by, *CELL]).select(*by, "piece", "other").distinct()

@@ -37,7 +37,9 @@ def suggestions(searches: DataFrame, tables: ChartTables) -> DataFrame:
     Texts are not compared with every name. A name that contains a text contains each of its
     n-grams, so a text is checked only against the names that hold its rarest one.
     """
-    candidates = with_position(_candidates(tables), _shown_order(), "candidate_no")
+    # A name grows into dozens of n-grams and any number of matches, which Spark cannot tell from its size.
+    partitions = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = with_position(_candidates(tables), _shown_order(), "candidate_no").repartition(partitions, "token")
     name_grams = F.concat(*(ngrams(F.col("name"), size) for size in GRAM_SIZES))
     index = candidates.select(*SUGGESTION, "candidate_no", F.lower("full_name").alias("name")).withColumn(
         "gram", F.explode(name_grams)

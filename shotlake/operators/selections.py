@@ -4,13 +4,16 @@ A selection arrives as a token: ``year-2015`` or an id in plain decimal. A team
 with the same id, and a token that names nothing known selects everything.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import sums
+from shotlake.functions.hexgrid import CELL
 from shotlake.functions.seasons import is_season_token, season_name, season_of_token
+from shotlake.operators.court_maps import TEAM_SEASON, hex_accuracy, with_pct
 from shotlake.operators.entities import one_entity_per_id
 from shotlake.operators.reconcile import MEASURES
 from shotlake.operators.totals import PLAYER, TEAM
@@ -20,6 +23,7 @@ SELECTION = ("kind", "selected_id")
 
 # The column of a shot that each kind of selection filters on.
 SHOT_FILTERS = {SEASON: "season", TEAM: "team_id", PLAYER: "player_id"}
+NARROW_KINDS = tuple(SHOT_FILTERS)
 
 
 @dataclass(frozen=True)
@@ -39,12 +43,27 @@ class Selection:
     kind: str = ALL
     selected_id: int | None = None
 
+    @property
+    def name(self) -> str:
+        """A name that is safe in a path, such as ``team_100``."""
+        return self.kind if self.selected_id is None else f"{self.kind}_{self.selected_id}"
+
+    def columns(self) -> dict[str, Column]:
+        """The selection as constant columns, for ``withColumns``."""
+        return {"kind": F.lit(self.kind), "selected_id": F.lit(self.selected_id).cast("long")}
+
 
 def entity_kinds(players: DataFrame, teams: DataFrame) -> DataFrame:
     """Every id that can be selected: ``kind``, ``selected_id`` and ``full_name``."""
     return one_entity_per_id(players, teams, winner=TEAM).toDF(*SELECTION, "full_name")
 
 
+def offered_selections(tables: ChartTables) -> DataFrame:
+    """Every team, player and season that a visitor can pick."""
+    seasons = tables.contested.select(F.lit(SEASON), "season").distinct()
+    return entity_kinds(tables.players, tables.teams).select(*SELECTION).union(seasons)
+
+
 def resolve_tokens(picks: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Add the ``kind``, ``selected_id`` and ``full_name`` that each row's ``token`` stands for."""
     known = entity_kinds(players, teams).withColumn("token", F.col("selected_id").cast("string"))
@@ -79,36 +98,45 @@ def cross_filter(tables: ChartTables, selection: Selection) -> ChartTables:
     )
 
 
-def selections_of_shot(include_all: bool = False) -> Column:
-    """A generator of the ``kind`` and ``selected_id`` of each selection that takes a shot."""
-    selections = [_selection(F.lit(kind), F.col(column)) for kind, column in SHOT_FILTERS.items()]
-    return _each_of(selections, include_all)
+def shots_by_selection(shots: DataFrame, keep: Sequence[str], kinds: Sequence[str] = NARROW_KINDS) -> DataFrame:
+    """The columns ``keep`` of each shot, or total of shots, once for every selection that takes it."""
+    ids = [(F.col(SHOT_FILTERS[kind]) if kind != ALL else F.lit(None)).cast("long").alias(kind) for kind in kinds]
+    return shots.unpivot(list(keep), ids, *SELECTION).select(*SELECTION, *keep)
 
 
-def contested_by_selection(tables: ChartTables, include_all: bool = False) -> DataFrame:
-    """Each reconciled row once for every selection that takes it."""
+def contested_by_selection(tables: ChartTables) -> DataFrame:
+    """Each reconciled row once for every selection that takes it, "everything" included."""
+    columns = tables.contested.columns
     kinds = entity_kinds(tables.players, tables.teams).select(*SELECTION).toDF("id_kind", "x_id")
-    selections = [_selection(F.lit(SEASON), F.col("season")), _selection(F.col("id_kind"), F.col("x_id"))]
+    ids = [F.col("season").cast("long").alias(SEASON), "x_id", F.lit(None).cast("long").alias(ALL)]
+    kind = F.when(F.col("kind") == "x_id", F.col("id_kind")).otherwise(F.col("kind"))
     return (
         tables.contested.join(kinds, "x_id", "left")
-        .select(_each_of(selections, include_all), *tables.contested.columns)
+        .unpivot([*columns, "id_kind"], ids, *SELECTION)
+        .select(kind.alias("kind"), "selected_id", *columns)
         .where(F.col("kind").isNotNull())
     )
 
 
+def cells_by_selection(shots: DataFrame) -> DataFrame:
+    """The court map of every season, team and player that has a half-court shot."""
+    measures = [*CELL, "attempts", "made"]
+    players = shots_by_selection(hex_accuracy(shots, ["player_id"]), measures, [PLAYER])
+    # Teams and seasons are few, so both are summed from the small table of their combinations.
+    others = shots_by_selection(hex_accuracy(shots, TEAM_SEASON), measures, [TEAM, SEASON])
+    return with_pct(others.groupBy(*SELECTION, *CELL).agg(*sums("attempts", "made")).unionByName(players))
+
+
 def selection_totals(picks: DataFrame, tables: ChartTables) -> DataFrame:
     """Add to each pick its selection and the totals of what that takes from both fact tables.
 
     ``tables.shots`` holds totals, as ``lineup_totals`` gives them. Every possible selection is
     totalled once and then looked up, so the work does not multiply with the number of picks.
     """
-    pair_totals = (
-        contested_by_selection(tables, include_all=True)
-        .groupBy(*SELECTION)
-        .agg(F.count("*").alias("pair_rows"), *sums(*MEASURES))
-    )
+    pairs = contested_by_selection(tables)
+    pair_totals = pairs.groupBy(*SELECTION).agg(F.count("*").alias("pair_rows"), *sums(*MEASURES))
     shot_totals = (
-        tables.shots.select(selections_of_shot(include_all=True), "shots", "made")
+        shots_by_selection(tables.shots, ["shots", "made"], [*NARROW_KINDS, ALL])
         .groupBy(*SELECTION)
         .agg(F.sum("shots").alias("shot_rows"), F.sum("made").alias("shots_made"))
     )
@@ -118,12 +146,3 @@ def selection_totals(picks: DataFrame, tables: ChartTables) -> DataFrame:
     for totals in (pair_totals, shot_totals):
         answered = answered.join(totals.withColumn("selection", key).drop(*SELECTION), "selection", "left")
     return answered.drop("selection").fillna(0, ["pair_rows", *MEASURES, "shot_rows", "shots_made"])
-
-
-def _selection(kind: Column, selected_id: Column) -> Column:
-    return F.struct(kind.alias("kind"), selected_id.cast("long").alias("selected_id"))
-
-
-def _each_of(selections: list[Column], include_all: bool) -> Column:
-    everything = [_selection(F.lit(ALL), F.lit(None))] if include_all else []
-    return F.inline(F.array(*selections, *everything))

@@ -54,7 +54,7 @@ def half_court(shots: DataFrame, max_y: int = HALF_COURT_Y) -> DataFrame:
     return shots.where(F.col("loc_y") < max_y)
 
 
-def heatmap_points(shots: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+def heatmap_points(shots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Half-court shots as the map draws them: ``map_x``, ``map_y``, ``made`` and ``attempted``."""
     return half_court(shots).select(
         *keep,

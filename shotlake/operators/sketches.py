@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shotlake.functions.common import sums
+from shotlake.functions.common import repeatable_uniform, sums
 from shotlake.functions.court import distance_in_feet
 from shotlake.functions.hexgrid import CELL
 from shotlake.operators.court_maps import hex_bins
-from shotlake.operators.ordering import top_k
+from shotlake.operators.ordering import first_rows
+from shotlake.session import broadcast_if_small
 
 
 def shooters_per_cell(shots: DataFrame, sketch_bits: int = 12) -> DataFrame:
@@ -47,7 +48,7 @@ def frequent_spots(shots: DataFrame, one_in: int = 1000) -> DataFrame:
     Coordinates are integers on a court, so there are few enough to count them all exactly.
     """
     spots = shots.groupBy("season", "loc_x", "loc_y").agg(F.count("*").alias("shots"))
-    seasons = spots.groupBy("season").agg(F.sum("shots").alias("season_shots"))
+    seasons = broadcast_if_small(shots.groupBy("season").agg(F.count("*").alias("season_shots")))
     return spots.join(seasons, "season").where(F.col("shots") * one_in >= F.col("season_shots"))
 
 
@@ -57,6 +58,17 @@ def stratified_sample(rows: DataFrame, by: Sequence[str], size: int, row_id: Col
     The draw is a hash of ``row_id``, so a rerun or a retried task draws the same rows. The id has to
     tell copies of a row apart; otherwise they would be drawn or passed over together.
     """
-    drawn = top_k(rows.withColumn("lot", F.xxhash64(F.lit(seed), row_id)), by, ["lot"], size)
-    weights = rows.groupBy(*by).agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight"))
-    return drawn.join(weights, list(by)).select(*rows.columns, "weight")
+    lots = rows.withColumn("lot", repeatable_uniform(F.lit(seed), row_id))
+    # Counting the lots below each power of two gives a cut-off that at least ``size`` rows are sure to
+    # pass and only about twice as many do. Only those are shuffled and sorted.
+    group = Window.partitionBy(*by)
+    enough = F.col("passing") >= F.least("total", F.lit(size))
+    cut_offs = (
+        lots.groupBy(*by, F.ceil(F.log2("lot")).alias("power"))
+        .count()
+        .withColumns({"passing": F.sum("count").over(group.orderBy("power")), "total": F.sum("count").over(group)})
+        .groupBy(*by, F.greatest(F.col("total") / size, F.lit(1.0)).alias("weight"))
+        .agg(F.min(F.when(enough, F.col("power"))).alias("cut_off"))
+    )
+    passed = lots.join(broadcast_if_small(cut_offs), list(by)).where(F.log2("lot") <= F.col("cut_off"))
+    return first_rows(passed, by, ["lot"], size).select(*rows.columns, "weight")

@@ -35,13 +35,9 @@ def shot_pct() -> Column:
     return F.try_divide("made_3pt", "attempted_3pt")
 
 
-def per_entity(shots: DataFrame) -> DataFrame:
-    """Each row twice: once for its player and once for its team."""
-    roles = [
-        F.struct(F.lit(kind).alias("entity_type"), F.col(f"{kind}_id").alias("x_id"))
-        for kind in (PLAYER, TEAM)
-    ]
-    return shots.select("*", F.inline(F.array(*roles)))
+def shot_entities(shots: DataFrame) -> DataFrame:
+    """Two rows of ``entity_type`` and ``x_id`` for each shot: its player and its team."""
+    return shots.unpivot([], [F.col(f"{kind}_id").alias(kind) for kind in (PLAYER, TEAM)], *ENTITY)
 
 
 def entity_totals(threes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -74,7 +70,7 @@ def team_totals(threes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def entity_ids(shots: DataFrame) -> DataFrame:
     """The distinct ids, as ``x_id``, that occur as a shot's player or team."""
-    return per_entity(shots).select("x_id").distinct()
+    return shot_entities(shots).select("x_id").distinct()
 
 
 def season_leaders(summary: DataFrame, places: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shotlake.functions.common import fingerprint
 from shotlake.operators.shots import LOCATION_COLUMNS, SHOT_KEY
 from shotlake.operators.totals import ENTITY_SEASON
 
@@ -44,7 +45,7 @@ def current_shots(records: DataFrame) -> DataFrame:
 
 def shot_versions(records: DataFrame) -> DataFrame:
     """The current record of every shot, how many ``versions`` it has and whether it was ``corrected``."""
-    values = F.struct(*SHOT_TIE_BREAKERS)
+    values = fingerprint(SHOT_TIE_BREAKERS)
     current = keep_greatest(
         records, SHOT_KEY, SHOT_PRECEDENCE, versions=F.count("*"), corrected=F.min(values) < F.max(values)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shotlake.lake import Lake
 from shotlake.operators import quality, reconcile
+from shotlake.session import checkpoint
 
 
 def shot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def unknown_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciliation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every row of the full match between totals and hustle feeds, and why it is kept or dropped."""
     lake = Lake(spark, data_dir)
-    return reconcile.audit(lake.summary(), lake.hustle())
+    return reconcile.audit(checkpoint(lake.summary()), lake.hustle())
 
 
 def hustle_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 Each reuses what is already complete in ``out_dir``; ``refresh`` rebuilds it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotlake.functions.seasons import season_label
+from shotlake.functions.seasons import ANALYSED_SEASONS, season_label
 from shotlake.lake import Lake
 from shotlake.operators import entities
 from shotlake.operators.quality import row_counts
@@ -15,6 +17,7 @@ from shotlake.operators.screening import accepted
 from shotlake.operators.shots import shot_locations
 from shotlake.operators.totals import ENTITY_SEASON
 from shotlake.plans.ingest import archived_shots
+from shotlake.sources import landing
 from shotlake.sources.hustle_replies import reply_counts
 from shotlake.sources.store import Store
 from shotlake.warehouse import LAYOUTS, Warehouse
@@ -110,6 +113,30 @@ def cold_build_from_sources(
     return named.select("source_id", *ENTITY_SEASON, *MEASURES, "full_name")
 
 
+def build_from_files(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    refresh: bool = False,
+    seasons: Sequence[int] = ANALYSED_SEASONS,
+) -> DataFrame:
+    """Build all six tables from loose files, and return each one's row count and sums.
+
+    The folder holds ``players.csv`` and ``teams.csv``, and anywhere below it ``shotdetail_{year}.csv``
+    for every season and feed replies named like ``player_2014-15.json`` and ``team_2014-15.json``.
+    """
+    warehouse = Warehouse(Store(spark, out_dir))
+    warehouse.build(
+        landing.read_season_files(spark, folder, seasons),
+        reply_counts(landing.read_hustle_replies(spark, folder), seasons),
+        landing.read_register(spark, f"{folder}/players.csv"),
+        landing.read_register(spark, f"{folder}/teams.csv"),
+        by=["source_id"],
+        refresh=refresh,
+    )
+    return warehouse.control_totals()
+
+
 def _labelled_hustle(lake: Lake) -> DataFrame:
     label = season_label(F.col("season")).alias("season_label")
     return lake.hustle().select(*ENTITY_SEASON, label, "contested_shots_3pt")

@@ -1,10 +1,8 @@
 """The results of the efficiency jobs that have a closed form, in DuckDB SQL."""
 
-from shotlake.lake_sql import INTERCEPT, R_SQUARED, SLOPE, WITH_VIEWS, percent, without_noise
+from shotlake.lake_sql import FIT, INTERCEPT, R_SQUARED, SLOPE, WITH_VIEWS, percent, without_noise
 
 _NAMES = "LEFT JOIN players p ON p.id = x_id LEFT JOIN teams t ON t.id = x_id"
-_FIT = f"""count(*) AS points, min(x) AS min_x, max(x) AS max_x, {without_noise(SLOPE)} AS slope,
-    {without_noise(INTERCEPT)} AS intercept, {without_noise(R_SQUARED)} AS r_squared"""
 
 EFFICIENCY_POINTS = f"""{WITH_VIEWS}
 SELECT entity_type, x_id, season, made_3pt / nullif(attempted_3pt, 0) AS shot_pct,
@@ -28,18 +26,18 @@ EFFICIENCY_FIT = f"""{WITH_VIEWS}
 SELECT points, min_x, max_x, max_y, slope, intercept, intercept + slope * min_x AS start_y,
     intercept + slope * max_x AS end_y, r_squared,
     printf('Slope: %.2f, R-squared: %.2f', slope, r_squared) AS caption
-FROM (SELECT {_FIT}, max(y) AS max_y FROM points)
+FROM (SELECT {FIT}, max(y) AS max_y FROM points)
 """
 
-EFFICIENCY_FIT_BY_SEASON = f"{WITH_VIEWS} SELECT season, {_FIT} FROM points GROUP BY season"
+EFFICIENCY_FIT_BY_SEASON = f"{WITH_VIEWS} SELECT season, {FIT} FROM points GROUP BY season"
 
-EFFICIENCY_FIT_BY_ENTITY = f"{WITH_VIEWS} SELECT entity_type, x_id, {_FIT} FROM points GROUP BY entity_type, x_id"
+EFFICIENCY_FIT_BY_ENTITY = f"{WITH_VIEWS} SELECT entity_type, x_id, {FIT} FROM points GROUP BY entity_type, x_id"
 
 EFFICIENCY_RESIDUALS = f"""{WITH_VIEWS}
 SELECT entity_type, x_id, season, attempted_3pt, x AS contest_pct, y AS shot_pct,
     {without_noise("intercept + slope * x")} AS expected_pct,
     {without_noise("y - intercept - slope * x")} AS residual
-FROM points JOIN (SELECT season, {_FIT} FROM points GROUP BY season) USING (season)
+FROM points JOIN (SELECT season, {FIT} FROM points GROUP BY season) USING (season)
 """
 
 WEIGHTED_EFFICIENCY_FIT = f"""{WITH_VIEWS}

@@ -10,7 +10,7 @@ from shotlake.functions.common import stack
 from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET
 from shotlake.lake import Lake
 from shotlake.operators.quality import row_counts
-from shotlake.operators.screening import BY_VERDICT_AND_SEASON, VERDICT, accepted, quarantined
+from shotlake.operators.screening import VERDICT, accepted, quarantined
 from shotlake.operators.shots import LOCATION_COLUMNS
 from shotlake.session import run_together, spread
 from shotlake.sources import archives, csv_bodies, deliveries, manifest
@@ -91,7 +91,7 @@ def archives_to_shot_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, request: ArchiveRequest = SHOT_ARCHIVES
 ) -> DataFrame:
     """Go from manifests and compressed archives to one typed table of shots, quarantining the rest."""
-    table = Store(spark, out_dir).table("archived_shots", partition_by=BY_VERDICT_AND_SEASON)
+    table = Store(spark, out_dir).table("archived_shots", partition_by=[VERDICT], sort_by=["season"])
     table.write(archived_shots(Lake(spark, data_dir), request))
     return accepted(table.read()).select("source_id", *LOCATION_COLUMNS)
 
@@ -131,7 +131,7 @@ def archives_to_event_tables(
 def load_season_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stack delivered season files with drifting layouts into one typed table, and report on each file."""
     store = Store(spark, out_dir)
-    table = store.table("delivered_shots", partition_by=BY_VERDICT_AND_SEASON)
+    table = store.table("delivered_shots", partition_by=[VERDICT], sort_by=["season"])
     table.write(deliveries.delivered_shots(Lake(spark, data_dir).table("season_files")))
     records = table.read()
     store.report("file_loads").write(deliveries.file_loads(records))

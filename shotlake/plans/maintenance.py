@@ -133,24 +133,24 @@ def replace_resent_season_files(spark: SparkSession, data_dir: str, out_dir: str
 def incremental_summary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add each new batch of threes to the stored summary instead of rebuilding it.
 
-    A batch is the threes that landed in one calendar year, and is stored under that number. Years
-    that the table holds are skipped, so a rerun resumes with the first one missing.
+    A batch is the threes that landed in one calendar year. The summary's version is the last year merged
+    into it, so a batch and the record of it are one write, and a rerun takes only the later years.
     """
-    summary = Store(spark, out_dir).keyed_table("running_summary", ENTITY_SEASON)
-    threes = Lake(spark, data_dir).threes().withColumn("batch", F.year("landed_at"))
-    pending = checkpoint(entity_totals(threes.where(~F.col("batch").isin(summary.batches())), ["batch"]))
-    for (batch,) in sorted(pending.select("batch").distinct().collect()):
-        arrived = pending.where(F.col("batch") == batch).withColumnRenamed("batch", "first_batch")
-        merged = (
-            summary.with_stored(arrived.withColumn("last_batch", F.col("first_batch")))
-            .groupBy(*ENTITY_SEASON)
-            .agg(
-                *sums("made_3pt", "attempted_3pt"),
-                F.min("first_batch").alias("first_batch"),
-                F.max("last_batch").alias("last_batch"),
-            )
-        )
-        summary.upsert(merged, batch)
-    if not summary.exists():
-        return pending.withColumns({"first_batch": F.col("batch"), "last_batch": F.col("batch")}).drop("batch")
-    return summary.read()
+    summary = Store(spark, out_dir).table("running_summary")
+    threes = Lake(spark, data_dir).threes().withColumn("first_batch", F.year("landed_at"))
+    if summary.exists():
+        threes = threes.where(F.col("landed_at") >= F.lit(f"{summary.next_number():04d}").cast("timestamp_ntz"))
+    totals = entity_totals(threes, ["first_batch"]).withColumn("last_batch", F.col("first_batch"))
+    pending = checkpoint(totals)
+    for (batch,) in sorted(pending.select("first_batch").distinct().collect()):
+        arrived = pending.where(F.col("first_batch") == batch)
+        summary.write(_add_up(arrived.unionByName(summary.read()) if summary.exists() else arrived), version=batch)
+    return summary.read() if summary.exists() else _add_up(pending)
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*ENTITY_SEASON).agg(
+        *sums("made_3pt", "attempted_3pt"),
+        F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
+    )

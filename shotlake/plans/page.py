@@ -1,13 +1,15 @@
 """Jobs that answer what visitors do on the page: searching and selecting."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shotlake.functions.hexgrid import CELL
 from shotlake.functions.labels import ImageAddresses, image_url
 from shotlake.lake import Lake
-from shotlake.operators import search, selections, totals, trends
-from shotlake.operators.entities import players_with_threes
-from shotlake.operators.reconcile import MEASURES, reconcile
+from shotlake.operators import court_maps, efficiency, search, selections, totals, trends
+from shotlake.operators.reconcile import MEASURES
 from shotlake.operators.selections import SELECTION, ChartTables
 from shotlake.session import checkpoint
 
@@ -20,7 +22,7 @@ def available_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every typed text with its matching teams, players and seasons, in the order shown."""
     lake = Lake(spark, data_dir)
-    return search.suggestions(lake.table("page_searches"), lake.chart_tables())
+    return search.suggestions(lake.table("page_searches"), _chart_tables(lake))
 
 
 def resolve_selections(spark: SparkSession, data_dir: str, images: ImageAddresses = ImageAddresses()) -> DataFrame:
@@ -35,9 +37,7 @@ def cross_filter_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every visitor's selection to both fact tables and total what the charts would be drawn from."""
     lake = Lake(spark, data_dir)
     lineups = checkpoint(totals.lineup_totals(lake.shots()))
-    summary = totals.summary_of_lineups(lineups)
-    players = players_with_threes(lake.table("players"), summary)
-    tables = ChartTables(players, lake.table("teams"), reconcile(summary, lake.hustle()), lineups)
+    tables = replace(lake.chart_tables(totals.summary_of_lineups(lineups)), shots=lineups)
     answered = selections.selection_totals(lake.table("page_selections"), tables)
     return answered.select("selection_id", "kind", "pair_rows", *MEASURES, "shot_rows", "shots_made")
 
@@ -45,3 +45,27 @@ def cross_filter_selections(spark: SparkSession, data_dir: str) -> DataFrame:
 def shot_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute shot and three-point totals for every combination of season, team and player."""
     return totals.totals_cube(Lake(spark, data_dir).shots())
+
+
+def selection_season_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend chart of every selection at once: each season, team and player, and everything."""
+    pairs = selections.contested_by_selection(_chart_tables(Lake(spark, data_dir)))
+    return trends.season_trend(pairs, SELECTION)
+
+
+def selection_efficiency_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted line of every selection at once, with its ends."""
+    pairs = selections.contested_by_selection(_chart_tables(Lake(spark, data_dir)))
+    return efficiency.linear_fit(efficiency.plotted_points(pairs), SELECTION).select(
+        *SELECTION, "points", "slope", "r_squared", "min_x", "start_y", "max_x", "end_y"
+    )
+
+
+def selection_court_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The court map of every season, team and player at once, each on its own colour scale."""
+    cells = court_maps.normalized_accuracy(selections.cells_by_selection(Lake(spark, data_dir).shots()), SELECTION)
+    return cells.select(*SELECTION, *CELL, "attempts", "made", "pct", "scale_position")
+
+
+def _chart_tables(lake: Lake) -> ChartTables:
+    return lake.chart_tables(checkpoint(lake.summary()))

@@ -1,6 +1,17 @@
 """The results of the search and selection jobs in DuckDB SQL."""
 
-from shotlake.lake_sql import IS_BLANK, IS_THREE, SEASON_LABEL, WITH_VIEWS, name_order
+from shotlake.lake_sql import (
+    ACCURACY,
+    EACH_SELECTION,
+    FIT,
+    IS_BLANK,
+    IS_THREE,
+    SEASON_LABEL,
+    TREND,
+    WITH_VIEWS,
+    name_order,
+    without_noise,
+)
 
 _WITH_PICKS = f"""{WITH_VIEWS},
 picks AS (
@@ -76,3 +87,35 @@ SELECT season, team_id, player_id, count(*) AS shots, sum(shot_made_flag)::BIGIN
     made_3pt / nullif(attempted_3pt, 0) AS shot_pct, attempted_3pt / count(*) AS three_rate
 FROM shots GROUP BY CUBE (season, team_id, player_id) HAVING count(*) > 0
 """
+
+_WITH_SELECTED_PAIRS = f"""{WITH_VIEWS},
+selected_pairs AS (
+    SELECT 'all' AS kind, NULL::BIGINT AS selected_id, * FROM contested
+    UNION ALL SELECT 'season', season, * FROM contested
+    UNION ALL SELECT 'team', x_id, * FROM contested WHERE x_id IN (SELECT id FROM teams)
+    UNION ALL SELECT 'player', x_id, * FROM contested WHERE x_id IN (SELECT id FROM players EXCEPT SELECT id FROM teams)
+)"""
+
+SELECTION_SEASON_TRENDS = f"""{_WITH_SELECTED_PAIRS}
+SELECT kind, selected_id, season, {TREND} FROM selected_pairs GROUP BY kind, selected_id, season
+"""
+
+SELECTION_EFFICIENCY_FITS = f"""{_WITH_SELECTED_PAIRS},
+fits AS (
+    SELECT kind, selected_id, {FIT}
+    FROM (SELECT *, contested_3pt / attempted_3pt AS x, made_3pt / attempted_3pt AS y FROM selected_pairs)
+    WHERE attempted_3pt > 0 GROUP BY kind, selected_id
+)
+SELECT kind, selected_id, points, slope, r_squared, min_x, {without_noise("intercept + slope * min_x")} AS start_y,
+    max_x, {without_noise("intercept + slope * max_x")} AS end_y
+FROM fits
+"""
+
+SELECTION_COURT_MAPS = f"""{WITH_VIEWS},
+cells AS (
+    SELECT kind, selected_id, hex_i, hex_j, {ACCURACY} FROM (SELECT *, {EACH_SELECTION} FROM mapped) GROUP BY ALL
+),
+ranges AS (SELECT kind, selected_id, min(pct) AS low, coalesce(nullif(max(pct), 0), 1) AS high FROM cells GROUP BY ALL)
+SELECT cells.*, CASE WHEN low = high THEN 0.5 ELSE (pct - low) / (high - low) END AS scale_position
+FROM cells JOIN ranges USING (kind, selected_id)
+"""

@@ -1,43 +1,74 @@
-"""Jobs that hand chart data to the page."""
+"""Jobs that hand data to the page: whole tables as CSV, slices of the shots, and finished charts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotlake.functions.common import stack
-from shotlake.functions.hexgrid import CELL, hex_centre
-from shotlake.functions.labels import cell_label, point_label, trend_labels
+from shotlake.functions.labels import cell_label
 from shotlake.lake import Lake
-from shotlake.operators import court_maps, efficiency, selections, trends
-from shotlake.operators.entities import label_entities, players_with_threes
-from shotlake.operators.reconcile import reconcile
-from shotlake.operators.selections import SEASON, SELECTION, ChartTables, Selection
+from shotlake.operators import charts, selections
+from shotlake.operators.charts import Charts
+from shotlake.operators.court_maps import hex_accuracy
+from shotlake.operators.quality import control_totals
+from shotlake.operators.selections import Selection
 from shotlake.operators.shots import LOCATION_COLUMNS, heatmap_points
-from shotlake.operators.totals import ENTITY_SEASON
 from shotlake.session import checkpoint, run_together
 from shotlake.sources.store import Store
 
+# The CSV headers that the page reads, in their order, each with the column that it holds.
+PAGE_HEADERS = {
+    "shots_loc": {name.upper(): name for name in LOCATION_COLUMNS},
+    "summary": {
+        "SHOT_MADE_FLAG": "made_3pt",
+        "SHOT_ATTEMPTED_FLAG": "attempted_3pt",
+        "SEASON": "season",
+        "X_ID": "x_id",
+    },
+    "hustle": {"CONTESTED_SHOTS_3PT": "contested_shots_3pt", "X_ID": "x_id", "SEASON": "season"},
+    "shots_contested": {
+        "MADE_3PT": "made_3pt",
+        "ATTEMPTED_3PT": "attempted_3pt",
+        "SEASON": "season",
+        "X_ID": "x_id",
+        "CONTESTED_3PT": "contested_3pt",
+    },
+}
+
 # Slices lie in this many folders per kind, sorted by id. A folder for every player would mean
 # millions of tiny files; this way a reader opens one folder and skips to its id.
 SLICE_FOLDERS = 16
 
-_BY_SELECTION = {"partition_by": ["kind"], "sort_by": ["selected_id"]}
-
 
 def export_and_reload_shot_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the shots as CSV with an upper-case header, and load them back with their types."""
+    """Export the shots as CSV with the page's header, and load them back with their types."""
     shots = Lake(spark, data_dir).shots().withColumn("shot_type", F.nullif("shot_type", F.lit("")))
-    table = Store(spark, out_dir).table("shots_csv", file_format="csv")
-    table.write(shots.select(*(F.col(name).alias(name.upper()) for name in LOCATION_COLUMNS)))
-    return table.read().toDF(*LOCATION_COLUMNS)
+    return _export_csv(Store(spark, out_dir), "shots_loc", shots)
+
+
+def export_page_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export all six tables as CSV with the page's headers, and return the control totals of the exports."""
+    lake, store = Lake(spark, data_dir), Store(spark, out_dir)
+    summary = checkpoint(lake.summary())
+    tables = lake.chart_tables(summary)
+    exports = {
+        "teams": tables.teams,
+        "shots_loc": tables.shots,
+        "summary": summary,
+        "players": tables.players,
+        "hustle": lake.hustle(),
+        "shots_contested": tables.contested,
+    }
+    reloaded = run_together(spark, *(partial(_export_csv, store, name, rows) for name, rows in exports.items()))
+    return control_totals(dict(zip(exports, reloaded)))
 
 
 def export_selection_shots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each season's, team's and player's half-court shots on the map, so the page loads one slice."""
+    points = heatmap_points(Lake(spark, data_dir).shots(), keep=list(selections.SHOT_FILTERS.values()))
     slices = (
-        heatmap_points(Lake(spark, data_dir).shots(), keep=[selections.selections_of_shot()])
+        selections.shots_by_selection(points, ["map_x", "map_y", "made", "attempted"])
         .withColumn("folder", _slice_folder(F.col("selected_id")))
         # Rebalancing gathers each folder's rows, but splits a large folder over many tasks.
         .hint("rebalance", "kind", "folder")
@@ -49,42 +80,17 @@ def export_selection_shots(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def read_selection_shots(store: Store, selection: Selection) -> DataFrame:
     """One slice that :func:`export_selection_shots` stored, read from its folder alone."""
-    selected_id = F.lit(selection.selected_id)
+    selected_id, slices = F.lit(selection.selected_id), store.table("selection_shots").read()
     in_folder = (F.col("kind") == selection.kind) & (F.col("folder") == _slice_folder(selected_id))
-    return store.table("selection_shots").read().where(in_folder & (F.col("selected_id") == selected_id)).drop("folder")
-
-
-def chart_data(contested: DataFrame, shots: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The ``trend``, the scatter's ``points`` and ``fit``, and the court's ``cells``, for each ``by``."""
-    return {
-        "trend": trends.season_trend(contested, by).withColumns(trend_labels()),
-        "points": efficiency.efficiency_points(contested),
-        "fit": efficiency.linear_fit(efficiency.plotted_points(contested), by),
-        "cells": court_maps.hex_accuracy(shots, by).withColumns(hex_centre()),
-    }
+    return slices.where(in_folder & (F.col("selected_id") == selected_id)).drop("folder")
 
 
 def publish_overview_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the data of the three unfiltered charts, a folder each, and return it stacked by ``chart``."""
+    """Store the data of the three unfiltered charts, a folder each, and return it stacked by chart."""
     lake = Lake(spark, data_dir)
-    charts = chart_data(checkpoint(lake.contested()), lake.shots())
-    charts["cells"] = charts["cells"].withColumn("label", cell_label())
-    stored = _store_charts(Store(spark, out_dir), "overview", charts)
-
-    def rows(chart: str, table: DataFrame, *columns: Column | str) -> DataFrame:
-        return table.select(F.lit(chart).alias("chart"), *columns)
-
-    rates = [F.col("attempted_3pt").alias("attempts"), "shot_pct", "contest_pct"]
-    line = stored["fit"].where(F.col("slope").isNotNull())
-    parts = [
-        rows("point", stored["points"], *ENTITY_SEASON, *rates),
-        rows("trend", stored["trend"], "season", *rates),
-        rows("fit_start", line, F.col("start_y").alias("shot_pct"), F.col("min_x").alias("contest_pct")),
-        rows("fit_end", line, F.col("end_y").alias("shot_pct"), F.col("max_x").alias("contest_pct")),
-        rows("cell", stored["cells"], *CELL, "attempts", F.col("pct").alias("shot_pct")),
-    ]
-    stacked = stack(parts)
-    return stacked.select("chart", *ENTITY_SEASON, *CELL, "attempts", "shot_pct", "contest_pct")
+    cells = hex_accuracy(lake.shots()).withColumn("label", cell_label())
+    overview = charts.chart_data(checkpoint(lake.contested()), cells)
+    return charts.stack_charts(_store_charts(Store(spark, out_dir), "overview", overview, layout={}))
 
 
 def publish_selection_reports(
@@ -92,71 +98,36 @@ def publish_selection_reports(
 ) -> DataFrame:
     """Store the charts of every team, player and season that a visitor can pick, and describe each.
 
-    With a ``token``, only that selection is read and stored, in a folder of its own.
+    With a ``token``, only that selection is stored, in a folder of its own.
     """
     lake = Lake(spark, data_dir)
-    summary = checkpoint(lake.summary())
-    players, teams = players_with_threes(lake.table("players"), summary), lake.table("teams")
-    contested = label_entities(reconcile(summary, lake.hustle()), lake.table("players"), teams)
-    tables = ChartTables(players, teams, contested, lake.shots())
+    tables = lake.chart_tables(checkpoint(lake.summary()))
     if token is None:
-        folder, (offered, pairs, shots) = "selections", _every_selection(tables)
+        folder, offered = "selections", selections.offered_selections(tables)
+        report = charts.every_selections_charts(tables)
     else:
         selection = selections.resolve_token(tables, token)
-        folder = f"selection_{selection.kind}" + ("" if selection.selected_id is None else f"_{selection.selected_id}")
-        offered, pairs, shots = _one_selection(tables, selection)
-
-    charts = chart_data(pairs, shots, SELECTION)
-    charts["points"] = charts["points"].withColumn("label", point_label())
-    charts["cells"] = charts["cells"].withColumn("selection", F.struct(*SELECTION)).join(
-        offered.select(F.struct(*SELECTION).alias("selection")), "selection"
-    ).drop("selection")
-    return _describe_selections(offered, _store_charts(Store(spark, out_dir), folder, charts, **_BY_SELECTION))
-
-
-def _every_selection(tables: ChartTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The selections on offer, and both fact tables with each row once per selection that takes it."""
-    pairs = checkpoint(selections.contested_by_selection(tables))
-    seasons = pairs.where(F.col("kind") == SEASON).select(*SELECTION).distinct()
-    offered = selections.entity_kinds(tables.players, tables.teams).select(*SELECTION).union(seasons)
-    return checkpoint(offered), pairs, tables.shots.select("*", selections.selections_of_shot())
-
-
-def _one_selection(tables: ChartTables, selection: Selection) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What :func:`_every_selection` gives, for a single selection."""
-    key = {"kind": F.lit(selection.kind), "selected_id": F.lit(selection.selected_id).cast("long")}
-    narrowed = selections.cross_filter(tables, selection)
-    offered = tables.teams.sparkSession.range(1).withColumns(key).select(*SELECTION)
-    return offered, checkpoint(narrowed.contested.withColumns(key)), narrowed.shots.withColumns(key)
-
-
-def _describe_selections(offered: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per selection on offer, telling the size and range of its stored charts."""
-    parts = [
-        offered,
-        stored["trend"].select(*SELECTION, "season"),
-        stored["fit"].select(*SELECTION, "points", "slope"),
-        stored["cells"].select(*SELECTION, "attempts", "pct"),
-    ]
-    scale = court_maps.accuracy_range(F.min("pct"), F.max("pct"))
-    stacked = stack(parts)
-    return stacked.groupBy(*SELECTION).agg(
-        F.count("season").alias("trend_seasons"),
-        F.zeroifnull(F.max("points")).alias("points"),
-        F.max("slope").alias("slope"),
-        F.zeroifnull(F.sum("attempts")).alias("mapped_shots"),
-        F.count("attempts").alias("cells"),
-        *(end.alias(name) for name, end in scale.items()),
-    )
+        folder, offered = f"selection_{selection.name}", spark.range(1).withColumns(selection.columns())
+        report = charts.selection_charts(tables, selection)
+    layout = {"partition_by": ["kind"], "sort_by": ["selected_id"]}
+    return charts.describe_charts(offered, _store_charts(Store(spark, out_dir), folder, report, layout))
+
+
+def _export_csv(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """Write a table under the page's header, and read it back under its own column names."""
+    header = PAGE_HEADERS.get(name) or {column: column for column in rows.columns}
+    table = store.table(f"page_csv/{name}", file_format="csv")
+    table.write(rows.select(*header.values()).toDF(*header))
+    return table.read().toDF(*header.values())
 
 
-def _store_charts(store: Store, folder: str, charts: Mapping[str, DataFrame], **layout) -> dict[str, DataFrame]:
+def _store_charts(store: Store, folder: str, report: Charts, layout: Mapping) -> Charts:
     def publish(name: str) -> DataFrame:
         table = store.table(f"{folder}/{name}", **layout)
-        table.write(charts[name])
+        table.write(getattr(report, name))
         return table.read()
 
-    return dict(zip(charts, run_together(store.spark, *(partial(publish, name) for name in charts))))
+    return Charts(*run_together(store.spark, *(partial(publish, name) for name in Charts._fields)))
 
 
 def _slice_folder(selected_id: Column) -> Column:

@@ -1,16 +1,16 @@
 """The results of the publishing jobs in DuckDB SQL."""
 
-from shotlake.lake_sql import ACCURACY, INTERCEPT, LOCATION_COLUMNS, SLOPE, WITH_VIEWS, without_noise
-
-_EACH_SELECTION = """unnest(['season', 'team', 'player']) AS kind,
-    unnest([season::BIGINT, team_id, player_id]) AS selected_id"""
+from shotlake.lake_sql import ACCURACY, EACH_SELECTION, INTERCEPT, LOCATION_COLUMNS, SLOPE, WITH_VIEWS, without_noise
+from shotlake.plans.build_sql import BUILD_ALL_TABLES
 
 EXPORT_AND_RELOAD_SHOT_CSV = f"""{WITH_VIEWS}
 SELECT * REPLACE (nullif(shot_type, '') AS shot_type) FROM (SELECT {LOCATION_COLUMNS} FROM shots)
 """
 
+EXPORT_PAGE_TABLES = BUILD_ALL_TABLES
+
 EXPORT_SELECTION_SHOTS = f"""{WITH_VIEWS}
-SELECT {_EACH_SELECTION}, (loc_x::DOUBLE + 250) * 460 / 500 AS map_x, (loc_y::DOUBLE + 52) * 860 / 940 AS map_y,
+SELECT {EACH_SELECTION}, (loc_x::DOUBLE + 250) * 460 / 500 AS map_x, (loc_y::DOUBLE + 52) * 860 / 940 AS map_y,
     shot_made_flag AS made, shot_attempted_flag AS attempted
 FROM shots WHERE loc_y < 418
 """
@@ -49,7 +49,7 @@ fits AS (
     FROM selected_pairs GROUP BY ALL
 ),
 selected_cells AS (
-    SELECT kind, selected_id, hex_i, hex_j, {ACCURACY} FROM (SELECT *, {_EACH_SELECTION} FROM mapped) GROUP BY ALL
+    SELECT kind, selected_id, hex_i, hex_j, {ACCURACY} FROM (SELECT *, {EACH_SELECTION} FROM mapped) GROUP BY ALL
 ),
 maps AS (
     SELECT kind, selected_id, sum(attempts) AS shots, count(*) AS cells, min(pct) AS low, max(pct) AS high

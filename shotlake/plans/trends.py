@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shotlake.functions.labels import trend_labels
 from shotlake.lake import Lake
 from shotlake.operators import entities, timelines, totals, trends
+from shotlake.session import checkpoint
 
 
 def season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,7 @@ def season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_trend_by_entity_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season trend for players and teams apart, with the share of attempts that reconciliation keeps."""
     lake = Lake(spark, data_dir)
-    return trends.trend_with_coverage(lake.summary(), lake.hustle())
+    return trends.trend_with_coverage(checkpoint(lake.summary()), lake.hustle())
 
 
 def entity_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:

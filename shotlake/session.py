@@ -11,6 +11,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 1_000_000
 
 # Results never depend on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -52,6 +53,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute and count narrow ``rows``, and mark them for broadcast if they are few; else a join shuffles.
+
+    Left to itself, Spark learns an aggregate's size only once it is already shuffling the other side.
+    """
+    rows = checkpoint(rows)
+    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory for the passes of one computation. Lost blocks are recomputed."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from shotlake.functions.common import names_where
-from shotlake.functions.text import csv_fields, csv_header, csv_records, csv_value, whole_number
+from shotlake.functions.text import csv_fields, csv_header, csv_records, whole_number
 from shotlake.operators.screening import VERDICT, is_accepted, screen
 from shotlake.operators.shots import SHOT_NUMBERS, missing_numbers
 
@@ -61,7 +61,7 @@ def _missing_columns(needed: Sequence[str]) -> Column:
 def _typed(text: Column, data_type: DataType, truncate: bool) -> Column:
     if isinstance(data_type, IntegralType):
         return whole_number(text, data_type.simpleString(), truncate)
-    return text.try_cast(data_type)
+    return F.nullif(text, F.lit("")).try_cast(data_type)
 
 
 def _records(files: DataFrame, schema: StructType, needed: Sequence[str], truncate: bool) -> DataFrame:
@@ -78,7 +78,7 @@ def _records(files: DataFrame, schema: StructType, needed: Sequence[str], trunca
     indexes = F.array(*((F.array_position("header", name.upper()) - 1).cast("int") for name in schema.names))
     # The header is worked out once per file, before the records multiply the rows.
     layout = {"reason": reason, "column_count": F.array_size("header"), "indexes": indexes}
-    texts = {f"text_{at}": csv_value(F.col("fields"), F.col("indexes")[at]) for at in range(len(schema))}
+    texts = {f"text_{at}": F.get("fields", F.col("indexes")[at]) for at in range(len(schema))}
     values = [_typed(F.col(text), field.dataType, truncate).alias(field.name) for text, field in zip(texts, schema)]
     return (
         files.withColumn("header", csv_header(F.col("body")))

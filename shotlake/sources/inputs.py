@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shotlake.sources.filesystem import literal_path
+from shotlake.sources.filesystem import Folder, literal_path
 
 # Timestamps carry no zone and mean UTC.
 SCHEMAS = {
@@ -47,6 +47,12 @@ class SchemaError(ValueError):
     """A table or file does not have the declared columns."""
 
 
+def present_inputs(spark: SparkSession, data_dir: str) -> list[str]:
+    """The input tables that a data folder has."""
+    folder = Folder(spark, str(data_dir))
+    return [name for name in SCHEMAS if folder.has(f"{name}.parquet")]
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema. Further stored columns are ignored."""
     return spark.read.schema(SCHEMAS[name]).parquet(_input_path(data_dir, name))

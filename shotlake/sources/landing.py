@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET
 from shotlake.sources.archives import csv_chunks
 from shotlake.sources.csv_bodies import shot_records
+from shotlake.sources.filesystem import literal_path
 from shotlake.sources.manifest import ArchiveRequest
 
 
@@ -59,14 +60,14 @@ def read_register(spark: SparkSession, source: str | Sequence[Mapping], file_for
     """A register of players or teams from records or from CSV or JSON files. All fields are kept."""
     if isinstance(source, str):
         options = {"header": True, "escape": '"', "multiLine": True} if file_format == "csv" else {}
-        register = spark.read.load(source, file_format, **options)
+        register = spark.read.load(literal_path(source), file_format, **options)
     else:
         register = spark.createDataFrame(pa.Table.from_struct_array(pa.array(source)))
     return register.withColumn("id", F.col("id").cast("long"))
 
 
 def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     source_id = F.nullif(F.regexp_extract("path", r"/source_id=(-?[0-9]+)/", 1), F.lit("")).cast("long")
     local_time = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(

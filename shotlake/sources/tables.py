@@ -60,6 +60,10 @@ class _NumberedWrites:
         """Whether any write has finished."""
         return self.last_number() is not None
 
+    def numbers(self) -> list[int]:
+        """The version or batch numbers of all finished writes, ascending."""
+        return [write.number for write in self._started() if self._is_finished(write)]
+
     def last_number(self) -> int | None:
         """The version or batch number of the newest finished write."""
         return next((write.number for write in reversed(self._started()) if self._is_finished(write)), None)
@@ -148,10 +152,6 @@ class _BatchedTable(_NumberedWrites):
         """Whether this batch is stored."""
         return self._finished(batch) is not None
 
-    def batches(self) -> list[int]:
-        """The numbers of the stored batches, ascending."""
-        return [write.number for write in self._started() if self._is_finished(write)]
-
 
 class AppendTable(_BatchedTable):
     """A table that grows by batches of new rows."""
@@ -208,6 +208,10 @@ class KeyedTable(_BatchedTable):
         """The current row of every key."""
         return self._rows().where(self._keep).drop(_BATCH)
 
+    def changed_by(self, batch: int) -> DataFrame:
+        """The rows that a stored batch upserted and did not remove."""
+        return self._scan([self._finished(batch)]).where(F.col(_BATCH) == batch).where(self._keep).drop(_BATCH)
+
     def lookup(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that share their key, or the columns ``on``, with one of ``rows``."""
         on = list(on or self.key)

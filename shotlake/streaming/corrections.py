@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shotlake.functions.common import sums
 from shotlake.operators.shots import SHOT_KEY, complete_shots, three_pointers
 from shotlake.operators.versions import SHOT_PRECEDENCE
-from shotlake.session import cached
 from shotlake.sources.store import Store
 from shotlake.streaming.runner import Pace, StreamJob
 
@@ -27,26 +26,20 @@ class CorrectedTotals:
 
     def apply(self, records: DataFrame, batch: int) -> None:
         """Take in a batch of raw records. Repeating a batch, wholly or after a stop halfway, is harmless."""
-        with cached(self._changes(records)) as changes:
-            # The totals go first: once the new versions are stored, the changes can no longer be seen.
-            moved = self.totals.with_stored(_differences(changes)).groupBy(*_PLAYER_SEASON)
-            self.totals.upsert(moved.agg(*sums("threes", "made_3pt", "attempted_3pt")), batch)
-            self.shots.upsert(changes.select(*SHOT_KEY, "new.*"), batch)
+        # A stored version names the one it replaced, so the totals follow from the stored batch alone.
+        self.shots.upsert(self._changes(records), batch)
+        moved = self.totals.with_stored(_differences(self.shots.changed_by(batch))).groupBy(*_PLAYER_SEASON)
+        self.totals.upsert(moved.agg(*sums("threes", "made_3pt", "attempted_3pt")), batch)
 
     def _changes(self, records: DataFrame) -> DataFrame:
-        """The shots whose current version the records change, with the ``new`` version and any ``old`` one."""
-        version = F.struct(*SHOT_PRECEDENCE)
+        """The shots that the records change, with their ``current`` version and any that it ``replaced``."""
+        arrived = records.groupBy(*SHOT_KEY).agg(F.max(F.struct(*SHOT_PRECEDENCE)).alias("current"))
         if not self.shots.exists():
-            arrived = records.groupBy(*SHOT_KEY).agg(F.max(version).alias("new"))
-            return arrived.withColumn("old", F.lit(None).cast(arrived.schema["new"].dataType))
+            return arrived.withColumn("replaced", F.lit(None).cast(arrived.schema["current"].dataType))
         games = records.agg(F.min("game_id"), F.max("game_id")).first()
         stored = self.shots.lookup(records).where(F.col("game_id").between(*games))
-        return (
-            records.groupBy(*SHOT_KEY)
-            .agg(F.max(version).alias("new"))
-            .join(stored.select(*SHOT_KEY, version.alias("old")), list(SHOT_KEY), "left")
-            .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        )
+        compared = arrived.join(stored.select(*SHOT_KEY, F.col("current").alias("replaced")), list(SHOT_KEY), "left")
+        return compared.where(F.col("replaced").isNull() | (F.col("current") > F.col("replaced")))
 
 
 def stream_corrected_totals(
@@ -61,15 +54,15 @@ def stream_corrected_totals(
 
 
 def _differences(changes: DataFrame) -> DataFrame:
-    """What the changes add to each total: a new version counts once, and an old one minus once."""
+    """What the changes add to each total: a current version counts once, a replaced one minus once."""
+    signed = changes.selectExpr("current.*", "1L AS sign").union(changes.selectExpr("replaced.*", "-1L"))
     sign = F.col("sign")
-    signed = changes.selectExpr("stack(2, new, 1, old, -1) AS (shot, sign)").select("shot.*", sign)
     return (
         three_pointers(complete_shots(signed))
         .groupBy(*_PLAYER_SEASON)
         .agg(
             F.sum(sign).alias("threes"),
-            F.sum(sign * F.col("shot_made_flag").cast("long")).alias("made_3pt"),
-            F.sum(sign * F.col("shot_attempted_flag").cast("long")).alias("attempted_3pt"),
+            F.sum(sign * F.col("shot_made_flag")).alias("made_3pt"),
+            F.sum(sign * F.col("shot_attempted_flag")).alias("attempted_3pt"),
         )
     )

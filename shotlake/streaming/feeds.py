@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shotlake.functions.common import sums
 from shotlake.operators.reconcile import stack_hustle
-from shotlake.operators.screening import BY_VERDICT_AND_SEASON, VERDICT, accepted, screen
+from shotlake.operators.screening import VERDICT, accepted, screen
 from shotlake.operators.totals import ENTITY_SEASON
 from shotlake.operators.versions import FETCH_PRECEDENCE, keep_greatest
 from shotlake.sources.deliveries import delivered_shots, file_loads
@@ -17,7 +17,7 @@ def stream_season_files(
 ) -> DataFrame:
     """Load season files as they are delivered, with running counts of accepted and rejected records."""
     job = StreamJob(spark, data_dir, out_dir, pace)
-    records = job.store.append_table("live_delivered_shots", partition_by=BY_VERDICT_AND_SEASON)
+    records = job.store.append_table("live_delivered_shots", partition_by=[VERDICT], sort_by=["season"])
     counts = job.store.keyed_table("live_delivery_counts", ["season"])
 
     def load(files: DataFrame, batch: int) -> None:

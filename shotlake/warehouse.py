@@ -2,13 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shotlake.operators.entities import players_with_threes
-from shotlake.operators.quality import row_counts
+from shotlake.operators.quality import control_totals, row_counts
 from shotlake.operators.reconcile import reconcile
 from shotlake.operators.screening import BY_VERDICT_AND_SEASON, VERDICT, accepted
 from shotlake.operators.selections import ChartTables
@@ -29,13 +28,6 @@ LAYOUTS = {
     "shots_contested": {},
 }
 
-# The columns that each control total adds up, in whichever table has one of them.
-_CONTROL_TOTALS = {
-    "made_sum": ("shot_made_flag", "made_3pt"),
-    "attempted_sum": ("shot_attempted_flag", "attempted_3pt"),
-    "contested_sum": ("contested_shots_3pt", "contested_3pt"),
-}
-
 
 class Warehouse:
     """Builds and reads the tables of ``LAYOUTS`` in one store.
@@ -96,17 +88,8 @@ class Warehouse:
         return {name: built[name] for name in tables}
 
     def control_totals(self) -> DataFrame:
-        """Per stored table, its ``row_count`` and the sums of its made, attempted and contested columns."""
-
-        def measures(name: str) -> DataFrame:
-            rows = self.read(name)
-            columns = (
-                next((F.col(column) for column in candidates if column in rows.columns), F.lit(None).cast("long"))
-                for candidates in _CONTROL_TOTALS.values()
-            )
-            return rows.agg(F.lit(name), F.count("*"), *map(F.sum, columns))
-
-        return reduce(DataFrame.union, map(measures, self.tables)).toDF("table_name", "row_count", *_CONTROL_TOTALS)
+        """The row count and sums of each stored table."""
+        return control_totals({name: self.read(name) for name in self.tables})
 
     def _build_shot_tables(self, shots: DataFrame, by: Sequence[str], refresh: bool, keep_shots: bool) -> dict[str, bool]:
         """The summary carries the version of the shots it was taken from, which shows a stop between the two."""
