@@ -49,9 +49,11 @@ def read_table(
     CSV columns are bound by position, so a header that differs from ``schema`` is rejected: at once
     for the first file, and for every other file when it is scanned.
     """
-    reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
-    if file_format == "csv":
-        header = reader.load(path).columns
-        if header != schema.names:
-            raise SchemaError(f"{path} has the header {header}, not {schema.names}.")
-    return reader.schema(schema).load(path).select(*schema.names)
+    if file_format == "csv" and (header := csv_columns(spark, path)) != schema.names:
+        raise SchemaError(f"{path} has the header {header}, not {schema.names}.")
+    return spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format]).select(*schema.names)
+
+
+def csv_columns(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """The header of the first CSV file at a path. Only that line is read."""
+    return spark.read.csv(path, **_CSV_DIALECT).columns

@@ -8,11 +8,13 @@ from collections.abc import Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET
 from shotlake.sources.archives import csv_chunks
 from shotlake.sources.csv_bodies import shot_records
 from shotlake.sources.filesystem import literal_path
+from shotlake.sources.formats import csv_columns, read_table
 from shotlake.sources.manifest import ArchiveRequest
 
 
@@ -33,7 +35,7 @@ def read_season_files(
 ) -> DataFrame:
     """The screened records of the ``shotdetail_{year}.csv`` files, whatever their layouts.
 
-    With ``require_all``, a season that has no file at all raises ``FileNotFoundError``.
+    With ``require_all``, a season that has no file, or only an empty one, raises ``FileNotFoundError``.
     """
     files = _requested_files(spark, folder, ArchiveRequest(SHOT_DATASET, seasons), ".csv")
     if require_all:
@@ -58,11 +60,13 @@ def read_hustle_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_register(spark: SparkSession, source: str | Sequence[Mapping], file_format: str = "csv") -> DataFrame:
     """A register of players or teams from records or from CSV or JSON files. All fields are kept."""
-    if isinstance(source, str):
-        options = {"header": True, "escape": '"', "multiLine": True} if file_format == "csv" else {}
-        register = spark.read.load(literal_path(source), file_format, **options)
-    else:
+    if not isinstance(source, str):
         register = spark.createDataFrame(pa.Table.from_struct_array(pa.array(source)))
+    elif file_format == "csv":
+        texts = StructType([StructField(name, StringType()) for name in csv_columns(spark, literal_path(source))])
+        register = read_table(spark, literal_path(source), texts, "csv")
+    else:
+        register = spark.read.load(literal_path(source), file_format)
     return register.withColumn("id", F.col("id").cast("long"))
 
 
