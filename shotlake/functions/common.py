@@ -45,6 +45,11 @@ def fingerprint(names: Sequence[str]) -> Column:
     return F.xxhash64(*names, *(F.col(name).isNull() for name in names))
 
 
+def record_id() -> Column:
+    """A hash of a scanned row's file and place in it. It tells copies apart, and a retry gets the same."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
 def repeatable_uniform(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends only on the keys, so a retried task redraws it."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2.0**52

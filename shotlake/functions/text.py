@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 # A field and a non-empty record of RFC 4180. A quote counts only at the start of a field. The
 # quantifiers are possessive, so that matching takes linear time and no stack.
-CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
-CSV_RECORD = rf"(?=[^\r\n]){CSV_FIELD}(?:,{CSV_FIELD})*+"
+_QUOTED = r'"(?:[^"]++|"")*+"?+'
+CSV_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+CSV_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|")++'
 
 
 def csv_records(body: Column) -> Column:

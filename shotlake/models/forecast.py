@@ -57,7 +57,9 @@ def forecast_errors(forecasts: DataFrame, player_seasons: DataFrame, season: int
 
 def _evidence(history: DataFrame, league: list[Row], trials: list[tuple[int, float]]) -> DataFrame:
     """Per player, ``target`` season and ``decay``: the weighted past, the season before and the outcome."""
-    rows = [{"target": target, "decay": decay, "league_pct": _league_pct(league, target, decay)} for target, decay in trials]
+    rows = [
+        {"target": target, "decay": decay, "league_pct": _league_pct(league, target, decay)} for target, decay in trials
+    ]
     age = F.col("target").cast("long") - F.col("season")
     weight = F.when(age > 0, F.pow("decay", age - 1))
     return (

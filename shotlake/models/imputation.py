@@ -59,7 +59,8 @@ def held_out_errors(predicted: DataFrame, held_out_season: int) -> DataFrame:
 def _league_rate(training: DataFrame, origin: int) -> Column:
     """The attempt-weighted least-squares line of contest rate on season."""
     year, attempted, count = F.col("season").cast("double") - origin, F.col("attempted_3pt"), F.col("observed_3pt")
-    means = (F.sum(term) / F.sum(attempted) for term in (count, attempted * year, attempted * year * year, count * year))
+    terms = count, attempted * year, attempted * year * year, count * year
+    means = (F.sum(term) / F.sum(attempted) for term in terms)
     varies, rate, mean_year, mean_square, mean_product = training.agg(F.min(year) < F.max(year), *means).first()
     if not varies:
         return F.lit(rate or 0.0)

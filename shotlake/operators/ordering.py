@@ -24,14 +24,12 @@ Order = Sequence[Column | str]
 def ordered_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort rows into consecutive slices, adding ``slice_no`` and ``slice_row``, both counted from 0.
 
-    The slices' bounds come from a sample, so the result is checkpointed: every later use and every
-    retried task then sees the same numbers.
+    Rows tied in the whole order share a slice, so the order should tell copies apart. The slices'
+    bounds come from a sample, and the result is checkpointed so that every later use sees the same.
     """
-    # Rows tied in the whole order are told apart by where they were read, so copies spread out too.
-    ranged = rows.withColumn("read_in", F.spark_partition_id()).repartitionByRange(*order, "read_in")
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The low bits of the increasing id count the rows of a partition.
     slice_row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    in_order = ranged.drop("read_in").sortWithinPartitions(*order)
     return checkpoint(in_order.withColumns({SLICE: F.spark_partition_id(), SLICE_ROW: slice_row}))
 
 

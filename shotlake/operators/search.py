@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from shotlake.functions.text import is_blank, ngrams
 from shotlake.operators.entities import name_order
-from shotlake.operators.ordering import with_position, with_row_number
+from shotlake.operators.ordering import SLICE, SLICE_ROW, ordered_slices, with_row_number
 from shotlake.operators.selections import SEASON, ChartTables
 from shotlake.operators.totals import PLAYER, TEAM
 from shotlake.operators.trends import available_seasons
+from shotlake.session import broadcast_if_small
 
 SUGGESTION = ("kind", "token", "full_name")
 
 # Names are indexed by their n-grams of these sizes; a text uses the longest size that fits into it.
 GRAM_SIZES = (16, 8, 4, 2, 1)
+MAX_BROADCAST_TEXTS = 100_000
 
 
 def match_names(names: DataFrame, text: str | None) -> DataFrame:
@@ -37,21 +39,21 @@ def suggestions(searches: DataFrame, tables: ChartTables) -> DataFrame:
     Texts are not compared with every name. A name that contains a text contains each of its
     n-grams, so a text is checked only against the names that hold its rarest one.
     """
-    # A name grows into dozens of n-grams and any number of matches, which Spark cannot tell from its size.
+    # A name grows into dozens of n-grams and any number of matches, which Spark cannot tell from its
+    # size. Left alone it would do that in a few tasks and broadcast the outcome.
     partitions = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = with_position(_candidates(tables), _shown_order(), "candidate_no").repartition(partitions, "token")
-    name_grams = F.concat(*(ngrams(F.col("name"), size) for size in GRAM_SIZES))
-    index = candidates.select(*SUGGESTION, "candidate_no", F.lower("full_name").alias("name")).withColumn(
-        "gram", F.explode(name_grams)
+    index = (
+        ordered_slices(_candidates(tables), _shown_order())
+        .select(*SUGGESTION, SLICE, SLICE_ROW)
+        .repartition(partitions, "token")
+        .withColumn("name", F.lower("full_name"))
+        .withColumn("gram", F.explode(F.concat(*(ngrams(F.col("name"), size) for size in GRAM_SIZES))))
     )
     texts = searches.select("search_text").distinct().where(~is_blank(F.col("search_text")))
-    matches = (
-        _with_rarest_gram(texts.withColumn("text", F.lower("search_text")), index)
-        .join(index, "gram")
-        .where(F.col("name").contains(F.col("text")))
-        .select("search_text", *SUGGESTION, "candidate_no")
-    )
-    return with_row_number(matches, ["search_text"], ["candidate_no"], "sort_position").drop("candidate_no")
+    probes = _with_rarest_gram(texts.withColumn("text", F.lower("search_text")), index)
+    matches = index.join(broadcast_if_small(probes, MAX_BROADCAST_TEXTS), "gram").where(F.contains("name", "text"))
+    listed = matches.select("search_text", *SUGGESTION, F.struct(SLICE, SLICE_ROW).alias("rank"))
+    return with_row_number(listed, ["search_text"], ["rank"], "sort_position").drop("rank")
 
 
 def _candidates(tables: ChartTables) -> DataFrame:
@@ -76,7 +78,7 @@ def _with_rarest_gram(texts: DataFrame, index: DataFrame) -> DataFrame:
     holders = index.groupBy("gram").agg(F.count("*").alias("names"))
     return (
         texts.withColumn("gram", F.explode(longest_grams))
-        .join(holders, "gram", "left")
+        .join(holders.hint("shuffle_hash"), "gram", "left")
         .groupBy(*texts.columns)
         .agg(F.min(F.struct(F.zeroifnull("names"), "gram"))["gram"].alias("gram"))
     )

@@ -1,6 +1,6 @@
 """Shooting in the order it happened: running totals, recent form and spells with a team."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import sums
@@ -22,15 +22,17 @@ def season_to_date(threes: DataFrame) -> DataFrame:
     return days.withColumn("pct_to_date", F.try_divide("made_to_date", "attempted_to_date"))
 
 
-def rolling_form(shots: DataFrame, span: int = 100, block_rows: int = 100_000) -> DataFrame:
+def rolling_form(shots: DataFrame, row_id: Column, span: int = 100, block_rows: int = 100_000) -> DataFrame:
     """After each shot, the player's accuracy over that shot and the ``span - 1`` before it.
 
     A career is cut into blocks of ``block_rows`` shots that are worked on apart. Each block is lent
-    the last shots of the one before, so that its first windows are full.
+    the last shots of the one before, so that its first windows are full. ``row_id`` tells copies of a
+    shot apart, so that they can be spread over tasks too.
     """
     if not 0 < span <= block_rows:
         raise ValueError("span must be between 1 and block_rows.")
-    numbered = with_row_number(shots.select("player_id", *CAREER_ORDER), ["player_id"], CAREER_ORDER, "shot_no")
+    careers = shots.select("player_id", *CAREER_ORDER, row_id.alias("row_id"))
+    numbered = with_row_number(careers, ["player_id"], [*CAREER_ORDER, "row_id"], "shot_no")
     own_block = F.expr(f"shot_no div {block_rows}")
     last_block_reached = F.expr(f"(shot_no + {span - 1}) div {block_rows}")
     block = Window.partitionBy("player_id", "block").orderBy("shot_no")

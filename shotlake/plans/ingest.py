@@ -109,12 +109,12 @@ def archives_to_event_tables(
     """
     store, request = Store(spark, out_dir), ArchiveRequest(list(schemas), seasons, season_type="all")
     # Sorting the still compressed payloads by dataset saves scanning all of them once per dataset.
-    staged = Store(spark).table("event_archives", partition_by=["dataset"])
+    staged = store.table("event_archives", partition_by=["dataset"])
     staged.write(requested_archives(Lake(spark, data_dir), request))
     payloads = staged.read()
 
     def load(dataset: str) -> DataFrame:
-        chunks = archives.csv_chunks(spread(payloads.where(payloads.dataset == dataset), "source_id", "name"))
+        chunks = archives.csv_chunks(payloads.where(payloads.dataset == dataset))
         table = store.table(f"events/{dataset}", partition_by=[VERDICT])
         files = chunks.withColumnsRenamed({"name": "archive_name", "url": "archive_url"})
         table.write(csv_bodies.typed_records(files, StructType.fromDDL(schemas[dataset])))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shotlake.functions.common import record_id
 from shotlake.lake import Lake
 from shotlake.operators import sketches
 from shotlake.operators.court_maps import TEAM_SEASON
@@ -27,7 +28,5 @@ def frequent_shot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_shot_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0) -> DataFrame:
     """Draw a repeatable weighted sample of shots from every team's season, for quick previews."""
-    # A record's place in its file is what tells it from its copies.
     shots = Lake(spark, data_dir).shots().select(*SHOT_KEY, *LOCATION_COLUMNS)
-    row_id = F.struct(*SHOT_KEY, "_metadata.file_name", "_metadata.row_index")
-    return sketches.stratified_sample(shots, TEAM_SEASON, size, row_id, seed)
+    return sketches.stratified_sample(shots, TEAM_SEASON, size, F.struct(*SHOT_KEY, record_id()), seed)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shotlake.functions.common import record_id
 from shotlake.functions.labels import trend_labels
 from shotlake.lake import Lake
 from shotlake.operators import entities, timelines, totals, trends
@@ -40,7 +41,7 @@ def season_to_date_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_three_point_form(spark: SparkSession, data_dir: str, span: int = 100) -> DataFrame:
     """Every player's accuracy over their most recent threes, after each three of their career."""
-    return timelines.rolling_form(Lake(spark, data_dir).threes(), span)
+    return timelines.rolling_form(Lake(spark, data_dir).threes(), record_id(), span)
 
 
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:

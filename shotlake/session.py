@@ -59,7 +59,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     Left to itself, Spark learns an aggregate's size only once it is already shuffling the other side.
     """
     rows = checkpoint(rows)
-    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+    return rows.hint("broadcast" if rows.count() <= max_rows else "merge")
 
 
 @contextmanager
@@ -72,10 +72,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle rows that are costly to decode if they come from too few files to keep all cores busy."""
+def spread(rows: DataFrame, *key: str, always: bool = False) -> DataFrame:
+    """Shuffle rows that are costly to decode, if they come from too few files to keep all cores busy.
+
+    ``always`` shuffles them even if they come from many.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(*key)
+    # The files are counted in the JVM; ``rows.inputFiles()`` would fetch their names one by one.
+    if len(rows._jdf.inputFiles()) < cores:
+        return rows.repartition(cores, *key)
+    return rows.repartition(*key) if always else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

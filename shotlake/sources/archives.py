@@ -50,7 +50,8 @@ class UnreadableArchive(Exception):
 def with_payloads(selected: DataFrame, served: DataFrame) -> DataFrame:
     """Add to the selected archives whether their url was ``found`` and the ``payload`` it served."""
     payloads = served.select("url", F.lit(True).alias("found"), "payload")
-    return spread(selected.join(payloads, "url", "left"), "source_id", "name")
+    # Many sources may list one url. Moving compressed payloads costs little beside unpacking them.
+    return spread(selected.join(payloads, "url", "left"), "source_id", "name", always=True)
 
 
 def csv_chunks(files: DataFrame, packed: bool = True, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

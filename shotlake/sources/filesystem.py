@@ -14,15 +14,20 @@ class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self) -> list[str]:
         """The names of the folder's direct entries."""
-        if not self._files.exists(self._root):
+        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
+        if not entries:
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
+        # Fetching each entry costs several calls into the JVM, so all come as one text: "{path,path}".
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return f",{joined}".split(f",{paths[0].getParent()}/")[1:]
 
     def has(self, name: str) -> bool:
         """Whether there is an entry at this relative path."""

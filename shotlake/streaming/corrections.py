@@ -11,7 +11,7 @@ from shotlake.functions.common import sums
 from shotlake.operators.shots import SHOT_KEY, complete_shots, three_pointers
 from shotlake.operators.versions import SHOT_PRECEDENCE
 from shotlake.sources.store import Store
-from shotlake.streaming.runner import Pace, StreamJob
+from shotlake.streaming.runner import Pace, StreamJob, within_range_of
 
 _PLAYER_SEASON = ("player_id", "season")
 
@@ -36,8 +36,7 @@ class CorrectedTotals:
         arrived = records.groupBy(*SHOT_KEY).agg(F.max(F.struct(*SHOT_PRECEDENCE)).alias("current"))
         if not self.shots.exists():
             return arrived.withColumn("replaced", F.lit(None).cast(arrived.schema["current"].dataType))
-        games = records.agg(F.min("game_id"), F.max("game_id")).first()
-        stored = self.shots.lookup(records).where(F.col("game_id").between(*games))
+        stored = self.shots.lookup(records).where(within_range_of(records, "game_id"))
         compared = arrived.join(stored.select(*SHOT_KEY, F.col("current").alias("replaced")), list(SHOT_KEY), "left")
         return compared.where(F.col("replaced").isNull() | (F.col("current") > F.col("replaced")))
 
@@ -48,7 +47,8 @@ def stream_corrected_totals(
     """Keep players' three-point totals right while repeats and corrections stream in."""
     job = StreamJob(spark, data_dir, out_dir, pace)
     corrected = CorrectedTotals(job.store)
-    job.for_each_batch("live_corrected_totals", job.read("shot_detail").select(*SHOT_KEY, *SHOT_PRECEDENCE), corrected.apply)
+    records = job.read("shot_detail").select(*SHOT_KEY, *SHOT_PRECEDENCE)
+    job.for_each_batch("live_corrected_totals", records, corrected.apply)
     job.run()
     return corrected.totals.read()
 

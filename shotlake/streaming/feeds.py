@@ -9,7 +9,7 @@ from shotlake.operators.screening import VERDICT, accepted, screen
 from shotlake.operators.totals import ENTITY_SEASON
 from shotlake.operators.versions import FETCH_PRECEDENCE, keep_greatest
 from shotlake.sources.deliveries import delivered_shots, file_loads
-from shotlake.streaming.runner import Pace, StreamJob
+from shotlake.streaming.runner import Pace, StreamJob, within_range_of
 
 
 def stream_season_files(
@@ -44,6 +44,7 @@ def stream_hustle_upsert(
         touched = accepted(received.append(rows, batch)).select(*ENTITY_SEASON).distinct()
         fetches = (
             accepted(received.read())
+            .where(within_range_of(touched, "season"))
             .join(touched, list(ENTITY_SEASON), "left_semi")
             .groupBy(*ENTITY_SEASON, "fetched_at")
             .agg(F.max("contested_shots_3pt").alias("contested_shots_3pt"))

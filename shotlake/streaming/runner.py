@@ -3,9 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shotlake.sources.filesystem import Folder
 from shotlake.sources.inputs import stream_input
 from shotlake.sources.store import Store
 from shotlake.sources.tables import KeyedTable
@@ -32,6 +34,7 @@ class StreamJob:
         self._data_dir = data_dir
         self._pace = pace
         self._writers: dict[str, DataStreamWriter] = {}
+        self._empty_starts: dict[str, Callable[[], None]] = {}
 
     def read(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema."""
@@ -43,8 +46,14 @@ class StreamJob:
         self._writers[name] = writer.partitionBy(*partition_by)
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch and its number to ``handle``, which may see the last batch again after a stop."""
-        self._writers[name] = rows.writeStream.outputMode("update").foreachBatch(handle)
+        """Hand each batch and its number to ``handle``, which may see the last batch again after a stop.
+
+        Batches count from 1. A run that finds no file at all hands over an empty batch 0, so that the
+        job's tables exist.
+        """
+        writer = rows.writeStream.outputMode("update")
+        self._writers[name] = writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
+        self._empty_starts[name] = lambda: handle(self.spark.createDataFrame([], rows.schema), 0)
 
     def upsert(
         self, name: str, totals: DataFrame, key: Sequence[str], then: Callable[[KeyedTable], None] | None = None
@@ -69,10 +78,21 @@ class StreamJob:
         queries: list[StreamingQuery] = []
         try:
             for name, writer in self._writers.items():
-                progress = self.store.path(f"_progress/{name}")
-                queries.append(writer.option("checkpointLocation", progress).trigger(**trigger).start())
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
+                queries.append(writer.option("checkpointLocation", self._progress(name)).trigger(**trigger).start())
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
+        for name, start_empty in self._empty_starts.items():
+            if not Folder(self.spark, f"{self._progress(name)}/offsets").names():
+                start_empty()
+
+    def _progress(self, name: str) -> str:
+        return self.store.path(f"_progress/{name}")
+
+
+def within_range_of(batch: DataFrame, name: str) -> Column:
+    """A filter to the batch's range of a column, which lets a scan of stored rows skip most of them."""
+    return F.col(name).between(*batch.agg(F.min(name), F.max(name)).first())

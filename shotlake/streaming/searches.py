@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shotlake.functions.text import is_blank
 from shotlake.operators.bursts import SESSION_HOUR, hourly_bursts, keystroke_spans, whole_bursts
-from shotlake.streaming.runner import Pace, StreamJob
+from shotlake.streaming.runner import Pace, StreamJob, within_range_of
 
 
 def stream_settled_searches(
@@ -17,13 +17,13 @@ def stream_settled_searches(
 ) -> DataFrame:
     """From the keystrokes, keep the texts that the page searches for: those followed by a 300 ms pause."""
     job = StreamJob(spark, data_dir, out_dir, pace)
-    bursts = job.store.keyed_table("live_bursts", [*SESSION_HOUR, "search_id"], keep="keystrokes > 0")
+    bursts = job.store.keyed_table("live_bursts", [*SESSION_HOUR, "search_id"], keep="keystrokes > 0", sort_by=["hour"])
 
     def merge(spans: DataFrame, batch: int) -> None:
         if not bursts.exists():
             bursts.upsert(hourly_bursts(spans), batch)
             return
-        stored = bursts.lookup(spans, on=SESSION_HOUR)
+        stored = bursts.lookup(spans, on=SESSION_HOUR).where(within_range_of(spans, "hour"))
         merged = hourly_bursts(spans.unionByName(stored))
         absorbed = stored.join(merged, "search_id", "left_anti").withColumn("keystrokes", F.lit(0))
         bursts.upsert(merged.unionByName(absorbed), batch)

@@ -15,6 +15,7 @@ from shotlake.operators.screening import BY_VERDICT_AND_SEASON, accepted
 from shotlake.operators.shots import LOCATION_COLUMNS, SHOT_KEY, complete_shots, shot_locations, three_pointers
 from shotlake.operators.totals import ENTITY_SEASON, entity_totals, shot_pct, three_point_sums_if
 from shotlake.operators.trends import season_trend
+from shotlake.sources.filesystem import literal_path
 from shotlake.sources.tables import KeyedTable
 from shotlake.streaming.runner import Pace, StreamJob
 
@@ -27,7 +28,7 @@ def stream_shot_locations(
     screened = shot_locations(job.read("shot_detail"), keep=SHOT_KEY)
     job.append(name, screened, BY_VERDICT_AND_SEASON)
     job.run()
-    stored = spark.read.schema(screened.schema).parquet(job.store.path(name))
+    stored = spark.read.schema(screened.schema).parquet(literal_path(job.store.path(name)))
     return accepted(stored).select(*SHOT_KEY, *LOCATION_COLUMNS)
 
 

@@ -91,7 +91,9 @@ class Warehouse:
         """The row count and sums of each stored table."""
         return control_totals({name: self.read(name) for name in self.tables})
 
-    def _build_shot_tables(self, shots: DataFrame, by: Sequence[str], refresh: bool, keep_shots: bool) -> dict[str, bool]:
+    def _build_shot_tables(
+        self, shots: DataFrame, by: Sequence[str], refresh: bool, keep_shots: bool
+    ) -> dict[str, bool]:
         """The summary carries the version of the shots it was taken from, which shows a stop between the two."""
         locations, summary = self.tables["shots_loc"], self.tables["summary"]
         finished = locations.is_complete() and not refresh

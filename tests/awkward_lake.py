@@ -46,8 +46,9 @@ BODIES = [
     shot_csv(f"1,2,n/a,5,1,1,1,100,{THREE}", "1,3,1,2", f"1,4,1.,2,1,1,1,100,{THREE}", f"1,5,+1,2,1,1,1,100,{TWO}"),
     shot_csv(f"x,6,-0.9,007,1,1,1,{WIDE_TEAM_ID}.9,{THREE} ", f"1,7,{INT_MAX + 1},0,1,1,1,100,", ",,1,1,1,1,1,1,"),
     shot_csv(f'901,1,"3","4",1,1,1,100,"{THREE}",extra', '901,2,3,4,1,1,1,100,"a ""b"", c\r\n\nd"', " ", '""'),
-    shot_csv('901,3," 3",4,1,1,1,100,x', '901,4,"3\n",4,1,1,1,100,x', '901,5,3,4,0,1,1,100,6\'9" é', "901,6,1,1,1,1,1,1"),
-    f'\r\n"SHOT_TYPE",NOTE,{SHOT_HEADER}\r\n\r\n{THREE},"x,\r\ny",902,1,5,6,1,1,100,100,ignored\r\n{THREE},,902,2,5,6,0,1,2,100',
+    shot_csv('901,3," 3",4,1,1,1,100,x', '901,4,"3\n",4,1,1,1,1,x', "901,5,3,4,0,1,1,1,6'9\" é", "901,6,1,1,1,1,1,1"),
+    f'\r\n"SHOT_TYPE",NOTE,{SHOT_HEADER}\r\n\r\n{THREE},"x,\r\ny",902,1,5,6,1,1,100,100,ignored\r\n'
+    f"{THREE},,902,2,5,6,0,1,2,100",
     shot_csv("903,1,1,1,1,1,1,100,x").replace("SHOT_TYPE", "shot_type"),
     shot_csv(),
     "\n\r\n",
@@ -82,7 +83,8 @@ def _shots(chance: random.Random) -> list[dict]:
         day = date(season, 12, 26) + timedelta(days=chance.randrange(9))
         teams = chance.sample([SHARED_ID, 200, WIDE_TEAM_ID, 999], chance.choice([1, 2, 2, 2, 3]))
         for event in range(1, 25):
-            player, (x, y) = chance.choice([1, 1, 1, 1, 2, 3, 4, 5, 7, 8, 9, 10, 77, SHARED_ID, 200]), chance.choice(SPOTS)
+            player = chance.choice([1, 1, 1, 1, 2, 3, 4, 5, 7, 8, 9, 10, 77, SHARED_ID, 200])
+            x, y = chance.choice(SPOTS)
             row = shot(event, game_id=game, season=season, game_date=day, player_id=player, loc_x=x, loc_y=y)
             row["team_id"] = chance.choice(teams)
             row["shot_type"] = TWO if player == 5 else chance.choice([*[THREE] * 9, TWO, f"{THREE} ", "", ' "a",\n'])
@@ -94,7 +96,8 @@ def _shots(chance: random.Random) -> list[dict]:
     for row in chance.sample(rows, 60):
         row[chance.choice([*optional, "action_type"])] = None
     for row in chance.sample(rows, 150):
-        change = chance.choice([{}, {"loc_x": 9}, {"shot_type": TWO}, {"player_id": 2}, {chance.choice(optional): None}])
+        changes = [{}, {"loc_x": 9}, {"shot_type": TWO}, {"player_id": 2}, {chance.choice(optional): None}]
+        change = chance.choice(changes)
         rows.append({**row, **change, "landed_at": row["landed_at"] + timedelta(days=chance.choice([0, 3]))})
     chance.shuffle(rows)
     return rows + [shot(30)] * 40
@@ -117,7 +120,8 @@ def _feed(chance: random.Random, id_column: str, ids: list, highest: int) -> lis
 
 def _archives() -> tuple[list, list]:
     whole = tar_of({"shotdetail_2016.csv": BODIES[0] * 9})
-    served = [(1, f"shotdetail_{2014 + at}", {f"shotdetail_{2014 + at}.csv": body or ""}) for at, body in enumerate(BODIES)]
+    bodies = {f"shotdetail_{2014 + at}": body or "" for at, body in enumerate(BODIES)}
+    served = [(1, name, {f"{name}.csv": body}) for name, body in bodies.items()]
     served += [
         (2, "shotdetail_2014", {"shotdetail_2014.csv": BODIES[3]}),
         (2, "shotdetail_2014", {"._shotdetail_2014.csv": "x", "shotdetail_2014.csv": BODIES[0], "../up.txt": "x"}),
@@ -188,7 +192,8 @@ def _files() -> list[tuple]:
 
 
 def _searches(chance: random.Random) -> list[tuple]:
-    texts = ["SEA", "sea", "a", "%", "_", ".*", "\\", "abel", "ÁBEL", "zed ", "jr. ", " ", "\t", "\u2003", "", None, "20"]
+    texts = ["SEA", "sea", "a", "%", "_", ".*", "\\", "abel", "ÁBEL", "zed ", "jr. "]
+    texts += [" ", "\t", "\u2003", "", None, "20"]
     texts += ["season 2016", "шум\r\n🏀", "🏀 THE LONGEST NAME OF ALL", "the longest name of al!", "hawks", "x" * 300]
     # The sessions run across the turn of an hour that some time zones skip.
     rows = []

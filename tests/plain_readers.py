@@ -90,7 +90,9 @@ def reply_counts(data_dir: str) -> list[tuple]:
             rows = [[_json_integer(row, at) for at in places] for row in first["rowSet"]]
             newest[reply["source_id"], reply["feed"], seasons[reply["season_label"]]] = rows
     return [
-        (source, feed, entity, season, count) for (source, feed, season), rows in newest.items() for entity, count in rows
+        (source, feed, entity, season, count)
+        for (source, feed, season), rows in newest.items()
+        for entity, count in rows
     ]
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shotlake import Lake
+from shotlake.functions.common import record_id
 from shotlake.jobs import JOBS
 from shotlake.operators import ordering, timelines
 from shotlake.operators.regions import connected_regions
@@ -31,8 +32,9 @@ def values_by_group(rows) -> dict[int, list]:
     return groups
 
 
-def test_slices_are_even_when_most_rows_are_copies(skewed, many_partitions):
-    sliced = ordering.ordered_slices(skewed.select("group"), ["group"])
+def test_slices_are_even_when_all_rows_are_copies(spark, tmp_path, many_partitions):
+    copies = Lake(spark, write_lake(tmp_path, shot_detail=[shot()] * 3000)).shots()
+    sliced = ordering.ordered_slices(copies.withColumn("row_id", record_id()), ["player_id", "row_id"])
     assert max(size for _, size in sliced.groupBy(ordering.SLICE).count().collect()) < 700
 
 
@@ -53,7 +55,7 @@ def test_median_is_exact(skewed, ratio):
 
 
 def test_form_is_right_across_the_blocks_of_a_career(spark, lakes, many_partitions):
-    form = timelines.rolling_form(Lake(spark, lakes["sf0.01"]).threes(), block_rows=130)
+    form = timelines.rolling_form(Lake(spark, lakes["sf0.01"]).threes(), record_id(), block_rows=130)
     assert_matches_sql(form, lakes["sf0.01"], trends_sql.ROLLING_THREE_POINT_FORM)
 
 

@@ -16,7 +16,7 @@ from tests.support import archive_of, assert_same_rows, files_below, records_of,
 
 
 def reasons(spark, folder, table: str) -> Counter:
-    return Counter(reason for (reason,) in rows_of(quarantined(Store(spark, folder).table(table).read()).select("reason")))
+    return Counter(row.reason for row in quarantined(Store(spark, folder).table(table).read()).collect())
 
 
 @pytest.mark.parametrize(
@@ -118,7 +118,7 @@ def test_each_dataset_gets_a_table_with_the_callers_schema(spark, tmp_path):
 
 def test_season_files_are_stacked_reported_and_quarantined(spark, data_dir, tmp_path):
     files = plain.season_files(data_dir)
-    kept = [(file["file_id"], *values) for file in files for _, values in plain.kept_shots(file["body"], file["season"])]
+    kept = [(file["file_id"], *row) for file in files for _, row in plain.kept_shots(file["body"], file["season"])]
     assert_same_rows(ingest.load_season_files(spark, data_dir, tmp_path), kept)
 
     shapes = [(file["file_id"], plain.csv_rows(file["body"]) or [[]]) for file in files]

@@ -152,10 +152,12 @@ def assert_prior_is_likeliest(counts: list[tuple[int, int]], mean: float, streng
 
 def test_skill_estimates_use_the_likeliest_prior(spark, data_dir):
     estimates = rows_of(learning.three_point_skill_estimates(spark, data_dir))
-    counts = query_views(data_dir, "SELECT player_id, count(*), count(*) FILTER (shot_made_flag = 1) FROM threes GROUP BY 1")
+    select = "SELECT player_id, count(*), count(*) FILTER (shot_made_flag = 1) FROM threes GROUP BY player_id"
+    counts = query_views(data_dir, select)
     mean, strength = estimates[0][3:5] if estimates else (0.5, 1)
     assert_prior_is_likeliest([row[1:] for row in counts], mean, strength)
-    assert_same_rows(estimates, [(*row, mean, strength, (row[2] + mean * strength) / (row[1] + strength)) for row in counts])
+    expected = [(*row, mean, strength, (row[2] + mean * strength) / (row[1] + strength)) for row in counts]
+    assert_same_rows(estimates, expected)
 
 
 @pytest.mark.parametrize(

@@ -47,10 +47,8 @@ def test_sample_takes_a_hundred_real_rows_per_group(spark, data_dir):
     sample = previews.stratified_shot_sample(spark, data_dir)
     shots = query_views(data_dir, f"SELECT game_id, game_event_id, {LOCATION_COLUMNS} FROM shots")
     assert Counter(rows_of(sample.drop("weight"))) <= Counter(shots)
-    assert_same_rows(
-        sample.groupBy("team_id", "season", "weight").count(),
-        query_views(data_dir, "SELECT team_id, season, greatest(count(*) / 100, 1), least(count(*), 100) FROM shots GROUP BY ALL"),
-    )
+    groups = "SELECT team_id, season, greatest(count(*) / 100, 1), least(count(*), 100) FROM shots GROUP BY ALL"
+    assert_same_rows(sample.groupBy("team_id", "season", "weight").count(), query_views(data_dir, groups))
 
 
 def test_sample_is_representative_and_repeatable(spark, lakes, settings):

@@ -9,6 +9,7 @@ import pytest
 from shotlake import Store
 from shotlake.jobs import JOBS
 from shotlake.operators.screening import accepted, quarantined
+from shotlake.sources.inputs import SCHEMAS
 from shotlake.streaming import corrections, feeds, searches, shots, shots_sql
 from shotlake.streaming.runner import Pace
 from tests import plain_readers as plain
@@ -81,6 +82,13 @@ def test_stream_resumes_without_losing_or_repeating_rows(spark, lakes, tmp_path,
     assert_matches_sql(run(), lakes["awkward"], statement_of(name))
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_stream_may_start_before_anything_has_landed(spark, tmp_path, name):
+    for table in SCHEMAS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert JOBS[name](spark, str(tmp_path)).isEmpty()
+
+
 def test_locations_are_appended_exactly_once(spark, lakes, tmp_path):
     arrivals, out = Arrivals(lakes["awkward"], tmp_path, "shot_detail"), tmp_path / "out"
     shots.stream_shot_locations(spark, arrivals.data_dir, out)
@@ -130,6 +138,8 @@ def test_total_disappears_when_its_only_three_becomes_a_two(spark, tmp_path):
         land(tmp_path, "shot_detail", records)
         return rows_of(corrections.stream_corrected_totals(spark, str(tmp_path), tmp_path / "out"))
 
+    (tmp_path / "shot_detail.parquet").mkdir()
+    corrections.stream_corrected_totals(spark, str(tmp_path), tmp_path / "out")
     assert totals_after(shot(), shot()) == [(1, 2015, 1, 1, 1)]
     assert totals_after(shot(shot_type=TWO, landed_at=datetime(2016, 1, 1))) == []
     assert totals_after(shot()) == []

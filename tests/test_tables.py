@@ -15,7 +15,7 @@ COLUMNS = "key int, value string"
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, tmp_path / "tables [new]")
+    return Store(spark, tmp_path / "tables, [new]")
 
 
 def test_unfinished_write_leaves_the_last_version_readable(spark, store):
