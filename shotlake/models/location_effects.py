@@ -2,12 +2,12 @@
 
 The model is ``made = league mean + player effect + cell effect``, fitted by ridge regression. Given
 the cell effects, each player's effect has a closed form. Substituting it leaves a linear system in
-the cell effects alone, which conjugate gradients solve with one pass over the totals per step.
+the cell effects alone, which conjugate gradients solve in about ten steps over the cached totals.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import sums, with_parameters
@@ -25,70 +25,66 @@ def adjusted_accuracy(
 
     ``player_cells`` has ``attempts`` and ``made`` per player and cell.
     """
-    player = Window.partitionBy("player_id")
-    totals = player_cells.select("player_id", *CELL, "attempts", "made").withColumn(
-        "damping", F.sum("attempts").over(player) + penalty
-    )
-
-    def left_to_cells(values: Column) -> Column:
-        """What remains of each row's value once its player's effect has taken its share."""
-        return values - F.col("attempts") * F.sum(values).over(player) / F.col("damping")
-
-    with cached(totals):
-        mean = F.lit(totals.agg(F.try_divide(F.sum("made"), F.sum("attempts"))).first()[0]).cast("double")
-        cells = checkpoint(
-            totals.withColumn("excess", left_to_cells(F.col("made") - F.col("attempts") * mean))
-            .groupBy(*CELL)
-            .agg(F.sum("excess").alias("residual"), (F.sum("attempts") + penalty).alias("diagonal"))
-        )
-        is_small = cells.count() <= max_broadcast_cells
-
-        def beside_totals(vector: DataFrame) -> DataFrame:
-            return totals.join(F.broadcast(vector) if is_small else vector, list(CELL))
+    attempts = F.col("attempts")
+
+    def player_effects(rows: DataFrame, excess: Column) -> DataFrame:
+        """The effect that best explains each player's sum of ``excess``."""
+        effect = F.sum(excess) / (F.sum(attempts) + penalty)
+        return rows.groupBy("player_id").agg(*sums("attempts", "made"), effect.alias("player_effect"))
+
+    def left_to_cells(rows: DataFrame, excess: Column, name: str) -> DataFrame:
+        """Each cell's sum of what the players' effects leave of ``excess``."""
+        players = player_effects(rows, excess).select("player_id", "player_effect").hint("shuffle_hash")
+        rest = F.sum(excess - attempts * F.col("player_effect"))
+        return rows.join(players, "player_id").groupBy(*CELL).agg(rest.alias(name), *sums("attempts"))
+
+    # Spark does not merge the partitions of a cached table, so their number is taken from a checkpoint.
+    saved = checkpoint(player_cells.select("player_id", *CELL, "attempts", "made"))
+    with cached(saved.repartition(max(saved.rdd.getNumPartitions(), 1), "player_id")) as totals:
+        mean = F.lit(totals.agg(F.try_divide(F.sum("made"), F.sum(attempts))).first()[0]).cast("double")
+        excess = F.col("made") - attempts * mean
+        cells = checkpoint(left_to_cells(totals, excess, "residual").withColumn("diagonal", attempts + penalty))
+        strategy = "broadcast" if cells.count() <= max_broadcast_cells else "merge"
+
+        def beside_totals(vector: DataFrame, name: str) -> DataFrame:
+            return totals.join(vector.select(*CELL, name).hint(strategy), list(CELL))
 
         def multiply(vector: DataFrame) -> DataFrame:
-            terms = beside_totals(vector.select(*CELL, "direction")).select(
-                *CELL, left_to_cells(F.col("attempts") * F.col("direction")).alias("product")
-            )
-            summed = vector.join(terms.groupBy(*CELL).agg(*sums("product")), list(CELL))
+            product = left_to_cells(beside_totals(vector, "direction"), attempts * F.col("direction"), "product")
+            summed = vector.join(product.drop("attempts").hint("shuffle_hash"), list(CELL))
             return summed.withColumn("product", F.col("product") + penalty * F.col("direction"))
 
-        effects = _conjugate_gradients(cells, multiply)
-        excess = F.col("made") - F.col("attempts") * (mean + F.col("effect"))
-        rating = mean + F.sum(excess) / (F.sum("attempts") + penalty)
-        return checkpoint(
-            beside_totals(effects).groupBy("player_id").agg(*sums("attempts", "made"), rating.alias("adjusted_pct"))
-        )
+        solved = beside_totals(_conjugate_gradients(cells, multiply), "effect")
+        players = player_effects(solved, excess - attempts * F.col("effect"))
+        return checkpoint(players.withColumn("adjusted_pct", mean + F.col("player_effect")).drop("player_effect"))
 
 
 def _conjugate_gradients(cells: DataFrame, multiply: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Solve for each cell's ``effect``, given the right-hand side as ``residual`` and the ``diagonal``.
+    """Add each cell's ``effect``, given the right-hand side as ``residual`` and the matrix's ``diagonal``.
 
-    ``multiply`` adds ``product``, the system's matrix applied to the column ``direction``.
+    ``multiply`` adds ``product``, the matrix applied to the column ``direction``.
     """
     residual, direction, product, diagonal = map(F.col, ("residual", "direction", "product", "diagonal"))
+    terms = residual * residual / diagonal, direction * product, residual * product / diagonal, product**2 / diagonal
+    inner_products = [F.sum(term) for term in terms]
+    next_residual = residual - F.col("step") * product
+    update = {
+        "effect": F.col("effect") + F.col("step") * direction,
+        "residual": next_residual,
+        "direction": next_residual / diagonal + F.col("carry") * direction,
+    }
     cells, target = cells.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal}), None
     for _ in range(_MAX_STEPS):
         cells = checkpoint(multiply(cells))
-        size, curvature, overlap, product_size = cells.agg(
-            F.sum(residual * residual / diagonal),
-            F.sum(direction * product),
-            F.sum(residual * product / diagonal),
-            F.sum(product * product / diagonal),
-        ).first()
+        size, curvature, overlap, product_size = cells.agg(*inner_products).first()
         if not size:
-            return cells.select(*CELL, "effect")
+            return cells
         target = size * _RELATIVE_RESIDUAL**2 if target is None else target
         step = size / curvature
         # Expanding the square gives the next residual's size without another pass.
         next_size = size - 2 * step * overlap + step * step * product_size
-        cells = (
-            with_parameters(cells, step=step, carry=next_size / size)
-            .withColumn("effect", F.col("effect") + F.col("step") * direction)
-            .withColumn("residual", residual - F.col("step") * product)
-            .withColumn("direction", residual / diagonal + F.col("carry") * direction)
-            .drop("product", "step", "carry")
-        )
+        cells = with_parameters(cells, step=step, carry=next_size / size).withColumns(update)
         if next_size <= target:
-            return cells.select(*CELL, "effect")
+            return cells
+        cells = cells.drop("product", "step", "carry")
     raise ArithmeticError(f"The cell effects did not converge in {_MAX_STEPS} steps.")

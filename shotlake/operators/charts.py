@@ -14,7 +14,7 @@ from shotlake.operators.entities import label_entities
 from shotlake.operators.selections import ALL, SELECTION, ChartTables, Selection
 from shotlake.operators.totals import ENTITY_SEASON
 from shotlake.operators.trends import season_trend
-from shotlake.session import broadcast_if_small
+from shotlake.session import broadcast_if_small, checkpoint
 
 
 class Charts(NamedTuple):
@@ -47,7 +47,7 @@ def selection_charts(tables: ChartTables, selection: Selection = Selection()) ->
 def every_selections_charts(tables: ChartTables) -> Charts:
     """The charts of all seasons, teams and players on offer, keyed by ``kind`` and ``selected_id``."""
     offered = broadcast_if_small(selections.offered_selections(tables))
-    pairs = selections.contested_by_selection(tables).where(F.col("kind") != ALL)
+    pairs = checkpoint(selections.contested_by_selection(tables).where(F.col("kind") != ALL))
     cells = selections.cells_by_selection(tables.shots).join(offered, list(SELECTION), "left_semi")
     return _with_named_points(chart_data(pairs, cells, SELECTION), tables)
 

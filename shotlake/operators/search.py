@@ -39,16 +39,7 @@ def suggestions(searches: DataFrame, tables: ChartTables) -> DataFrame:
     Texts are not compared with every name. A name that contains a text contains each of its
     n-grams, so a text is checked only against the names that hold its rarest one.
     """
-    # A name grows into dozens of n-grams and any number of matches, which Spark cannot tell from its
-    # size. Left alone it would do that in a few tasks and broadcast the outcome.
-    partitions = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index = (
-        ordered_slices(_candidates(tables), _shown_order())
-        .select(*SUGGESTION, SLICE, SLICE_ROW)
-        .repartition(partitions, "token")
-        .withColumn("name", F.lower("full_name"))
-        .withColumn("gram", F.explode(F.concat(*(ngrams(F.col("name"), size) for size in GRAM_SIZES))))
-    )
+    index = _index_names(ordered_slices(_candidates(tables), _shown_order()).select(*SUGGESTION, SLICE, SLICE_ROW))
     texts = searches.select("search_text").distinct().where(~is_blank(F.col("search_text")))
     probes = _with_rarest_gram(texts.withColumn("text", F.lower("search_text")), index)
     matches = index.join(broadcast_if_small(probes, MAX_BROADCAST_TEXTS), "gram").where(F.contains("name", "text"))
@@ -71,6 +62,22 @@ def _shown_order() -> list[Column | str]:
     return ["section", name_order("sort_name"), "id"]
 
 
+def _index_names(candidates: DataFrame) -> DataFrame:
+    """Each candidate once for every distinct ``gram`` of its lower-case ``name``."""
+    # A name grows into dozens of rows and any number of matches, which Spark cannot tell from its size.
+    # Left alone it would do that in a few tasks, and broadcast the outcome.
+    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last_start = F.length("name") - F.col("size") + 1
+    return (
+        candidates.repartition(partitions, "token")
+        .withColumn("name", F.lower("full_name"))
+        .withColumn("size", F.explode(F.lit(list(GRAM_SIZES))))
+        .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
+        .withColumn("gram", F.substr("name", "start", "size"))
+        .where(F.position("gram", "name") == F.col("start"))
+    )
+
+
 def _with_rarest_gram(texts: DataFrame, index: DataFrame) -> DataFrame:
     """Give each text the ``gram`` of it that the fewest names hold."""
     text = F.col("text")

@@ -1,6 +1,6 @@
 """Jobs that hand data to the page: whole tables as CSV, slices of the shots, and finished charts."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,7 +90,7 @@ def publish_overview_report(spark: SparkSession, data_dir: str, out_dir: str | N
     lake = Lake(spark, data_dir)
     cells = hex_accuracy(lake.shots()).withColumn("label", cell_label())
     overview = charts.chart_data(checkpoint(lake.contested()), cells)
-    return charts.stack_charts(_store_charts(Store(spark, out_dir), "overview", overview, layout={}))
+    return charts.stack_charts(_store_charts(Store(spark, out_dir), "overview", overview))
 
 
 def publish_selection_reports(
@@ -109,8 +109,7 @@ def publish_selection_reports(
         selection = selections.resolve_token(tables, token)
         folder, offered = f"selection_{selection.name}", spark.range(1).withColumns(selection.columns())
         report = charts.selection_charts(tables, selection)
-    layout = {"partition_by": ["kind"], "sort_by": ["selected_id"]}
-    return charts.describe_charts(offered, _store_charts(Store(spark, out_dir), folder, report, layout))
+    return charts.describe_charts(offered, _store_charts(Store(spark, out_dir), folder, report, ["selected_id"]))
 
 
 def _export_csv(store: Store, name: str, rows: DataFrame) -> DataFrame:
@@ -121,9 +120,9 @@ def _export_csv(store: Store, name: str, rows: DataFrame) -> DataFrame:
     return table.read().toDF(*header.values())
 
 
-def _store_charts(store: Store, folder: str, report: Charts, layout: Mapping) -> Charts:
+def _store_charts(store: Store, folder: str, report: Charts, sort_by: Sequence[str] = ()) -> Charts:
     def publish(name: str) -> DataFrame:
-        table = store.table(f"{folder}/{name}", **layout)
+        table = store.table(f"{folder}/{name}", sort_by=sort_by)
         table.write(getattr(report, name))
         return table.read()
 
