@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from shotlake.functions.common import sums, with_parameters
 from shotlake.functions.hexgrid import CELL
-from shotlake.session import MAX_BROADCAST_ROWS, cached, checkpoint
+from shotlake.session import cached, checkpoint, join_strategy
 
 _RELATIVE_RESIDUAL = 1e-10
 _MAX_STEPS = 500
 
 
-def adjusted_accuracy(
-    player_cells: DataFrame, penalty: float = 50.0, max_broadcast_cells: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def adjusted_accuracy(player_cells: DataFrame, penalty: float = 50.0) -> DataFrame:
     """Per player: ``attempts``, ``made`` and ``adjusted_pct``, the league mean plus the player's effect.
 
     ``player_cells`` has ``attempts`` and ``made`` per player and cell.
@@ -44,7 +42,7 @@ def adjusted_accuracy(
         mean = F.lit(totals.agg(F.try_divide(F.sum("made"), F.sum(attempts))).first()[0]).cast("double")
         excess = F.col("made") - attempts * mean
         cells = checkpoint(left_to_cells(totals, excess, "residual").withColumn("diagonal", attempts + penalty))
-        strategy = "broadcast" if cells.count() <= max_broadcast_cells else "merge"
+        strategy = join_strategy(cells)
 
         def beside_totals(vector: DataFrame, name: str) -> DataFrame:
             return totals.join(vector.select(*CELL, name).hint(strategy), list(CELL))

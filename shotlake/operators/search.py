@@ -19,7 +19,6 @@ SUGGESTION = ("kind", "token", "full_name")
 
 # Names are indexed by their n-grams of these sizes; a text uses the longest size that fits into it.
 GRAM_SIZES = (16, 8, 4, 2, 1)
-MAX_BROADCAST_TEXTS = 100_000
 
 
 def match_names(names: DataFrame, text: str | None) -> DataFrame:
@@ -42,7 +41,7 @@ def suggestions(searches: DataFrame, tables: ChartTables) -> DataFrame:
     index = _index_names(ordered_slices(_candidates(tables), _shown_order()).select(*SUGGESTION, SLICE, SLICE_ROW))
     texts = searches.select("search_text").distinct().where(~is_blank(F.col("search_text")))
     probes = _with_rarest_gram(texts.withColumn("text", F.lower("search_text")), index)
-    matches = index.join(broadcast_if_small(probes, MAX_BROADCAST_TEXTS), "gram").where(F.contains("name", "text"))
+    matches = index.join(broadcast_if_small(probes), "gram").where(F.contains("name", "text"))
     listed = matches.select("search_text", *SUGGESTION, F.struct(SLICE, SLICE_ROW).alias("rank"))
     return with_row_number(listed, ["search_text"], ["rank"], "sort_position").drop("rank")
 

@@ -9,9 +9,10 @@ from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 # Results never depend on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -53,13 +54,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute and count narrow ``rows``, and mark them for broadcast if they are few; else a join shuffles.
+def join_strategy(rows: DataFrame) -> str:
+    """The join hint for a table of numbers and texts: ``broadcast`` if it measures small, else ``merge``."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, data_type in rows.dtypes if data_type == "string")
+    row_bytes = sum(texts, F.lit(8 + 8 * len(rows.columns)).cast("long"))
+    return "broadcast" if (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES else "merge"
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join, and have it broadcast if it is small and shuffled if not.
 
     Left to itself, Spark learns an aggregate's size only once it is already shuffling the other side.
     """
     rows = checkpoint(rows)
-    return rows.hint("broadcast" if rows.count() <= max_rows else "merge")
+    return rows.hint(join_strategy(rows))
 
 
 @contextmanager

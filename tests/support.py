@@ -7,6 +7,7 @@ import lzma
 import math
 import tarfile
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -146,10 +147,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             return math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
         return one == other
 
-    actual, expected = sorted(rows_of(actual), key=order), sorted(rows_of(expected), key=order)
-    for one, other in zip(actual, expected):
-        assert one == other or (len(one) == len(other) and all(map(equal, one, other))), f"{one} != {other}"
-    assert len(actual) == len(expected)
+    actual, expected = Counter(rows_of(actual)), Counter(rows_of(expected))
+    surplus, missing = (sorted(rest.elements(), key=order) for rest in (actual - expected, expected - actual))
+    assert len(surplus) == len(missing), f"surplus {surplus[:3]}, missing {missing[:3]}"
+    for one, other in zip(surplus, missing):
+        assert len(one) == len(other) and all(map(equal, one, other)), f"{one} != {other}"
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:

@@ -7,12 +7,15 @@ from tests.support import assert_matches_sql, statement_of
 
 STATED_JOBS = [name for name in JOBS if statement_of(name)]
 
-# The jobs that cut their rows into slices or heats, which small data would otherwise leave in one.
-SLICING_JOBS = [
+# The jobs that take another route on large data: several slices, or a shuffle in place of a broadcast.
+SIZE_DEPENDENT_JOBS = [
     "build_player_directory",
+    "frequent_shot_spots",
     "player_team_stints",
+    "publish_selection_reports",
     "rolling_three_point_form",
     "search_suggestions",
+    "shot_making_over_expected",
     "three_point_leaders",
 ]
 
@@ -22,6 +25,6 @@ def test_job_matches_its_statement(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(name))
 
 
-@pytest.mark.parametrize("name", SLICING_JOBS)
+@pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
 def test_result_does_not_depend_on_partitions(spark, lakes, many_partitions, name):
     assert_matches_sql(JOBS[name](spark, lakes["awkward"]), lakes["awkward"], statement_of(name))

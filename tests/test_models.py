@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shotlake import Lake, Store
-from shotlake.models import clusters, huber, location_effects, neighbours, patterns, skill
+from shotlake.models import clusters, huber, neighbours, patterns, skill
 from shotlake.operators.court_maps import hex_accuracy
 from shotlake.plans import efficiency, learning
 from tests.support import assert_same_rows, frame, query_views, records_of, rows_of, write_lake
@@ -132,8 +132,7 @@ def test_adjusted_accuracy_is_the_ridge_solution(spark, data_dir):
 
 
 def test_adjusted_accuracy_with_too_many_cells_to_broadcast(spark, lakes, many_partitions):
-    ratings = location_effects.adjusted_accuracy(Lake(spark, lakes["awkward"]).player_cells(), max_broadcast_cells=0)
-    assert_same_rows(ratings, ridge_ratings(lakes["awkward"]))
+    assert_same_rows(learning.location_adjusted_accuracy(spark, lakes["awkward"]), ridge_ratings(lakes["awkward"]))
 
 
 def assert_prior_is_likeliest(counts: list[tuple[int, int]], mean: float, strength: float) -> None:

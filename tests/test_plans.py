@@ -65,12 +65,15 @@ def test_csv_parsing_code_is_small_enough_to_be_compiled(spark, lakes, settings,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD
 
 
-def test_only_a_counted_table_is_broadcast(spark, many_partitions):
-    def plan(max_rows: int) -> str:
-        return final_plan(spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id"))
+def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("shotlake.session.MAX_BROADCAST_BYTES", 1000)
 
-    assert "BroadcastHashJoin" in plan(10)
-    assert "Broadcast" not in plan(9)
+    def plan(text_bytes: int) -> str:
+        texts = spark.range(10).selectExpr("id", f"repeat('x', {text_bytes}) AS text")
+        return final_plan(spark.range(100).join(broadcast_if_small(texts), "id"))
+
+    assert "BroadcastHashJoin" in plan(1)
+    assert "Broadcast" not in plan(100)
 
 
 def test_selections_reach_the_scan_of_the_stored_shots(spark, lakes, tmp_path):
