@@ -3,7 +3,6 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ def sum_if(condition: Column, name: str) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna`` this is pushed into scans and joins."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -32,9 +31,9 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
 
 
-def without_noise(value: Column) -> Column:
-    """Turn a value that is zero but for floating-point error into 0."""
-    return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
+def without_noise(value: str) -> Column:
+    """The SQL expression ``value``, but 0 where it is zero apart from floating-point error."""
+    return F.expr(f"if(abs({value}) <= {NOISE}, 0D, {value})")
 
 
 def fingerprint(names: Sequence[str]) -> Column:

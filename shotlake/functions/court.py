@@ -20,26 +20,20 @@ MAP_X = (0, 460)
 MAP_Y = (0, 860)
 
 
-def linear_scale(value: Column, domain: tuple[float, float], extent: tuple[float, float]) -> Column:
-    """Map ``domain`` onto ``extent``. Values outside the domain are not clamped."""
-    stretched = (value.cast("double") - domain[0]) * (extent[1] - extent[0])
-    return stretched / (domain[1] - domain[0]) + extent[0]
+def linear_scale(value: str, domain: tuple[float, float], extent: tuple[float, float]) -> str:
+    """SQL that maps ``value`` from ``domain`` onto ``extent``. Values outside the domain are not clamped."""
+    return f"((double({value}) - ({domain[0]})) * {extent[1] - extent[0]} / {domain[1] - domain[0]} + {extent[0]})"
 
 
-def map_x() -> Column:
-    """A shot's horizontal position on the map."""
-    return linear_scale(F.col("loc_x"), COURT_X, MAP_X)
-
-
-def map_y() -> Column:
-    """A shot's vertical position on the map."""
-    return linear_scale(F.col("loc_y"), COURT_Y, MAP_Y)
+# SQL for a shot's position on the map, and for its distance from the basket in court units.
+X_ON_MAP = linear_scale("loc_x", COURT_X, MAP_X)
+Y_ON_MAP = linear_scale("loc_y", COURT_Y, MAP_Y)
+_DISTANCE = "sqrt(double(loc_x) * loc_x + double(loc_y) * loc_y)"
 
 
 def basket_distance() -> Column:
     """A shot's distance from the basket in court units."""
-    x, y = F.col("loc_x").cast("double"), F.col("loc_y").cast("double")
-    return F.sqrt(x * x + y * y)
+    return F.expr(_DISTANCE)
 
 
 def distance_in_feet() -> Column:
@@ -54,12 +48,10 @@ def is_on_court() -> Column:
 
 def court_zone() -> Column:
     """The zone that the court's lines put a shot in, whatever type the scorer gave it."""
-    across, along, distance = F.abs(F.col("loc_x").cast("double")), F.col("loc_y"), basket_distance()
-    return (
-        F.when(along >= HALF_COURT_Y, "backcourt")
-        .when((along <= CORNER_THREE_END_Y) & (across > CORNER_THREE_X), "corner_three")
-        .when(distance > ARC_RADIUS, "arc_three")
-        .when(distance <= RIM_RADIUS, "rim")
-        .when((across <= PAINT_HALF_WIDTH) & (along <= PAINT_END_Y), "paint")
-        .otherwise("mid_range")
-    )
+    return F.expr(f"""
+        CASE WHEN loc_y >= {HALF_COURT_Y} THEN 'backcourt'
+             WHEN loc_y <= {CORNER_THREE_END_Y} AND abs(double(loc_x)) > {CORNER_THREE_X} THEN 'corner_three'
+             WHEN {_DISTANCE} > {ARC_RADIUS} THEN 'arc_three'
+             WHEN {_DISTANCE} <= {RIM_RADIUS} THEN 'rim'
+             WHEN abs(double(loc_x)) <= {PAINT_HALF_WIDTH} AND loc_y <= {PAINT_END_Y} THEN 'paint'
+             ELSE 'mid_range' END""")

@@ -3,14 +3,17 @@
 Cell ``(hex_i, hex_j)`` is the ``hex_i``-th of row ``hex_j``; odd rows are shifted right by half a
 cell. A shot belongs to the cell with the nearest centre, measured in columns and rows rather than
 in pixels, which is how charting libraries draw hexagonal bins. The grid has no edge.
+
+A ``radius`` is a number of pixels, or the name of a column that holds one.
 """
 
 import math
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shotlake.functions.court import map_x, map_y
+from shotlake.functions.court import X_ON_MAP, Y_ON_MAP
 
 CELL = ("hex_i", "hex_j")
 DEFAULT_RADIUS = 4
@@ -19,38 +22,35 @@ DEFAULT_RADIUS = 4
 COLUMN_PITCH = math.sqrt(3)
 ROW_PITCH = 1.5
 
+_ROW_PARITY = "(hex_j & 1)"
+
 
-def hex_cell(radius: Column | float = DEFAULT_RADIUS) -> dict[str, Column]:
+def hex_cell(radius: float | str = DEFAULT_RADIUS) -> dict[str, Column]:
     """The ``hex_i`` and ``hex_j`` of a shot, for ``withColumns``. Ties take the larger ``hex_i``."""
-    column = map_x() / (radius * COLUMN_PITCH)
-    row = map_y() / (radius * ROW_PITCH)
-    even_i, even_j = F.floor(column + 0.5), F.floor(row / 2 + 0.5) * 2
-    odd_i, odd_j = F.floor(column), F.floor(row / 2) * 2 + 1
+    column = f"{X_ON_MAP} / ({radius} * {COLUMN_PITCH}D)"
+    row = f"{Y_ON_MAP} / ({radius} * {ROW_PITCH}D)"
+    even_i, even_j = f"floor({column} + 0.5)", f"floor({row} / 2 + 0.5) * 2"
+    odd_i, odd_j = f"floor({column})", f"floor({row} / 2) * 2 + 1"
     # At offset (a, b) from the nearest even-row centre, the nearest odd-row centre is at offset
     # (1/2 - a, 1 - b). Comparing the two squared lengths leaves this linear test.
-    in_odd_row = F.abs(column - even_i) + F.abs(row - even_j) * 2 > 1.25
+    in_odd_row = f"abs({column} - {even_i}) + 2 * abs({row} - {even_j}) > 1.25"
     return {
-        "hex_i": F.when(in_odd_row, odd_i).otherwise(even_i).cast("int"),
-        "hex_j": F.when(in_odd_row, odd_j).otherwise(even_j).cast("int"),
+        "hex_i": F.expr(f"int(if({in_odd_row}, {odd_i}, {even_i}))"),
+        "hex_j": F.expr(f"int(if({in_odd_row}, {odd_j}, {even_j}))"),
     }
 
 
-def hex_centre(radius: Column | float = DEFAULT_RADIUS) -> dict[str, Column]:
+def hex_centre(radius: float | str = DEFAULT_RADIUS) -> dict[str, Column]:
     """The ``centre_x`` and ``centre_y`` of a cell on the map, for ``withColumns``."""
     return {
-        "centre_x": (F.col("hex_i") + _row_parity() * 0.5) * (radius * COLUMN_PITCH),
-        "centre_y": F.col("hex_j") * (radius * ROW_PITCH),
+        "centre_x": F.expr(f"(hex_i + {_ROW_PARITY} / 2) * ({radius} * {COLUMN_PITCH}D)"),
+        "centre_y": F.expr(f"hex_j * ({radius} * {ROW_PITCH}D)"),
     }
 
 
 def touching_cells(include_own: bool = False) -> Column:
     """The six cells around a cell, as an array of ``(hex_i, hex_j)``; its own comes first if asked for."""
-    i, j = F.col("hex_i"), F.col("hex_j")
-    right = i + _row_parity()
-    cells = [(i, j)] if include_own else []
-    cells += [(i - 1, j), (i + 1, j), (right - 1, j - 1), (right, j - 1), (right - 1, j + 1), (right, j + 1)]
-    return F.array(*(F.struct(column.alias("hex_i"), row.alias("hex_j")) for column, row in cells))
-
-
-def _row_parity() -> Column:
-    return F.col("hex_j").bitwiseAND(1)
+    steps = [(0, 0)] if include_own else []
+    steps += [(-1, 0), (1, 0), *product([f"{_ROW_PARITY} - 1", _ROW_PARITY], [-1, 1])]
+    cells = (f"struct(hex_i + {across} AS hex_i, hex_j + {along} AS hex_j)" for across, along in steps)
+    return F.expr(f"array({', '.join(cells)})")

@@ -1,6 +1,7 @@
 """The texts shown with the charts. A label is null whenever a number in it is."""
 
 from dataclasses import dataclass
+from decimal import Decimal
 from string import Formatter
 
 from pyspark.sql import Column
@@ -26,70 +27,64 @@ class ImageAddresses:
     default: str = "https://img.example/default.jpg"
 
 
-def fill(template: str, **values: Column) -> Column:
-    """Put columns into the ``{name}`` places of a template."""
+def fill(template: str, **values: Column | str) -> Column:
+    """Put columns, or the columns of given names, into the ``{name}`` places of a template."""
     pieces = []
     for text, name, _, _ in Formatter().parse(template):
-        pieces.append(F.lit(text))
-        if name is not None:
-            pieces.append(values[name].cast("string"))
+        pieces += [F.lit(text)] if name is None else [F.lit(text), values[name]]
     return F.concat(*pieces)
 
 
-def percent_text(part: Column, whole: Column, digits: int = 2) -> Column:
-    """The ratio of two counts as a percentage rounded half up, or null if ``whole`` is 0.
+def percent_text(part: str, whole: str, digits: int = 2) -> Column:
+    """The ratio of two count columns as a percentage rounded half up, or null if ``whole`` is 0.
 
     The division is done on integers, because the nearest double to a tie such as 1.005% may lie on
     either side of it.
     """
-    unit = 10**digits
-    top, bottom = F.abs(part.cast("decimal(20,0)")), F.nullif(F.abs(whole.cast("decimal(20,0)")), F.lit(0))
-    steps = F.call_function("div", top * (200 * unit) + bottom, bottom * 2)
-    signed = F.when((part < 0) != (whole < 0), -steps).otherwise(steps).cast("decimal(20,0)")
-    return F.concat((signed / unit).cast(f"decimal(30,{digits})").cast("string"), F.lit("%"))
+    top, bottom = (f"abs(CAST({count} AS DECIMAL(20, 0)))" for count in (part, f"nullif({whole}, 0)"))
+    steps = f"(2 * 100 * {10**digits} * {top} + {bottom}) div (2 * {bottom})"
+    sign = f"if(({part} < 0) = ({whole} < 0), 1, -1)"
+    return F.expr(f"concat({sign} * ({steps}) * {Decimal(10) ** -digits}BD, '%')")
 
 
 def point_label() -> Column:
     """Describe a reconciled row that has ``named_as`` and ``full_name``."""
     figures = {
-        "season": F.col("season"),
-        "shot_pct": percent_text(F.col("made_3pt"), F.col("attempted_3pt")),
-        "contest_pct": percent_text(F.col("contested_3pt"), F.col("attempted_3pt")),
+        "season": "season",
+        "shot_pct": percent_text("made_3pt", "attempted_3pt"),
+        "contest_pct": percent_text("contested_3pt", "attempted_3pt"),
     }
     kind = F.when(F.col("named_as") == "player", "Player").otherwise("Team")
     named = fill(NAMED_POINT_LABEL, kind=kind, name=F.coalesce("full_name", F.lit("")), **figures)
-    return F.when(F.col("named_as").isNull(), fill(UNNAMED_POINT_LABEL, **figures)).otherwise(named)
+    return F.nvl2("named_as", named, fill(UNNAMED_POINT_LABEL, **figures))
 
 
 def trend_labels() -> dict[str, Column]:
     """Describe a season's dot on each of the two trend lines, for ``withColumns``."""
-    season, attempted = F.col("season"), F.col("attempted_3pt")
     return {
-        "shot_label": fill(TREND_SHOT_LABEL, season=season, pct=percent_text(F.col("made_3pt"), attempted)),
-        "contest_label": fill(
-            TREND_CONTEST_LABEL, season=season, pct=percent_text(F.col("contested_3pt"), attempted)
-        ),
+        "shot_label": fill(TREND_SHOT_LABEL, season="season", pct=percent_text("made_3pt", "attempted_3pt")),
+        "contest_label": fill(TREND_CONTEST_LABEL, season="season", pct=percent_text("contested_3pt", "attempted_3pt")),
     }
 
 
 def cell_label() -> Column:
     """Describe a cell of the court map."""
-    return fill(CELL_LABEL, pct=percent_text(F.col("made"), F.col("attempts")), attempts=F.col("attempts"))
+    return fill(CELL_LABEL, pct=percent_text("made", "attempts"), attempts="attempts")
 
 
-def fit_caption(slope: Column, r_squared: Column) -> Column:
+def fit_caption(slope: str, r_squared: str) -> Column:
     """Caption a fitted line, such as ``Slope: -0.07, R-squared: 0.84``."""
     return fill(FIT_CAPTION, slope=_two_decimals(slope), r_squared=_two_decimals(r_squared))
 
 
-def image_url(kind: Column, selected_id: Column, addresses: ImageAddresses = ImageAddresses()) -> Column:
-    """The address of a team's logo, a player's portrait or the default picture."""
+def image_url(addresses: ImageAddresses = ImageAddresses()) -> Column:
+    """The address of a selection's picture: a team's logo, a player's portrait or the default."""
     return (
-        F.when(kind == "team", fill(addresses.team, id=selected_id))
-        .when(kind == "player", fill(addresses.player, id=selected_id))
+        F.when(F.col("kind") == "team", fill(addresses.team, id="selected_id"))
+        .when(F.col("kind") == "player", fill(addresses.player, id="selected_id"))
         .otherwise(addresses.default)
     )
 
 
-def _two_decimals(value: Column) -> Column:
-    return F.when(value.isNotNull(), F.format_string("%.2f", value))
+def _two_decimals(name: str) -> Column:
+    return F.when(F.isnotnull(name), F.format_string("%.2f", name))

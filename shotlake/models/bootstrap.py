@@ -27,7 +27,7 @@ def slope_interval(points: DataFrame, resamples: int = 1000, level: float = 0.95
     distinct = points.groupBy(X, Y).agg(F.count("*").alias("copies"))
     seeded = distinct.withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), X, Y), 1))
     fields = ", ".join(f"{name} double" for name in (*_SUMS, "min_x", "max_x"))
-    slope = F.expr("CASE WHEN min_x < max_x THEN try_divide(n * xy - x * y, n * xx - x * x) END")
+    slope = "if(min_x < max_x, try_divide(n * xy - x * y, n * xx - x * x), NULL)"
     slopes = (
         seeded.mapInArrow(partial(_resampled_sums, resamples=resamples), f"resample bigint, {fields}")
         .groupBy("resample")

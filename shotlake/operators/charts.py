@@ -39,7 +39,7 @@ def chart_data(contested: DataFrame, cells: DataFrame, by: Sequence[str] = ()) -
 def selection_charts(tables: ChartTables, selection: Selection = Selection()) -> Charts:
     """Everything that the page shows for one selection, with names, labels and the colour scale."""
     narrowed, key = selections.cross_filter(tables, selection), selection.columns()
-    cells = court_maps.normalized_accuracy(court_maps.hex_accuracy(narrowed.shots).withColumns(key), SELECTION)
+    cells = court_maps.normalized_accuracy(court_maps.hex_accuracy(narrowed.shots)).withColumns(key)
     charts = chart_data(narrowed.contested.withColumns(key), cells.withColumn("label", cell_label()), SELECTION)
     return _with_named_points(charts, tables)
 

@@ -30,7 +30,7 @@ def with_pct(totals: DataFrame) -> DataFrame:
     return totals.withColumn("pct", F.try_divide("made", "attempts"))
 
 
-def hex_bins(shots: DataFrame, radius: Column | float = DEFAULT_RADIUS) -> DataFrame:
+def hex_bins(shots: DataFrame, radius: float | str = DEFAULT_RADIUS) -> DataFrame:
     """The half-court shots, each with its cell."""
     return half_court(shots).withColumns(hex_cell(radius))
 
@@ -47,10 +47,9 @@ def spot_totals(shots: DataFrame) -> DataFrame:
 
 def zoom_levels(shots: DataFrame, radii: Sequence[int] = (2, 4, 8)) -> DataFrame:
     """One map per ``radius``. Cells of different sizes do not nest, so each is binned from the spots."""
-    radius = F.col("radius")
     spots = spot_totals(shots).withColumn("radius", F.explode(F.lit(list(radii))))
-    cells = hex_bins(spots, radius).groupBy("radius", *CELL).agg(*sums("attempts", "made"))
-    return with_pct(cells).withColumns(hex_centre(radius))
+    cells = hex_bins(spots, "radius").groupBy("radius", *CELL).agg(*sums("attempts", "made"))
+    return with_pct(cells).withColumns(hex_centre("radius"))
 
 
 def accuracy_range(lowest: Column, highest: Column) -> dict[str, Column]:
@@ -61,25 +60,28 @@ def accuracy_range(lowest: Column, highest: Column) -> dict[str, Column]:
     }
 
 
-def normalized_accuracy(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+def normalized_accuracy(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put each map on its own colour scale.
 
     Adds the scale's range, the ``min_label`` and ``max_label`` of its ends, and each cell's
     ``scale_position`` from 0 to 1, which is 0.5 if the range is a single value.
     """
-    whole_map = Window.partitionBy(*by)
-
-    def end_label(pick) -> Column:
-        return percent_text(pick("made", "pct").over(whole_map), pick("attempts", "pct").over(whole_map), 1)
-
-    highest = F.max("pct").over(whole_map)
+    ends = {}
+    for end, pick in (("low", F.min_by), ("high", F.max_by)):
+        ends |= {f"{end}_{name}": pick(name, "pct") for name in ("pct", "made", "attempts")}
+    if by:
+        of_map = F.struct(*(end.over(Window.partitionBy(*by)).alias(name) for name, end in ends.items()))
+    else:
+        of_map = cells.agg(F.struct(*(end.alias(name) for name, end in ends.items()))).scalar()
+    high_label = percent_text("ends.high_made", "ends.high_attempts", digits=1)
     scale = {
-        **accuracy_range(F.min("pct").over(whole_map), highest),
-        "min_label": end_label(F.min_by),
-        "max_label": F.when(highest != 0, end_label(F.max_by)).otherwise("100.0%"),
+        **accuracy_range(F.col("ends.low_pct"), F.col("ends.high_pct")),
+        "min_label": percent_text("ends.low_made", "ends.low_attempts", digits=1),
+        "max_label": F.when(F.col("ends.high_pct") != 0, high_label).otherwise("100.0%"),
     }
     position = F.try_divide(F.col("pct") - F.col("min_pct"), F.col("max_pct") - F.col("min_pct"))
-    return cells.withColumns(scale).withColumn("scale_position", F.coalesce(position, F.lit(0.5)))
+    scaled = cells.withColumn("ends", of_map).withColumns(scale).drop("ends")
+    return scaled.withColumn("scale_position", F.coalesce(position, F.lit(0.5)))
 
 
 def versus_league(shots: DataFrame) -> DataFrame:

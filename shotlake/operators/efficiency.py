@@ -54,19 +54,16 @@ def linear_fit(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def weighted_fit(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """What :func:`linear_fit` gives with each point weighted by its attempts, and their sum ``attempts``."""
-
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("attempted_3pt")) / F.sum("attempted_3pt")
-
-    x, y = F.col(X), F.col(Y)
+    terms = (X, Y, f"{X} * {X}", f"{Y} * {Y}", f"{X} * {Y}")
+    x, y, xx, yy, xy = (f"(sum({term} * attempted_3pt) / sum(attempted_3pt))" for term in terms)
     moments = points.groupBy(*by).agg(
         *efficiency_extent(),
         F.sum("attempted_3pt").alias("attempts"),
-        mean(x).alias("mean_x"),
-        mean(y).alias("mean_y"),
-        (mean(x * x) - mean(x) * mean(x)).alias("var_x"),
-        (mean(y * y) - mean(y) * mean(y)).alias("var_y"),
-        (mean(x * y) - mean(x) * mean(y)).alias("covariance"),
+        F.expr(x).alias("mean_x"),
+        F.expr(y).alias("mean_y"),
+        F.expr(f"{xx} - {x} * {x}").alias("var_x"),
+        F.expr(f"{yy} - {y} * {y}").alias("var_y"),
+        F.expr(f"{xy} - {x} * {y}").alias("covariance"),
     )
     return _line_from_moments(moments)
 
@@ -75,17 +72,17 @@ def with_residuals(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``expected_pct``, the value of the group's line at each point, and the ``residual`` from it."""
     points = checkpoint(points)
     lines = linear_fit(points, by).select(*by, "slope", "intercept")
-    expected = _line_at(X)
     return points.join(lines, list(by)).select(
         *points.columns,
-        without_noise(expected).alias("expected_pct"),
-        without_noise(F.col(Y) - expected).alias("residual"),
+        without_noise(f"intercept + slope * {X}").alias("expected_pct"),
+        without_noise(f"{Y} - (intercept + slope * {X})").alias("residual"),
     )
 
 
 def contest_bands(points: DataFrame, bands: int = 10) -> DataFrame:
     """Pooled and median accuracy of players and of teams in equal bands of contest rate."""
-    band = F.least(F.expr(f"({bands} * contested_3pt) div attempted_3pt"), F.lit(bands - 1))
+    scaled = f"{bands} * contested_3pt"
+    band = F.expr(f"least(({scaled} - pmod({scaled}, attempted_3pt)) div attempted_3pt, {bands - 1})")
     key, measures = ["entity_type", "band"], ["made_3pt", "attempted_3pt"]
     values = checkpoint(
         points.withColumn("band", band.cast("int")).groupBy(*key, Y).agg(F.count("*").alias("points"), *sums(*measures))
@@ -96,22 +93,16 @@ def contest_bands(points: DataFrame, bands: int = 10) -> DataFrame:
 
 def _line_from_moments(moments: DataFrame) -> DataFrame:
     # Comparing extremes finds a constant exactly, whereas its variance may come out as noise.
-    x_varies, y_varies = F.col("min_x") < F.col("max_x"), F.col("min_y") < F.col("max_y")
-    slope = F.when(x_varies, F.try_divide("covariance", "var_x"))
-    r_squared = F.when(y_varies, slope * F.try_divide("covariance", "var_y"))
+    slope = "if(min_x < max_x, try_divide(covariance, var_x), NULL)"
     line = {
         "slope": without_noise(slope),
-        "intercept": without_noise(F.col("mean_y") - slope * F.col("mean_x")),
-        "r_squared": without_noise(r_squared),
+        "intercept": without_noise(f"mean_y - {slope} * mean_x"),
+        "r_squared": without_noise(f"if(min_y < max_y, {slope} * try_divide(covariance, var_y), NULL)"),
     }
     drawing = {
-        "start_y": without_noise(_line_at("min_x")),
-        "end_y": without_noise(_line_at("max_x")),
-        "caption": fit_caption(F.col("slope"), F.col("r_squared")),
+        "start_y": without_noise("intercept + slope * min_x"),
+        "end_y": without_noise("intercept + slope * max_x"),
+        "caption": fit_caption("slope", "r_squared"),
     }
     fitted = moments.withColumns(line).withColumns(drawing)
     return fitted.drop("mean_x", "mean_y", "var_x", "var_y", "covariance")
-
-
-def _line_at(x: str) -> Column:
-    return F.col("intercept") + F.col("slope") * F.col(x)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import all_present, names_where
-from shotlake.functions.court import HALF_COURT_Y, map_x, map_y
+from shotlake.functions.court import HALF_COURT_Y, X_ON_MAP, Y_ON_MAP
 from shotlake.operators.screening import screen
 
 # The shot types as scorers write them. Any other spelling is neither a two nor a three.
@@ -58,8 +58,8 @@ def heatmap_points(shots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Half-court shots as the map draws them: ``map_x``, ``map_y``, ``made`` and ``attempted``."""
     return half_court(shots).select(
         *keep,
-        map_x().alias("map_x"),
-        map_y().alias("map_y"),
+        F.expr(X_ON_MAP).alias("map_x"),
+        F.expr(Y_ON_MAP).alias("map_y"),
         F.col("shot_made_flag").alias("made"),
         F.col("shot_attempted_flag").alias("attempted"),
     )

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shotlake.functions.hexgrid import CELL
 from shotlake.functions.labels import ImageAddresses, image_url
@@ -29,8 +28,7 @@ def resolve_selections(spark: SparkSession, data_dir: str, images: ImageAddresse
     """Decode every picked token into a season, a team, a player or everything, with its name and picture."""
     lake = Lake(spark, data_dir)
     resolved = selections.resolve_tokens(lake.table("page_selections"), lake.shooters(), lake.table("teams"))
-    picture = image_url(F.col("kind"), F.col("selected_id"), images)
-    return resolved.select("selection_id", *SELECTION, "full_name", picture.alias("image_url"))
+    return resolved.select("selection_id", *SELECTION, "full_name", image_url(images).alias("image_url"))
 
 
 def cross_filter_selections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,13 +46,13 @@ def test_percentages_take_exact_ties_upward(spark, digits):
     ratios = [(1, 32), (201, 20_000), (1, 16), (2, 3), (0, 5), (7, 7), (-1, 32), (2**62, 2**63 - 1), (1, 10**9)]
     table = frame(spark, [*ratios, (1, 0), (None, 1)], "part bigint, whole bigint")
     exact = [(Decimal(100 * part) / whole).quantize(Decimal(10) ** -digits, ROUND_HALF_UP) for part, whole in ratios]
-    texts = rows_of(table.select(labels.percent_text(F.col("part"), F.col("whole"), digits)))
+    texts = rows_of(table.select(labels.percent_text("part", "whole", digits)))
     assert texts == [*((f"{value}%",) for value in exact), (None,), (None,)]
 
 
 def test_caption_keeps_a_minus_and_is_null_without_a_fit(spark):
     fits = frame(spark, [(-0.001, 0.999), (None, 0.5), (0.0, None)], "slope double, r_squared double")
-    captions = rows_of(fits.select(labels.fit_caption(F.col("slope"), F.col("r_squared"))))
+    captions = rows_of(fits.select(labels.fit_caption("slope", "r_squared")))
     assert captions == [("Slope: -0.00, R-squared: 1.00",), (None,), (None,)]
 
 
