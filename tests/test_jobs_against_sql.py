@@ -1,5 +1,7 @@
 """Every job that has a SQL statement beside it returns what DuckDB computes from that statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from shotlake.jobs import JOBS
@@ -20,11 +22,24 @@ SIZE_DEPENDENT_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_dir, name):
+def compare(spark, data_dir: str, name: str) -> None:
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(name))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, lakes) -> dict[tuple[str, str], Future]:
+    """The outcomes of the selected comparisons. One small job leaves most cores idle, so several run at once."""
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(lakes[parameters["data_dir"]], parameters["name"]) for parameters in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compare, spark, *case) for case in cases}
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_statement(comparisons, data_dir, name):
+    comparisons[data_dir, name].result()
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
 def test_result_does_not_depend_on_partitions(spark, lakes, many_partitions, name):
-    assert_matches_sql(JOBS[name](spark, lakes["awkward"]), lakes["awkward"], statement_of(name))
+    compare(spark, lakes["awkward"], name)
