@@ -1,14 +1,17 @@
 """Estimating contested threes for the player seasons that reconciliation drops.
 
 A player's contest rate is the league's, which follows a line over the seasons, plus the player's own
-departure from it in their other seasons, pulled toward zero as if by ``strength`` further attempts.
-A row's own count never enters its estimate, so the training rows show how well a strength works.
+departure from it in their other seasons. That departure has a level, pulled toward zero as if by
+``strength`` further attempts, and a drift that only frequent shooters have the evidence for. A row's
+own count never enters its player's departure, so the training rows show how well a strength works.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STRENGTHS = (2.0, 5.0, 10.0, 20.0, 40.0, 80.0, 160.0, 640.0)
+# The ridge penalty on a drift, in attempts times squared seasons. It expects under 0.01 per season.
+DRIFT_PENALTY = 5000
 
 
 def observed_counts(player_seasons: DataFrame, player_feed: DataFrame) -> DataFrame:
@@ -23,18 +26,27 @@ def observed_counts(player_seasons: DataFrame, player_feed: DataFrame) -> DataFr
 
 def with_predicted_counts(observed: DataFrame, held_out_season: int) -> DataFrame:
     """Add ``predicted_3pt`` to every row, learned from the counts outside the held-out season."""
-    attempted = F.col("attempted_3pt")
-    trains = F.col("observed_3pt").isNotNull() & (F.col("season") != held_out_season) & (attempted > 0)
+    trains = F.expr(f"observed_3pt IS NOT NULL AND season != {held_out_season} AND attempted_3pt > 0")
 
-    def in_other_seasons(value: Column) -> Column:
-        own = F.when(trains, value).otherwise(0)
+    def in_other_seasons(term: str) -> Column:
+        own = F.when(trains, F.expr(term)).otherwise(0)
         return F.sum(own).over(Window.partitionBy("player_id")) - own
 
-    evidence = observed.withColumn("league_rate", _league_rate(observed.where(trains), held_out_season)).withColumns(
-        {
-            "other_excess": in_other_seasons(F.col("observed_3pt") - attempted * F.col("league_rate")),
-            "other_attempts": in_other_seasons(attempted),
-        }
+    terms = {
+        "other_attempts": "attempted_3pt",
+        "other_excess": "excess",
+        "other_years": "attempted_3pt * year",
+        "other_squares": "attempted_3pt * year * year",
+        "other_products": "excess * year",
+    }
+    slope = f"(other_products - mid_year * other_excess) / (other_squares - mid_year * other_years + {DRIFT_PENALTY})"
+    dated = observed.withColumn("year", F.col("season").cast("double") - held_out_season)
+    evidence = (
+        dated.withColumn("league_rate", _league_rate(dated.where(trains)))
+        .withColumn("excess", F.expr("observed_3pt - attempted_3pt * league_rate"))
+        .withColumns({name: in_other_seasons(term) for name, term in terms.items()})
+        .withColumn("mid_year", F.coalesce(F.try_divide("other_years", "other_attempts"), "year"))
+        .withColumn("drift", F.expr(f"{slope} * (year - mid_year)"))
     )
     errors = evidence.where(trains).agg(*(_absolute_error(_prediction(strength)) for strength in STRENGTHS))
     _, strength = min(zip((round(error or 0.0, 9) for error in errors.first()), STRENGTHS))
@@ -56,9 +68,9 @@ def held_out_errors(predicted: DataFrame, held_out_season: int) -> DataFrame:
     )
 
 
-def _league_rate(training: DataFrame, origin: int) -> Column:
-    """The attempt-weighted least-squares line of contest rate on season."""
-    year, attempted, count = F.col("season").cast("double") - origin, F.col("attempted_3pt"), F.col("observed_3pt")
+def _league_rate(training: DataFrame) -> Column:
+    """The attempt-weighted least-squares line of contest rate on ``year``."""
+    year, attempted, count = F.col("year"), F.col("attempted_3pt"), F.col("observed_3pt")
     terms = count, attempted * year, attempted * year * year, count * year
     means = (F.sum(term) / F.sum(attempted) for term in terms)
     varies, rate, mean_year, mean_square, mean_product = training.agg(F.min(year) < F.max(year), *means).first()
@@ -69,7 +81,7 @@ def _league_rate(training: DataFrame, origin: int) -> Column:
 
 
 def _prediction(strength: float) -> Column:
-    rate = F.col("league_rate") + F.col("other_excess") / (F.col("other_attempts") + strength)
+    rate = F.col("league_rate") + F.col("drift") + F.col("other_excess") / (F.col("other_attempts") + strength)
     return F.col("attempted_3pt") * F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0))
 
 

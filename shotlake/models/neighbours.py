@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shotlake.functions.common import repeatable_uniform, stack
 from shotlake.operators.ordering import first_rows, top_k
-from shotlake.session import checkpoint, ship_with_tasks
+from shotlake.session import broadcast_if_small, checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -67,7 +67,7 @@ def _descend(visits: DataFrame, maps: DataFrame, keep: int, landmarks_per_node:
     matches = (
         visits.select(*columns, F.lit(False).alias("is_landmark"))
         .unionByName(landmarks.select(*columns, F.lit(True).alias("is_landmark")))
-        .join(nodes, "node")
+        .join(broadcast_if_small(nodes), "node")
         .select(*columns, "is_landmark", F.explode(tiles).alias("tile"))
         .join(maps, "player_id")
         .groupBy("node", "tile")

@@ -9,7 +9,7 @@ from shotlake.functions.common import sums, without_noise
 from shotlake.functions.labels import fit_caption
 from shotlake.operators.ordering import exact_median
 from shotlake.operators.totals import shot_pct
-from shotlake.session import checkpoint
+from shotlake.session import broadcast_if_small, checkpoint
 
 X, Y = "contest_pct", "shot_pct"
 
@@ -71,7 +71,7 @@ def weighted_fit(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def with_residuals(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``expected_pct``, the value of the group's line at each point, and the ``residual`` from it."""
     points = checkpoint(points)
-    lines = linear_fit(points, by).select(*by, "slope", "intercept")
+    lines = broadcast_if_small(linear_fit(points, by).select(*by, "slope", "intercept"))
     return points.join(lines, list(by)).select(
         *points.columns,
         without_noise(f"intercept + slope * {X}").alias("expected_pct"),

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shotlake.functions.common import sums
+from shotlake.functions.common import stack, sums
 from shotlake.functions.hexgrid import CELL
 from shotlake.functions.seasons import is_season_token, season_name, season_of_token
 from shotlake.operators.court_maps import TEAM_SEASON, hex_accuracy, with_pct
@@ -127,22 +127,17 @@ def cells_by_selection(shots: DataFrame) -> DataFrame:
     return with_pct(others.groupBy(*SELECTION, *CELL).agg(*sums("attempts", "made")).unionByName(players))
 
 
-def selection_totals(picks: DataFrame, tables: ChartTables) -> DataFrame:
+def selection_totals(picks: DataFrame, tables: ChartTables, lineups: DataFrame) -> DataFrame:
     """Add to each pick its selection and the totals of what that takes from both fact tables.
 
-    ``tables.shots`` holds totals, as ``lineup_totals`` gives them. Every possible selection is
-    totalled once and then looked up, so the work does not multiply with the number of picks.
+    ``lineups`` are the ``lineup_totals`` of the shots. Every possible selection is totalled once and
+    then looked up, so the work does not multiply with the number of picks.
     """
-    pairs = contested_by_selection(tables)
-    pair_totals = pairs.groupBy(*SELECTION).agg(F.count("*").alias("pair_rows"), *sums(*MEASURES))
-    shot_totals = (
-        shots_by_selection(tables.shots, ["shots", "made"], [*NARROW_KINDS, ALL])
-        .groupBy(*SELECTION)
-        .agg(F.sum("shots").alias("shot_rows"), F.sum("made").alias("shots_made"))
-    )
+    pairs = contested_by_selection(tables).withColumn("pair_rows", F.lit(1))
+    shots = shots_by_selection(lineups, ["shots", "made"], [*NARROW_KINDS, ALL])
+    figures = ["pair_rows", *MEASURES, "shot_rows", "shots_made"]
+    totals = stack([pairs, shots.toDF(*SELECTION, "shot_rows", "shots_made")]).groupBy(*SELECTION).agg(*sums(*figures))
     # Structs compare null fields as equal, so "everything", which has no id, finds its totals too.
-    key = F.struct(*SELECTION)
-    answered = resolve_tokens(picks, tables.players, tables.teams).withColumn("selection", key)
-    for totals in (pair_totals, shot_totals):
-        answered = answered.join(totals.withColumn("selection", key).drop(*SELECTION), "selection", "left")
-    return answered.drop("selection").fillna(0, ["pair_rows", *MEASURES, "shot_rows", "shots_made"])
+    key = F.struct(*SELECTION).alias("selection")
+    resolved = resolve_tokens(picks, tables.players, tables.teams).select("*", key)
+    return resolved.join(totals.select(key, *figures), "selection", "left").drop("selection").fillna(0, figures)

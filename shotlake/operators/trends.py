@@ -52,9 +52,11 @@ def trend_with_coverage(summary: DataFrame, hustle: DataFrame) -> DataFrame:
 
 def entity_trend_changes(contested: DataFrame) -> DataFrame:
     """Every player's and team's trend, with the change since its nearest earlier season."""
-    career = Window.partitionBy(*ENTITY).orderBy("season")
-    rates = ("shot_pct", "contest_pct")
-    return season_trend(contested, ENTITY).select(
+    career, rates = Window.partitionBy(*ENTITY).orderBy("season"), ("shot_pct", "contest_pct")
+    # Grouping by the join's own columns would keep the join's partitions, and so keep Spark from
+    # splitting an entity and season that fills the feed.
+    trends = season_trend(contested.withColumn("entity", F.struct(*ENTITY)), ["entity"])
+    return trends.select("entity.*", "season", *rates).select(
         *ENTITY_SEASON,
         *rates,
         F.lag("season").over(career).alias("previous_season"),

@@ -1,7 +1,5 @@
 """Jobs that answer what visitors do on the page: searching and selecting."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shotlake.functions.hexgrid import CELL
@@ -35,8 +33,8 @@ def cross_filter_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every visitor's selection to both fact tables and total what the charts would be drawn from."""
     lake = Lake(spark, data_dir)
     lineups = checkpoint(totals.lineup_totals(lake.shots()))
-    tables = replace(lake.chart_tables(totals.summary_of_lineups(lineups)), shots=lineups)
-    answered = selections.selection_totals(lake.table("page_selections"), tables)
+    tables = lake.chart_tables(totals.summary_of_lineups(lineups))
+    answered = selections.selection_totals(lake.table("page_selections"), tables, lineups)
     return answered.select("selection_id", "kind", "pair_rows", *MEASURES, "shot_rows", "shots_made")
 
 

@@ -114,13 +114,15 @@ def hot_lake(tmp_path_factory) -> str:
         ("efficiency_points", 2),
         ("opponent_hex_accuracy", 1),
         ("resolve_selections", 1),
-        ("cross_filter_selections", 1),
+        ("cross_filter_selections", 4),
+        ("entity_trend_changes", 1),
     ],
 )
 def test_hot_join_keys_are_split(spark, hot_lake, many_partitions, settings, name, hot_joins):
     settings(
         {
             "spark.sql.files.maxPartitionBytes": "1m",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
