@@ -36,8 +36,9 @@ _READ_OPTIONS = {
 def write_table(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write rows into a folder, creating it if need be. Files already there are left alone."""
+    """Write rows into a folder, creating it if need be, and mark it with ``_SUCCESS``. Nothing is removed."""
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.partitionBy(*partition_by).mode("append").save(path)
 
 

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shotlake.session import checkpoint
 from shotlake.sources.filesystem import Folder, literal_path
 from shotlake.sources.formats import read_table, write_table
 
 SUCCESS_MARKER = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
+COMPACT_AFTER = 16
 
 _FULL, _PART = "full", "part"
 _WRITE_NAME = re.compile(rf"([0-9]+)-([0-9]+)-({_FULL}|{_PART})")
@@ -182,7 +184,7 @@ class KeyedTable(_BatchedTable):
         key: Sequence[str],
         *,
         keep: str = "true",
-        compact_after: int = 16,
+        compact_after: int = COMPACT_AFTER,
         **layout,
     ):
         super().__init__(spark, path, **layout)
@@ -200,7 +202,8 @@ class KeyedTable(_BatchedTable):
         if not self.exists():
             self._store(changes.where(self._keep), batch, _FULL)
         elif len(self._current()) > self._compact_after:
-            self._store(self._overlay(self._rows(), changes).where(self._keep), batch, _FULL)
+            # The overlay reads the changes twice, which a batch of a stateful stream does not allow.
+            self._store(self._overlay(self._rows(), checkpoint(changes)).where(self._keep), batch, _FULL)
         else:
             self._store(changes, batch, _PART)
 

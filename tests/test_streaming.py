@@ -10,6 +10,7 @@ from shotlake import Store
 from shotlake.jobs import JOBS
 from shotlake.operators.screening import accepted, quarantined
 from shotlake.sources.inputs import SCHEMAS
+from shotlake.sources.tables import COMPACT_AFTER
 from shotlake.streaming import corrections, feeds, searches, shots, shots_sql
 from shotlake.streaming.runner import Pace
 from tests import plain_readers as plain
@@ -89,6 +90,16 @@ def test_stream_may_start_before_anything_has_landed(spark, tmp_path, name):
     assert JOBS[name](spark, str(tmp_path)).isEmpty()
 
 
+def test_long_stream_compacts_its_table(spark, tmp_path, settings):
+    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    settings({"spark.sql.streaming.stateStore.providerClass": rocksdb, "spark.sql.shuffle.partitions": "2"})
+    for batch in range(COMPACT_AFTER + 3):
+        land(tmp_path, "shot_detail", [shot(player_id=batch % 2)])
+    summary = shots.stream_three_point_summary(spark, str(tmp_path), tmp_path / "out", FILE_BY_FILE)
+    assert_same_rows(summary.select("x_id", "made_3pt"), [(0, 10), (1, 9), (100, 19)])
+    assert len(Store(spark, tmp_path / "out").keyed_table("live_summary", []).current_folders()) == 2
+
+
 def test_locations_are_appended_exactly_once(spark, lakes, tmp_path):
     arrivals, out = Arrivals(lakes["awkward"], tmp_path, "shot_detail"), tmp_path / "out"
     shots.stream_shot_locations(spark, arrivals.data_dir, out)

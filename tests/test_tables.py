@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shotlake import Store
@@ -39,6 +40,13 @@ def test_complete_table_is_reused_until_refreshed(spark, store):
         table.write(first, version=1)
 
 
+def test_files_are_sorted_within_their_partition(spark, store):
+    table = store.table("numbers", partition_by=["parity"], sort_by=["number"])
+    table.write(spark.range(1000, numPartitions=1).selectExpr("string(id % 2) AS parity", "id * 7919 % 1009 AS number"))
+    files = [pq.ParquetFile(path).read()["number"].to_pylist() for path in Path(table.path).rglob("*.parquet")]
+    assert len(files) == 2 and all(numbers == sorted(numbers) for numbers in files)
+
+
 def test_each_batch_is_appended_once(spark, store):
     table = store.append_table("letters", partition_by=["key"])
     for batch, rows in [(0, [(1, "a")]), (0, [(9, "z")]), (1, []), (2, [(1, "a"), (2, "b")])]:
