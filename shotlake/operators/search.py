@@ -13,7 +13,7 @@ from shotlake.operators.ordering import SLICE, SLICE_ROW, ordered_slices, with_r
 from shotlake.operators.selections import SEASON, ChartTables
 from shotlake.operators.totals import PLAYER, TEAM
 from shotlake.operators.trends import available_seasons
-from shotlake.session import broadcast_if_small
+from shotlake.session import broadcast_if_small, checkpoint, run_together
 
 SUGGESTION = ("kind", "token", "full_name")
 
@@ -38,9 +38,14 @@ def suggestions(searches: DataFrame, tables: ChartTables) -> DataFrame:
     Texts are not compared with every name. A name that contains a text contains each of its
     n-grams, so a text is checked only against the names that hold its rarest one.
     """
-    index = _index_names(ordered_slices(_candidates(tables), _shown_order()).select(*SUGGESTION, SLICE, SLICE_ROW))
-    texts = searches.select("search_text").distinct().where(~is_blank(F.col("search_text")))
-    probes = _with_rarest_gram(texts.withColumn("text", F.lower("search_text")), index)
+    typed = searches.select("search_text").distinct().where(~is_blank(F.col("search_text")))
+    candidates, texts = run_together(
+        searches.sparkSession,
+        lambda: ordered_slices(_candidates(tables), _shown_order()),
+        lambda: checkpoint(typed.withColumn("text", F.lower("search_text"))),
+    )
+    index = _index_names(candidates.select(*SUGGESTION, SLICE, SLICE_ROW))
+    probes = _with_rarest_gram(texts, index)
     matches = index.join(broadcast_if_small(probes), "gram").where(F.contains("name", "text"))
     listed = matches.select("search_text", *SUGGESTION, F.struct(SLICE, SLICE_ROW).alias("rank"))
     return with_row_number(listed, ["search_text"], ["rank"], "sort_position").drop("rank")

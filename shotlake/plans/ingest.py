@@ -74,7 +74,7 @@ def ingest_season_archives(
     out_dir: str | None = None,
     request: ArchiveRequest = ArchiveRequest(seasons=ANALYSED_SEASONS),
 ) -> DataFrame:
-    """Unpack each source's listed archives into ``csv/source_id=N/{name}.csv``."""
+    """Unpack each source's listed archives into csv/source_id=N/{name}.csv."""
     outcomes = fetch_archives(Lake(spark, data_dir), Store(spark, out_dir), request, unpack=True)
     return outcomes.drop("file_name").withColumnsRenamed({"file_bytes": "csv_bytes", "file_sha256": "csv_sha256"})
 
@@ -82,7 +82,7 @@ def ingest_season_archives(
 def mirror_season_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, request: ArchiveRequest = ArchiveRequest()
 ) -> DataFrame:
-    """Store each source's listed archives unopened as ``archives/source_id=N/{name}.tar.xz``."""
+    """Store each source's listed archives unopened as archives/source_id=N/{name}.tar.xz."""
     outcomes = fetch_archives(Lake(spark, data_dir), Store(spark, out_dir), request, unpack=False)
     return outcomes.withColumnsRenamed({"file_bytes": "archive_bytes", "file_sha256": "archive_sha256"})
 

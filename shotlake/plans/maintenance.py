@@ -130,27 +130,45 @@ def replace_resent_season_files(spark: SparkSession, data_dir: str, out_dir: str
     return delivered.seasons()
 
 
-def incremental_summary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add each new batch of threes to the stored summary instead of rebuilding it.
+class RunningSummary:
+    """The three-point summary, kept current by adding batches of threes to it.
 
-    A batch is the threes that landed in one calendar year. The summary's version is the last year merged
-    into it, so a batch and the record of it are one write, and a rerun takes only the later years.
+    A batch is the threes that landed in one calendar year. Each merge stores the summary under that
+    year as its version, so applying a batch and recording it are one atomic write.
     """
-    summary = Store(spark, out_dir).table("running_summary")
-    threes = Lake(spark, data_dir).threes().withColumn("first_batch", F.year("landed_at"))
-    if summary.exists():
-        threes = threes.where(F.col("landed_at") >= F.lit(f"{summary.next_number():04d}").cast("timestamp_ntz"))
-    totals = entity_totals(threes, ["first_batch"]).withColumn("last_batch", F.col("first_batch"))
-    pending = checkpoint(totals)
-    for (batch,) in sorted(pending.select("first_batch").distinct().collect()):
-        arrived = pending.where(F.col("first_batch") == batch)
-        summary.write(_add_up(arrived.unionByName(summary.read()) if summary.exists() else arrived), version=batch)
-    return summary.read() if summary.exists() else _add_up(pending)
-
-
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*ENTITY_SEASON).agg(
-        *sums("made_3pt", "attempted_3pt"),
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
-    )
+
+    def __init__(self, store: Store):
+        self.table = store.table("running_summary")
+
+    def applied_batches(self) -> list[int]:
+        """The years that have been merged."""
+        return [year for year in self.table.numbers() if year > 0]
+
+    def merge(self, threes: DataFrame) -> None:
+        """Add, oldest first, the batches after the last one applied. Earlier ones are not even read."""
+        if self.applied_batches():
+            first_day = F.lit(f"{self.table.next_number():04d}-01-01").cast("timestamp_ntz")
+            threes = threes.where(F.col("landed_at") >= first_day)
+        batched = threes.withColumns({"first_batch": F.year("landed_at"), "last_batch": F.year("landed_at")})
+        pending = checkpoint(entity_totals(batched, ["first_batch", "last_batch"]))
+        for (year,) in sorted(pending.select("first_batch").distinct().collect()):
+            self._add(pending.where(F.col("first_batch") == year), year)
+        if not self.table.exists():
+            # Without a single three the summary is stored empty, so that it can be read.
+            self._add(pending, version=0)
+
+    def _add(self, totals: DataFrame, version: int) -> None:
+        rows = totals.unionByName(self.table.read()) if self.table.exists() else totals
+        added = rows.groupBy(*ENTITY_SEASON).agg(
+            *sums("made_3pt", "attempted_3pt"),
+            F.min("first_batch").alias("first_batch"),
+            F.max("last_batch").alias("last_batch"),
+        )
+        self.table.write(added, version)
+
+
+def incremental_summary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add each new year's threes to the stored summary instead of rebuilding it; a rerun resumes."""
+    summary = RunningSummary(Store(spark, out_dir))
+    summary.merge(Lake(spark, data_dir).threes())
+    return summary.table.read()

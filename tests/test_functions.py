@@ -7,7 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -84,6 +84,7 @@ def test_very_long_records_need_no_stack(spark):
     assert rows_of(sizes) == [(200_002, 600_000)]
 
 
+@settings(deadline=None, derandomize=True, max_examples=1000)
 @given(st.text('aé,"\n\r', max_size=60), st.integers(1, 12))
 def test_chunks_hold_the_header_and_all_records(body, chunk_bytes):
     chunks = [csv_rows(chunk.decode()) for chunk in split_csv(io.BytesIO(body.encode()), chunk_bytes)]

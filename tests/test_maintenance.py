@@ -93,10 +93,10 @@ def test_resent_files_leave_stored_files_alone_and_survive_a_stop(spark, lakes,
 
 
 def test_incremental_summary_resumes_and_counts_each_batch_once(spark, lakes, tmp_path):
-    data_dir, table = lakes["awkward"], Store(spark, tmp_path).table("running_summary")
+    data_dir = lakes["awkward"]
     with stopping_at("running_summary/002017"):
         maintenance.incremental_summary_merge(spark, data_dir, tmp_path)
-    assert table.numbers() == [2014, 2015, 2016]
+    assert maintenance.RunningSummary(Store(spark, tmp_path)).applied_batches() == [2014, 2015, 2016]
     applied = files_below(tmp_path)
 
     for _ in range(2):
