@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -55,11 +55,6 @@ def from_lists(lists: pa.ListArray) -> Ragged:
     return Ragged(lists.flatten().to_numpy(zero_copy_only=False), offsets - offsets[0])
 
 
-def matrix_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as Arrow lists."""
-    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_arrow()
-
-
 def pick(rows: Ragged, indices: np.ndarray) -> Ragged:
     """The same rows with only the values at these ascending indices."""
     return Ragged(rows.values[indices], np.searchsorted(indices, rows.offsets))
@@ -70,6 +65,13 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends."""
+    changes = np.ones(len(values) + 1, bool)
+    changes[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(changes)
+
+
 def index_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of all the ranges, one range after the other."""
     offsets = offsets_of(lengths)
@@ -88,13 +90,27 @@ def random_words(count: int, seed: int) -> np.ndarray:
     return mix(mix(np.array([seed], np.uint64)) + np.arange(1, count + 1, dtype=np.uint64) * GOLDEN)
 
 
-def slices(batches: Iterable[pa.RecordBatch], *texts: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the named text columns hold at most ``limit`` bytes, plus one row, per slice."""
+def cut(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows between each two neighbouring offsets."""
+    return (batch.slice(start, end - start) for start, end in pairwise(offsets.tolist()))
+
+
+def slices(
+    batches: Iterable[pa.RecordBatch], *texts: str, limit: int = SLICE_BYTES, row_bytes: int = 64
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of at most ``limit`` bytes plus one row.
+
+    A row counts as the bytes of the named text columns plus ``row_bytes``.
+    """
     for batch in batches:
-        sizes = sum(np.diff(text_bytes(batch[name]).offsets) for name in texts) + 64
-        firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
-        for start, end in pairwise([*firsts.tolist(), batch.num_rows]):
-            yield batch.slice(start, end - start)
+        sizes = sum(text_bytes(batch[name]).lengths() for name in texts) + row_bytes
+        yield from cut(batch, run_offsets(offsets_of(sizes)[:-1] // limit))
+
+
+def by_slice(function: Callable[[pa.Array], pa.Array], texts: pa.Array, **sizes: int) -> pa.Array:
+    """Apply a function of texts to one slice of them at a time."""
+    results = [function(part["text"]) for part in slices([pa.record_batch({"text": texts})], "text", **sizes)]
+    return pa.concat_arrays(results) if results else function(texts)
 
 
 def text_bytes(texts: pa.Array) -> Ragged:

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shotlake.session import join_strategy, shared_folder
 from shotlake.sources.filesystem import literal_path
@@ -31,7 +32,8 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 def sized(staged: DataFrame) -> DataFrame:
     """Measure a stored side of a join, and have it broadcast if it is small and shuffled if not."""
-    return staged.hint(join_strategy(staged))
+    nested = {name: F.to_json(name) for name, data_type in staged.dtypes if data_type.startswith(("array", "struct"))}
+    return staged.hint(join_strategy(staged.withColumns(nested)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
