@@ -80,9 +80,16 @@ def fingerprint(text: Column | str, method: MinHash = MinHash()) -> Column:
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of permutations on which two fingerprints agree, which estimates the Jaccard similarity."""
-    starts = F.sequence(F.lit(1), F.octet_length(one), F.lit(_VALUE_BYTES))
-    agreeing = F.filter(starts, lambda at: F.substring(one, at, _VALUE_BYTES) == F.substring(other, at, _VALUE_BYTES))
-    return F.array_size(agreeing) * _VALUE_BYTES / F.octet_length(one)
+
+    def agreement(pair: Column) -> Column:
+        def agrees(at: Column) -> Column:
+            return F.substring(pair[0], at, _VALUE_BYTES) == F.substring(pair[1], at, _VALUE_BYTES)
+
+        starts = F.sequence(F.lit(1), F.octet_length(pair[0]), F.lit(_VALUE_BYTES))
+        return F.array_size(F.filter(starts, agrees)) * _VALUE_BYTES / F.octet_length(pair[1])
+
+    # Spark allows no Python function inside a lambda, so the fingerprints are handed to it as an argument.
+    return F.transform(F.array(F.array(one, other)), agreement)[0]
 
 
 def jaccard_classes(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
