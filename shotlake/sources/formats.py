@@ -52,7 +52,8 @@ def read_table(
     """
     if file_format == "csv" and (header := csv_columns(spark, path)) != schema.names:
         raise SchemaError(f"{path} has the header {header}, not {schema.names}.")
-    return spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format]).select(*schema.names)
+    quoted_names = [f"`{name.replace('`', '``')}`" for name in schema.names]
+    return spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format]).select(*quoted_names)
 
 
 def csv_columns(spark: SparkSession, path: str | list[str]) -> list[str]:
