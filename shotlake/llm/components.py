@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from shotlake.llm.staging import Scratch
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch, about: int | None = None) -> DataFrame:
     """Map every linked ``node`` but the smallest of its component to that smallest one, its ``root``.
 
-    ``links`` has two columns of integers. Large-star and small-star steps alternate (Kiveris et al., 2014)
-    until only stars are left, which takes a logarithmic number of steps. Neighbourhoods are reduced with
-    ``min`` and never gathered, so a node may have any number of links.
+    ``links`` has two columns of integers and ``about`` so many rows. Large-star and small-star steps alternate
+    (Kiveris et al., 2014) until only stars are left, which takes a logarithmic number of steps. Neighbourhoods
+    are reduced with ``min`` and never gathered, so a node may have any number of links.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = scratch.stage(edges.where("node != root").distinct())
+    edges = scratch.stage(edges.where("node != root").distinct(), about)
     while not _only_stars(edges):
-        edges = scratch.stage(_small_star(_large_star(edges)))
+        edges = scratch.stage(_small_star(_large_star(edges)), about)
     return edges
 
 

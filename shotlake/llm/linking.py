@@ -8,8 +8,8 @@ pairs of a bucket are never listed:
    copies with one comparison per member, however large the group.
 3. In a bucket that still holds several classes, the members outside the largest class look for partners.
    The bucket is cut into tiles of bounded size, in which parity bitmaps rule out nearly all dissimilar pairs
-   and never a similar one (Sandes et al., "Bitmap filter", 2020). Each text's likeliest few partners are
-   compared. This step repeats with more partners until no text had any left over.
+   and never a similar one (Sandes et al., "Bitmap filter", 2020). Each text's likeliest partners are
+   compared. If a text may have more than were listed, this step repeats with a longer list.
 """
 
 from collections import defaultdict
@@ -29,7 +29,7 @@ from shotlake.llm.text import shingles
 
 TILE_SIDE = 256
 
-_FIRST_PARTNERS, _PARTNER_GROWTH = 4, 64
+_FIRST_PARTNERS, _PARTNER_GROWTH = 8, 128
 _BITS_PER_ELEMENT = 8
 
 
@@ -68,11 +68,13 @@ def similarity_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         schema = f"doc_id {keyed.dtypes[0][1]}, text_key long, buckets array<long>"
         sketches = scratch.stage(keyed.mapInArrow(partial(_sketches, similarity), schema))
-        members = sketches.join(_text_classes(keyed, sketches, similarity, scratch), "text_key", "left")
+        rows = sketches.count()
+        classes = _text_classes(keyed, _nodes(sketches, scratch, rows), similarity, scratch)
+        members = sketches.join(classes, "text_key", "left")
         members = members.select("doc_id", "text_key", F.coalesce("class_key", "text_key").alias("class_key"))
         rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
         heads = members.groupBy("class_key").agg(F.min(rank).alias("head"), F.count("*").alias("class_size"))
-        members = members.join(sized(scratch.stage(heads.where("class_size > 1"))), "class_key", "left")
+        members = members.join(sized(scratch.stage(heads.where("class_size > 1"), rows)), "class_key", "left")
         return stage(
             members.select(
                 "doc_id",
@@ -99,43 +101,58 @@ def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return single.union(copies.dropDuplicates(["key"]).select("row.*"))
 
 
-def _text_classes(keyed: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _text_classes(keyed: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The ``class_key`` of every ``text_key`` that shares a bucket."""
-    entries = sketches.select("text_key", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg((F.min("text_key") < F.max("text_key")).alias("is_shared"))
-    shared = scratch.stage(shared.where("is_shared").select("bucket"))
-    entries = scratch.stage(entries.join(sized(shared), "bucket", "left_semi").distinct())
-
-    sizes = entries.groupBy("bucket").count()
-    nodes = entries.join(sizes, "bucket").groupBy("text_key").agg(F.sum("count").alias("centrality"))
-    nodes = sized(scratch.stage(nodes))
-    texts = keyed.select("text_key", "text").join(nodes, "text_key", "left_semi").distinct()
+    count, entries = nodes.count(), nodes.select("text_key", "centrality", F.explode("buckets").alias("bucket"))
+    texts = keyed.select("text_key", "text").join(sized(nodes.select("text_key")), "text_key", "left_semi").distinct()
     schema = "text_key long, text string, size long, bitmap binary"
     texts = scratch.stage(texts.mapInArrow(partial(_with_bitmaps, similarity), schema))
 
-    def linked(classes: DataFrame, pairs: DataFrame) -> DataFrame:
-        return _merged(classes, _verified(pairs, texts, similarity), scratch)
-
-    classes = linked(nodes.select("text_key", F.col("text_key").alias("class_key")), _central_pairs(entries, nodes))
-    partners = _FIRST_PARTNERS
+    classes = _roots(nodes, _verified(_central_pairs(entries), texts, similarity), scratch, count)
+    limit = _FIRST_PARTNERS
     while True:
-        pairs = scratch.stage(_likely_pairs(entries.join(classes, "text_key"), texts, similarity, partners + 1))
+        pairs = scratch.stage(_likely_pairs(entries.join(classes, "text_key"), texts, similarity, limit), count)
         most = pairs.agg(F.max("place")).first()[0] or 0
         if most:
-            classes = linked(classes, pairs.where(F.col("place") <= partners))
-        if most <= partners:
+            links = _verified(pairs, texts, similarity).join(classes, "text_key")
+            links = links.join(classes.toDF("partner", "partner_class"), "partner").select("class_key", "partner_class")
+            classes = _renamed(classes, connected_components(links, scratch, count), scratch, count)
+        if most < limit:
             return classes
-        partners *= _PARTNER_GROWTH
+        unfinished = entries.join(sized(pairs.where(F.col("place") == limit)), "text_key").select("bucket")
+        entries = entries.join(sized(scratch.stage(unfinished.distinct(), count)), "bucket", "left_semi")
+        limit *= _PARTNER_GROWTH
+
+
+def _nodes(sketches: DataFrame, scratch: Scratch, rows: int) -> DataFrame:
+    """The texts that share ``buckets``, with those buckets and as ``centrality`` the documents in them."""
+    entries = sketches.select("text_key", F.explode("buckets").alias("bucket"))
+    is_shared = F.min("text_key") < F.max("text_key")
+    sizes = entries.groupBy("bucket").agg(F.when(is_shared, F.count("*")).alias("size")).dropna()
+    shared = entries.join(sized(scratch.stage(sizes, rows)), "bucket")
+    own = shared.groupBy("text_key").agg(F.collect_set(F.struct("bucket", "size")).alias("own"))
+    centrality = "aggregate(own.size, 0L, (total, size) -> total + size) AS centrality"
+    return scratch.stage(own.selectExpr("text_key", "own.bucket AS buckets", centrality), rows)
 
 
-def _central_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pair each text with the one of all its buckets that has the most company in its own."""
-    centre = F.max(F.struct("centrality", "text_key")).alias("centre")
-    centres = entries.join(nodes, "text_key").groupBy("bucket").agg(centre)
+def _central_pairs(entries: DataFrame) -> DataFrame:
+    """Pair each text with the most central one of all its buckets, if that is another."""
+    centres = entries.groupBy("bucket").agg(F.max(F.struct("centrality", "text_key")).alias("centre"))
     best = entries.join(centres, "bucket").groupBy("text_key").agg(F.max("centre")["text_key"].alias("partner"))
     return best.where("text_key != partner")
 
 
+def _roots(nodes: DataFrame, links: DataFrame, scratch: Scratch, count: int) -> DataFrame:
+    """Classes from links that each lead to a more central text, and so form trees. Each pass halves their depth."""
+    parents = nodes.select("text_key").unionByName(links, allowMissingColumns=True).groupBy("text_key")
+    classes = sized(scratch.stage(parents.agg(F.coalesce(F.max("partner"), "text_key").alias("class_key")), count))
+    while True:
+        moved = classes.where("text_key != class_key").toDF("node", "root")
+        if classes.join(moved, F.col("class_key") == F.col("node"), "left_semi").count() == 0:
+            return classes
+        classes = _renamed(classes, moved, scratch, count)
+
+
 def _likely_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
     """Each text's ``limit`` likeliest partners among the members of other classes in its buckets."""
     buckets = (
@@ -168,7 +185,7 @@ def _likely_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity,
         partial(_search_tiles, similarity, limit), "text_key long, partner long, bound double"
     )
     place = F.row_number().over(Window.partitionBy("text_key").orderBy(F.desc("bound"), "partner"))
-    return pairs.distinct().withColumn("place", place).where(F.col("place") <= limit)
+    return pairs.repartition("text_key").distinct().withColumn("place", place).where(F.col("place") <= limit)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,11 +195,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return both.mapInArrow(partial(_compare, similarity), "text_key long, partner long")
 
 
-def _merged(classes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    partners = classes.select(F.col("text_key").alias("partner"), F.col("class_key").alias("partner_class"))
-    between = links.join(classes, "text_key").join(partners, "partner").select("class_key", "partner_class")
-    moved = classes.join(sized(connected_components(between, scratch)), F.col("class_key") == F.col("node"), "left")
-    return sized(scratch.stage(moved.select("text_key", F.coalesce("root", "class_key").alias("class_key"))))
+def _across(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose texts are in different classes, with those classes."""
+    both = pairs.join(classes, "text_key").join(classes.toDF("partner", "partner_class"), "partner")
+    return both.where("class_key != partner_class")
+
+
+def _renamed(classes: DataFrame, roots: DataFrame, scratch: Scratch, count: int) -> DataFrame:
+    moved = classes.join(sized(roots), F.col("class_key") == F.col("node"), "left")
+    return sized(scratch.stage(moved.select("text_key", F.coalesce("root", "class_key").alias("class_key")), count))
 
 
 def _sketches(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

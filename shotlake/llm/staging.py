@@ -11,6 +11,7 @@ from shotlake.session import join_strategy, shared_folder
 from shotlake.sources.filesystem import literal_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_NARROW_ROWS_PER_FILE = 10_000
 
 # Rows may hold megabytes, so the writer has to look at its buffers early and often.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 2}
@@ -48,8 +49,13 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` until the ``with`` block ends."""
+    def stage(self, rows: DataFrame, about: int | None = None) -> DataFrame:
+        """Store ``rows`` until the ``with`` block ends.
+
+        For a narrow table, say ``about`` how many rows it has, so that it is not scattered over tiny files.
+        """
+        if about is not None:
+            rows = rows.coalesce(1 + about // _NARROW_ROWS_PER_FILE)
         return stage(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
     def __enter__(self) -> "Scratch":
