@@ -38,7 +38,9 @@ def test_each_stage_takes_effect_on_odd_rows_and_a_stopped_run_resumes(spark, tm
     assert_same_rows(harmless.exceptAll(distinct).select("doc_id"), zip([2, None, 9, 9, 401, 402]))
     assert rows_of(distinct.exceptAll(clean).select("doc_id")) == [(403,)]
     assert mixed.subtract(clean).isEmpty()
-    assert {copies for *_, copies in rows_of(mixed.groupBy("doc_id", "text").count())} == {1, 2, 3}
+    # The very long text makes source b so large that it is thinned, while all others reach their cap.
+    copies = mixed.groupBy("source", "text").count().drop("text").distinct()
+    assert_same_rows(copies, [("a", 3), ("b", 1), ("é", 3), (None, 3)])
     assert_same_rows(sharded.drop(*CLASHING), mixed.drop(*CLASHING))
     assert sharded.select("shard", "slot").distinct().count() == mixed.count()
 
