@@ -1,6 +1,6 @@
 """The input tables of one data folder, and the views that most analyses start from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shotlake.operators import court_maps, efficiency, entities, reconcile, shots, totals
 from shotlake.operators.selections import ChartTables
 from shotlake.session import run_together
-from shotlake.sources.inputs import SCHEMAS, present_inputs, read_input, validate_input
+from shotlake.sources.inputs import SCHEMAS, inputs_digest, present_inputs, read_input, validate_input
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,10 @@ class Lake:
         run_together(self.spark, *checks)
         return self
 
+    def digest(self, *names: str) -> str:
+        """A text that stays the same for as long as the files of the named tables do."""
+        return inputs_digest(self.spark, self.data_dir, names)
+
     def shots(self) -> DataFrame:
         """The shot records that have both ids, both coordinates and both flags. Repeats stay."""
         return shots.complete_shots(self.table("shot_detail"))
@@ -72,3 +76,17 @@ class Lake:
             contested=reconcile.reconcile(summary, self.hustle()),
             shots=self.shots(),
         )
+
+
+@dataclass(frozen=True)
+class CheckedLake(Lake):
+    """A lake that validates each table on first use. Jobs that store results read through it."""
+
+    _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def table(self, name: str) -> DataFrame:
+        """An input table, all of whose files have the declared columns."""
+        if name not in self._checked:
+            self.validated(name)
+            self._checked.add(name)
+        return super().table(name)

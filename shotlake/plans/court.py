@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shotlake.functions.hexgrid import CELL, hex_centre
 from shotlake.functions.labels import cell_label
-from shotlake.lake import Lake
+from shotlake.lake import CheckedLake, Lake
 from shotlake.operators import court_maps
 from shotlake.operators.court_maps import TEAM_SEASON
 from shotlake.operators.regions import connected_regions
@@ -53,7 +53,7 @@ def team_hex_versus_league(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opponent_hex_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Where each team's defence gives up shots. Games without exactly two teams are reported and left out."""
-    shots, store = Lake(spark, data_dir).shots(), Store(spark, out_dir)
+    shots, store = CheckedLake(spark, data_dir).shots(), Store(spark, out_dir)
     table = store.table("games")
     table.write(court_maps.game_teams(shots))
     games = table.read()

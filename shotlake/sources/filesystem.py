@@ -1,15 +1,53 @@
-"""Listing folders and small marker files, through the same Hadoop file systems that Spark writes to."""
+"""Listing folders, small marker files, and looking into the heads and footers of many files."""
 
 import re
+from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from shotlake.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+FILES_PER_TASK = 256
+
 
 def literal_path(path: str) -> str:
     """Escape a path, which Spark's readers would otherwise take for a pattern."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", str(path))
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for one of Spark's URIs. Only S3 has different names in the two."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", uri), safe="%/:@="))
+
+
+def inspect_files(spark: SparkSession, uris: Sequence[str], look: Callable[[pa.NativeFile], str]) -> dict[str, str]:
+    """A short text about each file, from a function that reads a little of it.
+
+    The files are opened on the executors, unless they are too few to fill a single task.
+    """
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            findings = []
+            for files, path in map(arrow_location, batch["uri"].to_pylist()):
+                with files.open_input_file(path) as file:
+                    findings.append(look(file))
+            yield batch.append_column("finding", pa.array(findings, pa.string()))
+
+    listed = pa.table({"uri": pa.array(uris, pa.string())})
+    if len(uris) <= FILES_PER_TASK:
+        found = inspect(listed.to_batches())
+    else:
+        dealt = spark.createDataFrame(listed).repartition(1 + len(uris) // FILES_PER_TASK)
+        found = dealt.mapInArrow(inspect, "uri string, finding string").toArrow().to_batches()
+    return {row["uri"]: row["finding"] for batch in found for row in batch.to_pylist()}
+
+
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 

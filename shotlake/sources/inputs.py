@@ -1,9 +1,19 @@
 """The input tables. Each is ``NAME.parquet`` in the data folder: one file or a folder of files."""
 
+from collections.abc import Iterable
+from functools import partial
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from shotlake.session import ship_with_tasks
+from shotlake.sources.filesystem import Folder, arrow_location, inspect_files, literal_path
 
-from shotlake.sources.filesystem import Folder, literal_path
+ship_with_tasks(__name__)
 
 # Timestamps carry no zone and mean UTC.
 SCHEMAS = {
@@ -66,21 +76,53 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def validate_input(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise :class:`SchemaError` if a declared column is absent or stored with another type.
+    """Raise :class:`SchemaError` if any file of a table lacks a declared column or stores it with another type.
 
-    A scan alone would read an absent column as null and so silently discard every row.
+    A scan alone would read an absent column as null and so silently discard that file's rows. Only the
+    files' footers are read.
     """
-    stored = dict(spark.read.parquet(_input_path(data_dir, name)).dtypes)
-    stored = {column.lower(): data_type for column, data_type in stored.items()}
-    problems = []
-    for field in StructType.fromDDL(SCHEMAS[name]):
-        declared, found = field.dataType.simpleString(), stored.get(field.name)
-        if found is None:
-            problems.append(f"{field.name} is missing")
-        elif found != declared and found not in _READABLE_AS.get(declared, ()):
-            problems.append(f"{field.name} is {found}, not {declared}")
-    if problems:
-        raise SchemaError(f"Table {name}: {'; '.join(problems)}.")
+    uris = sorted(read_input(spark, data_dir, name).inputFiles())
+    declared = dict(column.split() for column in SCHEMAS[name].split(","))
+    # A column that the table is partitioned by is in the names of its folders instead.
+    declared = {column: kind for column, kind in declared.items() if any(f"/{column}=" not in uri for uri in uris)}
+    if _reachable_by_arrow(Folder(spark, str(data_dir)).uri()):
+        problems = inspect_files(spark, uris, partial(_footer_problems, declared))
+    else:
+        problems = {uri: _problems(declared, spark.read.parquet(literal_path(unquote(uri))).dtypes) for uri in uris}
+    if faulty := [uri for uri in uris if problems[uri]]:
+        raise SchemaError(f"In {faulty[0]} ({len(faulty)} of {len(uris)} files) of {name}: {problems[faulty[0]]}.")
+
+
+def inputs_digest(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A text that changes whenever a file of the named tables is added, removed or rewritten. No file is opened."""
+    files = spark.read.load([_input_path(data_dir, name) for name in names], "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def _reachable_by_arrow(uri: str) -> bool:
+    try:
+        arrow_location(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def _footer_problems(declared: dict[str, str], file: pa.NativeFile) -> str:
+    try:
+        fields = [field for field in pq.read_schema(file) if field.name.lower() in declared]
+        return _problems(declared, [(field.name, from_arrow_type(field.type).simpleString()) for field in fields])
+    except (pa.ArrowInvalid, TypeError) as error:
+        return f"its schema cannot be read ({error})"
+
+
+def _problems(declared: dict[str, str], columns: Iterable[tuple[str, str]]) -> str:
+    stored, problems = {column.lower(): data_type for column, data_type in columns}, []
+    for column, kind in declared.items():
+        if column not in stored:
+            problems.append(f"{column} is missing")
+        elif stored[column] != kind and stored[column] not in _READABLE_AS.get(kind, ()):
+            problems.append(f"{column} is {stored[column]}, not {kind}")
+    return "; ".join(problems)
 
 
 def _input_path(data_dir: str, name: str) -> str:

@@ -20,6 +20,7 @@ from shotlake.sources.formats import read_table, write_table
 
 SUCCESS_MARKER = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
+ORIGIN_FILE = "_origin.txt"
 COMPACT_AFTER = 16
 
 _FULL, _PART = "full", "part"
@@ -100,11 +101,13 @@ class _NumberedWrites:
             raise FileNotFoundError(f"No write to {self.path} has finished.")
         return writes[::-1]
 
-    def _store(self, rows: DataFrame, number: int, extent: str) -> None:
+    def _store(self, rows: DataFrame, number: int, extent: str, origin: str | None = None) -> None:
         earlier = [write.attempt for write in self._started() if write.number == number]
         write = _Write(number, max(earlier, default=-1) + 1, extent)
         # The schema types CSV columns and keeps a partitioned table readable when it is empty.
         self._folder.create_text(f"{write.name}/{SCHEMA_FILE}", rows.schema.json())
+        if origin is not None:
+            self._folder.create_text(f"{write.name}/{ORIGIN_FILE}", origin)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         write_table(rows, f"{self.path}/{write.name}", self._format, self._partition_by)
@@ -130,9 +133,20 @@ class Table(_NumberedWrites):
             raise ValueError(f"{self.path} is already at version {lowest - 1}.")
         self._store(rows, lowest if version is None else version, _FULL)
 
-    def read(self) -> DataFrame:
-        """The newest finished version."""
-        return self._scan(self._current())
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest finished version, or a given one."""
+        if version is None:
+            return self._scan(self._current())
+        if (write := self._finished(version)) is None:
+            raise FileNotFoundError(f"{self.path} has no version {version}.")
+        return self._scan([write])
+
+    def follow(self, origin: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored rows, built anew unless they came from the same ``origin``: a text naming inputs and settings."""
+        noted = f"{self._current()[-1].name}/{ORIGIN_FILE}" if self.exists() else None
+        if not (noted and self._folder.has(noted) and self._folder.read_text(noted) == origin):
+            self._store(build(), self.next_number(), _FULL, origin)
+        return self.read()
 
     def ensure(self, build: Callable[[], DataFrame], refresh: bool = False) -> bool:
         """Store ``build()`` unless the table is complete and no refresh is asked for; tell if it did."""

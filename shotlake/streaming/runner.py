@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shotlake.sources.filesystem import Folder
-from shotlake.sources.inputs import stream_input
+from shotlake.sources.inputs import stream_input, validate_input
 from shotlake.sources.store import Store
 from shotlake.sources.tables import KeyedTable
 
@@ -37,7 +37,8 @@ class StreamJob:
         self._empty_starts: dict[str, Callable[[], None]] = {}
 
     def read(self, table: str) -> DataFrame:
-        """An input table as a stream with its declared schema."""
+        """An input table as a stream with its declared schema. The files that have landed so far are validated."""
+        validate_input(self.spark, self._data_dir, table)
         return stream_input(self.spark, self._data_dir, table, self._pace.files_per_batch)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:

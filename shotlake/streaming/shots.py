@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotlake.functions.hexgrid import CELL
-from shotlake.lake import Lake
+from shotlake.lake import CheckedLake
 from shotlake.operators.court_maps import hex_accuracy
 from shotlake.operators.reconcile import reconcile
 from shotlake.operators.screening import BY_VERDICT_AND_SEASON, accepted
@@ -55,7 +55,7 @@ def stream_season_trend(
     trend = job.store.table("live_trend")
 
     def refresh_trend(summary: KeyedTable) -> None:
-        trend.write(season_trend(reconcile(summary.read(), Lake(spark, data_dir).hustle())))
+        trend.write(season_trend(reconcile(summary.read(), CheckedLake(spark, data_dir).hustle())))
 
     job.upsert("live_trend_totals", entity_totals(_threes(job)), ENTITY_SEASON, then=refresh_trend)
     job.run()

@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def lakes(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: the generated ones, a small one full of awkward rows, and an empty one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     generated = {name: str(Path(os.environ["TEST_DATA_DIR"], name)) for name in ("sf0.001", "sf0.01", "sf0.1")}
     return {
         **generated,
