@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotlake.functions.common import all_present, sums
-from shotlake.lake import Lake
+from shotlake.functions.common import all_present, literal_table, sums
+from shotlake.lake import CheckedLake, Lake
 from shotlake.operators import versions
 from shotlake.operators.reconcile import reconcile
 from shotlake.operators.screening import BY_VERDICT_AND_SEASON, VERDICT, accepted, screen
@@ -72,7 +72,7 @@ class CurrentShots:
 
 def upsert_shot_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge delivered files of corrections and new games into the stored table of current shots."""
-    lake, shots = Lake(spark, data_dir), CurrentShots(Store(spark, out_dir))
+    lake, shots = CheckedLake(spark, data_dir), CurrentShots(Store(spark, out_dir))
     run_together(
         spark,
         lambda: shots.start_from(lake.table("shot_detail")),
@@ -126,49 +126,72 @@ class DeliveredSeasons:
 def replace_resent_season_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each delivery's seasons current as their files are sent again; a broken file changes nothing."""
     delivered = DeliveredSeasons(Store(spark, out_dir))
-    delivered.load(Lake(spark, data_dir).table("season_files"))
+    delivered.load(CheckedLake(spark, data_dir).table("season_files"))
     return delivered.seasons()
 
 
 class RunningSummary:
-    """The three-point summary, kept current by adding batches of threes to it.
+    """The three-point summary, kept current by merging batches of threes into it.
 
-    A batch is the threes that landed in one calendar year. Each merge stores the summary under that
-    year as its version, so applying a batch and recording it are one atomic write.
+    A batch is the threes that landed in one calendar year, and it may grow after it was merged. Every row
+    of the summary therefore keeps what each batch contributed, and a ledger tells how many threes each batch
+    had. The ledger is written first, and counts only once the summary of the same version has been written.
     """
 
     def __init__(self, store: Store):
         self.table = store.table("running_summary")
+        self.ledger = store.table("merged_batches")
 
-    def applied_batches(self) -> list[int]:
-        """The years that have been merged."""
-        return [year for year in self.table.numbers() if year > 0]
+    def applied_batches(self) -> dict[int, int]:
+        """The years that have been merged, each with its number of threes."""
+        return dict(self.ledger.read(self.table.last_number()).collect()) if self.table.exists() else {}
 
     def merge(self, threes: DataFrame) -> None:
-        """Add, oldest first, the batches after the last one applied. Earlier ones are not even read."""
-        if self.applied_batches():
-            first_day = F.lit(f"{self.table.next_number():04d}-01-01").cast("timestamp_ntz")
-            threes = threes.where(F.col("landed_at") >= first_day)
-        batched = threes.withColumns({"first_batch": F.year("landed_at"), "last_batch": F.year("landed_at")})
-        pending = checkpoint(entity_totals(batched, ["first_batch", "last_batch"]))
-        for (year,) in sorted(pending.select("first_batch").distinct().collect()):
-            self._add(pending.where(F.col("first_batch") == year), year)
-        if not self.table.exists():
+        """Merge, oldest first, the batches that are new or have grown. The others are only counted.
+
+        ``threes`` may leave out years, but must hold all that has landed of those it has. A batch that has
+        shrunk is an error.
+        """
+        threes, applied = threes.withColumn("batch", F.year("landed_at")), self.applied_batches()
+        offered = dict(threes.groupBy("batch").count().collect())
+        if shrunk := sorted(year for year, size in offered.items() if size < applied.get(year, 0)):
+            raise ValueError(f"The batches {shrunk} have fewer threes than were merged. Offer each year whole.")
+        years = sorted(year for year, size in offered.items() if size != applied.get(year))
+        if not years and self.table.exists():
+            return
+        # Unlike the list of years, the first day reaches the scan, which then skips older files.
+        first_day = F.lit(f"{min(years, default=1):04d}-01-01").cast("timestamp_ntz")
+        threes = threes.where((F.col("landed_at") >= first_day) & F.col("batch").isin(years))
+        pending = checkpoint(entity_totals(threes, ["batch"]))
+        for year in years:
+            applied[year] = offered[year]
+            self._replace(year, pending.where(F.col("batch") == year), applied)
+        if not years:
             # Without a single three the summary is stored empty, so that it can be read.
-            self._add(pending, version=0)
+            self._replace(0, pending, applied)
 
-    def _add(self, totals: DataFrame, version: int) -> None:
-        rows = totals.unionByName(self.table.read()) if self.table.exists() else totals
-        added = rows.groupBy(*ENTITY_SEASON).agg(
+    def read(self) -> DataFrame:
+        """The totals, with the ``first_batch`` and ``last_batch`` that added to each."""
+        return self.table.read().drop("contributions")
+
+    def _replace(self, year: int, totals: DataFrame, applied: dict[int, int]) -> None:
+        if self.table.exists():
+            stored = self.table.read().select(*ENTITY_SEASON, F.inline("contributions"))
+            totals = totals.unionByName(stored.where(F.col("batch") != year))
+        summary = totals.groupBy(*ENTITY_SEASON).agg(
             *sums("made_3pt", "attempted_3pt"),
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
+            F.min("batch").alias("first_batch"),
+            F.max("batch").alias("last_batch"),
+            F.collect_list(F.struct("batch", "made_3pt", "attempted_3pt")).alias("contributions"),
         )
-        self.table.write(added, version)
+        entries = [{"batch": batch, "threes": size} for batch, size in applied.items()]
+        version = self.ledger.next_number()
+        self.ledger.write(literal_table(totals.sparkSession, entries, "batch int, threes bigint"), version)
+        self.table.write(summary, version)
 
 
 def incremental_summary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add each new year's threes to the stored summary instead of rebuilding it; a rerun resumes."""
+    """Merge each new or grown year's threes into the stored summary instead of rebuilding it; a rerun resumes."""
     summary = RunningSummary(Store(spark, out_dir))
-    summary.merge(Lake(spark, data_dir).threes())
-    return summary.table.read()
+    summary.merge(CheckedLake(spark, data_dir).threes())
+    return summary.read()

@@ -1,8 +1,11 @@
 """Corrections, re-sent files and incremental batches, replayed one by one in plain Python."""
 
 from collections import Counter
+from datetime import datetime
 
-from shotlake import Store
+import pytest
+
+from shotlake import Lake, Store
 from shotlake.lake_sql import LOCATION_COLUMNS
 from shotlake.operators.screening import quarantined
 from shotlake.plans import maintenance, maintenance_sql
@@ -14,6 +17,7 @@ from tests.support import (
     land,
     query_views,
     records_of,
+    shot,
     stopping_at,
     write_lake,
 )
@@ -94,12 +98,37 @@ def test_resent_files_leave_stored_files_alone_and_survive_a_stop(spark, lakes,
 
 def test_incremental_summary_resumes_and_counts_each_batch_once(spark, lakes, tmp_path):
     data_dir = lakes["awkward"]
-    with stopping_at("running_summary/002017"):
+    with stopping_at("running_summary/000003"):
         maintenance.incremental_summary_merge(spark, data_dir, tmp_path)
-    assert maintenance.RunningSummary(Store(spark, tmp_path)).applied_batches() == [2014, 2015, 2016]
+    assert sorted(maintenance.RunningSummary(Store(spark, tmp_path)).applied_batches()) == [2014, 2015, 2016]
     applied = files_below(tmp_path)
 
     for _ in range(2):
         merged = maintenance.incremental_summary_merge(spark, data_dir, tmp_path)
         assert_matches_sql(merged, data_dir, maintenance_sql.INCREMENTAL_SUMMARY_MERGE)
     assert applied.items() <= files_below(tmp_path).items()
+
+
+def test_rows_that_land_in_a_merged_year_are_added(spark, lakes, tmp_path):
+    rows, out, middle = records_of(lakes["awkward"], "shot_detail"), tmp_path / "out", datetime(2019, 1, 3)
+    data_dir = write_lake(tmp_path, shot_detail=[row for row in rows if row["landed_at"] < middle])
+    summary = maintenance.RunningSummary(Store(spark, out))
+
+    def merge_and_compare() -> None:
+        merged = maintenance.incremental_summary_merge(spark, data_dir, out)
+        assert_matches_sql(merged, data_dir, maintenance_sql.INCREMENTAL_SUMMARY_MERGE)
+
+    merge_and_compare()
+    before = summary.applied_batches()
+    land(data_dir, "shot_detail", [row for row in rows if row["landed_at"] >= middle] + [shot(player_id=4242)])
+    with stopping_at("running_summary"):
+        merge_and_compare()
+    assert summary.applied_batches() == before
+
+    merge_and_compare()
+    assert summary.applied_batches()[2015] == before[2015] + 1 and summary.applied_batches()[2019] > before[2019]
+    written = files_below(out)
+    merge_and_compare()
+    assert files_below(out) == written
+    with pytest.raises(ValueError, match="fewer threes"):
+        summary.merge(Lake(spark, data_dir).threes().where("player_id = 4242"))
