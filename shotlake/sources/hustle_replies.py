@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotlake.functions.seasons import ANALYSED_SEASONS, season_of_label
+from shotlake.functions.text import whole_number
 from shotlake.operators.screening import screen
 from shotlake.operators.totals import PLAYER, TEAM
 from shotlake.session import spread
@@ -18,13 +19,16 @@ from shotlake.session import spread
 COUNT_HEADER = "CONTESTED_SHOTS_3PT"
 ID_HEADERS = {PLAYER: "PLAYER_ID", TEAM: "TEAM_ID"}
 
-_END_MARK = "end of reply"
+# The inside of a JSON string, and the inside of one that may be a key or a header, even if it is escaped.
+_STRING = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NAME = r"(?:[A-Za-z]|\\u00[4-7]\p{XDigit})(?:\w|\\u\p{XDigit}{4}){0,64}+"
 
 
 def reply_counts(replies: DataFrame, seasons: Sequence[int] = ANALYSED_SEASONS) -> DataFrame:
     """The rows of the newest readable reply per source, feed and season, screened.
 
-    A value that is not a JSON integer is null. Every unreadable reply is one quarantined row.
+    A value that is not a JSON integer is null. Every unreadable reply is one quarantined row. Replies and
+    their strings may have any size. As RFC 8259 allows, nesting ends at 1,000 levels and numbers at 1,000 digits.
     """
     # Each unreadable reply is a group of its own, so one pass yields both winners and quarantine.
     unreadable_id = F.when(F.col("reason").isNotNull(), F.col("response_id"))
@@ -42,38 +46,59 @@ def reply_counts(replies: DataFrame, seasons: Sequence[int] = ANALYSED_SEASONS)
 
 def _parse(replies: DataFrame, seasons: Sequence[int]) -> DataFrame:
     """Add each reply's ``season``, and its ``counts`` or the ``reason`` why it has none."""
-    # The parser stops after the first value. Inside a list, text that trails the reply is an error.
-    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
     id_header = F.coalesce(*(F.when(F.col("feed") == feed, header) for feed, header in ID_HEADERS.items()))
-    headers = F.try_variant_get("document", "$[0].resultSets[0].headers", "array<string>")
     layout = {
         "season": season_of_label(F.col("season_label")),
-        "row_set": F.try_variant_get("document", "$[0].resultSets[0].rowSet", "array<variant>"),
-        "id_at": F.nullifzero(F.array_position(headers, id_header)),
-        "count_at": F.nullifzero(F.array_position(headers, COUNT_HEADER)),
+        "id_at": F.nullifzero(F.array_position("headers", id_header)),
+        "count_at": F.nullifzero(F.array_position("headers", COUNT_HEADER)),
     }
     reason = (
         F.when(id_header.isNull(), "unknown feed")
         .when(F.col("season").isNull() | ~F.col("season").isin(*seasons), "not a requested season")
-        .when(~F.try_variant_get("document", "$[1]", "string").eqNullSafe(_END_MARK), "not valid JSON")
+        .when(F.col("document").isNull(), "not valid JSON")
         .when(F.col("row_set").isNull(), "no result set")
         .when(F.col("id_at").isNull(), F.concat(F.lit("headers lack "), id_header))
         .when(F.col("count_at").isNull(), f"headers lack {COUNT_HEADER}")
     )
     counts = F.transform(
-        "row_set",
+        F.transform("row_set", _elements),
         lambda row: F.struct(
             _integer_at(row, "id_at").alias("x_id"), _integer_at(row, "count_at").alias("contested_shots_3pt")
         ),
     )
     return (
-        replies.withColumn("document", document)
+        replies.withColumn("document", _without_texts(F.col("body")))
+        .withColumn("document", F.when(_is_one_value(F.col("document")), F.col("document")))
+        .withColumns({"headers": _first_result("headers"), "row_set": _first_result("rowSet")})
         .withColumns(layout)
         .withColumn("reason", reason)
         .withColumn("counts", F.when(F.col("reason").isNull(), counts))
     )
 
 
+def _without_texts(body: Column) -> Column:
+    """The reply with every string emptied that is not a name; null if it has a string that JSON does not allow.
+
+    Spark's parser would accept single quotes, give up on long strings, and not tell ``"9"`` from ``9``.
+    """
+    has_valid_strings = body.rlike(rf"""^(?:[^"']++|"{_STRING}")*+\z""")
+    return F.when(has_valid_strings, F.regexp_replace(body, rf'"({_NAME}(?="))?+{_STRING}"', '"$1"'))
+
+
+def _is_one_value(text: Column) -> Column:
+    """The parser ignores what follows a list. A text that closes the list early gives both lists one length."""
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
+    return (alone == 1) & (followed == 2)
+
+
+def _first_result(key: str) -> Column:
+    return _elements(F.get_json_object("document", f"$.resultSets[0].{key}"))
+
+
+def _elements(json_list: Column) -> Column:
+    """The text of each element; null for anything but a list."""
+    return F.from_json(json_list, "array<string>")
+
+
 def _integer_at(row: Column, position: str) -> Column:
-    value = F.try_element_at(row.try_cast("array<variant>"), F.col(position).cast("int"))
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long"))
+    return whole_number(F.try_element_at(row, F.col(position).cast("int")), "bigint")
