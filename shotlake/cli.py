@@ -69,7 +69,8 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFr
 
 
 def _build_files(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
-    return {"tables": build_from_files(spark, options.folder, options.out, options.refresh, options.seasons)}
+    settings = options.refresh, options.seasons, not options.split_files
+    return {"tables": build_from_files(spark, options.folder, options.out, *settings)}
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
@@ -124,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--out", required=True, help="folder for the tables")
     build.add_argument("--seasons", type=_seasons, default=ANALYSED_SEASONS, metavar="FIRST[:LAST]")
     build.add_argument("--refresh", action="store_true", help="rebuild tables that are complete")
+    build.add_argument("--split-files", action="store_true", help="split large files; no field may hold a line break")
 
     find = command("search", _search, "find the teams, players and seasons whose name contains a text")
     find.add_argument("text")

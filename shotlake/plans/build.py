@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotlake.functions.seasons import ANALYSED_SEASONS, season_label
-from shotlake.lake import Lake
+from shotlake.lake import CheckedLake, Lake
 from shotlake.operators import entities
 from shotlake.operators.quality import row_counts
 from shotlake.operators.reconcile import MEASURES
@@ -36,7 +36,7 @@ def build_three_point_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False
 ) -> DataFrame:
     """Store made and attempted threes per season for every player and team."""
-    return Store(spark, out_dir).table("summary").materialize(Lake(spark, data_dir).summary, refresh)
+    return Store(spark, out_dir).table("summary").materialize(CheckedLake(spark, data_dir).summary, refresh)
 
 
 def build_hustle_table(
@@ -45,7 +45,7 @@ def build_hustle_table(
     """Stack the player and team feeds into one stored table, and report their rows per season."""
     store = Store(spark, out_dir)
     table = store.table("hustle")
-    built = table.ensure(lambda: _labelled_hustle(Lake(spark, data_dir)), refresh)
+    built = table.ensure(lambda: _labelled_hustle(CheckedLake(spark, data_dir)), refresh)
     hustle = table.read()
     store.report("feed_rows").ensure(lambda: row_counts(hustle, ["entity_type", "season"]), built)
     return hustle
@@ -55,7 +55,7 @@ def build_contested_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False
 ) -> DataFrame:
     """Reconcile three-point totals with the hustle feeds and store the consistent rows."""
-    return Store(spark, out_dir).table("shots_contested").materialize(Lake(spark, data_dir).contested, refresh)
+    return Store(spark, out_dir).table("shots_contested").materialize(CheckedLake(spark, data_dir).contested, refresh)
 
 
 def build_player_directory(
@@ -63,7 +63,7 @@ def build_player_directory(
 ) -> DataFrame:
     """Store the players who took a three as CSV, numbered by last name."""
     table = Store(spark, out_dir).table("player_directory", file_format="csv")
-    return table.materialize(lambda: entities.sorted_players(Lake(spark, data_dir).shooters()), refresh)
+    return table.materialize(lambda: entities.sorted_players(CheckedLake(spark, data_dir).shooters()), refresh)
 
 
 def build_team_directory(
@@ -71,7 +71,7 @@ def build_team_directory(
 ) -> DataFrame:
     """Store all teams as CSV, numbered by full name."""
     table = Store(spark, out_dir).table("team_directory", file_format="csv")
-    return table.materialize(lambda: entities.sorted_teams(Lake(spark, data_dir).table("teams")), refresh)
+    return table.materialize(lambda: entities.sorted_teams(CheckedLake(spark, data_dir).table("teams")), refresh)
 
 
 def build_tables(lake: Lake, warehouse: Warehouse, refresh: bool = False) -> dict[str, bool]:
@@ -119,15 +119,17 @@ def build_from_files(
     out_dir: str | None = None,
     refresh: bool = False,
     seasons: Sequence[int] = ANALYSED_SEASONS,
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
     """Build all six tables from loose files, and return each one's row count and sums.
 
     The folder holds ``players.csv`` and ``teams.csv``, and anywhere below it ``shotdetail_{year}.csv``
     for every season and feed replies named like ``player_2014-15.json`` and ``team_2014-15.json``.
+    Season files that are known to have no ``quoted_line_breaks`` are split over many tasks.
     """
     warehouse = Warehouse(Store(spark, out_dir))
     warehouse.build(
-        landing.read_season_files(spark, folder, seasons),
+        landing.read_season_files(spark, folder, seasons, quoted_line_breaks=quoted_line_breaks),
         reply_counts(landing.read_hustle_replies(spark, folder), seasons),
         landing.read_register(spark, f"{folder}/players.csv"),
         landing.read_register(spark, f"{folder}/teams.csv"),

@@ -1,4 +1,7 @@
-"""Jobs that take in raw sources: manifests, season archives, delivered files and feed replies."""
+"""Jobs that take in raw sources: manifests, season archives, delivered files and feed replies.
+
+A job that loads a table parses and stores nothing if its input files and settings are those of its last run.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -8,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from shotlake.functions.common import stack
 from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET
-from shotlake.lake import Lake
+from shotlake.lake import CheckedLake, Lake
 from shotlake.operators.quality import row_counts
 from shotlake.operators.screening import VERDICT, accepted, quarantined
 from shotlake.operators.shots import LOCATION_COLUMNS
-from shotlake.session import run_together, spread
+from shotlake.session import cached, run_together, spread
 from shotlake.sources import archives, csv_bodies, deliveries, manifest
 from shotlake.sources.hustle_replies import reply_counts
 from shotlake.sources.manifest import DATASETS, ArchiveRequest
@@ -75,7 +78,7 @@ def ingest_season_archives(
     request: ArchiveRequest = ArchiveRequest(seasons=ANALYSED_SEASONS),
 ) -> DataFrame:
     """Unpack each source's listed archives into csv/source_id=N/{name}.csv."""
-    outcomes = fetch_archives(Lake(spark, data_dir), Store(spark, out_dir), request, unpack=True)
+    outcomes = fetch_archives(CheckedLake(spark, data_dir), Store(spark, out_dir), request, unpack=True)
     return outcomes.drop("file_name").withColumnsRenamed({"file_bytes": "csv_bytes", "file_sha256": "csv_sha256"})
 
 
@@ -83,7 +86,7 @@ def mirror_season_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, request: ArchiveRequest = ArchiveRequest()
 ) -> DataFrame:
     """Store each source's listed archives unopened as archives/source_id=N/{name}.tar.xz."""
-    outcomes = fetch_archives(Lake(spark, data_dir), Store(spark, out_dir), request, unpack=False)
+    outcomes = fetch_archives(CheckedLake(spark, data_dir), Store(spark, out_dir), request, unpack=False)
     return outcomes.withColumnsRenamed({"file_bytes": "archive_bytes", "file_sha256": "archive_sha256"})
 
 
@@ -92,8 +95,9 @@ def archives_to_shot_table(
 ) -> DataFrame:
     """Go from manifests and compressed archives to one typed table of shots, quarantining the rest."""
     table = Store(spark, out_dir).table("archived_shots", partition_by=[VERDICT], sort_by=["season"])
-    table.write(archived_shots(Lake(spark, data_dir), request))
-    return accepted(table.read()).select("source_id", *LOCATION_COLUMNS)
+    lake = CheckedLake(spark, data_dir)
+    records = table.follow(_archive_origin(lake, request), lambda: archived_shots(lake, request))
+    return accepted(records).select("source_id", *LOCATION_COLUMNS)
 
 
 def archives_to_event_tables(
@@ -108,33 +112,31 @@ def archives_to_event_tables(
     ``schemas`` names the datasets and gives each one's columns as DDL. The result stacks the tables.
     """
     store, request = Store(spark, out_dir), ArchiveRequest(list(schemas), seasons, season_type="all")
-    # Sorting the still compressed payloads by dataset saves scanning all of them once per dataset.
-    staged = store.table("event_archives", partition_by=["dataset"])
-    staged.write(requested_archives(Lake(spark, data_dir), request))
-    payloads = staged.read()
+    lake = CheckedLake(spark, data_dir)
+    payloads, origin = requested_archives(lake, request), f"{_archive_origin(lake, request)} {dict(schemas)}"
 
     def load(dataset: str) -> DataFrame:
         chunks = archives.csv_chunks(payloads.where(payloads.dataset == dataset))
         table = store.table(f"events/{dataset}", partition_by=[VERDICT])
         files = chunks.withColumnsRenamed({"name": "archive_name", "url": "archive_url"})
-        table.write(csv_bodies.typed_records(files, StructType.fromDDL(schemas[dataset])))
-        return table.read()
+        return table.follow(origin, lambda: csv_bodies.typed_records(files, StructType.fromDDL(schemas[dataset])))
 
-    tables = run_together(spark, *(partial(load, dataset) for dataset in schemas))
-    events = stack(tables)
+    # The still compressed payloads stay where they arrive, which saves fetching them once per dataset.
+    with cached(payloads):
+        events = stack(run_together(spark, *(partial(load, dataset) for dataset in schemas)))
     unreadable = quarantined(events).select("source_id", "archive_name", "archive_url", "reason")
-    store.report("unreadable_event_archives").write(unreadable)
+    store.report("unreadable_event_archives").follow(origin, lambda: unreadable)
     columns = dict.fromkeys(name for ddl in schemas.values() for name in StructType.fromDDL(ddl).names)
     return accepted(events).select("source_id", "dataset", "season", "playoffs", *columns)
 
 
 def load_season_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stack delivered season files with drifting layouts into one typed table, and report on each file."""
-    store = Store(spark, out_dir)
+    lake, store = CheckedLake(spark, data_dir), Store(spark, out_dir)
+    files, origin = lake.table("season_files"), lake.digest("season_files")
     table = store.table("delivered_shots", partition_by=[VERDICT], sort_by=["season"])
-    table.write(deliveries.delivered_shots(Lake(spark, data_dir).table("season_files")))
-    records = table.read()
-    store.report("file_loads").write(deliveries.file_loads(records))
+    records = table.follow(origin, lambda: deliveries.delivered_shots(files))
+    store.report("file_loads").follow(origin, lambda: deliveries.file_loads(records))
     return accepted(records).select("file_id", *LOCATION_COLUMNS)
 
 
@@ -151,9 +153,13 @@ def check_season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_hustle_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw replies of the hustle feeds into one table of counts, quarantining unreadable replies."""
-    store = Store(spark, out_dir)
-    table = store.table("reply_counts", partition_by=[VERDICT])
-    table.write(reply_counts(Lake(spark, data_dir).table("hustle_responses")))
-    counts = accepted(table.read())
-    store.report("reply_rows").write(row_counts(counts, ["entity_type", "season"]))
+    lake, store = CheckedLake(spark, data_dir), Store(spark, out_dir)
+    replies, origin = lake.table("hustle_responses"), lake.digest("hustle_responses")
+    counts = accepted(store.table("reply_counts", partition_by=[VERDICT]).follow(origin, lambda: reply_counts(replies)))
+    store.report("reply_rows").follow(origin, lambda: row_counts(counts, ["entity_type", "season"]))
     return counts.select("source_id", "entity_type", "x_id", "season", "contested_shots_3pt")
+
+
+def _archive_origin(lake: Lake, request: ArchiveRequest) -> str:
+    names = (archive["name"] for archive in request.archives())
+    return " ".join([lake.digest("manifest_lines", "season_archives"), *names])

@@ -80,16 +80,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, *key: str, always: bool = False) -> DataFrame:
-    """Shuffle rows that are costly to decode, if they come from too few files to keep all cores busy.
-
-    ``always`` shuffles them even if they come from many.
-    """
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle rows that are costly to decode, if they come from too few files to keep all cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # The files are counted in the JVM; ``rows.inputFiles()`` would fetch their names one by one.
-    if len(rows._jdf.inputFiles()) < cores:
-        return rows.repartition(cores, *key)
-    return rows.repartition(*key) if always else rows
+    return rows.repartition(cores, *key) if len(rows._jdf.inputFiles()) < cores else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

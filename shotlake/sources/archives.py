@@ -10,9 +10,9 @@ import lzma
 import re
 import tarfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from typing import BinaryIO
+from typing import BinaryIO, TypeVar
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shotlake.functions.text import CSV_RECORD
-from shotlake.session import ship_with_tasks, spread
-from shotlake.sources.filesystem import Folder
+from shotlake.session import ship_with_tasks
+from shotlake.sources.filesystem import Folder, arrow_location
 
 ship_with_tasks(__name__)
 
@@ -32,8 +32,15 @@ EXTRACTED, STORED, NOT_FOUND, CORRUPT, NO_MEMBER = "extracted", "stored", "not_f
 CSV_FOLDER, ARCHIVE_FOLDER, STAGING_FOLDER = "csv", "archives", "_staging"
 
 CHUNK_BYTES = 1 << 20
+BUFFERED_MEMBER_BYTES = 64 << 20
 _BATCH_BYTES = 16 << 20
 
+# A url is hot if more sources than this list it. Beyond the hottest, none can hold a large share of them.
+_SOURCES_PER_TASK, _MAX_HOT_URLS = 16, 4096
+_FILTER_BITS = 1 << 26
+
+T = TypeVar("T")
+
 _HEADER = re.compile(rf"[\r\n]*+{CSV_RECORD}[\r\n]".encode())
 _WHOLE_RECORDS = re.compile(rf"(?:[\r\n]|{CSV_RECORD}[\r\n])*".encode())
 
@@ -47,22 +54,53 @@ class UnreadableArchive(Exception):
     """An archive yields no member. The message is its status."""
 
 
-def with_payloads(selected: DataFrame, served: DataFrame) -> DataFrame:
-    """Add to the selected archives whether their url was ``found`` and the ``payload`` it served."""
-    payloads = served.select("url", F.lit(True).alias("found"), "payload")
-    # Many sources may list one url. Moving compressed payloads costs little beside unpacking them.
-    return spread(selected.join(payloads, "url", "left"), "source_id", "name", always=True)
+class _XzStream(lzma.LZMAFile):
+    """Remembers its last read, because going back in a compressed stream means unpacking it again."""
+
+    last_read = b""
+
+    def read(self, size: int = -1) -> bytes:
+        self.last_read = super().read(size)
+        return self.last_read
 
 
-def csv_chunks(files: DataFrame, packed: bool = True, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def with_payloads(selected: DataFrame, served: DataFrame) -> DataFrame:
+    """Add to the selected archives whether their url was ``found`` and the ``payload`` it served.
+
+    A payload passes through one exchange, and only if it may be wanted. The sources that list a hot url are
+    dealt to several lanes, each of which gets one copy. Both broadcast tables have a fixed greatest size.
+    """
+    partitions = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    urls = selected.groupBy("url").count()
+    hot = urls.where(F.col("count") > _SOURCES_PER_TASK).orderBy(F.desc("count"), "url").limit(_MAX_HOT_URLS)
+    lanes = F.least(F.ceil(F.coalesce("count", F.lit(1)) / _SOURCES_PER_TASK), F.lit(partitions))
+
+    # A Bloom filter with one hash function, held as a table of at most a million 64-bit cells.
+    cell = F.expr(f"pmod(xxhash64(url), {_FILTER_BITS}) div 64").alias("cell")
+    bit = F.expr("shiftleft(1L, int(xxhash64(url) & 63))")
+    wanted = selected.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
+    payloads = (
+        served.select("url", "payload", cell)
+        .join(F.broadcast(wanted), "cell")
+        .where(F.col("bits").bitwiseAND(bit) != 0)
+        .join(F.broadcast(hot), "url", "left")
+        .select("url", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), F.lit(True).alias("found"), "payload")
+    )
+    lane = F.pmod(F.xxhash64("source_id", "name"), lanes).alias("lane")
+    asked = selected.join(F.broadcast(hot), "url", "left").select(*selected.columns, lane)
+    # Unpacking costs far more than the size of the payloads suggests, so Spark must not merge these partitions.
+    asked, payloads = (side.repartition(partitions, "url", "lane") for side in (asked, payloads))
+    return asked.hint("shuffle_hash").join(payloads, ["url", "lane"], "left").drop("lane")
+
+
+def csv_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Replace each ``payload`` by the CSV in it, cut into rows of about ``chunk_bytes``.
 
     Every chunk's ``body`` holds the header and whole records, so a member of any size is parsed in
-    bounded memory. An unreadable archive gives one row with a ``problem`` and no body. Payloads
-    that are plain CSV are not ``packed``.
+    bounded memory. An unreadable archive gives one row with a ``problem`` and no body.
     """
     schema = f"{_passed_on(files)}, problem string, chunk_no int, body binary"
-    chunks = files.mapInArrow(partial(_chunk_batches, packed=packed, chunk_bytes=chunk_bytes), schema)
+    chunks = files.mapInArrow(partial(_chunk_batches, chunk_bytes=chunk_bytes), schema)
     return chunks.withColumn("body", F.col("body").cast("string"))
 
 
@@ -73,31 +111,45 @@ def store_files(archives: DataFrame, folder: str, unpack: bool) -> DataFrame:
     ``file_name``, ``file_bytes`` and ``file_sha256``. A file gets its name only once it is whole, so
     retried tasks and reruns leave the same files.
     """
-    # Hadoop's "s3a" is Arrow's "s3"; the other schemes have the same names in both.
-    uri = re.sub(r"^s3a:", "s3:", Folder(archives.sparkSession, folder).uri())
+    uri = Folder(archives.sparkSession, folder).uri()
     schema = f"{_passed_on(archives)}, status string, file_name string, file_bytes bigint, file_sha256 string"
     return archives.mapInArrow(partial(_store_batches, uri=uri, unpack=unpack), schema)
 
 
-def open_member(archive: dict) -> BinaryIO:
-    """Open ``{name}.csv`` in an archive's payload, once the whole payload has proved sound."""
+def read_member(archive: dict, consume: Callable[[tarfile.TarFile, tarfile.TarInfo], T]) -> T:
+    """Hand the member ``{name}.csv`` to ``consume`` and check the whole payload, in one pass.
+
+    The result counts only if no :class:`UnreadableArchive` is raised. Of members of one name the last counts.
+    """
     if not archive["found"]:
         raise UnreadableArchive(NOT_FOUND)
-    stream = lzma.LZMAFile(io.BytesIO(archive["payload"] or b""), format=lzma.FORMAT_XZ)
+    stream, results = _XzStream(io.BytesIO(archive["payload"] or b""), format=lzma.FORMAT_XZ), []
     try:
         tar = tarfile.open(fileobj=stream, mode="r:")
-        members = {member.name: member for member in tar if member.isfile()}
+        for member in tar:
+            if member.isfile() and member.name == f"{archive['name']}.csv":
+                results = [consume(tar, member)]
         # Listing stops quietly at a cut, and the checksum is only tested at the end of the stream.
-        stream.seek(tar.offset)
-        is_whole = stream.read(tarfile.BLOCKSIZE) == bytes(tarfile.BLOCKSIZE)
-        stream.seek(0, io.SEEK_END)
+        is_whole = stream.last_read == bytes(tarfile.BLOCKSIZE) and stream.tell() == tar.offset + tarfile.BLOCKSIZE
+        while stream.read(CHUNK_BYTES):
+            pass
     except (tarfile.TarError, lzma.LZMAError, EOFError, ValueError) as error:
         raise UnreadableArchive(CORRUPT) from error
     if not is_whole:
         raise UnreadableArchive(CORRUPT)
-    if f"{archive['name']}.csv" not in members:
+    if not results:
         raise UnreadableArchive(NO_MEMBER)
-    return tar.extractfile(members[f"{archive['name']}.csv"])
+    return results[0]
+
+
+def open_member(archive: dict) -> BinaryIO:
+    """Open ``{name}.csv`` once the payload has proved sound. Only a member too large to hold is unpacked twice."""
+
+    def hold(tar: tarfile.TarFile, member: tarfile.TarInfo) -> BinaryIO:
+        content = tar.extractfile(member)
+        return io.BytesIO(content.read()) if member.size <= BUFFERED_MEMBER_BYTES else content
+
+    return read_member(archive, hold)
 
 
 def split_csv(text: BinaryIO, chunk_bytes: int) -> Iterator[bytes]:
@@ -127,9 +179,9 @@ def _answer(batch: pa.RecordBatch, results: list[dict], columns: pa.Schema) -> p
     return pa.RecordBatch.from_arrays(kept.columns + added.columns, kept.schema.names + columns.names)
 
 
-def _chunks_of(file: dict, packed: bool, chunk_bytes: int) -> Iterator[dict]:
+def _chunks_of(file: dict, chunk_bytes: int) -> Iterator[dict]:
     try:
-        text = open_member(file) if packed else io.BytesIO(file["payload"])
+        text = open_member(file)
     except UnreadableArchive as problem:
         yield {"problem": str(problem)}
     else:
@@ -137,11 +189,11 @@ def _chunks_of(file: dict, packed: bool, chunk_bytes: int) -> Iterator[dict]:
             yield {"chunk_no": chunk_no, "body": body}
 
 
-def _chunk_batches(batches: Iterator[pa.RecordBatch], packed: bool, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def _chunk_batches(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         chunks, size = [], 0
         for row, file in enumerate(batch.to_pylist()):
-            for chunk in _chunks_of(file, packed, chunk_bytes):
+            for chunk in _chunks_of(file, chunk_bytes):
                 chunks.append({"row": row, **chunk})
                 size += len(chunk.get("body", b""))
                 if size >= _BATCH_BYTES:
@@ -151,31 +203,39 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], packed: bool, chunk_bytes:
 
 
 def _store_file(archive: dict, files: FileSystem, root: str, unpack: bool) -> dict:
+    draft, drafted = f"{root}/{STAGING_FOLDER}/{uuid.uuid4().hex}", {}
+
+    def write_draft(content: BinaryIO) -> None:
+        digest = hashlib.sha256()
+        with files.open_output_stream(draft, compression=None) as target:
+            drafted["file_bytes"] = 0
+            while block := content.read(CHUNK_BYTES):
+                drafted["file_bytes"] += target.write(block)
+                digest.update(block)
+        drafted["file_sha256"] = digest.hexdigest()
+
     if unpack:
         try:
-            content = open_member(archive)
+            read_member(archive, lambda tar, member: write_draft(tar.extractfile(member)))
         except UnreadableArchive as problem:
+            if drafted:
+                files.delete_file(draft)
             return {"status": str(problem)}
         status, subfolder, file_name = EXTRACTED, CSV_FOLDER, f"{archive['name']}.csv"
     elif archive["payload"] is None:
         return {"status": NOT_FOUND}
     else:
-        content = io.BytesIO(archive["payload"])
+        write_draft(io.BytesIO(archive["payload"]))
         status, subfolder, file_name = STORED, ARCHIVE_FOLDER, f"{archive['name']}.tar.xz"
 
-    draft, digest = f"{root}/{STAGING_FOLDER}/{uuid.uuid4().hex}", hashlib.sha256()
-    with files.open_output_stream(draft, compression=None) as target:
-        while block := content.read(CHUNK_BYTES):
-            target.write(block)
-            digest.update(block)
     source_folder = f"{root}/{subfolder}/source_id={archive['source_id']}"
     files.create_dir(source_folder)
     files.move(draft, f"{source_folder}/{file_name}")
-    return {"status": status, "file_name": file_name, "file_bytes": content.tell(), "file_sha256": digest.hexdigest()}
+    return {"status": status, "file_name": file_name, **drafted}
 
 
 def _store_batches(batches: Iterator[pa.RecordBatch], uri: str, unpack: bool) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(uri)
+    files, root = arrow_location(uri)
     files.create_dir(f"{root}/{STAGING_FOLDER}")
     for batch in batches:
         archives = enumerate(batch.to_pylist())

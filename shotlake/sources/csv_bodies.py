@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from shotlake.functions.common import names_where
-from shotlake.functions.text import csv_fields, csv_header, csv_records, whole_number
+from shotlake.functions.text import CSV_RECORD, csv_fields, csv_header, csv_records, whole_number
 from shotlake.operators.screening import VERDICT, is_accepted, screen
 from shotlake.operators.shots import SHOT_NUMBERS, missing_numbers
 
@@ -21,6 +21,8 @@ SHOT_CSV_SCHEMA = """
     player_id bigint, team_id bigint, shot_type string"""
 NEEDED_SHOT_COLUMNS = (*SHOT_NUMBERS, "shot_type")
 
+LONG_BODY_BYTES, CHUNK_RECORDS = 1 << 20, 5000
+
 _ADDED_COLUMNS = ("column_count", "record_no", "raw_record", "reason")
 # More records than fit into the longest string that Spark can hold.
 _ALL_RECORDS = 2**30
@@ -37,6 +39,23 @@ def typed_records(files: DataFrame, schema: StructType) -> DataFrame:
     return _screened(_records(files, schema, needed=(), truncate=False), F.lit(None))
 
 
+def in_chunks(files: DataFrame) -> DataFrame:
+    """Cut each long ``body`` into rows that hold its header and some whole records, after ``records_before`` others."""
+    body = F.col("body")
+    runs = F.regexp_extract_all(body, F.lit(rf"(?:{CSV_RECORD}[\r\n]*+){{1,{CHUNK_RECORDS}}}+"), 0)
+    chunks = F.when(F.octet_length(body) > LONG_BODY_BYTES, runs).otherwise(F.array(body))
+    others = files.drop("body").columns
+    return (
+        files.withColumn("first_record", F.regexp_extract(body, CSV_RECORD, 0))
+        .select(*others, "first_record", F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
+        .select(
+            *others,
+            F.greatest(F.col("chunk_no") * CHUNK_RECORDS - 1, F.lit(0)).alias("records_before"),
+            F.concat_ws("\n", F.when(F.col("chunk_no") > 0, F.col("first_record")), "chunk").alias("body"),
+        )
+    )
+
+
 def file_shapes(files: DataFrame, needed: Sequence[str] = NEEDED_SHOT_COLUMNS) -> DataFrame:
     """Each file's ``column_count``, ``row_count``, ``ragged_rows`` and ``missing_columns``."""
     parsed = files.withColumns({"header": csv_header(F.col("body")), "records": _below_header()})
@@ -50,6 +69,13 @@ def file_shapes(files: DataFrame, needed: Sequence[str] = NEEDED_SHOT_COLUMNS) -
     )
 
 
+def typed_field(text: Column, data_type: DataType, truncate: bool) -> Column:
+    """A field's value; null if it is empty or does not fit the type."""
+    if isinstance(data_type, IntegralType):
+        return whole_number(text, data_type.simpleString(), truncate)
+    return F.nullif(text, F.lit("")).try_cast(data_type)
+
+
 def _below_header() -> Column:
     return F.slice(csv_records(F.coalesce("body", F.lit(""))), 2, _ALL_RECORDS)
 
@@ -58,12 +84,6 @@ def _missing_columns(needed: Sequence[str]) -> Column:
     return names_where({name.upper(): ~F.array_contains("header", name.upper()) for name in needed})
 
 
-def _typed(text: Column, data_type: DataType, truncate: bool) -> Column:
-    if isinstance(data_type, IntegralType):
-        return whole_number(text, data_type.simpleString(), truncate)
-    return F.nullif(text, F.lit("")).try_cast(data_type)
-
-
 def _records(files: DataFrame, schema: StructType, needed: Sequence[str], truncate: bool) -> DataFrame:
     """One row per record, with its ``raw_record`` and any ``reason`` to reject its whole file."""
     passed_on = files.drop("body", "problem").columns
@@ -79,7 +99,7 @@ def _records(files: DataFrame, schema: StructType, needed: Sequence[str], trunca
     # The header is worked out once per file, before the records multiply the rows.
     layout = {"reason": reason, "column_count": F.array_size("header"), "indexes": indexes}
     texts = {f"text_{at}": F.get("fields", F.col("indexes")[at]) for at in range(len(schema))}
-    values = [_typed(F.col(text), field.dataType, truncate).alias(field.name) for text, field in zip(texts, schema)]
+    values = [typed_field(F.col(text), to.dataType, truncate).alias(to.name) for text, to in zip(texts, schema)]
     return (
         files.withColumn("header", csv_header(F.col("body")))
         .withColumns(layout)

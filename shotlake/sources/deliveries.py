@@ -10,7 +10,7 @@ from shotlake.functions.seasons import ANALYSED_SEASONS, season_of_file
 from shotlake.operators.screening import is_accepted
 from shotlake.operators.versions import keep_greatest
 from shotlake.session import spread
-from shotlake.sources.csv_bodies import shot_records
+from shotlake.sources.csv_bodies import in_chunks, shot_records
 
 FILE_COLUMNS = ("file_id", "delivery_id", "season", "landed_at")
 
@@ -29,8 +29,10 @@ def files_of_seasons(files: DataFrame, seasons: Sequence[int] = ANALYSED_SEASONS
 
 
 def delivered_shots(files: DataFrame, seasons: Sequence[int] = ANALYSED_SEASONS) -> DataFrame:
-    """The screened records of all those files, stacked. Repeats stay."""
-    return shot_records(spread(files_of_seasons(files, seasons).select(*FILE_COLUMNS, "body"), "file_id"))
+    """The screened records of all those files, stacked. Repeats stay. A long file is parsed in chunks."""
+    chunks = in_chunks(files_of_seasons(files, seasons).select(*FILE_COLUMNS, "body"))
+    records = shot_records(spread(chunks, "file_id", "records_before"))
+    return records.withColumn("record_no", F.col("records_before") + F.col("record_no")).drop("records_before")
 
 
 def file_loads(records: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ Files of several sources lie in subfolders named ``source_id=N``. Files outside
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET
+from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET, season_of_file
 from shotlake.sources.archives import csv_chunks
-from shotlake.sources.csv_bodies import shot_records
+from shotlake.sources.csv_files import read_shot_files
 from shotlake.sources.filesystem import literal_path
 from shotlake.sources.formats import csv_columns, read_table
 from shotlake.sources.manifest import ArchiveRequest
@@ -31,29 +31,40 @@ def read_archives(spark: SparkSession, folder: str, request: ArchiveRequest) ->
 
 
 def read_season_files(
-    spark: SparkSession, folder: str, seasons: Sequence[int] = ANALYSED_SEASONS, require_all: bool = True
+    spark: SparkSession,
+    folder: str,
+    seasons: Sequence[int] = ANALYSED_SEASONS,
+    require_all: bool = True,
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
-    """The screened records of the ``shotdetail_{year}.csv`` files, whatever their layouts.
+    """The screened records of the ``shotdetail_{year}.csv`` files, as ``read_shot_files`` gives them.
 
-    With ``require_all``, a season that has no file, or only an empty one, raises ``FileNotFoundError``.
+    With ``require_all``, a season that has no file raises ``FileNotFoundError``.
     """
-    files = _requested_files(spark, folder, ArchiveRequest(SHOT_DATASET, seasons), ".csv")
-    if require_all:
-        missing = set(seasons) - {row.season for row in files.select("season").distinct().collect()}
-        if missing:
-            raise FileNotFoundError(f"{folder} has no file for the seasons {sorted(missing)}.")
-    return shot_records(csv_chunks(files, packed=False))
+    names = {f"{SHOT_DATASET}_{season}.csv": season for season in seasons}
+    listing = spark.read.text(literal_path(folder), pathGlobFilter=f"{{{','.join(names)}}}", recursiveFileLookup=True)
+    uris = [uri for uri in listing.inputFiles() if uri.rpartition("/")[2] in names]
+    if require_all and (missing := set(seasons) - {names[uri.rpartition("/")[2]] for uri in uris}):
+        raise FileNotFoundError(f"{folder} has no file for the seasons {sorted(missing)}.")
+    origin = {"source_id": _source_of("url"), "season": season_of_file(F.substring_index("url", "/", -1))}
+    return read_shot_files(spark, uris, quoted_line_breaks).withColumns(origin)
 
 
 def read_hustle_replies(spark: SparkSession, folder: str) -> DataFrame:
-    """Files named like ``player_2014-15.json`` or ``team_2014-15.json`` as rows of ``hustle_responses``."""
-    pattern = r"^(.*)_(.*)\.json\z"
+    """Files named like ``player_2014-15.json`` or ``team_2014-15.json`` as rows of ``hustle_responses``.
+
+    A reply counts as fetched when its file was last changed. A name may instead give the time in UTC and
+    an id, which lets several replies to one request lie side by side: ``team_2014-15@20250211T093000.5@7.json``.
+    """
+    pattern = r"^(?:(.*)_)?(.*?)(?:@([0-9]{8}T[0-9.]+)@(-?[0-9]+))?\.json\z"
+    feed, label, time, reply = (F.regexp_extract("file_name", pattern, group) for group in range(1, 5))
+    named_time = F.to_timestamp_ntz(F.nullif(time, F.lit("")), F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]"))
     return _files(spark, folder, "*.json").select(
-        F.xxhash64("url").alias("response_id"),
+        F.coalesce(reply.try_cast("long"), F.xxhash64("url")).alias("response_id"),
         "source_id",
-        F.regexp_extract("file_name", pattern, 1).alias("feed"),
-        F.regexp_extract("file_name", pattern, 2).alias("season_label"),
-        "fetched_at",
+        feed.alias("feed"),
+        label.alias("season_label"),
+        F.coalesce(named_time, "fetched_at").alias("fetched_at"),
         F.col("payload").cast("string").alias("body"),
     )
 
@@ -70,12 +81,15 @@ def read_register(spark: SparkSession, source: str | Sequence[Mapping], file_for
     return register.withColumn("id", F.col("id").cast("long"))
 
 
+def _source_of(path: str) -> Column:
+    return F.zeroifnull(F.nullif(F.regexp_extract(path, r"/source_id=(-?[0-9]+)/", 1), F.lit("")).cast("long"))
+
+
 def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    source_id = F.nullif(F.regexp_extract("path", r"/source_id=(-?[0-9]+)/", 1), F.lit("")).cast("long")
     local_time = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(
-        F.zeroifnull(source_id).alias("source_id"),
+        _source_of("path").alias("source_id"),
         F.col("path").alias("url"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), local_time).alias("fetched_at"),

@@ -1,11 +1,15 @@
 """A damaged archive is reported as such and never fails a task. The damage here is made up for the tests."""
 
+import io
 import lzma
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 
+from shotlake.sources import archives
 from shotlake.sources.archives import CORRUPT, NO_MEMBER, UnreadableArchive, open_member
 from tests.support import tar_of
 
@@ -41,3 +45,25 @@ def test_any_flipped_bit_is_noticed():
 def test_garbled_tar_header_raises_no_other_error(at, garbage):
     result = outcome(lzma.compress(TAR[:at] + garbage + TAR[at + len(garbage) :], preset=0))
     assert result in (CORRUPT, NO_MEMBER) or len(result) == len(MEMBER)
+
+
+def test_member_too_large_to_hold_is_streamed(monkeypatch):
+    monkeypatch.setattr(archives, "BUFFERED_MEMBER_BYTES", 10)
+    assert outcome(ARCHIVE) == MEMBER and outcome(ARCHIVE[:-1]) == CORRUPT
+
+
+@pytest.mark.parametrize("size", [100_000, 2**17 - 512, 2**17])
+def test_unpacking_to_a_file_reads_the_payload_once(tmp_path, monkeypatch, size):
+    member, bytes_read = random.Random(0).randbytes(size), []
+    payload = lzma.compress(tar_of({"a.csv": member}), preset=0)
+
+    class Counting(io.BytesIO):
+        def read(self, size=-1):
+            bytes_read.append(len(block := super().read(size)))
+            return block
+
+    monkeypatch.setattr(archives.io, "BytesIO", Counting)
+    (tmp_path / archives.STAGING_FOLDER).mkdir()
+    archive = {"source_id": 1, "name": "a", "found": True, "payload": payload}
+    archives._store_file(archive, LocalFileSystem(), str(tmp_path), unpack=True)
+    assert (tmp_path / "csv" / "source_id=1" / "a.csv").read_bytes() == member and sum(bytes_read) == len(payload)

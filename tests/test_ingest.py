@@ -1,18 +1,23 @@
 """The jobs that open archives, CSV and JSON, checked against the standard library's readers."""
 
 import hashlib
+import json
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import product
 
 import pytest
 
-from shotlake import Store
-from shotlake.operators.screening import quarantined
+from shotlake import Lake, Store
+from shotlake.operators.screening import accepted, quarantined
 from shotlake.plans import build, ingest
+from shotlake.sources import csv_bodies
+from shotlake.sources.deliveries import delivered_shots
+from shotlake.sources.hustle_replies import reply_counts
+from shotlake.sources.inputs import SCHEMAS
 from shotlake.sources.manifest import DATASETS, ArchiveRequest
 from tests import plain_readers as plain
-from tests.support import archive_of, assert_same_rows, files_below, records_of, rows_of, write_lake
+from tests.support import archive_of, assert_same_rows, files_below, frame, land, records_of, rows_of, write_lake
 
 
 def reasons(spark, folder, table: str) -> Counter:
@@ -44,6 +49,7 @@ def test_unpacking_writes_exactly_the_listed_members(spark, data_dir, tmp_path):
     assert {name: (folder / name).read_bytes() for name in files_below(folder)} == {
         f"source_id={source}/{name}.csv": member for source, name, _, _, member in listed if member is not None
     }
+    assert not files_below(tmp_path / "new folder" / "_staging")
 
 
 @pytest.mark.parametrize(
@@ -131,6 +137,34 @@ def test_season_files_are_stacked_reported_and_quarantined(spark, data_dir, tmp_
     assert rejected.count() + len(kept) == sum(len(rows) - 1 for _, rows in shapes)
 
 
+def test_long_bodies_give_the_same_numbered_records_in_chunks(spark, lakes, monkeypatch):
+    files = frame(spark, records_of(lakes["awkward"], "season_files"), "season_files")
+    whole = rows_of(delivered_shots(files))
+    monkeypatch.setattr(csv_bodies, "LONG_BODY_BYTES", 0)
+    monkeypatch.setattr(csv_bodies, "CHUNK_RECORDS", 2)
+    assert csv_bodies.in_chunks(files).count() > 1.5 * files.count()
+    assert_same_rows(delivered_shots(files), whole)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (ingest.archives_to_shot_table, "season_archives"),
+        (ingest.archives_to_event_tables, "manifest_lines"),
+        (ingest.load_season_files, "season_files"),
+        (ingest.load_hustle_responses, "hustle_responses"),
+    ],
+)
+def test_rerun_loads_only_if_the_input_has_changed(spark, lakes, tmp_path, job, table):
+    tables, out = {name: records_of(lakes["awkward"], name) for name in SCHEMAS}, tmp_path / "out"
+    data_dir = write_lake(tmp_path, **tables | {table: []})
+    assert job(spark, data_dir, out).isEmpty()
+    land(data_dir, table, tables[table])
+    loaded, written = rows_of(job(spark, data_dir, out)), files_below(out)
+    assert_same_rows(job(spark, data_dir, out), loaded)
+    assert loaded and files_below(out) == written
+
+
 def test_profile_describes_every_file(spark, data_dir):
     expected = []
     for file in records_of(data_dir, "season_files"):
@@ -146,6 +180,34 @@ def test_newest_readable_reply_gives_the_counts(spark, data_dir):
     assert_same_rows(ingest.load_hustle_responses(spark, data_dir), plain.reply_counts(data_dir))
 
 
+def reply_text(count: int, parameters: str = "{}", name: str = '"Ann"') -> str:
+    result = f'"headers": ["PLAYER_ID", "NAME", "CONTESTED_SHOTS_3PT"], "rowSet": [[1, {name}, {count}]]'
+    return f'{{"parameters": {parameters}, "resultSets": [{{{result}}}]}}'
+
+
+# Each reply is made up for the test, and follows a sound one whose count is 5.
+NEWER_REPLIES = {
+    "repeated key": (lambda: reply_text(9, '{"a": 1, "a": 2}', '{"b": 1, "b": 2}'), 9),
+    "escapes": (lambda: reply_text(9, name=json.dumps("O'Neil \"\\")).replace("R_ID", "R\\u005fID"), 9),
+    "string of 21 MB": (lambda: reply_text(9, name=f'"{"x" * 21_000_000}"'), 9),
+    "reply of 136 MB": (lambda: reply_text(9, "[" + f'"{"x" * 1000}",' * 136_000 + "0]"), 9),
+    "trailing value": (lambda: reply_text(9) + ',"end of reply"', 5),
+    "trailing bracket": (lambda: reply_text(9) + "] and more", 5),
+    "single quotes": (lambda: reply_text(9, name="'Ann'"), 5),
+    "line break in a string": (lambda: reply_text(9, name='"A\nnn"'), 5),
+}
+
+
+@pytest.mark.parametrize("kind", NEWER_REPLIES)
+def test_a_reply_counts_exactly_if_it_is_valid_json(spark, tmp_path, kind):
+    newer, count = NEWER_REPLIES[kind]
+    bodies = enumerate([reply_text(5), newer()], start=1)
+    replies = [(day, 1, "player", "2014-15", datetime(2025, 1, day), body) for day, body in bodies]
+    land(tmp_path, "hustle_responses", replies)
+    counts = accepted(reply_counts(Lake(spark, str(tmp_path)).table("hustle_responses")))
+    assert rows_of(counts.select("x_id", "contested_shots_3pt")) == [(1, count)]
+
+
 def test_unreadable_replies_are_quarantined_and_rows_reported(spark, lakes, tmp_path):
     ingest.load_hustle_responses(spark, lakes["awkward"], tmp_path)
     assert reasons(spark, tmp_path, "reply_counts") == {

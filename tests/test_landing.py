@@ -1,5 +1,7 @@
 """Reading loose files. The addresses and damaged files are made up for the tests."""
 
+import re
+
 import pytest
 
 from shotlake.operators.screening import accepted, quarantined
@@ -10,7 +12,7 @@ from shotlake.sources.archives import csv_chunks
 from shotlake.sources.csv_bodies import shot_records
 from tests import plain_readers as plain
 from tests import small_league
-from tests.support import archive_of, assert_matches_sql, assert_same_rows, frame, rows_of, shot_csv
+from tests.support import archive_of, assert_matches_sql, assert_same_rows, final_plan, frame, rows_of, shot_csv
 
 
 def test_manifest_lines_keep_their_order_and_source(spark, tmp_path):
@@ -37,6 +39,42 @@ def test_missing_season_file_is_an_error(spark, tmp_path):
         landing.read_season_files(spark, small_league.as_files(tmp_path), [2014, 2015, 2016])
 
 
+def test_loose_files_are_scanned_natively_and_quarantined_with_reasons(spark, tmp_path):
+    texts = {
+        2014: shot_csv("1,1,0,0,1,1,1,100,a\r\n\r", '1,2,0,0,1,1,1,100,"b\r\nc"\r', "1,3,n/a,0,1,1,1,100,d"),
+        2015: "SHOT_TYPE,TEAM_ID,PLAYER_ID,SHOT_ATTEMPTED_FLAG,SHOT_MADE_FLAG,LOC_Y,LOC_X\r\n e,1,2,1,0,5,-7.9\nf",
+        2016: "LOC_X\n5\n",
+        2017: shot_csv(),
+        2018: "",
+    }
+    (folder := tmp_path / "in [a] 5%").mkdir()
+    for season, text in texts.items():
+        (folder / f"shotdetail_{season}.csv").write_bytes(text.encode())
+    records = landing.read_season_files(spark, folder, list(texts))
+    assert not re.search("binaryFile|Python|Arrow|Exchange", final_plan(records))
+    assert_same_rows(
+        accepted(records).select("season", "loc_x", "shot_type"), [(2014, 0, "a"), (2014, 0, "b\r\nc"), (2015, -7, " e")]
+    )
+    assert_same_rows(
+        quarantined(records).selectExpr("season", "substring_index(reason, ',', 1)", "raw_record"),
+        [
+            (2014, "no number in loc_x", "1,3,n/a,0,1,1,1,100,d"),
+            (2015, "no number in loc_x", "f,,,,,,"),
+            (2016, "header lacks LOC_Y", "5"),
+            (2017, "no records", None),
+            (2018, "empty file", None),
+        ],
+    )
+
+
+def test_file_without_quoted_line_breaks_is_split(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "shotdetail_2014.csv").write_text(shot_csv(*(f"1,{event},0,0,1,1,1,100,a" for event in range(1000))))
+    records = landing.read_season_files(spark, tmp_path, [2014], quoted_line_breaks=False)
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert_same_rows(records.select("game_event_id", "reason"), [(event, None) for event in range(1000)])
+
+
 def test_large_member_is_read_in_chunks_without_losing_a_record(spark):
     member = shot_csv(*(f'1,{event},0,0,1,1,1,100,"two\nlines"' for event in range(5000)))
     archive = frame(spark, [("a", True, archive_of({"a.csv": member}))], "name string, found boolean, payload binary")
