@@ -19,6 +19,10 @@ from shotlake.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SUMS = ("n", "x", "y", "xx", "xy")
+_SLICE_ROWS = 2000
+
+# The increment and the two multipliers of the SplitMix64 generator.
+_STEP, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
 def slope_interval(points: DataFrame, resamples: int = 1000, level: float = 0.95, seed: int = 0) -> DataFrame:
@@ -44,14 +48,27 @@ def slope_interval(points: DataFrame, resamples: int = 1000, level: float = 0.95
     )
 
 
+def poisson_draws(means: np.ndarray, seeds: np.ndarray, count: int) -> np.ndarray:
+    """A row of ``count`` Poisson draws for each mean, which depends on nothing but the mean and its seed."""
+    bits = seeds.astype(np.uint64)[:, None] + np.arange(1, count + 1, dtype=np.uint64) * _STEP
+    bits = (bits ^ (bits >> np.uint64(30))) * _MIX_1
+    uniform = ((bits ^ (bits >> np.uint64(27))) * _MIX_2) / 2.0**64
+    draws = np.empty(uniform.shape, np.int64)
+    for mean in np.unique(means):
+        # The distribution is inverted over the values whose probability a double can tell from zero.
+        reach = int(10 * np.sqrt(mean)) + 10
+        values = np.arange(max(mean - reach, 0), mean + reach)
+        log_odds = np.cumsum(np.log(mean / np.maximum(values, 1)))
+        cumulative = np.cumsum(np.exp(log_odds - log_odds.max()))
+        draws[means == mean] = values[np.searchsorted(cumulative / cumulative[-1], uniform[means == mean])]
+    return draws
+
+
 def _resampled_sums(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
     """Each batch's regression sums in every resample. Resample 0 is the data itself."""
-    for batch in batches:
+    for batch in (whole.slice(at, _SLICE_ROWS) for whole in batches for at in range(0, len(whole), _SLICE_ROWS)):
         x, y, copies, seeds = (batch[name].to_numpy() for name in (X, Y, "copies", "seed"))
-        draws = np.empty((len(batch), resamples + 1))
-        draws[:, 0] = copies
-        for row, seed in enumerate(seeds):
-            draws[row, 1:] = np.random.default_rng(seed).poisson(copies[row], resamples)
+        draws = np.column_stack([copies, poisson_draws(copies, seeds, resamples)]).astype(float)
         totals = np.stack([np.ones_like(x), x, y, x * x, x * y]) @ draws
         rates, drawn = np.broadcast_to(x[:, None], draws.shape), draws > 0
         yield pa.record_batch(

@@ -12,12 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import literal_rows, literal_table
-from shotlake.functions.court import court_zone, is_on_court
-from shotlake.functions.hexgrid import CELL
+from shotlake.functions.court import HALF_COURT_Y, court_zone, is_on_court
+from shotlake.functions.hexgrid import CELL, hex_centre
 from shotlake.operators.court_maps import hex_accuracy, hex_bins, spot_totals
 from shotlake.session import checkpoint, run_together, ship_with_tasks
 
@@ -30,7 +30,8 @@ PRIOR_SHOTS = 5.0
 
 _LEAGUE_SHARE_AT_START = 0.1
 _SHOTS_ADDED_PER_CELL = 0.01
-_MIX_UPDATES = 12
+_MIX_TOLERANCE = 1e-5
+_MOMENTUM, _MAX_PASSES, _MAX_TASKS = 0.9, 1000, 1024
 _CELL_FIELDS = "hex_i int, hex_j int, shares array<double>"
 
 
@@ -46,7 +47,7 @@ class ShotPatterns:
         """Each ``pattern``, numbered from 1, with its ``share`` of every cell."""
         by_cell = literal_table(spark, self._cell_rows(), _CELL_FIELDS)
         numbered = by_cell.select(*CELL, F.posexplode("shares").alias("at", "share"))
-        return numbered.select((F.col("at") + 1).alias("pattern"), *CELL, "share")
+        return numbered.select((F.col("at") + 1).alias("pattern"), *CELL, "share").withColumns(_grid())
 
     def mixes(self, maps: DataFrame) -> DataFrame:
         """Each player's ``shots`` and ``mix``: an array of weights, one per pattern, that sum to 1."""
@@ -57,25 +58,34 @@ class ShotPatterns:
         """Each player's expected ``share`` of shots in every cell, including cells they never used."""
         cells = F.inline(literal_rows(self._cell_rows(), _CELL_FIELDS))
         share = sum((F.col("mix")[at] * F.col("shares")[at] for at in range(len(self.shares))), F.lit(0.0))
-        return mixes.select("*", cells).select("player_id", "shots", *CELL, share.alias("share"))
+        return mixes.select("*", cells).select("player_id", "shots", *CELL, share.alias("share")).withColumns(_grid())
 
     def refined(self, maps: DataFrame) -> "ShotPatterns":
         """One step of expectation-maximisation: credit all shots to patterns, and redraw those from them."""
-        credits = maps.mapInArrow(partial(_credit_batches, **vars(self)), "entry bigint, shots double")
-        entries, shots = (column.to_numpy() for column in credits.groupBy("entry").sum("shots").toArrow())
-        credited = np.bincount(entries, shots).reshape(self.shares.shape) + _SHOTS_ADDED_PER_CELL
-        return replace(self, shares=_as_shares(credited), league_mix=_as_shares(credited.sum(axis=1)))
+        credits = maps.coalesce(_MAX_TASKS).mapInArrow(partial(_credit_batches, **vars(self)), "shots binary")
+        credited = sum(np.frombuffer(row.shots) for row in credits.collect()).reshape(self.shares.shape)
+        return self.with_joint(credited + _SHOTS_ADDED_PER_CELL)
+
+    def joint(self) -> np.ndarray:
+        """The share of all shots that each pattern has in each cell."""
+        return self.league_mix[:, None] * self.shares
+
+    def with_joint(self, weights: np.ndarray) -> "ShotPatterns":
+        """The patterns whose :meth:`joint` is in proportion to these weights."""
+        return replace(self, shares=_as_shares(weights), league_mix=_as_shares(weights.sum(axis=1)))
 
     def _cell_rows(self) -> list[dict]:
         by_cell = zip(self.cells, self.shares.T.tolist())
         return [{"hex_i": i, "hex_j": j, "shares": shares} for (i, j), shares in by_cell]
 
 
-def learn_patterns(shots: DataFrame, passes: int = 6) -> tuple[ShotPatterns, DataFrame]:
+def learn_patterns(shots: DataFrame, tolerance: float = 3e-4) -> tuple[ShotPatterns, DataFrame]:
     """The patterns learned from the half-court shots, and every player's mix of them.
 
     There is one pattern for each zone of the court that has shots. It starts as the league's shots in
-    that zone, with some weight everywhere so that it is free to move.
+    that zone, with some weight everywhere so that it is free to move. Training ends when a pass moves less
+    than ``tolerance`` of every pattern's mass, and raises ``ArithmeticError`` if none does.
+    :func:`shots_by_use` counts the shots that are left out.
     """
     shots = shots.where(is_on_court())
     player_maps = (
@@ -92,11 +102,35 @@ def learn_patterns(shots: DataFrame, passes: int = 6) -> tuple[ShotPatterns, Dat
         counts[zones.index(zone), cells.index((i, j))] = attempts
     start = _as_shares(_as_shares(counts) + _LEAGUE_SHARE_AT_START * _as_shares(counts.sum(axis=0)))
     patterns = ShotPatterns(cells, start, _as_shares(counts.sum(axis=1)))
-    for _ in range(passes if league else 0):
-        patterns = patterns.refined(maps)
+    if league:
+        patterns = _converged(patterns, maps, tolerance)
     return patterns, patterns.mixes(maps)
 
 
+def shots_by_use(shots: DataFrame) -> DataFrame:
+    """How many ``shots`` the patterns are learned from, and how many lie off the court or in the back court."""
+    use = F.when(~is_on_court(), "off court").when(F.col("loc_y") >= HALF_COURT_Y, "back court").otherwise("learned")
+    return shots.groupBy(use.alias("use")).agg(F.count("*").alias("shots"))
+
+
+def _converged(patterns: ShotPatterns, maps: DataFrame, tolerance: float) -> ShotPatterns:
+    """Refine with momentum, which is dropped whenever a pass turns against it. Plain passes take several times more."""
+    earlier = patterns.joint()
+    for _ in range(_MAX_PASSES):
+        refined = patterns.refined(maps)
+        if np.abs(refined.shares - patterns.shares).sum(axis=1).max() / 2 < tolerance:
+            return refined
+        joint = refined.joint()
+        keeps_course = np.vdot(np.log(joint / patterns.joint()), joint - earlier) > 0
+        patterns, earlier = refined.with_joint(joint * (joint / earlier) ** (_MOMENTUM * keeps_course)), joint
+    raise ArithmeticError(f"The shot patterns did not converge in {_MAX_PASSES} passes.")
+
+
+def _grid() -> dict[str, Column]:
+    """The cells are larger than those of the other maps, so every row says which grid it is on."""
+    return {"radius": F.lit(PATTERN_RADIUS), **hex_centre(PATTERN_RADIUS)}
+
+
 def _as_shares(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
@@ -113,20 +147,24 @@ def _count_matrix(batch: pa.RecordBatch, cells: list[tuple[int, int]]) -> np.nda
 
 def _best_mixes(counts: np.ndarray, shares: np.ndarray, league_mix: np.ndarray) -> np.ndarray:
     mixes = np.tile(league_mix, (len(counts), 1))
-    for _ in range(_MIX_UPDATES):
-        credited = mixes * ((counts / (mixes @ shares)) @ shares.T)
-        mixes = _as_shares(credited + PRIOR_SHOTS * league_mix)
+    moving = np.arange(len(counts))
+    while len(moving):
+        before = mixes[moving]
+        credited = before * ((counts[moving] / (before @ shares)) @ shares.T)
+        mixes[moving] = _as_shares(credited + PRIOR_SHOTS * league_mix)
+        moving = moving[np.abs(mixes[moving] - before).sum(axis=1) > _MIX_TOLERANCE]
     return mixes
 
 
 def _credit_batches(
     batches: Iterator[pa.RecordBatch], cells: list, shares: np.ndarray, league_mix: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
+    credited = np.zeros_like(shares)
     for batch in batches:
         counts = _count_matrix(batch, cells)
         mixes = _best_mixes(counts, shares, league_mix)
-        credited = shares * (mixes.T @ (counts / (mixes @ shares)))
-        yield pa.record_batch({"entry": np.arange(credited.size), "shots": credited.ravel()})
+        credited += shares * (mixes.T @ (counts / (mixes @ shares)))
+    yield pa.record_batch({"shots": [credited.tobytes()]})
 
 
 def _mix_batches(

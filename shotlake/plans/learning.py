@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from shotlake.functions.common import stack
 from shotlake.functions.hexgrid import CELL
-from shotlake.lake import Lake
+from shotlake.lake import CheckedLake, Lake
 from shotlake.models import clusters, forecast, imputation, make_probability
 from shotlake.models.location_effects import adjusted_accuracy
 from shotlake.models.neighbours import similar_players
-from shotlake.models.patterns import learn_patterns
+from shotlake.models.patterns import learn_patterns, shots_by_use
 from shotlake.models.skill import skill_estimates
 from shotlake.operators.shots import SHOT_KEY
 from shotlake.operators.totals import player_totals
@@ -24,7 +24,7 @@ def shot_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shooter_archetypes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group regular shooters into five styles by where they shoot from, and store each style's profile."""
-    players = clusters.with_archetypes(clusters.zone_shares(Lake(spark, data_dir).shots()))
+    players = clusters.with_archetypes(clusters.zone_shares(CheckedLake(spark, data_dir).shots()))
     Store(spark, out_dir).table("archetypes").write(clusters.archetype_profiles(players))
     return players
 
@@ -48,7 +48,7 @@ def shot_make_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_scored_season: int = 2023
 ) -> DataFrame:
     """Learn from earlier seasons how likely a shot is to go in, store the model, and score later shots."""
-    shots, store = Lake(spark, data_dir).shots(), Store(spark, out_dir)
+    shots, store = CheckedLake(spark, data_dir).shots(), Store(spark, out_dir)
     model = store.table("make_model", partition_by=["level"])
     model.write(make_probability.train(shots.where(F.col("season") < first_scored_season)))
     scored = make_probability.score(shots.where(F.col("season") >= first_scored_season), model.read())
@@ -60,7 +60,7 @@ def next_season_accuracy_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, season: int = 2024
 ) -> DataFrame:
     """Forecast each player's three-point accuracy from the seasons before, and report the error."""
-    player_seasons = checkpoint(player_totals(Lake(spark, data_dir).threes()))
+    player_seasons = checkpoint(player_totals(CheckedLake(spark, data_dir).threes()))
     forecasts = forecast.forecast_accuracy(player_seasons, season)
     Store(spark, out_dir).report("forecast_error").write(forecast.forecast_errors(forecasts, player_seasons, season))
     return forecasts
@@ -70,7 +70,7 @@ def impute_contested_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out_season: int = 2024
 ) -> DataFrame:
     """Estimate contested threes for every player season, and report the error on a held-out season."""
-    lake = Lake(spark, data_dir)
+    lake = CheckedLake(spark, data_dir)
     observed = checkpoint(imputation.observed_counts(player_totals(lake.threes()), lake.table("hustle_player")))
     predicted = imputation.with_predicted_counts(observed, held_out_season)
     Store(spark, out_dir).report("imputation_error").write(imputation.held_out_errors(predicted, held_out_season))
@@ -84,12 +84,18 @@ def shot_pattern_factors(
 
     Patterns and mixes are stored. The result stacks three kinds of ``part``, in each of which ``share``
     sums to 1: a ``pattern`` over the cells, a player's ``mix`` over the patterns, and the ``map`` over
-    the cells of each player with fewer than ``rare_below`` shots.
+    the cells of each player with fewer than ``rare_below`` shots. Cells come with their ``radius`` and centre.
+    Shots off the court or in the back court have no cell, and are counted in a report.
     """
-    store = Store(spark, out_dir)
-    patterns, learned_mixes = learn_patterns(Lake(spark, data_dir).shots())
+    shots, store = CheckedLake(spark, data_dir).shots(), Store(spark, out_dir)
+    patterns, learned_mixes = learn_patterns(shots)
     pattern_table, mix_table = store.table("shot_patterns"), store.table("pattern_mixes")
-    run_together(spark, lambda: pattern_table.write(patterns.table(spark)), lambda: mix_table.write(learned_mixes))
+    run_together(
+        spark,
+        lambda: pattern_table.write(patterns.table(spark)),
+        lambda: mix_table.write(learned_mixes),
+        lambda: store.report("pattern_shots").write(shots_by_use(shots)),
+    )
     mixes = mix_table.read()
     weights = mixes.select("player_id", "shots", F.posexplode("mix").alias("pattern", "share"))
     parts = {
@@ -99,4 +105,4 @@ def shot_pattern_factors(
     }
     named = (rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
     stacked = stack(named)
-    return stacked.select("part", "player_id", "shots", "pattern", *CELL, "share")
+    return stacked.select("part", "player_id", "shots", "pattern", *CELL, "share", "radius", "centre_x", "centre_y")

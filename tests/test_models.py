@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shotlake import Lake, Store
-from shotlake.models import clusters, huber, neighbours, patterns, skill
+from shotlake.models import bootstrap, clusters, huber, neighbours, patterns, skill
 from shotlake.operators.court_maps import hex_accuracy
 from shotlake.plans import efficiency, learning
 from tests.support import assert_same_rows, frame, query_views, records_of, rows_of, write_lake
@@ -76,6 +76,14 @@ def test_bootstrap_is_repeatable_under_other_partitions(spark, lakes, request):
     assert_same_rows(efficiency.efficiency_slope_bootstrap(spark, lakes["awkward"]), first)
 
 
+def test_resamples_draw_from_the_poisson_distribution():
+    means = np.array([1, 3, 1, 10**7])
+    draws = bootstrap.poisson_draws(means, np.arange(4), 50_000)
+    assert draws.mean(axis=1) == pytest.approx(means, rel=0.02) and draws.var(axis=1) == pytest.approx(means, rel=0.03)
+    assert (draws[0] == 0).mean() == pytest.approx(1 / math.e, abs=0.01)
+    assert abs(np.corrcoef(draws[0], draws[2])[0, 1]) < 0.02
+
+
 def test_shooting_areas_equal_plain_k_means(spark, data_dir):
     on_half_court = "loc_x BETWEEN -250 AND 250 AND loc_y BETWEEN -52 AND 417"
     *places, made = columns_of(data_dir, f"SELECT loc_x, loc_y, shot_made_flag FROM shots WHERE {on_half_court}", 3)
@@ -276,9 +284,11 @@ def test_held_out_outcomes_never_reach_a_prediction(spark, lakes, tmp_path, job,
     assert_same_rows(altered.drop(echo), job(spark, lakes["sf0.001"]).drop(echo))
 
 
-def test_patterns_mixes_and_maps_are_full_distributions(spark, data_dir):
+def test_patterns_mixes_and_maps_are_full_distributions(spark, data_dir, tmp_path):
     totals, sizes = Counter(), Counter()
-    for part, player, _, pattern, _, _, share in rows_of(learning.shot_pattern_factors(spark, data_dir)):
+    result = learning.shot_pattern_factors(spark, data_dir, tmp_path)
+    for part, player, _, pattern, i, j, share, *grid in rows_of(result):
+        assert part == "mix" or np.allclose(grid, [16, (i + j % 2 / 2) * 16 * math.sqrt(3), j * 24])
         assert share > 0
         totals[part, pattern if part == "pattern" else player] += share
         sizes[part, pattern if part == "pattern" else player] += 1
@@ -287,6 +297,20 @@ def test_patterns_mixes_and_maps_are_full_distributions(spark, data_dir):
     for player, shots in query_views(data_dir, on_court):
         assert sizes["mix", player] > 1
         assert sizes["map", player] == (sizes["pattern", 1] if shots < 50 else 0)
+    uses = Counter(dict(rows_of(Store(spark, tmp_path).report("pattern_shots").read())))
+    assert uses["learned"] == sum(shots for _, shots in query_views(data_dir, on_court))
+    assert [(uses.total(),)] == query_views(data_dir, "SELECT count(*) FROM shots")
+
+
+def test_patterns_are_trained_until_they_stand_still(spark, lakes, monkeypatch):
+    shots = Lake(spark, lakes["sf0.001"]).shots().where("abs(loc_x) <= 250 AND loc_y >= -52")
+    cells = hex_accuracy(shots, ["player_id"], patterns.PATTERN_RADIUS)
+    maps = cells.groupBy("player_id").agg(F.collect_list(F.struct("hex_i", "hex_j", "attempts")).alias("map"))
+    learned, _ = patterns.learn_patterns(shots)
+    assert np.abs(learned.refined(maps).refined(maps).shares - learned.shares).sum(axis=1).max() / 2 < 0.001
+    monkeypatch.setattr(patterns, "_MAX_PASSES", 6)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        patterns.learn_patterns(shots)
 
 
 def test_smooth_maps_predict_unseen_shots_of_rare_shooters(spark, lakes):
