@@ -4,16 +4,16 @@ A name matches if it contains the text, both in lower case. The text is taken li
 trimmed, has no wildcards and does not ignore accents. A blank text matches nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotlake.functions.text import is_blank, ngrams
 from shotlake.operators.entities import name_order
-from shotlake.operators.ordering import SLICE, SLICE_ROW, ordered_slices, with_row_number
+from shotlake.operators.ordering import SLICE, SLICE_ROW, ordered_slices
 from shotlake.operators.selections import SEASON, ChartTables
 from shotlake.operators.totals import PLAYER, TEAM
 from shotlake.operators.trends import available_seasons
-from shotlake.session import broadcast_if_small, checkpoint, run_together
+from shotlake.session import checkpoint, join_strategy, run_together
 
 SUGGESTION = ("kind", "token", "full_name")
 
@@ -37,18 +37,31 @@ def suggestions(searches: DataFrame, tables: ChartTables) -> DataFrame:
 
     Texts are not compared with every name. A name that contains a text contains each of its
     n-grams, so a text is checked only against the names that hold its rarest one.
+
+    The matches are never sorted as a whole. Each is numbered within its text and its slice of the candidates,
+    so that even a one-letter text is split, and is shifted by the text's matches in earlier slices.
     """
-    typed = searches.select("search_text").distinct().where(~is_blank(F.col("search_text")))
-    candidates, texts = run_together(
+    candidates, grams = run_together(
         searches.sparkSession,
         lambda: ordered_slices(_candidates(tables), _shown_order()),
-        lambda: checkpoint(typed.withColumn("text", F.lower("search_text"))),
+        lambda: checkpoint(_text_grams(searches)),
     )
-    index = _index_names(candidates.select(*SUGGESTION, SLICE, SLICE_ROW))
-    probes = _with_rarest_gram(texts, index)
-    matches = index.join(broadcast_if_small(probes), "gram").where(F.contains("name", "text"))
-    listed = matches.select("search_text", *SUGGESTION, F.struct(SLICE, SLICE_ROW).alias("rank"))
-    return with_row_number(listed, ["search_text"], ["rank"], "sort_position").drop("rank")
+    # No table that is broadcast here is larger than ``grams``, so one measurement serves for all.
+    strategy, index = join_strategy(grams), _index_names(candidates.select(*SUGGESTION, SLICE, SLICE_ROW))
+    holders = index.join(grams.select("gram").hint(strategy), "gram", "left_semi").groupBy("gram").count()
+    probes = (
+        grams.join(holders.hint(strategy), "gram", "left")
+        .groupBy("search_text", "text")
+        .agg(F.min(F.struct(F.zeroifnull("count"), "gram"))["gram"].alias("gram"))
+    )
+    matches = index.join(probes.hint(strategy), "gram").where(F.contains("name", "text"))
+
+    piece = ["search_text", SLICE]
+    earlier = F.sum("count").over(Window.partitionBy("search_text").orderBy(SLICE)) - F.col("count")
+    shifts = matches.groupBy(*piece).count().select(*piece, earlier.alias("earlier"))
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy(SLICE_ROW))
+    numbered = matches.join(shifts.hint("shuffle_hash"), piece)
+    return numbered.select("search_text", *SUGGESTION, (F.col("earlier") + place).alias("sort_position"))
 
 
 def _candidates(tables: ChartTables) -> DataFrame:
@@ -82,14 +95,9 @@ def _index_names(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _with_rarest_gram(texts: DataFrame, index: DataFrame) -> DataFrame:
-    """Give each text the ``gram`` of it that the fewest names hold."""
+def _text_grams(searches: DataFrame) -> DataFrame:
+    """Each distinct ``search_text`` once for every longest ``gram`` of its lower-case ``text``."""
     text = F.col("text")
     longest_grams = F.coalesce(*(F.when(F.length(text) >= size, ngrams(text, size)) for size in GRAM_SIZES))
-    holders = index.groupBy("gram").agg(F.count("*").alias("names"))
-    return (
-        texts.withColumn("gram", F.explode(longest_grams))
-        .join(holders.hint("shuffle_hash"), "gram", "left")
-        .groupBy(*texts.columns)
-        .agg(F.min(F.struct(F.zeroifnull("names"), "gram"))["gram"].alias("gram"))
-    )
+    typed = searches.select("search_text").distinct().where(~is_blank(F.col("search_text")))
+    return typed.withColumn("text", F.lower("search_text")).withColumn("gram", F.explode(longest_grams))
