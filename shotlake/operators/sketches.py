@@ -10,7 +10,7 @@ from shotlake.functions.court import distance_in_feet
 from shotlake.functions.hexgrid import CELL
 from shotlake.operators.court_maps import hex_bins
 from shotlake.operators.ordering import first_rows
-from shotlake.session import broadcast_if_small
+from shotlake.session import broadcast_if_small, checkpoint
 
 
 def shooters_per_cell(shots: DataFrame, sketch_bits: int = 12) -> DataFrame:
@@ -47,8 +47,8 @@ def frequent_spots(shots: DataFrame, one_in: int = 1000) -> DataFrame:
 
     Coordinates are integers on a court, so there are few enough to count them all exactly.
     """
-    spots = shots.groupBy("season", "loc_x", "loc_y").agg(F.count("*").alias("shots"))
-    seasons = broadcast_if_small(shots.groupBy("season").agg(F.count("*").alias("season_shots")))
+    spots = checkpoint(shots.groupBy("season", "loc_x", "loc_y").agg(F.count("*").alias("shots")))
+    seasons = broadcast_if_small(spots.groupBy("season").agg(F.sum("shots").alias("season_shots")))
     return spots.join(seasons, "season").where(F.col("shots") * one_in >= F.col("season_shots"))
 
 
