@@ -26,22 +26,30 @@ class Charts(NamedTuple):
     cells: DataFrame
 
 
-def chart_data(contested: DataFrame, cells: DataFrame, by: Sequence[str] = ()) -> Charts:
-    """The charts of each ``by``, from its reconciled rows and its court cells."""
+def chart_data(contested: DataFrame, cells: DataFrame, unfiltered: DataFrame, by: Sequence[str] = ()) -> Charts:
+    """The charts of each ``by``, from its reconciled rows and its court cells.
+
+    Each map has its own colour scale. The scatter's axes are the same for every selection: they end at
+    ``axis_max_x`` and ``axis_max_y`` of the fit, the greatest rates among the ``unfiltered`` reconciled rows.
+    """
+    ends = F.struct(F.max(efficiency.X).alias("axis_max_x"), F.max(efficiency.Y).alias("axis_max_y"))
+    axes = efficiency.plotted_points(unfiltered).agg(ends).scalar()
+    fit = efficiency.linear_fit(efficiency.plotted_points(contested), by)
     return Charts(
         trend=season_trend(contested, by).withColumns(trend_labels()),
         points=efficiency.efficiency_points(contested),
-        fit=efficiency.linear_fit(efficiency.plotted_points(contested), by),
-        cells=cells.withColumns(hex_centre()),
+        fit=fit.withColumn("axes", axes).select(*fit.columns, "axes.*"),
+        cells=court_maps.normalized_accuracy(cells, by).withColumns({"label": cell_label(), **hex_centre()}),
     )
 
 
 def selection_charts(tables: ChartTables, selection: Selection = Selection()) -> Charts:
-    """Everything that the page shows for one selection, with names, labels and the colour scale."""
+    """Everything that the page shows for one selection, in the columns that all selections have."""
     narrowed, key = selections.cross_filter(tables, selection), selection.columns()
-    cells = court_maps.normalized_accuracy(court_maps.hex_accuracy(narrowed.shots)).withColumns(key)
-    charts = chart_data(narrowed.contested.withColumns(key), cells.withColumn("label", cell_label()), SELECTION)
-    return _with_named_points(charts, tables)
+    charts = chart_data(narrowed.contested, court_maps.hex_accuracy(narrowed.shots), tables.contested)
+    keyed = Charts(*(chart.withColumns(key).select(*key, *chart.columns) for chart in charts))
+    # As among all selections, one without points has no fit.
+    return _with_named_points(keyed._replace(fit=keyed.fit.where(F.col("points") > 0)), tables)
 
 
 def every_selections_charts(tables: ChartTables) -> Charts:
@@ -49,7 +57,7 @@ def every_selections_charts(tables: ChartTables) -> Charts:
     offered = broadcast_if_small(selections.offered_selections(tables))
     pairs = checkpoint(selections.contested_by_selection(tables).where(F.col("kind") != ALL))
     cells = selections.cells_by_selection(tables.shots).join(offered, list(SELECTION), "left_semi")
-    return _with_named_points(chart_data(pairs, cells, SELECTION), tables)
+    return _with_named_points(chart_data(pairs, cells, tables.contested, SELECTION), tables)
 
 
 def stack_charts(charts: Charts) -> DataFrame:

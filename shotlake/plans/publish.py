@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotlake.functions.labels import cell_label
-from shotlake.lake import Lake
+from shotlake.functions.common import record_id
+from shotlake.lake import CheckedLake
 from shotlake.operators import charts, selections
 from shotlake.operators.charts import Charts
 from shotlake.operators.court_maps import hex_accuracy
 from shotlake.operators.quality import control_totals
-from shotlake.operators.selections import Selection
+from shotlake.operators.selections import SELECTION, Selection
 from shotlake.operators.shots import LOCATION_COLUMNS, heatmap_points
 from shotlake.session import checkpoint, run_together
 from shotlake.sources.store import Store
@@ -36,20 +36,16 @@ PAGE_HEADERS = {
     },
 }
 
-# Slices lie in this many folders per kind, sorted by id. A folder for every player would mean
-# millions of tiny files; this way a reader opens one folder and skips to its id.
-SLICE_FOLDERS = 16
-
 
 def export_and_reload_shot_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the shots as CSV with the page's header, and load them back with their types."""
-    shots = Lake(spark, data_dir).shots().withColumn("shot_type", F.nullif("shot_type", F.lit("")))
+    shots = CheckedLake(spark, data_dir).shots().withColumn("shot_type", F.nullif("shot_type", F.lit("")))
     return _export_csv(Store(spark, out_dir), "shots_loc", shots)
 
 
 def export_page_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all six tables as CSV with the page's headers, and return the control totals of the exports."""
-    lake, store = Lake(spark, data_dir), Store(spark, out_dir)
+    lake, store = CheckedLake(spark, data_dir), Store(spark, out_dir)
     summary = checkpoint(lake.summary())
     tables = lake.chart_tables(summary)
     exports = {
@@ -65,31 +61,43 @@ def export_page_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def export_selection_shots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each season's, team's and player's half-court shots on the map, so the page loads one slice."""
-    points = heatmap_points(Lake(spark, data_dir).shots(), keep=list(selections.SHOT_FILTERS.values()))
-    slices = (
-        selections.shots_by_selection(points, ["map_x", "map_y", "made", "attempted"])
-        .withColumn("folder", _slice_folder(F.col("selected_id")))
-        # Rebalancing gathers each folder's rows, but splits a large folder over many tasks.
-        .hint("rebalance", "kind", "folder")
-    )
-    table = Store(spark, out_dir).table("selection_shots", partition_by=["kind", "folder"], sort_by=["selected_id"])
-    table.write(slices)
+    """Store each season's, team's and player's half-court shots on the map, so the page loads one slice.
+
+    A folder for every player would mean millions of tiny files. Instead the rows are cut by kind and id into
+    ranges of even size, a folder each, and a small index tells which ids each folder holds.
+    """
+    store, shots = Store(spark, out_dir), CheckedLake(spark, data_dir).shots().withColumn("row_id", record_id())
+    points = heatmap_points(shots, keep=[*selections.SHOT_FILTERS.values(), "row_id"])
+    slices = selections.shots_by_selection(points, ["map_x", "map_y", "made", "attempted", "row_id"])
+    # The row's id lets the shots of one large selection fill several ranges.
+    ranges = slices.repartitionByRange(*SELECTION, "row_id").drop("row_id").withColumn("folder", F.spark_partition_id())
+    table = store.table("selection_shots", partition_by=["kind", "folder"], sort_by=["selected_id"])
+    table.write(ranges)
+    ends = F.min("selected_id").alias("first_id"), F.max("selected_id").alias("last_id")
+    store.table("selection_index").write(table.read().groupBy("kind", "folder").agg(*ends), table.last_number())
     return table.read().drop("folder")
 
 
 def read_selection_shots(store: Store, selection: Selection) -> DataFrame:
-    """One slice that :func:`export_selection_shots` stored, read from its folder alone."""
-    selected_id, slices = F.lit(selection.selected_id), store.table("selection_shots").read()
-    in_folder = (F.col("kind") == selection.kind) & (F.col("folder") == _slice_folder(selected_id))
-    return slices.where(in_folder & (F.col("selected_id") == selected_id)).drop("folder")
+    """One slice that :func:`export_selection_shots` stored, read from its own folders alone."""
+    index, selected_id = store.table("selection_index"), F.lit(selection.selected_id)
+    version, of_kind = index.last_number(), F.col("kind") == selection.kind
+    holding = index.read(version).where(of_kind & selected_id.between(F.col("first_id"), F.col("last_id")))
+    in_folders = of_kind & F.col("folder").isin([row.folder for row in holding.collect()])
+    slices = store.table("selection_shots").read(version)
+    return slices.where(in_folders & (F.col("selected_id") == selected_id)).drop("folder")
 
 
 def publish_overview_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the data of the three unfiltered charts, a folder each, and return it stacked by chart."""
-    lake = Lake(spark, data_dir)
-    cells = hex_accuracy(lake.shots()).withColumn("label", cell_label())
-    overview = charts.chart_data(checkpoint(lake.contested()), cells)
+    """Store the data of the three unfiltered charts, a folder each, and return it stacked by chart.
+
+    The registers are not read, so the points have no names. Publishing the token ``all`` adds them.
+    """
+    lake = CheckedLake(spark, data_dir)
+    contested, cells = run_together(
+        spark, lambda: checkpoint(lake.contested()), lambda: checkpoint(hex_accuracy(lake.shots()))
+    )
+    overview = charts.chart_data(contested, cells, unfiltered=contested)
     return charts.stack_charts(_store_charts(Store(spark, out_dir), "overview", overview))
 
 
@@ -100,7 +108,7 @@ def publish_selection_reports(
 
     With a ``token``, only that selection is stored, in a folder of its own.
     """
-    lake = Lake(spark, data_dir)
+    lake = CheckedLake(spark, data_dir)
     tables = lake.chart_tables(checkpoint(lake.summary()))
     if token is None:
         folder, offered = "selections", selections.offered_selections(tables)
@@ -127,7 +135,3 @@ def _store_charts(store: Store, folder: str, report: Charts, sort_by: Sequence[s
         return table.read()
 
     return Charts(*run_together(store.spark, *(partial(publish, name) for name in Charts._fields)))
-
-
-def _slice_folder(selected_id: Column) -> Column:
-    return F.pmod(F.xxhash64(selected_id.cast("long")), SLICE_FOLDERS).cast("int")

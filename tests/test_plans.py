@@ -1,18 +1,19 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from shotlake import Lake, Store
 from shotlake.jobs import JOBS
 from shotlake.operators.selections import Selection, cross_filter
-from shotlake.plans import build, publish
+from shotlake.plans import build, ingest, publish
 from shotlake.session import broadcast_if_small
 from shotlake.sources.deliveries import delivered_shots
 from shotlake.sources.hustle_replies import reply_counts
 from shotlake.warehouse import Warehouse
-from tests.support import final_plan, query_views
+from tests.support import final_plan, query_views, rows_of, shot, write_lake
 
 # HotSpot leaves a method with more bytecode than this to the interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -89,3 +90,37 @@ def test_one_slice_is_read_from_one_folder(spark, lakes, tmp_path):
     one = publish.read_selection_shots(Store(spark, tmp_path), Selection("player", 100))
     assert [(one.count(),)] == query_views(lakes["awkward"], "SELECT count(*) FROM mapped WHERE player_id = 100")
     assert re.search(r"PartitionFilters: \[[^\]]*folder#.*EqualTo\(selected_id,100\)", final_plan(one))
+
+
+def test_files_read_for_one_player_do_not_grow_with_the_others_shots(spark, tmp_path, many_partitions, settings):
+    for others in 200, 2000:
+        settings({"spark.sql.shuffle.partitions": str(others // 50)})
+        shots = [shot(player_id=player) for player in [*range(others), *[77] * 9]]
+        store = Store(spark, tmp_path / str(others))
+        publish.export_selection_shots(spark, write_lake(store.path("in"), shot_detail=shots), store.folder)
+        one = publish.read_selection_shots(store, Selection("player", 77))
+        folders = store.table("selection_index").read().where("kind = 'player' AND 77 BETWEEN first_id AND last_id")
+        opened = store.table("selection_shots").read().join(folders, ["kind", "folder"])
+        assert one.count() == 10 and folders.count() <= 2 and opened.count() < 500
+
+
+def test_payloads_cross_one_exchange_and_a_hot_url_is_spread(spark, tmp_path, many_partitions):
+    lines = [(source, 1, f"shotdetail_2014={'hot' if source % 3 else source}") for source in range(600)]
+    served = [(url, datetime(2025, 1, 1), url.encode()) for url in ("hot", "3", "unlisted")]
+    lake = Lake(spark, write_lake(tmp_path, manifest_lines=lines, season_archives=served))
+    archives = ingest.requested_archives(lake, ingest.SHOT_ARCHIVES)
+    plan = spark._jvm.PythonSQLUtils.explainString(archives._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"Exchange\nInput .*payload", plan)) == 1
+
+    tasks = archives.selectExpr("string(payload) AS text", "spark_partition_id() AS task").groupBy("text", "task")
+    sizes = rows_of(tasks.count())
+    assert [sum(size for text, _, size in sizes if text == own) for own in ("hot", "3", None)] == [400, 1, 199]
+    assert max(size for _, _, size in sizes) < 200
+
+
+def test_search_matches_are_split_by_slice_and_not_sorted_as_a_whole(spark, lakes, many_partitions):
+    result = JOBS["search_suggestions"](spark, lakes["sf0.01"])
+    assert "rangepartitioning" not in final_plan(result)
+    placed = rows_of(result.selectExpr("search_text", "sort_position", "spark_partition_id()"))
+    widest, *_ = max(placed, key=lambda row: row[1])
+    assert len({task for text, _, task in placed if text == widest}) > 2

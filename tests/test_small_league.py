@@ -4,12 +4,12 @@ import pytest
 
 from shotlake import Lake, Store
 from shotlake.operators import entities, reconcile
-from shotlake.operators.charts import selection_charts
+from shotlake.operators.charts import Charts, selection_charts
 from shotlake.operators.search import search
 from shotlake.operators.selections import Selection, cross_filter, resolve_token
-from shotlake.plans import publish
+from shotlake.plans import court, publish
 from tests import small_league
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shot, write_lake
 
 
 @pytest.fixture(scope="module")
@@ -102,9 +102,53 @@ def test_one_selection_can_be_published(lake, token, description):
     assert_same_rows(publish.publish_selection_reports(lake.spark, lake.data_dir, token=token), [description])
 
 
-def test_publishing_all_selections_stores_each_ones_charts(lake, tmp_path):
-    publish.publish_selection_reports(lake.spark, lake.data_dir, tmp_path)
-    for name, alone in selection_charts(lake.chart_tables(), Selection("player", 1))._asdict().items():
-        stored = Store(lake.spark, tmp_path).table(f"selections/{name}").read().where("selected_id = 1")
-        assert rows_of(stored)
-        assert_same_rows(stored, alone.select(*stored.columns))
+def test_every_way_of_publishing_stores_whole_charts(lake, tmp_path):
+    for token in None, "1", "all":
+        publish.publish_selection_reports(lake.spark, lake.data_dir, tmp_path, token)
+    publish.publish_overview_report(lake.spark, lake.data_dir, tmp_path)
+    assert {folder.name for folder in (tmp_path / "overview").iterdir()} == set(Charts._fields)
+
+    def stored(folder: str, chart: str):
+        return Store(lake.spark, tmp_path).table(f"{folder}/{chart}").read()
+
+    for chart in Charts._fields:
+        every, alone = stored("selections", chart).where("selected_id = 1"), stored("selection_player_1", chart)
+        assert rows_of(every) and every.dtypes == alone.dtypes
+        assert_same_rows(every, alone)
+        names = ["named_as", "full_name", "label"] if chart == "points" else []
+        unfiltered = stored("selection_all", chart).drop("kind", "selected_id", *names)
+        assert stored("overview", chart).dtypes == unfiltered.dtypes
+        assert_same_rows(stored("overview", chart), unfiltered)
+
+    scale = ["min_pct", "max_pct", "min_label", "max_label", "scale_position"]
+    assert_same_rows(stored("overview", "cells").where("hex_j = 48").select(scale), [(0, 1, "0.0%", "100.0%", 2 / 3)])
+    assert "66.67%" in stored("overview", "cells").where("hex_j = 48").first().label
+    extent = stored("selections", "fit").where("selected_id = 2").select("max_x", "max_y", "axis_max_x", "axis_max_y")
+    assert_same_rows(extent, [(0.5, 0.5, 1.0, 2 / 3)])
+
+
+def test_exported_files_have_the_headers_that_the_page_reads(lake, tmp_path):
+    def headers(folder: str) -> set[tuple[str, str]]:
+        files = (tmp_path / folder).glob("page_csv/*/*/*.csv")
+        return {(file.parts[-3], file.read_text().partition("\n")[0]) for file in files}
+
+    publish.export_and_reload_shot_csv(lake.spark, lake.data_dir, tmp_path / "shots")
+    publish.export_page_tables(lake.spark, lake.data_dir, tmp_path / "all")
+    shots = ("shots_loc", "LOC_X,LOC_Y,SHOT_MADE_FLAG,SHOT_ATTEMPTED_FLAG,PLAYER_ID,TEAM_ID,SEASON,SHOT_TYPE")
+    assert headers("shots") == {shots}
+    assert headers("all") == {
+        shots,
+        ("summary", "SHOT_MADE_FLAG,SHOT_ATTEMPTED_FLAG,SEASON,X_ID"),
+        ("hustle", "CONTESTED_SHOTS_3PT,X_ID,SEASON"),
+        ("shots_contested", "MADE_3PT,ATTEMPTED_3PT,SEASON,X_ID,CONTESTED_3PT"),
+        ("players", "id,full_name,first_name,last_name,is_active"),
+        ("teams", "id,full_name,abbreviation,nickname,city,state_name,year_founded"),
+    }
+
+
+def test_games_without_two_teams_are_reported(spark, tmp_path):
+    games = {1: [100, 200], 2: [100, 100], 3: [100, 200, 300]}
+    shots = [shot(game_id=game, team_id=team) for game, teams in games.items() for team in teams]
+    assert court.opponent_hex_accuracy(spark, write_lake(tmp_path, shot_detail=shots), tmp_path).count() == 2
+    report = Store(spark, tmp_path).report("games_without_two_teams").read()
+    assert_same_rows(report.select("game_id", "teams"), [(2, 1), (3, 3)])
