@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotlake.functions.common import sums
+from shotlake.functions.common import stack, sums
 from shotlake.operators.reconcile import stack_hustle
 from shotlake.operators.screening import VERDICT, accepted, screen
 from shotlake.operators.totals import ENTITY_SEASON
 from shotlake.operators.versions import FETCH_PRECEDENCE, keep_greatest
 from shotlake.sources.deliveries import delivered_shots, file_loads
-from shotlake.streaming.runner import Pace, StreamJob, within_range_of
+from shotlake.streaming.runner import Pace, StreamJob
 
 
 def stream_season_files(
@@ -37,19 +37,19 @@ def stream_hustle_upsert(
     """Merge both hustle feeds, as they are fetched, into one table of the newest count per entity and season."""
     job = StreamJob(spark, data_dir, out_dir, pace)
     received = job.store.append_table("live_feed_rows", partition_by=[VERDICT], sort_by=["season"])
+    seen = job.store.keyed_table("live_feed_fetches", [*ENTITY_SEASON, "fetched_at"])
     counts = job.store.keyed_table("live_feed_counts", ENTITY_SEASON)
 
     def merge(rows: DataFrame, batch: int) -> None:
-        # Counting distinct fetches takes a key's whole history, so the keys of the batch are redone from it.
-        touched = accepted(received.append(rows, batch)).select(*ENTITY_SEASON).distinct()
-        fetches = (
-            accepted(received.read())
-            .where(within_range_of(touched, "season"))
-            .groupBy(*ENTITY_SEASON, "fetched_at")
-            .agg(F.max("contested_shots_3pt").alias("contested_shots_3pt"))
-            .join(touched, list(ENTITY_SEASON), "left_semi")
-        )
-        counts.upsert(keep_greatest(fetches, ENTITY_SEASON, FETCH_PRECEDENCE, fetches=F.count("*")), batch)
+        arrived = accepted(received.append(rows, batch)).select(*ENTITY_SEASON, *FETCH_PRECEDENCE)
+        unseen = arrived.select(*seen.key).distinct()
+        if seen.exists():
+            unseen = unseen.join(seen.lookup(unseen), seen.key, "left_anti")
+        # The new fetches are read back as stored, so a batch that is repeated after a stop adds the same ones.
+        seen.upsert(unseen, batch)
+        added = stack([arrived, seen.changed_by(batch).withColumn("fetches", F.lit(1))])
+        newest = keep_greatest(counts.with_stored(added), ENTITY_SEASON, FETCH_PRECEDENCE, fetches=F.sum("fetches"))
+        counts.upsert(newest, batch)
 
     feeds = stack_hustle(job.read("hustle_player"), job.read("hustle_team"))
     job.for_each_batch("live_feed_counts", screen(feeds, F.when(F.col("x_id").isNull(), "no id")), merge)

@@ -9,6 +9,7 @@ import pytest
 from shotlake import Store
 from shotlake.jobs import JOBS
 from shotlake.operators.screening import accepted, quarantined
+from shotlake.sources import tables
 from shotlake.sources.inputs import SCHEMAS
 from shotlake.sources.tables import COMPACT_AFTER
 from shotlake.streaming import corrections, feeds, searches, shots, shots_sql
@@ -64,6 +65,7 @@ def forget_last_commit(out) -> None:
         ("stream_corrected_totals", ["shot_detail"], "live_shot_versions"),
         ("stream_corrected_totals", ["shot_detail"], "live_corrected_totals"),
         ("stream_hustle_upsert", ["hustle_player", "hustle_team"], "live_feed_counts"),
+        ("stream_hustle_upsert", ["hustle_player", "hustle_team"], "live_feed_fetches"),
         ("stream_settled_searches", ["page_searches"], "live_bursts"),
     ],
 )
@@ -100,6 +102,20 @@ def test_long_stream_compacts_its_table(spark, tmp_path, settings):
     assert len(Store(spark, tmp_path / "out").keyed_table("live_summary", []).current_folders()) == 2
 
 
+def test_long_feed_stream_reads_a_bounded_history_and_quarantines_rows_without_an_id(spark, tmp_path, monkeypatch):
+    folders_read, read = [], tables.read_table
+    monkeypatch.setattr(tables, "read_table", lambda *given: folders_read.append(len(given[1])) or read(*given))
+    monkeypatch.setitem(tables.KeyedTable.__init__.__kwdefaults__, "compact_after", 2)
+    land(tmp_path, "hustle_team", [{"season": 2015, "contested_shots_3pt": 8, "fetched_at": datetime(2016, 1, 1)}])
+    for day in 3, 1, 3, 4, 2, 1:
+        fetch = {"player_id": 1, "season": 2015, "contested_shots_3pt": 10 - day, "fetched_at": datetime(2016, 1, day)}
+        land(tmp_path, "hustle_player", [fetch])
+    counts = feeds.stream_hustle_upsert(spark, str(tmp_path), tmp_path / "out", FILE_BY_FILE)
+    assert rows_of(counts) == [("player", 1, 2015, 6, 4)] and max(folders_read) == 2
+    set_aside = quarantined(Store(spark, tmp_path / "out").append_table("live_feed_rows").read())
+    assert rows_of(set_aside.select("entity_type", "contested_shots_3pt", "reason")) == [("team", 8, "no id")]
+
+
 def test_locations_are_appended_exactly_once(spark, lakes, tmp_path):
     arrivals, out = Arrivals(lakes["awkward"], tmp_path, "shot_detail"), tmp_path / "out"
     shots.stream_shot_locations(spark, arrivals.data_dir, out)
