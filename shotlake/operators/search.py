@@ -4,6 +4,8 @@ A name matches if it contains the text, both in lower case. The text is taken li
 trimmed, has no wildcards and does not ignore accents. A blank text matches nothing.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from shotlake.operators.ordering import SLICE, SLICE_ROW, ordered_slices
 from shotlake.operators.selections import SEASON, ChartTables
 from shotlake.operators.totals import PLAYER, TEAM
 from shotlake.operators.trends import available_seasons
-from shotlake.session import checkpoint, join_strategy, run_together
+from shotlake.session import checkpoint, join_strategy
 
 SUGGESTION = ("kind", "token", "full_name")
 
@@ -32,8 +34,32 @@ def search(tables: ChartTables, text: str | None) -> DataFrame:
     return match_names(_candidates(tables), text).orderBy(*_shown_order()).select(*SUGGESTION)
 
 
-def suggestions(searches: DataFrame, tables: ChartTables) -> DataFrame:
-    """All suggestions for every distinct ``search_text``, with their ``sort_position``.
+class TypedTexts(NamedTuple):
+    """Each distinct ``search_text`` once for every longest ``gram`` of its lower-case ``text``.
+
+    ``strategy`` is the join hint for these rows, and so for any table that has fewer.
+    """
+
+    grams: DataFrame
+    strategy: str
+
+
+def typed_texts(searches: DataFrame) -> TypedTexts:
+    """Compute and measure the texts that are not blank."""
+    text = F.col("text")
+    longest_grams = F.coalesce(*(F.when(F.length(text) >= size, ngrams(text, size)) for size in GRAM_SIZES))
+    typed = searches.select("search_text").distinct().where(~is_blank(F.col("search_text")))
+    grams = checkpoint(typed.withColumn("text", F.lower("search_text")).withColumn("gram", F.explode(longest_grams)))
+    return TypedTexts(grams, join_strategy(grams))
+
+
+def sliced_candidates(tables: ChartTables) -> DataFrame:
+    """Everything that can be suggested, in consecutive slices of the order in which it is shown."""
+    return ordered_slices(_candidates(tables), _shown_order()).select(*SUGGESTION, SLICE, SLICE_ROW)
+
+
+def suggestions(texts: TypedTexts, candidates: DataFrame) -> DataFrame:
+    """All suggestions among the :func:`sliced_candidates` for every text, with their ``sort_position``.
 
     Texts are not compared with every name. A name that contains a text contains each of its
     n-grams, so a text is checked only against the names that hold its rarest one.
@@ -41,13 +67,7 @@ def suggestions(searches: DataFrame, tables: ChartTables) -> DataFrame:
     The matches are never sorted as a whole. Each is numbered within its text and its slice of the candidates,
     so that even a one-letter text is split, and is shifted by the text's matches in earlier slices.
     """
-    candidates, grams = run_together(
-        searches.sparkSession,
-        lambda: ordered_slices(_candidates(tables), _shown_order()),
-        lambda: checkpoint(_text_grams(searches)),
-    )
-    # No table that is broadcast here is larger than ``grams``, so one measurement serves for all.
-    strategy, index = join_strategy(grams), _index_names(candidates.select(*SUGGESTION, SLICE, SLICE_ROW))
+    (grams, strategy), index = texts, _index_names(candidates)
     holders = index.join(grams.select("gram").hint(strategy), "gram", "left_semi").groupBy("gram").count()
     probes = (
         grams.join(holders.hint(strategy), "gram", "left")
@@ -93,11 +113,3 @@ def _index_names(candidates: DataFrame) -> DataFrame:
         .withColumn("gram", F.substr("name", "start", "size"))
         .where(F.position("gram", "name") == F.col("start"))
     )
-
-
-def _text_grams(searches: DataFrame) -> DataFrame:
-    """Each distinct ``search_text`` once for every longest ``gram`` of its lower-case ``text``."""
-    text = F.col("text")
-    longest_grams = F.coalesce(*(F.when(F.length(text) >= size, ngrams(text, size)) for size in GRAM_SIZES))
-    typed = searches.select("search_text").distinct().where(~is_blank(F.col("search_text")))
-    return typed.withColumn("text", F.lower("search_text")).withColumn("gram", F.explode(longest_grams))

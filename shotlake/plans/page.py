@@ -8,7 +8,7 @@ from shotlake.lake import Lake
 from shotlake.operators import court_maps, efficiency, search, selections, totals, trends
 from shotlake.operators.reconcile import MEASURES
 from shotlake.operators.selections import SELECTION, ChartTables
-from shotlake.session import checkpoint
+from shotlake.session import checkpoint, run_together
 
 
 def available_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,12 @@ def available_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every typed text with its matching teams, players and seasons, in the order shown."""
     lake = Lake(spark, data_dir)
-    return search.suggestions(lake.table("page_searches"), _chart_tables(lake))
+    texts, candidates = run_together(
+        spark,
+        lambda: search.typed_texts(lake.table("page_searches")),
+        lambda: search.sliced_candidates(_chart_tables(lake)),
+    )
+    return search.suggestions(texts, candidates)
 
 
 def resolve_selections(spark: SparkSession, data_dir: str, images: ImageAddresses = ImageAddresses()) -> DataFrame:
