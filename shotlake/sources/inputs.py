@@ -1,13 +1,15 @@
 """The input tables. Each is ``NAME.parquet`` in the data folder: one file or a folder of files."""
 
+import hashlib
+import uuid
 from collections.abc import Iterable
 from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shotlake.session import ship_with_tasks
@@ -94,9 +96,19 @@ def validate_input(spark: SparkSession, data_dir: str, name: str) -> None:
 
 
 def inputs_digest(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
-    """A text that changes whenever a file of the named tables is added, removed or rewritten. No file is opened."""
-    files = spark.read.load([_input_path(data_dir, name) for name in names], "binaryFile", recursiveFileLookup=True)
-    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    """A text that changes whenever a file of the named tables is added, removed or rewritten. No file is opened.
+
+    On a file system that PyArrow cannot list it changes every time.
+    """
+    uri = Folder(spark, str(data_dir)).uri()
+    if not _reachable_by_arrow(uri):
+        return uuid.uuid4().hex
+    files, root = arrow_location(uri)
+    digest = hashlib.sha256()
+    for table in files.get_file_info([f"{root}/{name}.parquet" for name in names]):
+        entries = [table] if table.is_file else files.get_file_info(FileSelector(table.path, recursive=True))
+        digest.update(repr(sorted((file.path, file.size, file.mtime_ns) for file in entries if file.is_file)).encode())
+    return digest.hexdigest()
 
 
 def _reachable_by_arrow(uri: str) -> bool:
