@@ -75,14 +75,15 @@ def local_score(query: list[int], passage: list[int]) -> int:
 def test_smith_waterman_finds_the_best_score_and_its_span(query, passage):
     (score,), (start,), (end,) = smith_waterman(np.array([query + [-1]]), np.array([passage + [-2]]))
     assert score == local_score(query, passage) == local_score(query, passage[start:end])
-    assert not score or max(local_score(query, passage[start + 1 : end]), local_score(query, passage[: end - 1])) < score
+    for shorter in passage[start + 1 : end], passage[: end - 1]:
+        assert not score or local_score(query, shorter) < score
 
 
 def test_signature_is_the_least_value_of_each_permutation():
     texts = ragged([[1, 2, 3], [], [3]])
-    multipliers, increments = random_words(12, 0).reshape(2, 6).tolist()
+    permutations = random_words(12, 0).reshape(2, 6).T.tolist()
     expected = [
-        [min((((a | 1) * x + b) % 2**64 for x in row.tolist()), default=2**64 - 1) for a, b in zip(multipliers, increments)]
+        [min((((a | 1) * x + b) % 2**64 for x in row.tolist()), default=2**64 - 1) for a, b in permutations]
         for row in texts.rows()
     ]
     assert MinHash(bands=2, band_rows=3).signatures(texts).tolist() == expected

@@ -49,7 +49,9 @@ def families() -> dict[int, str]:
     return dict(enumerate(map(" ".join, texts)))
 
 
-@pytest.mark.parametrize(("classify", "is_linked"), [(jaccard_classes, shares_shingles), (near_duplicate_classes, aligns)])
+@pytest.mark.parametrize(
+    ("classify", "is_linked"), [(jaccard_classes, shares_shingles), (near_duplicate_classes, aligns)]
+)
 def test_classes_equal_those_of_all_pairs(spark, classify, is_linked):
     texts = families()
     classes = classes_of_all_pairs({doc_id: plain_shingles(text) for doc_id, text in texts.items()}, is_linked)
@@ -79,7 +81,12 @@ def test_no_link_is_lost_in_one_crowded_bucket_that_the_bitmaps_do_not_thin_out(
 
 def test_a_large_group_of_near_copies_takes_one_comparison_per_member(spark, monkeypatch):
     compared, verify = [], linking._verified
-    monkeypatch.setattr(linking, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+
+    def count_and_verify(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(linking, "_verified", count_and_verify)
     first, second = prose(1, 150), prose(2, 150)
     texts = [first + second] * 500 + [edited(first + second, copy, 1) for copy in range(1500)]
     texts += [second + first, (first + second) * 2]
@@ -115,7 +122,7 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     pairs = [(" ".join(prose(seed, 300)), " ".join(edited(prose(seed, 300), seed, seed))) for seed in range(100)]
     measured = frame(spark, pairs, "one string, other string")
     measured = measured.select("*", likeness(fingerprint("one"), fingerprint("other")))
-    errors = [estimate - jaccard(plain_shingles(one), plain_shingles(other)) for one, other, estimate in rows_of(measured)]
+    errors = [estimate - jaccard(*map(plain_shingles, texts)) for *texts, estimate in rows_of(measured)]
     assert abs(np.mean(errors)) < 0.015 and np.abs(errors).max() < 0.16
 
 

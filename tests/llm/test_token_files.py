@@ -76,7 +76,7 @@ def test_no_documents_give_an_empty_but_finished_folder(spark, no_docs, tmp_path
 
 
 def test_dictionary_shrinks_short_documents_and_damage_is_noticed(spark, tmp_path):
-    docs = documents(spark, [(at, f"thank you for your order number {at}, which ships in two days") for at in range(900)])
+    docs = documents(spark, [(at, f"thank you for your order {at}, which ships in two days") for at in range(900)])
     sizes = {}
     for name, dictionary_rows in ("with", 500), ("without", 0):
         write_tokens(docs, str(tmp_path / name), WORD_BPE, 1, dictionary_bytes=2048, dictionary_rows=dictionary_rows)
