@@ -53,7 +53,8 @@ def test_loose_files_are_scanned_natively_and_quarantined_with_reasons(spark, tm
     records = landing.read_season_files(spark, folder, list(texts))
     assert not re.search("binaryFile|Python|Arrow|Exchange", final_plan(records))
     assert_same_rows(
-        accepted(records).select("season", "loc_x", "shot_type"), [(2014, 0, "a"), (2014, 0, "b\r\nc"), (2015, -7, " e")]
+        accepted(records).select("season", "loc_x", "shot_type"),
+        [(2014, 0, "a"), (2014, 0, "b\r\nc"), (2015, -7, " e")],
     )
     assert_same_rows(
         quarantined(records).selectExpr("season", "substring_index(reason, ',', 1)", "raw_record"),
