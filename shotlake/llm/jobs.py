@@ -1,14 +1,11 @@
 """The corpus operators with production settings, as jobs over a folder of Parquet tables."""
 
 import os
-import zlib
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotlake.llm.arrays import from_lists
 from shotlake.llm.decontamination import contamination
 from shotlake.llm.katz import fit_katz, score_corpus
 from shotlake.llm.language import fit_languages
@@ -105,14 +102,8 @@ def token_file_checksums(
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-
-    @F.arrow_udf("long")
-    def crc32(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.astype("<u4")) for row in from_lists(ids).rows()], pa.int64())
-
     out_dir = out_dir or new_folder(spark)
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     write_tokens(read_corpus_table(spark, data_dir), out_dir, tokenizer_file, END_ID, by_word=True)
-    return read_tokens(spark, out_dir).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32")
-    )
+    stored = read_tokens(spark, out_dir, as_bytes=True)
+    return stored.selectExpr("doc_id", "start", "octet_length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")

@@ -16,6 +16,7 @@ all of them share one dictionary that is trained on serialized id arrays. A fold
 
 import hashlib
 import json
+import os
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import literal_table
-from shotlake.llm.arrays import Ragged, cut, offsets_of, run_offsets, slices
+from shotlake.llm.arrays import cut, offsets_of, run_offsets, slices
 from shotlake.llm.sampling import labelled_sample
 from shotlake.llm.staging import Scratch, stage
 from shotlake.llm.tokenizing import Encoder
@@ -105,10 +106,11 @@ def write_tokens(
     folder.create_text(MANIFEST, json.dumps(manifest, indent=2))
 
 
-def read_tokens(spark: SparkSession, path: str, where: Column | str = "true") -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, where: Column | str = "true", as_bytes: bool = False) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` of the documents whose index rows meet a condition.
 
-    Only their frames are decoded. A dictionary that is not the files' own, or a damaged frame, is an error.
+    The ids are a list, or with ``as_bytes`` little-endian unsigned 32-bit integers. Only the frames asked for are
+    decoded. A dictionary that is not the files' own, or a damaged frame, is an error.
     """
     folder = Folder(spark, path)
     if not folder.has(MANIFEST):
@@ -116,13 +118,15 @@ def read_tokens(spark: SparkSession, path: str, where: Column | str = "true") ->
     manifest = json.loads(folder.read_text(MANIFEST))
     index = spark.read.parquet(f"{literal_path(path)}/{INDEX}").where(where)
     by_file = index.repartitionByRange(max(manifest["files"], 1), "start").sortWithinPartitions("start")
-    schema = f"doc_id {index.dtypes[0][1]}, start long, ids array<int>"
-    return by_file.mapInArrow(partial(_read_frames, folder.uri(), manifest), schema)
+    schema = f"doc_id {index.dtypes[0][1]}, start long, ids {'binary' if as_bytes else 'array<int>'}"
+    return by_file.mapInArrow(partial(_read_frames, folder.uri(), manifest, as_bytes), schema)
 
 
 def _encoder(recipe: Broadcast) -> Encoder:
     """The worker's encoder. It is kept with the broadcast, so that its remembered words serve later tasks too."""
     if "encoder" not in recipe.value:
+        # A task has one core, on which the library's own threads only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         recipe.value["encoder"] = Encoder(*recipe.value["arguments"])
     return recipe.value["encoder"]
 
@@ -172,7 +176,9 @@ def _write_file(
             offset, start = offsets[-1], start + len(ids.values)
 
 
-def _read_frames(uri: str, manifest: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_frames(
+    uri: str, manifest: dict, as_bytes: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     files, root = FileSystem.from_uri(uri)
     with files.open_input_file(f"{root}/{DICTIONARY}") as source:
         dictionary = source.read()
@@ -187,8 +193,8 @@ def _read_frames(uri: str, manifest: dict, batches: Iterator[pa.RecordBatch]) ->
                 data = memoryview(source.read_at(offsets[-1] + lengths[-1] - offsets[0], offsets[0]))
                 frames = (data[offset - offsets[0] :][:length] for offset, length in zip(offsets, lengths))
                 rows = [np.frombuffer(decompressor.decompress(frame), manifest["id_type"]) for frame in frames]
-                ids = Ragged(np.concatenate(rows).astype(np.int32), offsets_of([len(row) for row in rows]))
-                yield entries.select(["doc_id", "start"]).append_column("ids", ids.to_arrow())
+                ids = [row.astype("<u4").tobytes() if as_bytes else row.astype(np.int32) for row in rows]
+                yield entries.select(["doc_id", "start"]).append_column("ids", pa.array(ids))
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,8 @@ from shotlake.llm.arrays import Ragged, from_lists, index_ranges, offsets_of, sl
 
 MAX_REMEMBERED_WORDS = 1_500_000
 
+# The library allocates much per text. Small calls let it reuse that memory while it is still cached.
+_CALL_BYTES = 8 << 10
 _PROBE = "A probe,  with\ttabs\nand lines.\r\n It's 12 o'clock "
 
 
@@ -39,7 +41,7 @@ class Encoder:
     def _encode_whole(self, texts: pa.Array) -> Ragged:
         lists = pa.list_(pa.from_numpy_dtype(self.id_type))
         parts = [pa.array([], lists)]
-        for part in slices([pa.record_batch({"text": texts})], "text"):
+        for part in slices([pa.record_batch({"text": texts})], "text", limit=_CALL_BYTES):
             encodings = self._tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], lists))
         return from_lists(pa.concat_arrays(parts))
