@@ -28,14 +28,18 @@ def _only_stars(edges: DataFrame) -> bool:
     return nodes.where("smallest < node AND degree > 1").count() == 0
 
 
+def _lowest(edges: DataFrame) -> DataFrame:
+    """Each node's smallest neighbour. It is rebalanced, for Spark cannot split a hot key against an aggregate."""
+    return edges.groupBy("node").agg(F.min("root").alias("lowest")).hint("rebalance")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
-    lowest = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lowest"))
-    moved = edges.join(lowest, F.col("root") == F.col("via"), "left")
+    moved = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    both = edges.join(_lowest(edges), "node")
+    return both.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()

@@ -108,10 +108,15 @@ def _text_classes(keyed: DataFrame, nodes: DataFrame, similarity: Similarity, sc
     schema = "text_key long, text string, size long, bitmap binary"
     texts = scratch.stage(texts.mapInArrow(partial(_with_bitmaps, similarity), schema))
 
-    classes = _roots(nodes, _verified(_central_pairs(entries), texts, similarity), scratch, count)
+    # What is known of each bucket is stored before it is joined, for Spark cannot split a hot key against an aggregate.
+    centres = entries.groupBy("bucket").agg(F.max(F.struct("centrality", "text_key")).alias("centre"))
+    pairs = _central_pairs(entries.join(sized(scratch.stage(centres, count)), "bucket"))
+    classes = _roots(nodes, _verified(pairs, texts, similarity), scratch, count)
     limit = _FIRST_PARTNERS
     while True:
-        pairs = scratch.stage(_likely_pairs(entries.join(classes, "text_key"), texts, similarity, limit), count)
+        members = entries.join(classes, "text_key")
+        members = members.join(sized(scratch.stage(_divided_buckets(members), count)), "bucket")
+        pairs = scratch.stage(_likely_pairs(members, texts, similarity, limit), count)
         most = pairs.agg(F.max("place")).first()[0] or 0
         if most:
             links = _verified(pairs, texts, similarity).join(classes, "text_key")
@@ -136,9 +141,8 @@ def _nodes(sketches: DataFrame, scratch: Scratch, rows: int) -> DataFrame:
 
 
 def _central_pairs(entries: DataFrame) -> DataFrame:
-    """Pair each text with the most central one of all its buckets, if that is another."""
-    centres = entries.groupBy("bucket").agg(F.max(F.struct("centrality", "text_key")).alias("centre"))
-    best = entries.join(centres, "bucket").groupBy("text_key").agg(F.max("centre")["text_key"].alias("partner"))
+    """Pair each text with the most central of its buckets' centres, if that is another text."""
+    best = entries.groupBy("text_key").agg(F.max("centre")["text_key"].alias("partner"))
     return best.where("text_key != partner")
 
 
@@ -153,9 +157,9 @@ def _roots(nodes: DataFrame, links: DataFrame, scratch: Scratch, count: int) ->
         classes = _renamed(classes, moved, scratch, count)
 
 
-def _likely_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
-    """Each text's ``limit`` likeliest partners among the members of other classes in its buckets."""
-    buckets = (
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold several classes, with their largest one and their size in tiles."""
+    return (
         members.groupBy("bucket", "class_key")
         .count()
         .groupBy("bucket")
@@ -168,6 +172,10 @@ def _likely_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity,
             f"ceil(total / {TILE_SIDE}) AS width",
         )
     )
+
+
+def _likely_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
+    """Each text's ``limit`` likeliest partners among the members of other classes in its divided buckets."""
     # Every member is offered in one column of tiles; one outside the largest class also seeks in one row.
     places = """inline(concat(
         transform(sequence(0, height - 1), i -> struct(i AS down, pmod(text_key, width) AS across, false AS seeks)),
@@ -175,8 +183,7 @@ def _likely_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity,
             if(class_key = largest_class, array(), sequence(0, width - 1)),
             j -> struct(pmod(text_key, height) AS down, j AS across, true AS seeks))))"""
     tiles = (
-        members.join(buckets, "bucket")
-        .join(texts.drop("text"), "text_key")
+        members.join(texts.drop("text"), "text_key")
         .selectExpr("bucket", "text_key", "class_key", "size", "bitmap", places)
         .groupBy("bucket", "down", "across")
         .agg(F.collect_list(F.struct("seeks", "text_key", "class_key", "size", "bitmap")).alias("members"))
