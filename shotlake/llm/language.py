@@ -78,13 +78,13 @@ def fit_languages(
     with Scratch(docs.sparkSession) as scratch:
         drawn = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), rows_per_language)
         drawn = drawn.where(F.col("text").rlike(r"\p{L}")).repartition(_FIT_TASKS)
-        sample = scratch.stage(drawn.select("label", "place", packed_spectrum("text").alias("spectrum")))
+        sample = scratch.stage(drawn.select("doc_id", "label", "place", packed_spectrum("text").alias("spectrum")))
         languages = sorted(row.label for row in sample.select("label").distinct().take(MAX_LANGUAGES + 1))
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"The documents have more than {MAX_LANGUAGES} languages.")
         if not languages:
             return LanguageClassifier((), np.zeros((_SPECTRUM, 0), np.float32))
-        chosen = sample.orderBy("place", "label").limit(max(landmarks, len(languages))).toArrow()
+        chosen = sample.orderBy("place", "label", "doc_id").limit(max(landmarks, len(languages))).toArrow()
         basis = _bit_rows(chosen["spectrum"].combine_chunks())
         shares = sample.coalesce(_FIT_TASKS).mapInArrow(partial(_normal_equations, basis, languages), "products binary")
         summed = sum(np.frombuffer(row.products) for row in shares.collect()).reshape(len(basis), -1)

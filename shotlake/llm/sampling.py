@@ -1,11 +1,13 @@
 """Repeatable folds and bounded training samples."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shotlake.operators.ordering import top_k
+from shotlake.functions.common import repeatable_uniform
 from shotlake.session import broadcast_if_small
 
+_STEPS_PER_DOUBLING = 64
+
 
 def fold(folds: int) -> Column:
     """A document's fold: the CRC-32 of its ``doc_id`` as text, modulo ``folds``. A null id is in fold 0."""
@@ -15,11 +17,16 @@ def fold(folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:
     """``doc_id``, ``label``, ``place`` and ``text`` of at most ``rows_per_label`` documents of each label.
 
-    ``labels`` has ``doc_id`` and ``label``. The sample is drawn by a hash of the id, which ``place`` ranks
-    from 1, so only the texts drawn are shuffled. Rows with a null id or label are not drawn. A repeated id
-    counts once per label, with the greatest of its texts.
+    ``labels`` has ``doc_id`` and ``label``. Documents are taken in the order of a hash of their id. A histogram
+    of the hashes finds where to stop, typically within 1% of the bound, so no label is sorted and only the
+    texts drawn are shuffled. ``place`` is a document's rank in that order, to the same precision.
+
+    Rows with a null id or label are not drawn. A repeated id counts once per label, with the greatest of its texts.
     """
-    candidates = labels.select("doc_id", "label").dropna().distinct()
-    drawn = top_k(candidates, ["label"], [F.xxhash64("doc_id"), "doc_id"], rows_per_label)
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id")
+    step = F.floor(F.log2(repeatable_uniform("doc_id")) * _STEPS_PER_DOUBLING)
+    candidates = labels.select("doc_id", "label").dropna().distinct().withColumn("step", step)
+    place = F.sum("count").over(Window.partitionBy("label").orderBy("step"))
+    steps = candidates.groupBy("label", "step").count().select("label", "step", place.alias("place"))
+    drawn = candidates.join(broadcast_if_small(steps.where(F.col("place") <= rows_per_label)), ["label", "step"])
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(drawn.drop("step")), "doc_id")
     return texts.groupBy("doc_id", "label", "place").agg(F.max("text").alias("text"))

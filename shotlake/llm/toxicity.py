@@ -113,7 +113,7 @@ def fit_toxicity(
         sample_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         tasks = min(math.ceil(sample_bytes / task_bytes), rows_per_label, *available.values())
         fitted = (
-            sample.withColumn("task", F.col("place") % tasks)
+            sample.withColumn("task", F.pmod(F.hash("doc_id"), F.lit(tasks)))
             .repartitionById(tasks, "task")
             .groupBy("task")
             .applyInArrow(lambda share: _train(share, optimizer), "feature long, weight double")
@@ -147,7 +147,7 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[Ragged
 
 
 def _train(share: pa.Table, optimizer: Ftrl) -> pa.Table:
-    share = share.sort_by([("label", "ascending"), ("place", "ascending")])
+    share = share.sort_by([("label", "ascending"), ("doc_id", "ascending")])
     labels = share["label"].to_numpy()
     texts = []
     for part in slices(share.to_batches(), "text"):
