@@ -20,7 +20,7 @@ from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_same_rows, records_of, rows_of
 
 WORD_BPE, BYTE_BPE = (Path(os.environ["TOKENIZER_DIR"], name) for name in (jobs.TOKENIZER, "byte_bpe_50k.json"))
-PIECES = [*"aZ1'sé.Σİ中😀́\0 \t\n\v\f\r\x1c\x85  ", "<|endoftext|>", "'ll", "the"]
+PIECES = [*"aZ1'sé.Σİ中😀́\0 \t\n\v\f\r\x1c\x85  ", "<|endoftext|>", "'ll", " Éß, ", "да."]
 
 
 def plain_ids(tokenizer_file: Path, texts: list[str | None], end_id: int = 1) -> list[list[int]]:
