@@ -7,10 +7,13 @@ from tokenizers import Tokenizer
 
 from shotlake.llm.arrays import Ragged, from_lists, index_ranges, offsets_of, slices
 
-MAX_REMEMBERED_WORDS = 1_500_000
+MAX_REMEMBERED_WORDS = 2_000_000
 
 # The library allocates much per text. Small calls let it reuse that memory while it is still cached.
-_CALL_BYTES = 8 << 10
+_CALL_BYTES, _WORDS_PER_LINE = 8 << 10, 32
+
+# A run of Latin, Greek or Cyrillic letters, and perhaps one closing mark.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿα-ωА-я]+[.,]?$"
 _PROBE = "A probe,  with\ttabs\nand lines.\r\n It's 12 o'clock "
 
 
@@ -26,7 +29,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._by_word = end_id, by_word
-        self.id_type = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
+        self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_piece[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
         probe = pa.array([_PROBE])
         if by_word and not np.array_equal(self._encode_words(probe).values, self._encode_whole(probe).values):
@@ -63,13 +69,27 @@ class Encoder:
         places = np.full(len(words), -1)
         places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        ids = self._encode_whole(words.take(new))
-        self._words = pa.concat_arrays([self._words, words.take(new).cast(pa.string())])
-        offsets = np.append(self._ids.offsets, ids.offsets[1:] + len(self._ids.values))
-        self._ids = Ragged(np.append(self._ids.values, ids.values), offsets)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in (new[is_plain], self._encode_plain), (new[~is_plain], self._encode_whole):
+            places[chosen] = len(self._words) + np.arange(len(chosen))
+            added = words.take(chosen).cast(pa.string())
+            ids = encode(added)
+            self._words = pa.concat_arrays([self._words, added])
+            offsets = np.append(self._ids.offsets, ids.offsets[1:] + len(self._ids.values))
+            self._ids = Ragged(np.append(self._ids.values, ids.values), offsets)
         return places
 
+    def _encode_plain(self, words: pa.Array) -> Ragged:
+        """Encode plain words as lines of many, and part the ids again at the tokens that end a piece.
+
+        The letters are one piece and a closing mark is another. If the count is off, each word is encoded alone.
+        """
+        firsts = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        ids = self._encode_whole(pc.binary_join(pa.ListArray.from_arrays(firsts, words), " ")).values
+        ends = np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1)
+        pieces = offsets_of(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
+        return Ragged(ids, ends[pieces]) if pieces[-1] == len(ends) - 1 else self._encode_whole(words)
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids = Ragged(np.empty(0, self.id_type), np.zeros(1, np.int64))
