@@ -40,22 +40,21 @@ def shot_entities(shots: DataFrame) -> DataFrame:
     return shots.unpivot([], [F.col(f"{kind}_id").alias(kind) for kind in (PLAYER, TEAM)], *ENTITY)
 
 
+def entity_aggregates(shots: DataFrame, aggregates: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Named aggregates per ``by`` and season for every player and team, in one scan and one shuffle."""
+    shared, ids = [*by, "season"], ["player_id", "team_id"]
+    kind = F.when(F.grouping("team_id") == 1, PLAYER).otherwise(TEAM).alias("entity_type")
+    totals = shots.groupingSets([[*shared, name] for name in ids], *shared, *ids).agg(kind, *aggregates)
+    figures = totals.drop(*shared, *ids, "entity_type").columns
+    return totals.select(*by, "entity_type", F.coalesce(*ids).alias("x_id"), "season", *figures)
+
+
 def entity_totals(threes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Made and attempted threes per season for every player and team, in one scan and one shuffle.
+    """Made and attempted threes per season for every player and team.
 
     A player who changed teams has one row for the season.
     """
-    shared = [*by, "season"]
-    grouped = threes.groupingSets([[*shared, "player_id"], [*shared, "team_id"]], *shared, "player_id", "team_id")
-    kind = F.when(F.grouping("team_id") == 1, PLAYER).otherwise(TEAM)
-    return grouped.agg(kind.alias("entity_type"), *three_point_sums()).select(
-        *by,
-        "entity_type",
-        F.coalesce("player_id", "team_id").alias("x_id"),
-        "season",
-        "made_3pt",
-        "attempted_3pt",
-    )
+    return entity_aggregates(threes, three_point_sums(), by)
 
 
 def player_totals(threes: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from shotlake.functions.common import stack
 from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET
 from shotlake.lake import CheckedLake, Lake
+from shotlake.operators import phases
 from shotlake.operators.quality import row_counts
 from shotlake.operators.screening import VERDICT, accepted, quarantined
 from shotlake.operators.shots import LOCATION_COLUMNS
@@ -28,7 +29,8 @@ STANDING_REQUESTS = (
     ArchiveRequest(SHOT_DATASET, ANALYSED_SEASONS, season_type="all", league="WNBA"),
 )
 
-EVENT_SEASONS = range(1996, 2025)
+ARCHIVED_SEASONS = range(1996, 2025)
+LEAGUES = (manifest.DEFAULT_LEAGUE, manifest.PREFIXED_LEAGUE)
 EVENT_SCHEMAS = {
     dataset: "game_id bigint, event_no int, description string" for dataset in DATASETS if dataset != SHOT_DATASET
 }
@@ -100,12 +102,37 @@ def archives_to_shot_table(
     return accepted(records).select("source_id", *LOCATION_COLUMNS)
 
 
+def compare_playoff_shooting(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seasons: Sequence[int] = ARCHIVED_SEASONS,
+    leagues: Sequence[str] = LEAGUES,
+) -> DataFrame:
+    """Load the leagues' archives and compare every player's and team's threes in playoffs and regular season.
+
+    The shots are stored with their league, phase and season, beside the quarantined archives and records.
+    Sources and leagues are never mixed, even where they use the same ids.
+    """
+    lake, store = CheckedLake(spark, data_dir), Store(spark, out_dir)
+    request = ArchiveRequest(SHOT_DATASET, seasons, season_type="all", league=leagues)
+    origin, tags = _archive_origin(lake, request), {"league": manifest.archive_league(), "phase": phases.phase()}
+
+    def load() -> DataFrame:
+        payloads = requested_archives(lake, request).withColumns(tags).drop("dataset", "playoffs")
+        return csv_bodies.shot_records(archives.csv_chunks(payloads))
+
+    records = store.table("phase_shots", partition_by=[VERDICT, *tags], sort_by=["season"]).follow(origin, load)
+    compare = partial(phases.compare_phases, accepted(records), ["source_id", "league"])
+    return store.table("playoff_comparison").follow(origin, compare)
+
+
 def archives_to_event_tables(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     schemas: Mapping[str, str] = EVENT_SCHEMAS,
-    seasons: Sequence[int] = EVENT_SEASONS,
+    seasons: Sequence[int] = ARCHIVED_SEASONS,
 ) -> DataFrame:
     """Read play-by-play archives, regular season and playoffs, into one typed table per dataset.
 

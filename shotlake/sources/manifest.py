@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import literal_rows, literal_table
@@ -15,6 +15,7 @@ DEFAULT_SEASONS = range(1996, 2023)
 # The codes of the season types, and the one league whose name precedes its archives' names.
 REGULAR_SEASON, PLAYOFFS = "rg", "po"
 PREFIXED_LEAGUE = "wnba"
+DEFAULT_LEAGUE = "default"
 
 ARCHIVE_FIELDS = "name string, dataset string, season int, playoffs boolean"
 
@@ -26,11 +27,11 @@ class ArchiveRequest:
     datasets: str | Iterable[str] = DATASETS
     seasons: int | Iterable[int] = DEFAULT_SEASONS
     season_type: str = REGULAR_SEASON
-    league: str = "nba"
+    league: str | Iterable[str] = "nba"
 
     def archives(self) -> list[dict]:
         """One record per requested archive, with the fields of ``ARCHIVE_FIELDS``."""
-        prefix = f"{PREFIXED_LEAGUE}_" if self.league.lower() == PREFIXED_LEAGUE else ""
+        prefixes = [f"{PREFIXED_LEAGUE}_" if name.lower() == PREFIXED_LEAGUE else "" for name in _distinct(self.league)]
         stages = {REGULAR_SEASON: [False], PLAYOFFS: [True]}.get(self.season_type, [False, True])
         return [
             {
@@ -39,6 +40,7 @@ class ArchiveRequest:
                 "season": season,
                 "playoffs": playoffs,
             }
+            for prefix in _distinct(prefixes)
             for dataset in _distinct(self.datasets)
             for season in _distinct(self.seasons)
             for playoffs in stages
@@ -49,6 +51,11 @@ class ArchiveRequest:
         return F.broadcast(literal_table(spark, self.archives(), ARCHIVE_FIELDS))
 
 
+def archive_league() -> Column:
+    """The league that an archive's ``name`` shows: ``wnba``, or ``default`` without a prefix."""
+    return F.when(F.col("name").startswith(f"{PREFIXED_LEAGUE}_"), PREFIXED_LEAGUE).otherwise(DEFAULT_LEAGUE)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` (``blank``, ``malformed`` or ``entry``) and an entry's ``name`` and ``url``.
 
