@@ -1,20 +1,23 @@
 """The data behind the page's three charts: season trend, scatter with fitted line, and court map."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shotlake.functions.common import stack
+from shotlake.functions.common import stack, without_noise
 from shotlake.functions.hexgrid import CELL, hex_centre
 from shotlake.functions.labels import cell_label, point_label, trend_labels
 from shotlake.operators import court_maps, efficiency, selections
 from shotlake.operators.entities import label_entities
-from shotlake.operators.selections import ALL, SELECTION, ChartTables, Selection
+from shotlake.operators.selections import ALL, SEASON, SELECTION, ChartTables, Selection, join_selections
 from shotlake.operators.totals import ENTITY_SEASON
 from shotlake.operators.trends import season_trend
-from shotlake.session import broadcast_if_small, checkpoint
+from shotlake.session import checkpoint, join_strategy, run_together
+
+AXES = ("axis_max_x", "axis_max_y")
+POINT_NAME = ("named_as", "full_name")
 
 
 class Charts(NamedTuple):
@@ -26,38 +29,84 @@ class Charts(NamedTuple):
     cells: DataFrame
 
 
-def chart_data(contested: DataFrame, cells: DataFrame, unfiltered: DataFrame, by: Sequence[str] = ()) -> Charts:
-    """The charts of each ``by``, from its reconciled rows and its court cells.
+class SelectionData(NamedTuple):
+    """What the charts of the ``offered`` selections are drawn from: named reconciled ``pairs`` and court ``cells``."""
 
-    Each map has its own colour scale. The scatter's axes are the same for every selection: they end at
-    ``axis_max_x`` and ``axis_max_y`` of the fit, the greatest rates among the ``unfiltered`` reconciled rows.
-    """
-    ends = F.struct(F.max(efficiency.X).alias("axis_max_x"), F.max(efficiency.Y).alias("axis_max_y"))
+    offered: DataFrame
+    pairs: DataFrame
+    cells: DataFrame
+
+    def narrowed(self, wanted: DataFrame) -> "SelectionData":
+        """The data of the ``wanted`` selections. These are measured and read several times, so store them first."""
+        keys = wanted.hint(join_strategy(wanted))
+        return SelectionData(wanted, *(join_selections(rows, keys, "left_semi") for rows in (self.pairs, self.cells)))
+
+
+def with_axes(rows: DataFrame, unfiltered: DataFrame) -> DataFrame:
+    """Add ``axis_max_x`` and ``axis_max_y``, the greatest rates among the ``unfiltered`` reconciled rows."""
+    ends = F.struct(*(F.max(rate).alias(axis) for rate, axis in zip((efficiency.X, efficiency.Y), AXES)))
     axes = efficiency.plotted_points(unfiltered).agg(ends).scalar()
+    return rows.withColumn("axes", axes).select(*rows.columns, "axes.*")
+
+
+def chart_data(
+    contested: DataFrame, cells: DataFrame, unfiltered: DataFrame, offered: DataFrame | None = None
+) -> Charts:
+    """The charts of one view, or of each ``offered`` selection, from its reconciled rows and its court cells.
+
+    Each map has its own colour scale. The scatter's axes are those of the ``unfiltered`` rows, whatever is
+    selected. They come with the fit, which has a row even for a selection without points.
+    """
+    by = () if offered is None else SELECTION
     fit = efficiency.linear_fit(efficiency.plotted_points(contested), by)
+    if offered is not None:
+        fit = join_selections(offered, fit, "left").fillna(0, ["points"])
     return Charts(
         trend=season_trend(contested, by).withColumns(trend_labels()),
         points=efficiency.efficiency_points(contested),
-        fit=fit.withColumn("axes", axes).select(*fit.columns, "axes.*"),
+        fit=with_axes(fit, unfiltered),
         cells=court_maps.normalized_accuracy(cells, by).withColumns({"label": cell_label(), **hex_centre()}),
     )
 
 
 def selection_charts(tables: ChartTables, selection: Selection = Selection()) -> Charts:
     """Everything that the page shows for one selection, in the columns that all selections have."""
-    narrowed, key = selections.cross_filter(tables, selection), selection.columns()
+    narrowed, key = _with_names(selections.cross_filter(tables, selection)), selection.columns()
     charts = chart_data(narrowed.contested, court_maps.hex_accuracy(narrowed.shots), tables.contested)
-    keyed = Charts(*(chart.withColumns(key).select(*key, *chart.columns) for chart in charts))
-    # As among all selections, one without points has no fit.
-    return _with_named_points(keyed._replace(fit=keyed.fit.where(F.col("points") > 0)), tables)
+    return _with_point_labels(Charts(*(chart.withColumns(key).select(*key, *chart.columns) for chart in charts)))
 
 
-def every_selections_charts(tables: ChartTables) -> Charts:
-    """The charts of all seasons, teams and players on offer, keyed by ``kind`` and ``selected_id``."""
-    offered = broadcast_if_small(selections.offered_selections(tables))
-    pairs = checkpoint(selections.contested_by_selection(tables).where(F.col("kind") != ALL))
-    cells = selections.cells_by_selection(tables.shots).join(offered, list(SELECTION), "left_semi")
-    return _with_named_points(chart_data(pairs, cells, tables.contested, SELECTION), tables)
+def selection_data(tables: ChartTables, with_all: bool = False) -> SelectionData:
+    """The data of all seasons, teams and players on offer, and on request of "everything"."""
+    offered = selections.offered_selections(tables, with_all)
+    pairs = selections.contested_by_selection(_with_names(tables)).where(F.lit(with_all) | (F.col("kind") != ALL))
+    offered, pairs = run_together(pairs.sparkSession, lambda: checkpoint(offered), lambda: checkpoint(pairs))
+    cells = selections.cells_by_selection(tables.shots, with_all)
+    return SelectionData(offered, pairs, join_selections(cells, offered.hint(join_strategy(offered)), "left_semi"))
+
+
+def charts_of(data: SelectionData, unfiltered: DataFrame) -> Charts:
+    """The charts of the selections in ``data``, keyed by ``kind`` and ``selected_id``."""
+    return _with_point_labels(chart_data(data.pairs, data.cells, unfiltered, data.offered))
+
+
+def every_selections_charts(tables: ChartTables, with_all: bool = False) -> Charts:
+    """The charts of all seasons, teams and players on offer, and on request of "everything"."""
+    return charts_of(selection_data(tables, with_all), tables.contested)
+
+
+def points_with_lines(points: DataFrame, fit: DataFrame) -> DataFrame:
+    """Add to each selection's points the axes and ``line_pct``, the value of its line there; null without a line.
+
+    The seasons and "everything" hold most of the points but only a few of the lines. They are joined
+    apart from the rest, so that their points stay where they are however many players there are.
+    """
+    lines, is_wide = fit.select(*SELECTION, "slope", "intercept", *AXES), F.col("kind").isin(SEASON, ALL)
+    few_lines = lines.where(is_wide)
+    wide = join_selections(points.where(is_wide), few_lines.hint(join_strategy(few_lines)))
+    narrow = join_selections(points.where(~is_wide), lines.where(~is_wide))
+    line_pct = without_noise(f"intercept + slope * {efficiency.X}").alias("line_pct")
+    return wide.unionByName(narrow).select(*points.columns, line_pct, *AXES)
 
 
 def stack_charts(charts: Charts) -> DataFrame:
@@ -97,6 +146,10 @@ def describe_charts(offered: DataFrame, charts: Charts) -> DataFrame:
     return stack(parts).groupBy(*SELECTION).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
-def _with_named_points(charts: Charts, tables: ChartTables) -> Charts:
-    named = label_entities(charts.points, tables.players, tables.teams)
-    return charts._replace(points=named.withColumn("label", point_label()))
+def _with_names(tables: ChartTables) -> ChartTables:
+    return replace(tables, contested=label_entities(tables.contested, tables.players, tables.teams))
+
+
+def _with_point_labels(charts: Charts) -> Charts:
+    figures = charts.points.drop(*POINT_NAME).columns
+    return charts._replace(points=charts.points.select(*figures, *POINT_NAME, point_label().alias("label")))

@@ -7,7 +7,7 @@ with the same id, and a token that names nothing known selects everything.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import stack, sums
@@ -52,16 +52,32 @@ class Selection:
         """The selection as constant columns, for ``withColumns``."""
         return {"kind": F.lit(self.kind), "selected_id": F.lit(self.selected_id).cast("long")}
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The selection as one row."""
+        return spark.range(1, numPartitions=1).withColumns(self.columns()).select(*SELECTION)
+
+    def matches(self) -> Column:
+        """Whether a row that is keyed by selection belongs to this one."""
+        return (F.col("kind") == self.kind) & F.col("selected_id").eqNullSafe(self.columns()["selected_id"])
+
 
 def entity_kinds(players: DataFrame, teams: DataFrame) -> DataFrame:
     """Every id that can be selected: ``kind``, ``selected_id`` and ``full_name``."""
     return one_entity_per_id(players, teams, winner=TEAM).toDF(*SELECTION, "full_name")
 
 
-def offered_selections(tables: ChartTables) -> DataFrame:
-    """Every team, player and season that a visitor can pick."""
+def offered_selections(tables: ChartTables, with_all: bool = False) -> DataFrame:
+    """Every team, player and season that a visitor can pick, and on request "everything"."""
     seasons = tables.contested.select(F.lit(SEASON), "season").distinct()
-    return entity_kinds(tables.players, tables.teams).select(*SELECTION).union(seasons)
+    offered = entity_kinds(tables.players, tables.teams).select(*SELECTION).union(seasons)
+    return offered.union(Selection().table(offered.sparkSession)) if with_all else offered
+
+
+def join_selections(rows: DataFrame, other: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
+    """Join on the selection. Unlike a plain join this also matches "everything", whose id is null."""
+    keys = {name: f"other_{name}" for name in (*SELECTION, *also_on)}
+    matches = [F.col(name).eqNullSafe(F.col(other_name)) for name, other_name in keys.items()]
+    return rows.join(other.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
 def resolve_tokens(picks: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
@@ -118,12 +134,12 @@ def contested_by_selection(tables: ChartTables) -> DataFrame:
     )
 
 
-def cells_by_selection(shots: DataFrame) -> DataFrame:
-    """The court map of every season, team and player that has a half-court shot."""
-    measures = [*CELL, "attempts", "made"]
+def cells_by_selection(shots: DataFrame, with_all: bool = False) -> DataFrame:
+    """The court map of every season, team and player that has a half-court shot, and on request of everything."""
+    measures, kinds = [*CELL, "attempts", "made"], [TEAM, SEASON, ALL] if with_all else [TEAM, SEASON]
     players = shots_by_selection(hex_accuracy(shots, ["player_id"]), measures, [PLAYER])
     # Teams and seasons are few, so both are summed from the small table of their combinations.
-    others = shots_by_selection(hex_accuracy(shots, TEAM_SEASON), measures, [TEAM, SEASON])
+    others = shots_by_selection(hex_accuracy(shots, TEAM_SEASON), measures, kinds)
     return with_pct(others.groupBy(*SELECTION, *CELL).agg(*sums("attempts", "made")).unionByName(players))
 
 

@@ -88,7 +88,7 @@ SELECT season, team_id, player_id, count(*) AS shots, sum(shot_made_flag)::BIGIN
 FROM shots GROUP BY CUBE (season, team_id, player_id) HAVING count(*) > 0
 """
 
-_WITH_SELECTED_PAIRS = f"""{WITH_VIEWS},
+WITH_SELECTED_PAIRS = f"""{WITH_VIEWS},
 selected_pairs AS (
     SELECT 'all' AS kind, NULL::BIGINT AS selected_id, * FROM contested
     UNION ALL SELECT 'season', season, * FROM contested
@@ -96,11 +96,11 @@ selected_pairs AS (
     UNION ALL SELECT 'player', x_id, * FROM contested WHERE x_id IN (SELECT id FROM players EXCEPT SELECT id FROM teams)
 )"""
 
-SELECTION_SEASON_TRENDS = f"""{_WITH_SELECTED_PAIRS}
+SELECTION_SEASON_TRENDS = f"""{WITH_SELECTED_PAIRS}
 SELECT kind, selected_id, season, {TREND} FROM selected_pairs GROUP BY kind, selected_id, season
 """
 
-SELECTION_EFFICIENCY_FITS = f"""{_WITH_SELECTED_PAIRS},
+SELECTION_EFFICIENCY_FITS = f"""{WITH_SELECTED_PAIRS},
 fits AS (
     SELECT kind, selected_id, {FIT}
     FROM (SELECT *, contested_3pt / attempted_3pt AS x, made_3pt / attempted_3pt AS y FROM selected_pairs)

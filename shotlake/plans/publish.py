@@ -1,6 +1,6 @@
 """Jobs that hand data to the page: whole tables as CSV, slices of the shots, and finished charts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from shotlake.functions.common import record_id
 from shotlake.lake import CheckedLake
 from shotlake.operators import charts, selections
-from shotlake.operators.charts import Charts
+from shotlake.operators.charts import AXES, Charts
 from shotlake.operators.court_maps import hex_accuracy
+from shotlake.operators.efficiency import X, Y
 from shotlake.operators.quality import control_totals
-from shotlake.operators.selections import SELECTION, Selection
+from shotlake.operators.selections import SELECTION, ChartTables, Selection
 from shotlake.operators.shots import LOCATION_COLUMNS, heatmap_points
+from shotlake.operators.totals import ENTITY_SEASON
+from shotlake.reports import PublishedReports
 from shotlake.session import checkpoint, run_together
 from shotlake.sources.store import Store
 
@@ -98,7 +101,7 @@ def publish_overview_report(spark: SparkSession, data_dir: str, out_dir: str | N
         spark, lambda: checkpoint(lake.contested()), lambda: checkpoint(hex_accuracy(lake.shots()))
     )
     overview = charts.chart_data(contested, cells, unfiltered=contested)
-    return charts.stack_charts(_store_charts(Store(spark, out_dir), "overview", overview))
+    return charts.stack_charts(Charts(*_store_charts(Store(spark, out_dir), "overview", overview._asdict())))
 
 
 def publish_selection_reports(
@@ -108,16 +111,45 @@ def publish_selection_reports(
 
     With a ``token``, only that selection is stored, in a folder of its own.
     """
-    lake = CheckedLake(spark, data_dir)
-    tables = lake.chart_tables(checkpoint(lake.summary()))
+    folder, report = _report_of(_chart_tables(CheckedLake(spark, data_dir)), token)
+    stored = Charts(*_store_charts(Store(spark, out_dir), folder, report._asdict(), ["selected_id"]))
+    return charts.describe_charts(stored.fit.select(*SELECTION), stored)
+
+
+def selection_scatter_charts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, token: str | None = None
+) -> DataFrame:
+    """Store every selection's named points and own line, on the axes of the unfiltered view, and return the points.
+
+    "Everything" is among the selections, and one without points still gets the axes with its fit.
+    With a ``token``, only that selection is stored, in a folder of its own.
+    """
+    folder, report = _report_of(_chart_tables(CheckedLake(spark, data_dir)), token, with_all=True)
+    scatter = {"points": report.points.where(F.col("attempted_3pt") > 0), "fit": report.fit}
+    points, fit = _store_charts(Store(spark, out_dir), f"scatter/{folder}", scatter, SELECTION)
+    columns = [*SELECTION, *ENTITY_SEASON, "full_name", X, Y, "line_pct", *AXES]
+    return charts.points_with_lines(points, fit).select(*columns)
+
+
+def republish_changed_selections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the reports in the output folder up to date, rewriting only the selections whose data changed.
+
+    Returns what became of each selection and the size of its stored report. In a new folder all are added.
+    """
+    reports = PublishedReports(Store(spark, out_dir))
+    return reports.with_sizes(reports.publish(_chart_tables(CheckedLake(spark, data_dir))))
+
+
+def _chart_tables(lake: CheckedLake) -> ChartTables:
+    return lake.chart_tables(checkpoint(lake.summary()))
+
+
+def _report_of(tables: ChartTables, token: str | None, with_all: bool = False) -> tuple[str, Charts]:
+    """The folder name and the charts of a token's selection or, without a token, of every selection."""
     if token is None:
-        folder, offered = "selections", selections.offered_selections(tables)
-        report = charts.every_selections_charts(tables)
-    else:
-        selection = selections.resolve_token(tables, token)
-        folder, offered = f"selection_{selection.name}", spark.range(1).withColumns(selection.columns())
-        report = charts.selection_charts(tables, selection)
-    return charts.describe_charts(offered, _store_charts(Store(spark, out_dir), folder, report, ["selected_id"]))
+        return "selections", charts.every_selections_charts(tables, with_all)
+    selection = selections.resolve_token(tables, token)
+    return f"selection_{selection.name}", charts.selection_charts(tables, selection)
 
 
 def _export_csv(store: Store, name: str, rows: DataFrame) -> DataFrame:
@@ -128,10 +160,12 @@ def _export_csv(store: Store, name: str, rows: DataFrame) -> DataFrame:
     return table.read().toDF(*header.values())
 
 
-def _store_charts(store: Store, folder: str, report: Charts, sort_by: Sequence[str] = ()) -> Charts:
+def _store_charts(
+    store: Store, folder: str, report: Mapping[str, DataFrame], sort_by: Sequence[str] = ()
+) -> list[DataFrame]:
     def publish(name: str) -> DataFrame:
         table = store.table(f"{folder}/{name}", sort_by=sort_by)
-        table.write(getattr(report, name))
+        table.write(report[name])
         return table.read()
 
-    return Charts(*run_together(store.spark, *(partial(publish, name) for name in Charts._fields)))
+    return run_together(store.spark, *(partial(publish, name) for name in report))

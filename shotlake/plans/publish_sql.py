@@ -2,6 +2,7 @@
 
 from shotlake.lake_sql import ACCURACY, EACH_SELECTION, INTERCEPT, LOCATION_COLUMNS, SLOPE, WITH_VIEWS, without_noise
 from shotlake.plans.build_sql import BUILD_ALL_TABLES
+from shotlake.plans.page_sql import WITH_SELECTED_PAIRS
 
 EXPORT_AND_RELOAD_SHOT_CSV = f"""{WITH_VIEWS}
 SELECT * REPLACE (nullif(shot_type, '') AS shot_type) FROM (SELECT {LOCATION_COLUMNS} FROM shots)
@@ -60,3 +61,20 @@ SELECT kind, selected_id, coalesce(seasons, 0) AS trend_seasons, coalesce(points
     coalesce(low, 0) AS min_pct, coalesce(nullif(high, 0), 1) AS max_pct
 FROM offered LEFT JOIN fits USING (kind, selected_id) LEFT JOIN maps USING (kind, selected_id)
 """
+
+SELECTION_SCATTER_CHARTS = f"""{WITH_SELECTED_PAIRS},
+selected_points AS (
+    SELECT *, contested_3pt / attempted_3pt AS x, made_3pt / attempted_3pt AS y
+    FROM selected_pairs WHERE attempted_3pt > 0
+),
+lined AS (
+    SELECT *, CASE WHEN min(x) OVER own < max(x) OVER own
+        THEN regr_intercept(y, x) OVER own + x * regr_slope(y, x) OVER own END AS line
+    FROM selected_points WINDOW own AS (PARTITION BY kind, selected_id)
+)
+SELECT kind, selected_id, entity_type, x_id, season,
+    CASE WHEN p.id IS NULL THEN t.full_name ELSE p.full_name END AS full_name,
+    x AS contest_pct, y AS shot_pct, {without_noise("line")} AS line_pct,
+    (SELECT max(x) FROM points) AS axis_max_x, (SELECT max(y) FROM points) AS axis_max_y
+FROM lined LEFT JOIN players p ON p.id = x_id LEFT JOIN teams t ON t.id = x_id
+"""

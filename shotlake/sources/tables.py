@@ -7,7 +7,7 @@ and readers are never disturbed. A table has one writer at a time.
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,9 +178,14 @@ class AppendTable(_BatchedTable):
             self._store(rows, batch, _PART)
         return self._scan([self._finished(batch)])
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._scan(self._current())
+    def read(self, batches: Collection[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of the given ones."""
+        if batches is None:
+            return self._scan(self._current())
+        writes = [write for write in self._started() if write.number in batches and self._is_finished(write)]
+        if missing := sorted({*batches} - {write.number for write in writes}):
+            raise FileNotFoundError(f"{self.path} lacks the batches {missing}.")
+        return self._scan(writes) if writes else self.read().limit(0)
 
 
 class KeyedTable(_BatchedTable):

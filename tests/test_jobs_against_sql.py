@@ -17,6 +17,7 @@ SIZE_DEPENDENT_JOBS = [
     "publish_selection_reports",
     "rolling_three_point_form",
     "search_suggestions",
+    "selection_scatter_charts",
     "shot_making_over_expected",
     "three_point_leaders",
 ]
