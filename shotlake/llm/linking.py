@@ -202,12 +202,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return both.mapInArrow(partial(_compare, similarity), "text_key long, partner long")
 
 
-def _across(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs whose texts are in different classes, with those classes."""
-    both = pairs.join(classes, "text_key").join(classes.toDF("partner", "partner_class"), "partner")
-    return both.where("class_key != partner_class")
-
-
 def _renamed(classes: DataFrame, roots: DataFrame, scratch: Scratch, count: int) -> DataFrame:
     moved = classes.join(sized(roots), F.col("class_key") == F.col("node"), "left")
     return sized(scratch.stage(moved.select("text_key", F.coalesce("root", "class_key").alias("class_key")), count))
