@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shotlake import Store, build_session
+from shotlake import Lake, Store, build_session
 from shotlake.llm.decontamination import drop_contaminated
 from shotlake.llm.jobs import SHARDS, read_corpus_table, weighted_mix
 from shotlake.llm.near_duplicates import drop_near_duplicates
@@ -70,14 +70,14 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read again by the next.
 
     The tables go to ``out_dir``, or to a new folder below the cluster's shared one. Give the same folder
-    again to resume after the last stage that finished.
+    again to resume after the last stage that finished. If an input file has changed since, all stages run anew.
     """
     store, docs = Store(spark, out_dir), read_corpus_table(spark, sf_dir)
-    rebuilt = False
+    origin = Lake(spark, sf_dir).digest("documents", "labels", "benchmark")
     for name, stage in STAGES:
         table = store.table(name)
-        rebuilt = table.ensure(partial(stage, spark, docs, sf_dir), refresh=rebuilt)
-        docs = table.read()
+        docs = table.follow(origin, partial(stage, spark, docs, sf_dir))
+        origin = f"{origin} {name}:{table.last_number()}"
     return docs
 
 

@@ -45,6 +45,17 @@ def test_each_stage_takes_effect_on_odd_rows_and_a_stopped_run_resumes(spark, tm
     assert sharded.select("shard", "slot").distinct().count() == mixed.count()
 
 
+def test_a_rerun_takes_in_a_changed_benchmark(spark, tmp_path, monkeypatch):
+    stages = [(name, stage) for name, stage in corpus_pipeline.STAGES if name in ("decontamination", "sharding")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    docs = documents(spark, [(1, " ".join(prose(1, 50)), "en", "a"), (2, ITEM, "en", "a")])
+    data_dir, out = write_corpus(tmp_path, docs, [], []), tmp_path / "out"
+    assert corpus_pipeline.run(spark, data_dir, out).count() == 2
+
+    pq.write_table(arrow_table([(1, ITEM)], "item_id bigint, text string"), tmp_path / "benchmark.parquet")
+    assert rows_of(corpus_pipeline.run(spark, data_dir, out).select("doc_id")) == [(1,)]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stage_passes_an_empty_table_on(spark, no_docs, tmp_path, stage):
     result = stage(spark, no_docs, write_corpus(tmp_path, no_docs, [], []))
