@@ -46,10 +46,13 @@ class CurrentShots:
         }
         self.table.upsert(versions.current_shots(records).withColumns(origin), batch=0)
 
-    def receive(self, files: DataFrame) -> None:
-        """Store the files' records for the next merge. One that does not name its shot is quarantined too."""
+    def receive(self, files: DataFrame, origin: str) -> None:
+        """Store the files' records for the next merge, unless those last received had the same ``origin``.
+
+        A record that does not name its shot is quarantined too.
+        """
         unnamed = F.when(~all_present(SHOT_KEY), f"no number in {' or '.join(SHOT_KEY)}")
-        self.deliveries.write(screen(delivered_shots(files), F.coalesce("reason", unnamed)))
+        self.deliveries.follow(origin, lambda: screen(delivered_shots(files), F.coalesce("reason", unnamed)))
 
     def merge(self) -> None:
         """Apply the accepted records last received. Only the shots that change are written."""
@@ -76,7 +79,7 @@ def upsert_shot_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
     run_together(
         spark,
         lambda: shots.start_from(lake.table("shot_detail")),
-        lambda: shots.receive(lake.table("season_files")),
+        lambda: shots.receive(lake.table("season_files"), lake.digest("season_files")),
     )
     shots.merge()
     return shots.read()
@@ -108,19 +111,24 @@ class DeliveredSeasons:
 
     def seasons(self) -> DataFrame:
         """Per delivery and season, the newest file that had an accepted record, and the number of ``loads``."""
-        usable = self.ledger.read().withColumnRenamed("accepted", "shots").where(F.col("shots") > 0)
-        key = ["delivery_id", "season"]
-        current = versions.keep_greatest(usable, key, [*FILE_PRECEDENCE, "shots", "made"], loads=F.count("*"))
-        return current.select(*key, "file_id", "loads", "shots", "made")
+        return self._current_files().select("delivery_id", "season", "file_id", "loads", "shots", "made")
 
     def shots(self) -> DataFrame:
-        """The shots of the current files."""
-        current = accepted(self.records.read()).join(self.seasons(), "file_id", "left_semi")
+        """The shots of the current files. A batch whose files have all been replaced is not scanned."""
+        files = checkpoint(self._current_files().select("file_id", "batch"))
+        in_use = {row.batch for row in files.select("batch").distinct().collect()}
+        current = accepted(self.records.read(in_use)).join(files, "file_id", "left_semi")
         return current.select("delivery_id", "file_id", *LOCATION_COLUMNS)
 
+    def _current_files(self) -> DataFrame:
+        usable = self.ledger.read().withColumnRenamed("accepted", "shots").where(F.col("shots") > 0)
+        figures = [*FILE_PRECEDENCE, "shots", "made", "batch"]
+        return versions.keep_greatest(usable, ["delivery_id", "season"], figures, loads=F.count("*"))
+
     def _store(self, files: DataFrame) -> None:
         batch = self.ledger.next_number()
-        self.ledger.append(file_loads(self.records.append(delivered_shots(files), batch)), batch)
+        loads = file_loads(self.records.append(delivered_shots(files), batch))
+        self.ledger.append(loads.withColumn("batch", F.lit(batch)), batch)
 
 
 def replace_resent_season_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

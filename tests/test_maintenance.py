@@ -11,6 +11,7 @@ from shotlake.operators.screening import quarantined
 from shotlake.plans import maintenance, maintenance_sql
 from tests import plain_readers as plain
 from tests.support import (
+    THREE,
     assert_matches_sql,
     assert_same_rows,
     files_below,
@@ -18,6 +19,7 @@ from tests.support import (
     query_views,
     records_of,
     shot,
+    shot_csv,
     stopping_at,
     write_lake,
 )
@@ -63,13 +65,25 @@ def test_corrections_survive_any_order_a_stop_and_a_rerun(spark, lakes, tmp_path
     assert_same_rows(maintenance.CurrentShots(Store(spark, out)).read(), before)
 
     assert_same_rows(maintenance.upsert_shot_corrections(spark, data_dir, out), replayed_corrections(data_dir))
-    written = files_below(out / "current_shots")
+    written = files_below(out)
     assert_same_rows(maintenance.upsert_shot_corrections(spark, data_dir, out), replayed_corrections(data_dir))
-    assert files_below(out / "current_shots") == written
+    assert files_below(out) == written
     rejected = quarantined(maintenance.CurrentShots(Store(spark, out)).deliveries.read())
     assert rejected.where("reason = 'no number in game_id or game_event_id'").count() == 4
 
 
+def test_wholly_replaced_batches_are_not_scanned(spark, tmp_path):
+    data_dir, delivered = write_lake(tmp_path), maintenance.DeliveredSeasons(Store(spark, tmp_path / "out"))
+    for day in 1, 2:
+        file = {"file_id": day, "delivery_id": 1, "file_name": "shotdetail_2015.csv"}
+        file |= {"landed_at": datetime(2025, 6, day), "body": shot_csv(f"1,1,0,260,1,1,7,100,{THREE}")}
+        land(data_dir, "season_files", [file])
+        delivered.load(Lake(spark, data_dir).table("season_files"))
+    shots = delivered.shots()
+    assert_same_rows(shots.select("file_id"), [(2,)])
+    assert {file.partition("season_records/")[2][:6] for file in shots.inputFiles()} == {"000001"}
+
+
 def test_resent_files_replace_their_season(spark, data_dir, tmp_path):
     seasons, shots = replayed_seasons(data_dir)
     assert_same_rows(maintenance.replace_resent_season_files(spark, data_dir, tmp_path), seasons)
