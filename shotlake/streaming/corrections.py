@@ -11,7 +11,7 @@ from shotlake.functions.common import sums
 from shotlake.operators.shots import SHOT_KEY, complete_shots, three_pointers
 from shotlake.operators.versions import SHOT_PRECEDENCE
 from shotlake.sources.store import Store
-from shotlake.streaming.runner import Pace, StreamJob, within_range_of
+from shotlake.streaming.runner import Pace, StreamJob, within_ranges_of
 
 _PLAYER_SEASON = ("player_id", "season")
 
@@ -36,7 +36,7 @@ class CorrectedTotals:
         arrived = records.groupBy(*SHOT_KEY).agg(F.max(F.struct(*SHOT_PRECEDENCE)).alias("current"))
         if not self.shots.exists():
             return arrived.withColumn("replaced", F.lit(None).cast(arrived.schema["current"].dataType))
-        stored = self.shots.lookup(records).where(within_range_of(records, "game_id"))
+        stored = self.shots.lookup(records).where(within_ranges_of(records, "game_id"))
         compared = arrived.join(stored.select(*SHOT_KEY, F.col("current").alias("replaced")), list(SHOT_KEY), "left")
         return compared.where(F.col("replaced").isNull() | (F.col("current") > F.col("replaced")))
 

@@ -2,6 +2,9 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,8 @@ from shotlake.sources.inputs import stream_input, validate_input
 from shotlake.sources.store import Store
 from shotlake.sources.tables import KeyedTable
 
+_RANGE_BINS = 4096
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -94,6 +99,17 @@ class StreamJob:
         return self.store.path(f"_progress/{name}")
 
 
-def within_range_of(batch: DataFrame, name: str) -> Column:
-    """A filter to the batch's range of a column, which lets a scan of stored rows skip most of them."""
-    return F.col(name).between(*batch.agg(F.min(name), F.max(name)).first())
+def within_ranges_of(batch: DataFrame, name: str, ranges: int = 16) -> Column:
+    """A filter to a few ranges that hold all the batch's integers ``name``, so that a scan skips most stored rows.
+
+    The ranges part at the widest gaps of a small histogram, so one stray old value does not widen the others.
+    """
+    values = batch.select(name).dropna()
+    low, high = values.agg(F.min(name), F.max(name)).first()
+    if low is None:
+        return F.lit(False)
+    place = F.floor((F.col(name).cast("double") - low) * (_RANGE_BINS / (high - low + 1))).alias("bin")
+    bins = sorted(values.groupBy(place).agg(F.min(name).alias("low"), F.max(name).alias("high")).collect())
+    cuts = sorted(range(1, len(bins)), key=lambda at: bins[at - 1].high - bins[at].low)[: ranges - 1]
+    runs = pairwise([0, *sorted(cuts), len(bins)])
+    return reduce(or_, (F.col(name).between(bins[start].low, bins[end - 1].high) for start, end in runs))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shotlake.functions.text import is_blank
 from shotlake.operators.bursts import SESSION_HOUR, hourly_bursts, keystroke_spans, whole_bursts
-from shotlake.streaming.runner import Pace, StreamJob, within_range_of
+from shotlake.streaming.runner import Pace, StreamJob, within_ranges_of
 
 
 def stream_settled_searches(
@@ -23,7 +23,7 @@ def stream_settled_searches(
         if not bursts.exists():
             bursts.upsert(hourly_bursts(spans), batch)
             return
-        stored = bursts.lookup(spans, on=SESSION_HOUR).where(within_range_of(spans, "hour"))
+        stored = bursts.lookup(spans, on=SESSION_HOUR).where(within_ranges_of(spans, "hour"))
         merged = hourly_bursts(spans.unionByName(stored))
         absorbed = stored.join(merged, "search_id", "left_anti").withColumn("keystrokes", F.lit(0))
         bursts.upsert(merged.unionByName(absorbed), batch)
