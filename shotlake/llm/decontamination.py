@@ -1,9 +1,10 @@
 """Finding copies of benchmark items in training documents, also edited ones, by seed and extend.
 
-Seeds are the items' word trigrams. They are counted over the whole corpus, and the rare ones join passages
-of documents to items. A Smith-Waterman alignment of the words then decides. Case and punctuation are ignored.
+Seeds are the items' word trigrams. Every seed, however frequent, joins the passages of documents that hold it
+to its items. A Smith-Waterman alignment of the words then decides. Case and punctuation are ignored. Equal
+passages are aligned once, and their verdict goes to all documents that hold them.
 Documents are only scanned: a bit table of bounded size tells a task which trigrams may be seeds, and nothing
-but their counts and the passages around rare ones is shuffled.
+but the passages around those is shuffled.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shotlake.llm.alignment import MATCH, smith_waterman
@@ -32,11 +33,7 @@ _FILTER_BITS_PER_SEED, _MAX_FILTER_BITS = 1024, 1 << 27
 
 @dataclass(frozen=True)
 class Sensitivity:
-    """What counts as a rare seed and as a copy.
-
-    A seed is rare if its occurrences in the corpus times the items that hold it are at most ``rare_pairs``.
-    That limit is raised for an item until every ``sure_words`` consecutive words of it hold a rare seed, so
-    an item is found however often it has leaked.
+    """What counts as a copy.
 
     An alignment scores 2 per equal word and -1 per changed, added or missing one. It is a copy if it scores
     as much as ``share`` of the item's words would, but at least as ``fewest_words`` (or all of a shorter
@@ -57,33 +54,37 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensit
     share of the best possible score), and the span of the document's words from ``start_word`` up to
     ``end_word``, counted from 0. Items of more than 64 words are aligned in pieces that overlap by half.
 
+    A copy is found if it keeps three consecutive words of the item, in however many documents it stands.
     Null texts and texts of fewer than three words match nothing. Items with equal words are reported under
     the smallest of their ids. Repeated rows give one match.
     """
     keyed = docs.select("doc_id", text_key().alias("text_key"), "text")
     with Scratch(docs.sparkSession) as scratch:
         pieces = scratch.stage(_item_pieces(benchmark))
-        seeds = pieces.select("piece", F.posexplode("seeds").alias("position", "seed"))
-        counts = docs.select("text").mapInArrow(partial(_count_seeds, _seed_filter(seeds)), "seed long, count long")
-        rare = scratch.stage(_rare_seeds(seeds, counts, sensitivity))
+        seeds = scratch.stage(pieces.select("piece", F.explode(F.array_distinct("seeds")).alias("seed")))
 
         schema = f"doc_id {keyed.dtypes[0][1]}, text_key long, first_word long, words array<int>, seeds array<long>"
-        passages = keyed.mapInArrow(partial(_cut_passages, _seed_filter(rare)), schema)
-        passages = scratch.stage(passages.withColumn("passage", F.monotonically_increasing_id()))
-        seeded = passages.select("passage", F.explode("seeds").alias("seed")).join(sized(rare), "seed")
+        passages = keyed.mapInArrow(partial(_cut_passages, _seed_filter(seeds)), schema)
+        passages = scratch.stage(passages.withColumn("passage", F.xxhash64("words", "seeds")))
+        seeded = passages.select("passage", F.explode("seeds").alias("seed")).distinct().join(sized(seeds), "seed")
+        # Stored passages compress so well that their size on disk must not get them broadcast.
+        distinct = passages.select("passage", "words").dropDuplicates(["passage"]).hint("merge")
         candidates = (
             seeded.select("passage", "piece")
             .distinct()
-            .join(passages.drop("seeds"), "passage")
+            .join(distinct, "passage")
             .join(sized(pieces.drop("seeds")), "piece")
-            .select("doc_id", "text_key", "item_id", "first_word", "words", "item_words")
+            .select("passage", "item_id", "words", "item_words")
         )
-        ids = ", ".join(" ".join(column) for column in candidates.dtypes[:3])
+        ids = ", ".join(" ".join(column) for column in candidates.dtypes[:2])
         aligned = candidates.mapInArrow(_align, f"{ids}, length long, score int, start_word long, end_word long")
         length = F.col("length")
         needed = F.greatest(length * sensitivity.share, F.least(length, F.lit(sensitivity.fewest_words)))
         copies = aligned.where(F.col("score") >= MATCH * F.least(needed, F.lit(sensitivity.enough_words)))
-        return stage(copies.withColumn("similarity", F.col("score") / (MATCH * length)).drop("length").distinct())
+        copies = scratch.stage(copies.withColumn("similarity", F.col("score") / (MATCH * length)))
+        matches = passages.drop("words", "seeds").join(sized(copies), "passage")
+        span = ((F.col("first_word") + F.col(name)).alias(name) for name in ("start_word", "end_word"))
+        return stage(matches.select("doc_id", "text_key", "item_id", "score", *span, "similarity").distinct())
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
@@ -112,24 +113,6 @@ def _item_pieces(benchmark: DataFrame) -> DataFrame:
     return distinct.withColumn("piece", F.monotonically_increasing_id())
 
 
-def _rare_seeds(seeds: DataFrame, counts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    occurrences = counts.groupBy("seed").agg(F.sum("count").alias("occurrences"))
-    costs = seeds.groupBy("seed").count().join(occurrences, "seed", "left")
-    costs = costs.select("seed", (F.col("count").cast("double") * F.zeroifnull("occurrences")).alias("pairs"))
-    piece, reach = Window.partitionBy("piece"), sensitivity.sure_words - SEED_WORDS
-    run = piece.orderBy("position").rowsBetween(0, reach)
-    is_whole_run = (F.count("*").over(run) > reach) | (F.col("position") == 0)
-    # Twice the rarest seed of a run admits those that a few chance occurrences made slightly more frequent.
-    return (
-        seeds.join(costs, "seed")
-        .withColumn("rarest", F.when(is_whole_run, F.min("pairs").over(run)))
-        .withColumn("limit", F.greatest(F.max("rarest").over(piece) * 2, F.lit(sensitivity.rare_pairs)))
-        .where(F.col("pairs").between(1, F.col("limit")))
-        .select("seed", "piece")
-        .distinct()
-    )
-
-
 def _seed_filter(seeds: DataFrame) -> Broadcast:
     """A bit table of at most 16 MB in which every seed's bit is set. Chance hits fall away in the joins."""
     bits = min(max(64, 1 << (seeds.count() * _FILTER_BITS_PER_SEED).bit_length()), _MAX_FILTER_BITS)
@@ -145,13 +128,6 @@ def _hits(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.flatnonzero(table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
 
 
-def _count_seeds(table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        grams = ngrams(words(batch["text"]), SEED_WORDS).values
-        seeds, counts = np.unique_counts(grams[_hits(grams, table.value)])
-        yield pa.record_batch({"seed": seeds.view(np.int64), "count": counts})
-
-
 def _excerpts(tokens: Ragged, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
     lengths = np.minimum(ends, tokens.lengths()[rows]) - starts
     return Ragged(tokens.values[index_ranges(tokens.offsets[rows] + starts, lengths)], offsets_of(lengths))
@@ -210,14 +186,14 @@ def _padded(rows: Ragged, filler: int) -> np.ndarray:
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (whole.slice(start, 256) for whole in batches for start in range(0, whole.num_rows, 256)):
-        items, first_words = from_lists(batch["item_words"]), batch["first_word"].to_numpy()
+        items = from_lists(batch["item_words"])
         scores, starts, ends = smith_waterman(_padded(items, -1), _padded(from_lists(batch["words"]), -2))
         yield pa.record_batch(
             {
-                **{name: batch[name] for name in ("doc_id", "text_key", "item_id")},
+                **{name: batch[name] for name in ("passage", "item_id")},
                 "length": items.lengths(),
                 "score": scores,
-                "start_word": first_words + starts,
-                "end_word": first_words + ends,
+                "start_word": starts.astype(np.int64),
+                "end_word": ends,
             }
         )

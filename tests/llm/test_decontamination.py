@@ -1,7 +1,7 @@
 """Planted copies of benchmark items are found, and nothing else. All items are made up for the tests."""
 
 from shotlake.llm import jobs
-from shotlake.llm.decontamination import Sensitivity, benchmark_matches, contamination, drop_contaminated
+from shotlake.llm.decontamination import benchmark_matches, contamination, drop_contaminated
 from tests.llm.corpus import LONG_TEXT, documents, edited, plain_words, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, records_of, rows_of
 
@@ -34,11 +34,22 @@ def test_an_item_is_found_however_often_it_leaked_and_a_common_phrase_is_no_copy
     opening = "which of the following is".split()
     items = [(at, " ".join(opening + prose(at, 20))) for at in range(30)]
     texts = [(at, " ".join(prose(100 + at, 30) + (opening if at % 3 else [items[4][1]]))) for at in range(900)]
-    matches = benchmark_matches(documents(spark, texts), frame(spark, items, ITEM), Sensitivity(rare_pairs=5))
+    matches = benchmark_matches(documents(spark, texts), frame(spark, items, ITEM))
     assert_same_rows(matches.where("similarity = 1").select("doc_id", "item_id"), [(at, 4) for at in range(0, 900, 3)])
     assert matches.where("item_id != 4 OR doc_id % 3 > 0").isEmpty()
 
 
+def test_a_paraphrase_is_found_in_each_of_a_thousand_documents(spark):
+    item = prose(1, 40)
+    paraphrase = [word if at % 4 else "reworded" for at, word in enumerate(item, 1)]
+    # Half of the documents are equal. The others hold the paraphrase at different places among different words.
+    openings = [prose(2, 100) if at % 2 else prose(10 + at, at % 300) for at in range(1000)]
+    texts = [" ".join(opening + paraphrase) for opening in openings] + [" ".join(item[:7] + prose(3, 50))]
+    found = contamination(documents(spark, enumerate(texts)), frame(spark, [(71, " ".join(item))], ITEM))
+    expected = [(at, True, 71, 51, 51 / 80, len(opening), len(opening) + 39) for at, opening in enumerate(openings)]
+    assert_same_rows(found, [*expected, (1000, False, None, None, None, None, None)])
+
+
 def test_odd_rows_and_items(spark, odd_docs):
     repeated = (4, "The same row comes three times over.")
     items = [(1, None), (2, ""), (3, "One"), repeated, repeated, (None, "whose row lacks"), (5, LONG_TEXT[-150:])]
