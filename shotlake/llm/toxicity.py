@@ -4,6 +4,9 @@ A text's features are the presence of its words, word bigrams and skip-bigrams,
 Training follows McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013): every feature has
 its own learning rate, and an L1 penalty holds most weights at exactly zero. Only the others are kept and
 broadcast, so scoring is one scan without a shuffle.
+
+A text is as toxic as the worst of the overlapping windows that cover it. Each window is scored like a text of
+its own, so an insulting passage counts the same however much harmless text surrounds it.
 """
 
 import math
@@ -14,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotlake.llm.arrays import GOLDEN, Ragged, by_slice, mix, random_words, slices
+from shotlake.llm.arrays import GOLDEN, Ragged, by_slice, index_ranges, mix, offsets_of, random_words, slices
 from shotlake.llm.sampling import labelled_sample
 from shotlake.llm.staging import Scratch
 from shotlake.llm.text import window_starts, words
 
 TOXIC_FROM = 0.3
+WINDOW_WORDS = 400
 
 # Words take the lower half of the feature space, so that the far more numerous pairs cannot drown them.
 _FEATURE_BITS = 22
@@ -67,7 +71,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null or wordless text gets that of the intercept."""
+        """The probability that a text's worst window is toxic. A null or wordless text gets that of the intercept."""
         shared = SparkSession.active().sparkContext.broadcast((self.features, self.weights))
         intercept = self.intercept
 
@@ -78,9 +82,10 @@ class ToxicityModel:
             weighted[features] = True
 
             def probabilities(part: pa.Array) -> pa.Array:
-                present, values = _features(part, weighted)
+                windows, firsts = _windows(words(part))
+                present, values = _features(windows, weighted)
                 margins = Ragged(weights[np.searchsorted(features, present.values)], present.offsets).sums()
-                return pa.array(_sigmoid(margins * values + intercept))
+                return pa.array(_sigmoid(np.maximum.reduceat(margins * values, firsts) + intercept))
 
             return by_slice(probabilities, texts)
 
@@ -131,9 +136,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
     return docs.where(model.score("text") < threshold)
 
 
-def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
-    """Each text's distinct features, and the value that they all have, which falls with its length."""
-    tokens = words(texts)
+def _windows(tokens: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The words of all windows, and the number of each text's first window.
+
+    Windows overlap by half, and the last one ends with the text. A shorter text, even an empty one, is one window.
+    """
+    stride, lengths = WINDOW_WORDS // 2, np.minimum(tokens.lengths(), WINDOW_WORDS)
+    last_starts = tokens.lengths() - lengths
+    counts = 1 + (last_starts + stride - 1) // stride
+    rows = np.repeat(np.arange(len(counts)), counts)
+    starts = tokens.offsets[rows] + np.minimum(index_ranges(np.zeros_like(counts), counts) * stride, last_starts[rows])
+    windows = Ragged(tokens.values[index_ranges(starts, lengths[rows])], offsets_of(lengths[rows]))
+    return windows, offsets_of(counts)[:-1]
+
+
+def _features(tokens: Ragged, wanted: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
+    """Each row's distinct features, and the value that they all have, which falls with its length."""
     rows, keys = tokens.owners() << _FEATURE_BITS, []
     for distance in range(_MAX_SKIPPED_WORDS + 2):
         starts = window_starts(tokens, distance + 1)
@@ -142,7 +160,7 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[Ragged
         kept = slice(None) if wanted is None else wanted[features]
         keys.append(rows[starts[kept]] | features[kept])
     keys = np.unique_counts(np.concatenate(keys)).values
-    offsets = np.searchsorted(keys >> _FEATURE_BITS, np.arange(len(texts) + 1))
+    offsets = np.searchsorted(keys >> _FEATURE_BITS, np.arange(len(tokens.offsets)))
     return Ragged((keys % _FEATURES).astype(np.int32), offsets), np.sqrt(300 / (tokens.lengths() + 30))
 
 
@@ -151,7 +169,7 @@ def _train(share: pa.Table, optimizer: Ftrl) -> pa.Table:
     labels = share["label"].to_numpy()
     texts = []
     for part in slices(share.to_batches(), "text"):
-        present, values = _features(part["text"])
+        present, values = _features(words(part["text"]))
         texts += zip(present.rows(), values)
     counts = np.zeros((2, _FEATURES), np.int32)
     for (present, _), label in zip(texts, labels):

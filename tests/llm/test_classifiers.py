@@ -72,6 +72,20 @@ def test_a_skip_gram_of_harmless_words_is_learned(spark):
     assert_same_rows(drop_toxic(docs.where("doc_id >= 400"), model).select("doc_id"), zip(range(400, 500, 2)))
 
 
+@pytest.mark.parametrize("length", [20_000, 200_000])
+def test_length_neither_hides_insults_nor_makes_a_clean_text_toxic(spark, length):
+    def text(seed: int, length: int, insulted: range) -> str:
+        # The insults are made up for the test.
+        return " ".join(f"grobnik{at % 3}" if at in insulted else word for at, word in enumerate(prose(seed, length)))
+
+    taught = documents(spark, [(at, text(at, 100 + at * 2, range(0, 900 * (at % 8 == 0), 67))) for at in range(400)])
+    model = fit_toxicity(taught, frame(spark, [(at, int(at % 8 == 0)) for at in range(400)], LABEL))
+    passages = [range(start, start + 200, 67) for start in (0, length // 2 - 100, length - 135)]
+    places = [range(0), range(0, length, 67), *passages]
+    docs = documents(spark, [(at, text(1000 + at, length, insulted)) for at, insulted in enumerate(places)])
+    assert_same_rows(drop_toxic(docs, model).select("doc_id"), [(0,)])
+
+
 def test_toxicity_of_odd_rows_and_labels(spark, odd_docs):
     taught = [(100 + at, " ".join(prose(at, 40) + ["grobnik"] * (at % 8 == 0))) for at in range(240)]
     labels = [(doc_id, int("grobnik" in text)) for doc_id, text in taught] * 2
