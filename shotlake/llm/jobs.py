@@ -82,9 +82,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a Katz model of all but the tenth that is ``held_out``."""
+    """Each document's log10 probability under a Katz trigram model of all but the tenth that is ``held_out``."""
     corpus = encode_corpus(read_corpus_table(spark, data_dir), training=fold(10) != 0)
-    return score_corpus(fit_katz(corpus), corpus).selectExpr(
+    return score_corpus(fit_katz(corpus, order=3), corpus).selectExpr(
         "doc_id",
         "NOT training AS held_out",
         "n_tokens",

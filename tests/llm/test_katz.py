@@ -115,10 +115,17 @@ def test_without_documents_or_training(spark, no_docs):
     assert rows_of(score_corpus(model, other)) == [(1, False, 3, 0, 0, 0)]
 
 
+def test_job_tells_texts_apart_that_have_the_same_bigrams(spark, tmp_path):
+    texts = ["a x b c x d"] * 40 + ["a x d", "c x b", "a x b", "c x d"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    scores = dict(rows_of(jobs.language_model_scores(spark, str(tmp_path)).select("doc_id", "score")))
+    assert scores[42] + scores[43] > scores[40] + scores[41] + 1
+
+
 def test_job_learns_from_nine_tenths_and_beats_the_base_on_the_rest(spark, lakes):
     texts = {row["doc_id"]: row["text"] for row in records_of(lakes["sf0.001"], "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
-    plain = PlainKatz([text for doc_id, text in texts.items() if doc_id not in held_out], 2)
+    plain = PlainKatz([text for doc_id, text in texts.items() if doc_id not in held_out], 3)
     scores = jobs.language_model_scores(spark, lakes["sf0.001"]).toArrow()
     assert set(scores["train_tokens"].to_pylist()) == {plain.tokens}
     expected = [(doc_id, doc_id in held_out, *plain.describe(text)) for doc_id, text in texts.items()]
