@@ -6,7 +6,10 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shotlake.llm.clustering import fit_centroids
 from shotlake.llm.decontamination import contamination
+from shotlake.llm.extraction import extract_main_text
+from shotlake.llm.filter_audit import audit_filters, text_rules
 from shotlake.llm.katz import fit_katz, score_corpus
 from shotlake.llm.language import fit_languages
 from shotlake.llm.mixing import Mix, plan_mix, source_names
@@ -25,7 +28,7 @@ TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Scan ``documents``, ``labels``, ``benchmark`` or ``conversations``."""
+    """Scan ``documents``, ``labels``, ``benchmark``, ``conversations``, ``embeddings`` or ``pages``."""
     return spark.read.parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
@@ -107,3 +110,19 @@ def token_file_checksums(
     write_tokens(read_corpus_table(spark, data_dir), out_dir, tokenizer_file, END_ID, by_word=True)
     stored = read_tokens(spark, out_dir, as_bytes=True)
     return stored.selectExpr("doc_id", "start", "octet_length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's cluster among sixteen, with its distance, the inertias and a digest of its centroid."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return fit_centroids(embeddings).describe(embeddings)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's article as plain text."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What four text rules and the removal of copies take from each language, in each of their 120 orders."""
+    return audit_filters(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"), text_rules())
