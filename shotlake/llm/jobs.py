@@ -10,7 +10,8 @@ from shotlake.llm.clustering import fit_centroids
 from shotlake.llm.decontamination import contamination
 from shotlake.llm.extraction import extract_main_text
 from shotlake.llm.filter_audit import audit_filters, text_rules
-from shotlake.llm.katz import fit_katz, score_corpus
+from shotlake.llm.katz import fit_katz
+from shotlake.llm.katz_scoring import score_corpus
 from shotlake.llm.language import fit_languages
 from shotlake.llm.mixing import Mix, plan_mix, source_names
 from shotlake.llm.near_duplicates import near_duplicate_classes

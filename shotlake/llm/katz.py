@@ -5,49 +5,50 @@ words that never followed the context, in proportion to their probability under
 unigrams free goes to the unknown word. Every context's probabilities therefore sum to exactly 1.
 
 The model is stored in shards and is never broadcast. An n-gram's shard follows from its last two words, so all
-orders that one token may back off through lie together and scoring takes one exchange. The n-grams after a
-frequent word are dealt to many shards by the word that they predict.
+orders that one token may back off through lie together. Most contexts are thus whole in one shard, which
+normalises them alone. The n-grams after a frequent word are instead dealt to many shards by the word that they
+predict. Such a *shared* context is summed in its *home* shard, and is stored there and beside its n-grams only,
+so the stored contexts never outnumber the n-grams by much, however many shards there are.
+
+:mod:`~shotlake.llm.katz_scoring` scores texts with a model.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shotlake.functions.common import sums
-from shotlake.llm.arrays import GOLDEN, Ragged, mix, offsets_of, run_offsets
-from shotlake.llm.packing import pack, pack_by_shard, row_keys, sum_equal, unpack, unpack_each
-from shotlake.llm.staging import shuffle_partitions, sized, stage
-from shotlake.llm.vocabulary import EncodedCorpus, Vocabulary, WordCounts
+from shotlake.llm.arrays import GOLDEN, Ragged, index_ranges, mix, run_offsets
+from shotlake.llm.packing import pack, row_keys, sum_equal, unpack, unpack_each
+from shotlake.llm.routing import PARCELS, Route, received, records
+from shotlake.llm.staging import shuffle_partitions, stage
+from shotlake.llm.vocabulary import EncodedCorpus, Vocabulary, WordCounts, block_tokens
 
-# Log probabilities are added as whole multiples of this, so that a sum does not depend on its order.
-_LOG_UNIT = -1e-10
+_CONTEXTS = "shard long, contexts binary, backoffs binary"
 
 
-class _Layout(NamedTuple):
+@dataclass(frozen=True)
+class Layout:
     """Where n-grams live. An n-gram is a column of a matrix, whose rows are the word and then ever older ones."""
 
     order: int
     shards: int
     words: WordCounts
 
-    def first_shard(self, previous: np.ndarray) -> np.ndarray:
-        return mix(previous.view(np.uint64)).view(np.int64) % self.shards
-
     def spread(self, previous: np.ndarray) -> np.ndarray:
         """The number of shards that share what follows each word, such that it fills an eighth of each at most."""
-        share = self.words.of(previous) / max(self.words.tokens(), 1)
-        return np.minimum(1 + (8 * self.shards * share).astype(np.int64), self.shards)
+        return self._spreads.take(previous, mode="clip")
 
-    def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        return (self.first_shard(grams[1]) + grams[0] % self.spread(grams[1])) % self.shards
+    def shard_of(self, previous: np.ndarray, dealt_by: np.ndarray) -> np.ndarray:
+        """One of the shards of each previous word: for an n-gram by its word, and for a home by the word before."""
+        first = mix(previous.view(np.uint64)).view(np.int64) % self.shards
+        return (first + dealt_by % self.spread(previous)) % self.shards
 
     def grams(self, tokens: Ragged) -> np.ndarray:
         """The n-gram that ends at each token. End tokens stand before a document's first word."""
@@ -56,14 +57,22 @@ class _Layout(NamedTuple):
             [np.where(positions < back, self.words.end_id, np.roll(tokens.values, back)) for back in range(self.order)]
         )
 
+    @cached_property
+    def _spreads(self) -> np.ndarray:
+        """By id: the unknown word, the frequent words, and one entry for all others."""
+        shares = self.words.counts / max(self.words.tokens(), 1)
+        spreads = np.minimum(1 + (8 * self.shards * shares).astype(np.int64), self.shards)
+        return np.concatenate([[1], np.repeat(spreads, self.words.words_per_count() * (spreads > 1)), [1]])
+
 
-class _Discounts(NamedTuple):
+class Discounts(NamedTuple):
     """``ratios[n - 1, r]`` is the share that an n-gram keeps of a count ``r``. The last one, 1, holds beyond."""
 
     ratios: np.ndarray
     words: WordCounts
 
     def kept(self, order: int, counts: np.ndarray) -> np.ndarray:
+        """What n-grams of one order keep of these counts."""
         return counts * self.ratios[order - 1].take(counts, mode="clip")
 
     def unigram(self, ids: np.ndarray) -> np.ndarray:
@@ -76,13 +85,13 @@ class _Discounts(NamedTuple):
 
 @dataclass(frozen=True)
 class KatzModel:
-    """Two stored tables with a row per shard: packed ``ngrams`` of each order, and the ``contexts`` they need."""
+    """Two stored tables by shard: the packed ``ngrams`` of each order, and their ``contexts`` with backoff weights."""
 
     vocabulary: Vocabulary
     ngrams: DataFrame
     contexts: DataFrame
-    layout: _Layout
-    discounts: _Discounts
+    layout: Layout
+    discounts: Discounts
 
 
 def good_turing_ratios(count_of_counts: np.ndarray) -> np.ndarray:
@@ -98,7 +107,7 @@ def good_turing_ratios(count_of_counts: np.ndarray) -> np.ndarray:
     return np.where((ratios > 0) & (ratios <= 1) & (trusted < 1), ratios, 1)
 
 
-def fit_katz(corpus: EncodedCorpus, order: int = 2, discount_up_to: int = 5, shard_tokens: int = 1 << 21) -> KatzModel:
+def fit_katz(corpus: EncodedCorpus, order: int = 3, discount_up_to: int = 5, shard_tokens: int = 1 << 21) -> KatzModel:
     """Count all n-grams of the training documents, up to ``order`` words, in shards of about ``shard_tokens``.
 
     A context whose counts are all trusted would free nothing and make any other word impossible, so it gets
@@ -107,9 +116,10 @@ def fit_katz(corpus: EncodedCorpus, order: int = 2, discount_up_to: int = 5, sha
     if order < 2:
         raise ValueError("A backoff model needs an order of at least 2.")
     spark, words = corpus.blocks.sparkSession, corpus.vocabulary.counts
-    layout = _Layout(order, max(shuffle_partitions(spark), math.ceil(words.tokens() / shard_tokens)), words)
-    counted = corpus.blocks.mapInArrow(partial(_count_blocks, layout), "shard long, grams binary")
-    ngrams = stage(counted.groupBy("shard").applyInArrow(_merge_counts, "shard long, ngrams array<binary>"))
+    layout = Layout(order, max(shuffle_partitions(spark), math.ceil(words.tokens() / shard_tokens)), words)
+    route = Route(corpus.blocks.count(), layout.shards)
+    counted = route.deliver(corpus.blocks.mapInArrow(partial(_count_blocks, layout, route), PARCELS))
+    ngrams = stage(counted.groupBy("address").applyInArrow(_merge_counts, "shard long, ngrams array<binary>"))
 
     bins = discount_up_to + 2
     count_of_counts = np.zeros((order, bins))
@@ -117,215 +127,158 @@ def fit_katz(corpus: EncodedCorpus, order: int = 2, discount_up_to: int = 5, sha
     tallies = ngrams.mapInArrow(partial(_tally_counts, bins), "size long, count long, ngrams long")
     for size, count, tally in tallies.groupBy("size", "count").sum("ngrams").collect():
         count_of_counts[size - 1, count] = tally
-    discounts = _Discounts(np.array([good_turing_ratios(row) for row in count_of_counts]), words)
+    discounts = Discounts(np.array([good_turing_ratios(row) for row in count_of_counts]), words)
     return KatzModel(corpus.vocabulary, ngrams, stage(_contexts(ngrams, layout, discounts)), layout, discounts)
 
 
-def score_corpus(
-    model: KatzModel, corpus: EncodedCorpus, base_smoothing: float = 0.1, task_tokens: int = 1 << 23
-) -> DataFrame:
-    """One row per document, encoded with the model's vocabulary: the log10 probability ``score`` of its text.
-
-    The other columns are ``doc_id``, ``training``, ``n_tokens``, ``n_known``, and for comparison ``base_score``
-    under a unigram model that adds ``base_smoothing`` to every count. A shard that is asked about more than
-    ``task_tokens`` tokens, as for a very frequent phrase, is copied to as many tasks as it takes.
-
-    A null or empty text scores as its end token alone. Null and repeated ids each keep their own row.
-    """
-    if corpus.vocabulary is not model.vocabulary:
-        raise ValueError("Encode the corpus with the model's vocabulary.")
-    layout, discounts, blocks = model.layout, model.discounts, corpus.blocks
-    loads = blocks.mapInArrow(partial(_shard_loads, layout), "shard long, tokens long")
-    lanes = sized(stage(loads.groupBy("shard").agg(F.ceil(F.sum("tokens") / task_tokens).alias("lanes"))))
-    requests = blocks.mapInArrow(partial(_ask, layout), "block long, shard long, grams binary").join(lanes, "shard")
-    requests = requests.select("shard", F.pmod(F.xxhash64("block"), F.col("lanes")).alias("lane"), "block", "grams")
-    tables = model.ngrams.unionByName(model.contexts, allowMissingColumns=True)
-    tables = tables.join(lanes, "shard").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-    replies = (
-        requests.groupBy("shard", "lane")
-        .cogroup(tables.groupBy("shard", "lane"))
-        .applyInArrow(lambda asked, table: _answer(discounts, asked, table), "block long, scores binary")
-    )
-
-    fields = f"doc_id {blocks.schema['doc_ids'].dataType.elementType.simpleString()}, training boolean"
-    fields += ", n_tokens long, n_known long, base_score double"
-    documents = blocks.mapInArrow(
-        partial(_describe, layout.words, base_smoothing), f"block long, documents array<struct<{fields}>>"
-    )
-    return documents.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_add_up, f"{fields}, score double")
-
-
-def _contexts(ngrams: DataFrame, layout: _Layout, discounts: _Discounts) -> DataFrame:
-    """Sum each context over its shards, normalise its backoff weight, and give each of the shards a copy."""
-    key = ["context", "shorter", "first_shard", "spread"]
-    schema = ", ".join(f"{name} long" for name in key) + ", total long, freed double, covered double"
-    contexts = (
-        ngrams.mapInArrow(partial(_context_shares, layout, discounts), schema)
-        .groupBy(*key)
-        .agg(*sums("total", "freed", "covered"))
-        .withColumns({"total": F.expr("total + int(freed = 0)"), "freed": F.expr("if(freed = 0, 1, freed)")})
-    )
-    if layout.order > 2:
-        # Below a longer context, what is covered is still a count of the shorter context.
-        totals = contexts.select(F.col("context").alias("shorter"), F.col("total").alias("shorter_total"))
-        covered = F.expr("covered / coalesce(shorter_total, 1)")
-        contexts = contexts.join(totals, "shorter", "left").withColumn("covered", covered)
-    copies = contexts.selectExpr(
-        "explode(sequence(first_shard, first_shard + spread - 1)) AS shard",
-        "struct(context, total, freed / total / (1 - covered) AS backoff) AS entry",
-    )
-    shard = (F.col("shard") % layout.shards).alias("shard")
-    return copies.groupBy(shard).agg(F.collect_list("entry").alias("contexts"))
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
-    for batch in batches:
-        yield from (dict(zip(batch.column_names, row)) for row in zip(*batch.columns))
-
-
-def _tokens(block: dict[str, pa.Scalar]) -> Ragged:
-    return Ragged(unpack(block["tokens"].as_py())[0], offsets_of(block["lengths"].values.to_numpy()))
-
-
-def _hashed(grams: np.ndarray) -> np.ndarray:
+def hashed(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each column."""
     hashes = np.zeros(grams.shape[1], np.uint64)
     for ids in grams:
         hashes = mix(hashes + ids.view(np.uint64) + GOLDEN)
     return hashes.view(np.int64)
 
 
-def _count_blocks(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _rows(batches):
-        tokens = _tokens(block)
+def stored_contexts(contexts: bytes, backoffs: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, total count and backoff weight of each context in one row of a model's ``contexts``."""
+    table = unpack(contexts)
+    return _context_hashes(table[0], table[1:-2]), table[-2].copy(), unpack(backoffs)[0].view(np.float64)[table[-1]]
+
+
+class _Sums(NamedTuple):
+    """Per context: its ``total`` count, the count ``freed``, and what its words have ``covered`` one order below.
+
+    ``keys`` has a row for the context's length, and then its words, the latest first, padded with zeros. Below a
+    context of one word, ``covered`` is a probability; below a longer one it is a count of the shorter context.
+    """
+
+    keys: np.ndarray
+    total: np.ndarray
+    freed: np.ndarray
+    covered: np.ndarray
+
+    def as_integers(self) -> np.ndarray:
+        return np.vstack([self.keys, self.total, self.freed.view(np.int64), self.covered.view(np.int64)])
+
+
+def _as_sums(integers: np.ndarray) -> _Sums:
+    return _Sums(integers[:-3], integers[-3], integers[-2].view(np.float64), integers[-1].view(np.float64))
+
+
+def _contexts(ngrams: DataFrame, layout: Layout, discounts: Discounts) -> DataFrame:
+    """Whole contexts are normalised where they lie. Only the partial sums of shared ones travel, home and back."""
+    route = Route(layout.shards, layout.shards)
+    whole = ngrams.mapInArrow(partial(_whole_contexts, layout, discounts), _CONTEXTS)
+    shares = route.deliver(ngrams.mapInArrow(partial(_send_shares, layout, discounts, route), PARCELS))
+    sums = route.deliver(shares.groupBy("address").applyInArrow(lambda own: _add_shares(layout, route, own), PARCELS))
+    return whole.union(sums.groupBy("address").applyInArrow(_shared_contexts, _CONTEXTS))
+
+
+def _count_blocks(layout: Layout, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in records(batches):
+        tokens = block_tokens(block)
         is_training = np.repeat(block["training"].values.to_numpy(zero_copy_only=False), tokens.lengths())
-        if is_training.any():
-            grams = layout.grams(tokens).compress(is_training, axis=1)
-            rows, counts = sum_equal(row_keys(grams[::-1]), np.ones(grams.shape[1], np.int64))
-            shards = layout.shard_of(grams.take(rows, axis=1))
-            order = np.argsort(shards.astype(np.min_scalar_type(layout.shards)), kind="stable")
-            packed = pack_by_shard(shards[order], [*grams.take(rows[order], axis=1), counts[order]])
-            yield pa.record_batch(list(zip(*packed)), names=["shard", "grams"])
+        grams = layout.grams(tokens).compress(is_training, axis=1)
+        rows, counts = sum_equal(row_keys(grams[::-1]), np.ones(grams.shape[1], np.int64))
+        grams = grams.take(rows, axis=1)
+        parcels = route.send(block["block"].as_py(), layout.shard_of(grams[1], grams[0]), [*grams, counts])
+        yield from parcels.to_batches()
 
 
 def _merge_counts(counted: pa.Table) -> pa.Table:
     """A shard's tables from bigrams up, each sorted by context and with the counts as its last column."""
-    table, tables = np.hstack(unpack_each(counted["grams"])), []
+    table, tables = received(counted), []
     grams, counts = table[:-1], table[-1]
     while len(grams) > 1:
-        rows, counts = sum_equal(row_keys(grams[::-1]), counts)
+        rows, counts = sum_equal(row_keys([*grams[1:], grams[0]]), counts)
         grams = grams.take(rows, axis=1)
         tables.insert(0, pack([*grams, counts]))
         grams = grams[:-1]
-    return pa.table({"shard": counted["shard"][:1], "ngrams": [tables]})
+    return pa.table({"shard": counted["address"][:1], "ngrams": [tables]})
 
 
 def _tally_counts(bins: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in _rows(batches):
+    for shard in records(batches):
         for table in unpack_each(shard["ngrams"].values):
             tally = np.bincount(np.minimum(table[-1], bins), minlength=bins)[:bins]
             yield pa.record_batch({"size": np.full(bins, len(table) - 1), "count": np.arange(bins), "ngrams": tally})
 
 
-def _context_shares(
-    layout: _Layout, discounts: _Discounts, batches: Iterator[pa.RecordBatch]
+def _context_sums(layout: Layout, discounts: Discounts, shard: dict[str, pa.Scalar], shared: bool) -> _Sums:
+    """What a shard's n-grams add to the shared contexts, or to the others."""
+    parts, below = [], None
+    for table in unpack_each(shard["ngrams"].values):
+        table = table.compress((layout.spread(table[1]) > 1) == shared, axis=1)
+        grams, counts = table[:-1], table[-1]
+        if below is None:
+            covered = discounts.unigram(grams[0])
+        else:
+            places = pd.Index(hashed(below[:-1])).get_indexer(hashed(grams[:-1]))
+            covered = discounts.kept(len(grams) - 1, below[-1, places])
+        starts, below = run_offsets(hashed(grams[1:]))[:-1], table
+        keys = np.zeros((layout.order, len(starts)), np.int64)
+        keys[0], keys[1 : len(grams)] = len(grams) - 1, grams[1:, starts]
+        freed = counts - discounts.kept(len(grams), counts)
+        parts.append([keys, *(np.add.reduceat(values, starts) for values in (counts, freed, covered))])
+    return _Sums(*map(np.hstack, zip(*parts)))
+
+
+def _whole_contexts(
+    layout: Layout, discounts: Discounts, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per shard and context: its count, the count it frees, and what its words cover one order below."""
-    for shard in _rows(batches):
-        tables = unpack_each(shard["ngrams"].values)
-        for below, table in zip([None, *tables], tables):
-            grams, counts = table[:-1], table[-1]
-            if below is None:
-                covered = discounts.unigram(grams[0])
-            else:
-                places = pd.Index(_hashed(below[:-1])).get_indexer(_hashed(grams[:-1]))
-                covered = discounts.kept(len(grams) - 1, below[-1, places])
-            contexts = _hashed(grams[1:])
-            starts = run_offsets(contexts)[:-1]
-            yield pa.record_batch(
-                {
-                    "context": contexts[starts],
-                    "shorter": _hashed(grams[1:-1].take(starts, axis=1)),
-                    "first_shard": layout.first_shard(grams[1, starts]),
-                    "spread": layout.spread(grams[1, starts]),
-                    "total": np.add.reduceat(counts, starts),
-                    "freed": np.add.reduceat(counts - discounts.kept(len(grams), counts), starts),
-                    "covered": np.add.reduceat(covered, starts),
-                }
-            )
-
-
-def _shard_loads(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _rows(batches):
-        loads = np.bincount(layout.shard_of(layout.grams(_tokens(block))))
-        yield pa.record_batch({"shard": np.flatnonzero(loads), "tokens": loads[loads > 0]})
-
-
-def _ask(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each token's n-gram and the place of its document to the n-gram's shard."""
-    for block in _rows(batches):
-        tokens = _tokens(block)
-        grams = layout.grams(tokens)
-        shards = layout.shard_of(grams)
-        order = np.argsort(row_keys([shards, grams[1], grams[0]]))
-        shards, packed = zip(*pack_by_shard(shards[order], [*grams.take(order, axis=1), tokens.owners()[order]]))
-        yield pa.record_batch({"block": pa.repeat(block["block"], len(shards)), "shard": shards, "grams": packed})
-
-
-class _Shard:
-    """One shard of the model in memory. Each array ends with the value for a key that is not found."""
-
-    def __init__(self, discounts: _Discounts, stored: pa.Table):
-        self._discounts = discounts
-        self._ngrams = {}
-        for table in unpack_each(stored["ngrams"].combine_chunks().flatten()):
-            order = len(table) - 1
-            self._ngrams[order] = pd.Index(_hashed(table[:-1])), np.append(discounts.kept(order, table[-1]), 0)
-        contexts, totals, backoffs = stored["contexts"].combine_chunks().flatten().flatten()
-        self._contexts = pd.Index(contexts.to_numpy())
-        self._totals, self._backoffs = np.append(totals.to_numpy(), 1), np.append(backoffs.to_numpy(), 1)
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's word after its context."""
-        if len(grams) == 1:
-            return self._discounts.unigram(grams[0])
-        known, kept = self._ngrams.get(len(grams)) or (pd.Index([], np.int64), np.zeros(1))
-        contexts = self._contexts.get_indexer(_hashed(grams[1:]))
-        probabilities = kept[known.get_indexer(_hashed(grams))] / self._totals[contexts]
-        unseen = np.flatnonzero(probabilities == 0)
-        probabilities[unseen] = self._backoffs[contexts[unseen]] * self.probabilities(grams[:-1].take(unseen, axis=1))
-        return probabilities
-
-
-def _answer(discounts: _Discounts, requests: pa.Table, stored: pa.Table) -> pa.Table:
-    """Reply to each block with the summed log probabilities of its documents' tokens."""
-    shard, replies = _Shard(discounts, stored), []
-    for request in map(unpack, requests["grams"].to_pylist()):
-        units = np.rint(np.log10(shard.probabilities(request[:-1])) / _LOG_UNIT).astype(np.int64)
-        totals = np.zeros(request[-1].max() + 1, np.int64)
-        np.add.at(totals, request[-1], units)
-        replies.append(pack([np.flatnonzero(totals), totals[totals != 0]]))
-    return pa.table({"block": requests["block"], "scores": pa.array(replies, pa.binary())})
-
-
-def _describe(words: WordCounts, smoothing: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    smoothed = np.log10((words.counts + smoothing) / (words.tokens() + smoothing * (words.last_ids[-1] + 1)))
-    for block in _rows(batches):
-        ids, offsets = _tokens(block)
-        fields = {
-            "doc_id": block["doc_ids"].values,
-            "training": block["training"].values,
-            "n_tokens": np.diff(offsets),
-            "n_known": Ragged((ids > 0).astype(np.int64), offsets).sums(),
-            "base_score": Ragged(smoothed[np.searchsorted(words.last_ids, ids)], offsets).sums(),
-        }
-        documents = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        documents = pa.ListArray.from_arrays([0, len(documents)], documents)
-        yield pa.record_batch({"block": [block["block"]], "documents": documents})
-
-
-def _add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
-    documents = pa.Table.from_struct_array(block["documents"][0].values)
-    units = np.zeros(documents.num_rows, np.int64)
-    for places, totals in unpack_each(replies["scores"]):
-        units[places] += totals
-    return documents.append_column("score", pa.array(units * _LOG_UNIT + 0.0))
+    for shard in records(batches):
+        yield from _normalised(shard["shard"], _context_sums(layout, discounts, shard, shared=False)).to_batches()
+
+
+def _send_shares(
+    layout: Layout, discounts: Discounts, route: Route, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for shard in records(batches):
+        number, sums = shard["shard"].as_py(), _context_sums(layout, discounts, shard, shared=True)
+        homes = layout.shard_of(sums.keys[1], sums.keys[2] if layout.order > 2 else 0)
+        yield from route.send(number, homes, [*sums.as_integers(), np.full(len(homes), number)]).to_batches()
+
+
+def _add_shares(layout: Layout, route: Route, parcels: pa.Table) -> pa.Table:
+    """Send the sums to the shards that had a share, and keep them at home.
+
+    A context of one word goes to all shards of that word, for each is home to longer ones that need its total.
+    """
+    home, table = parcels["address"][0].as_py(), received(parcels)
+    contexts = row_keys(table[: layout.order])
+    order = np.lexsort((table[-1], contexts))
+    shares, holders, runs = _as_sums(table[:-1].take(order, axis=1)), table[-1, order], run_offsets(contexts[order])
+    sums = _Sums(shares.keys[:, runs[:-1]], *(np.add.reduceat(values, runs[:-1]) for values in shares[1:]))
+
+    words = np.flatnonzero(sums.keys[0] == 1)
+    spreads = layout.spread(sums.keys[1, words])
+    copies = np.repeat(words, spreads)
+    all_shards = layout.shard_of(sums.keys[1, copies], index_ranges(np.zeros_like(spreads), spreads))
+    away = holders != home
+    rows = np.concatenate([copies, Ragged(holders, runs).owners()[away], np.arange(len(sums.total))])
+    addresses = np.concatenate([all_shards, holders[away], np.full(len(sums.total), home)])
+    return route.send(home, addresses, sums.as_integers().take(rows, axis=1))
+
+
+def _shared_contexts(parcels: pa.Table) -> pa.Table:
+    table = received(parcels)
+    _, distinct = np.unique(row_keys(_as_sums(table).keys), return_index=True)
+    return _normalised(parcels["address"][0], _as_sums(table.take(distinct, axis=1)))
+
+
+def _normalised(shard: pa.Scalar, sums: _Sums) -> pa.Table:
+    """A row of ``_CONTEXTS``. Rare contexts have few distinct weights, so each names its own in a list of those."""
+    lengths, words, frees_nothing = sums.keys[0], sums.keys[1:], sums.freed == 0
+    total = sums.total + frees_nothing
+    shorter = pd.Index(_context_hashes(lengths, words)).get_indexer(_context_hashes(lengths - 1, words))
+    uncovered = 1 - sums.covered / np.append(total, 1)[shorter]
+    weights, places = np.unique((sums.freed + frees_nothing) / total / uncovered, return_inverse=True)
+    contexts, backoffs = pack([*sums.keys, total, places]), pack([weights.view(np.int64)])
+    return pa.table({"shard": [shard], "contexts": [contexts], "backoffs": [backoffs]})
+
+
+def _context_hashes(lengths: np.ndarray, words: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(lengths), np.int64)
+    for length in range(1, len(words) + 1):
+        hashes[lengths == length] = hashed(words[:length].compress(lengths == length, axis=1))
+    return hashes

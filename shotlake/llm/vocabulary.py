@@ -4,7 +4,7 @@ Tokens are the runs of characters other than ASCII white space, with A to Z lowe
 document. Words are told apart by a 64-bit hash. Ids count from 1 in order of falling frequency, and 0 is any
 unknown word. Frequent words thus have small ids that compress well, and a word's count follows from its id.
 
-A block sends its distinct words to the vocabulary's shards, one packed row per shard, and gets their ids back.
+A block sends its distinct words to the vocabulary's shards and gets their ids back.
 """
 
 import math
@@ -16,14 +16,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shotlake.llm.arrays import slices
-from shotlake.llm.packing import pack, pack_by_shard, sum_equal, unpack, unpack_each
-from shotlake.llm.staging import Scratch, shuffle_partitions, stage
+from shotlake.llm.arrays import Ragged, offsets_of, run_offsets, slices
+from shotlake.llm.packing import pack, sum_equal, unpack
+from shotlake.llm.routing import PARCELS, Route, received, records
+from shotlake.llm.staging import Scratch, shuffle_partitions, sized, stage
 from shotlake.llm.text import unspaced, words
-from shotlake.operators.ordering import with_position
 
 BLOCK_BYTES = 8 << 20
 
@@ -76,7 +76,8 @@ def encode_corpus(
 ) -> EncodedCorpus:
     """Turn every whole text into ids, of the given vocabulary or of one counted over all ``training`` rows.
 
-    A null text is empty and has only the end token. A null ``training`` is false. Repeated rows all count.
+    A null text is empty and has only the end token. A null ``training`` is false. Repeated rows all count, and
+    other columns are ignored. A text is never cut, so a very long one makes a block of its own size.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(F.lit(training), F.lit(False)).alias("training"))
@@ -85,63 +86,86 @@ def encode_corpus(
     shards = max(shuffle_partitions(spark), math.ceil((text_bytes + 32 * known_words) / _TEXT_BYTES_PER_SHARD))
     documents = f"doc_ids array<{rows.dtypes[0][1]}>, training array<boolean>, lengths array<long>, tokens binary"
     with Scratch(spark) as scratch:
-        blocks = rows.mapInArrow(
-            partial(_cut_blocks, shards), f"{documents}, requests array<struct<shard: long, words: binary>>"
-        )
+        blocks = rows.mapInArrow(_cut_blocks, f"{documents}, words binary")
         blocks = scratch.stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-        requests = blocks.select("block", F.inline("requests")).groupBy("shard")
+        count = blocks.count()
+        there, back = Route(count, shards), Route(shards, count)
+        asked = blocks.select("block", "words").mapInArrow(partial(_ask, there, shards), PARCELS)
+        requests = there.deliver(asked).groupBy("address")
         if vocabulary is None:
-            vocabulary = _ranked(scratch.stage(requests.applyInArrow(_count_words, "word long, count long")))
+            counted = requests.applyInArrow(_count_words, "shard long, word long, count long, place long")
+            vocabulary = _ranked(scratch.stage(counted), scratch)
         entries = vocabulary.table.withColumn("shard", F.pmod("word", F.lit(shards))).groupBy("shard")
-        replies = requests.cogroup(entries).applyInArrow(_look_up, "block long, shard long, ids binary")
-        both = blocks.drop("requests").groupBy("block").cogroup(replies.groupBy("block"))
+        replies = requests.cogroup(entries).applyInArrow(lambda wanted, known: _look_up(back, wanted, known), PARCELS)
+        both = blocks.drop("words").groupBy("block").cogroup(back.deliver(replies).groupBy("address"))
         return EncodedCorpus(stage(both.applyInArrow(_fill_in, f"{documents}, block long")), vocabulary)
 
 
-def _ranked(counted: DataFrame) -> Vocabulary:
-    table = with_position(counted, [F.desc("count"), "word"], "id")
-    end_id = F.max(F.when(F.col("word") == _END_HASH, F.col("id")).otherwise(0))
-    runs = table.groupBy("count").agg(F.max("id").alias("last_id"), end_id.alias("end_id")).toArrow().sort_by("last_id")
-    last_ids, counts, end_ids = (np.append(0, runs[name].to_numpy()) for name in ("last_id", "count", "end_id"))
-    return Vocabulary(table.select("word", "id"), WordCounts(last_ids, counts, int(end_ids.max())))
+def block_tokens(block: dict[str, pa.Scalar]) -> Ragged:
+    """The ids of each document in one row of an encoded corpus."""
+    return Ragged(unpack(block["tokens"].as_py())[0], offsets_of(block["lengths"].values.to_numpy()))
+
+
+def _ranked(counted: DataFrame, scratch: Scratch) -> Vocabulary:
+    """Number the words by falling count, shard and place. Only a row per count and shard is shuffled for that."""
+    runs = scratch.stage(counted.groupBy("count", "shard").agg(F.count("*").alias("words")))
+    tally = runs.groupBy("count").agg(F.sum("words").alias("words")).toArrow().sort_by([("count", "descending")])
+    counts, last_ids = np.append(0, tally["count"].to_numpy()), np.append(0, tally["words"].to_numpy()).cumsum()
+    first_ids = counted.sparkSession.createDataFrame(pa.table({"count": counts[1:], "first_id": last_ids[:-1] + 1}))
+    earlier = F.sum("words").over(Window.partitionBy("count").orderBy("shard")) - F.col("words")
+    starts = runs.join(first_ids, "count").select("count", "shard", (F.col("first_id") + earlier).alias("start"))
+    numbered = counted.join(sized(scratch.stage(starts)), ["count", "shard"])
+    table = stage(numbered.selectExpr("word", "start + place AS id"))
+    end_id = table.where(F.col("word") == _END_HASH).agg(F.max("id")).first()[0] or 0
+    return Vocabulary(table, WordCounts(last_ids, counts, end_id))
 
 
-def _cut_blocks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block's tokens are at first the places of their words among its requests."""
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block's tokens are at first the places of their words among its distinct ``words``."""
     for block in slices(batches, "text", limit=BLOCK_BYTES):
         parts = [words(part["text"], unspaced) for part in slices([block], "text")]
         lengths = np.concatenate([part.lengths() + 1 for part in parts])
         hashes = np.concatenate([np.insert(part.values, part.offsets[1:], _END_HASH) for part in parts])
         codes, distinct = pd.factorize(hashes.view(np.int64))
         is_training = np.repeat(block["training"].to_numpy(zero_copy_only=False), lengths)
-        counts = np.bincount(codes[is_training], minlength=len(distinct))
-        order = np.argsort(distinct % shards)
-        requests = pack_by_shard(distinct[order] % shards, [distinct[order], counts[order]])
         whole = pa.array([0, block.num_rows], pa.int32())
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays(whole, block["doc_id"]),
                 "training": pa.ListArray.from_arrays(whole, block["training"]),
                 "lengths": pa.ListArray.from_arrays(whole, lengths),
-                "tokens": [pack([np.argsort(order)[codes]])],
-                "requests": [[{"shard": shard, "words": packed} for shard, packed in requests]],
+                "tokens": [pack([codes])],
+                "words": [pack([distinct, np.bincount(codes[is_training], minlength=len(distinct))])],
             }
         )
 
 
+def _ask(route: Route, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in records(batches):
+        number, (hashes, counts) = block["block"].as_py(), unpack(block["words"].as_py())
+        columns = [hashes, counts, np.full(len(hashes), number), np.arange(len(hashes))]
+        yield from route.send(number, hashes % shards, columns).to_batches()
+
+
 def _count_words(requests: pa.Table) -> pa.Table:
-    hashes, counts = np.hstack(unpack_each(requests["words"]))
+    """A shard's training words, each with its ``place`` among those of its count."""
+    hashes, counts, *_ = received(requests)
     rows, sums = sum_equal(hashes, counts)
-    return pa.table({"word": hashes[rows][sums > 0], "count": sums[sums > 0]})
+    order = np.argsort(sums, kind="stable")[np.count_nonzero(sums == 0) :]
+    places = Ragged(order, run_offsets(sums[order])).positions()
+    shards = pa.repeat(requests["address"][0], len(order))
+    return pa.table({"shard": shards, "word": hashes[rows[order]], "count": sums[order], "place": places})
 
 
-def _look_up(requests: pa.Table, entries: pa.Table) -> pa.Table:
+def _look_up(route: Route, requests: pa.Table, entries: pa.Table) -> pa.Table:
+    if not requests.num_rows:
+        return requests
     known, ids = pd.Index(entries["word"].to_numpy()), np.append(entries["id"].to_numpy(), 0)
-    replies = [pack([ids[known.get_indexer(hashes)]]) for hashes, _ in unpack_each(requests["words"])]
-    return requests.select(["block", "shard"]).append_column("ids", pa.array(replies, pa.binary()))
+    hashes, _, blocks, places = received(requests)
+    return route.send(requests["address"][0].as_py(), blocks, [places, ids[known.get_indexer(hashes)]])
 
 
 def _fill_in(block: pa.Table, replies: pa.Table) -> pa.Table:
-    (ids,) = np.hstack(unpack_each(replies.sort_by("shard")["ids"]))
-    tokens = pa.array([pack(ids[unpack(block["tokens"][0].as_py())])])
+    places, ids = received(replies)
+    tokens = pa.array([pack(ids[np.argsort(places)][unpack(block["tokens"][0].as_py())])])
     return block.set_column(block.column_names.index("tokens"), "tokens", tokens)

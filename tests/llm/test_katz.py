@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shotlake.llm import jobs, vocabulary
-from shotlake.llm.katz import fit_katz, good_turing_ratios, score_corpus
+from shotlake.llm import jobs, routing, vocabulary
+from shotlake.llm.katz import fit_katz, good_turing_ratios
+from shotlake.llm.katz_scoring import score_corpus
+from shotlake.llm.packing import unpack
 from shotlake.llm.vocabulary import encode_corpus
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_same_rows, records_of, rows_of
@@ -75,9 +77,10 @@ def zipfian_texts(count: int) -> list[str]:
     return [" ".join(f"W{int(chance.paretovariate(0.6))}" for _ in range(chance.randrange(40))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_equal_the_plain_models_which_is_normalised(spark, many_partitions, monkeypatch, order):
+@pytest.mark.parametrize(("order", "direct"), [(2, 256), (3, 256), (3, 3), (4, 256)])
+def test_scores_equal_the_plain_models_which_is_normalised(spark, many_partitions, monkeypatch, order, direct):
     monkeypatch.setattr(vocabulary, "BLOCK_BYTES", 6000)
+    monkeypatch.setattr(routing, "DIRECT_RECEIVERS", direct)
     texts = zipfian_texts(400)
     plain = PlainKatz([text for at, text in enumerate(texts) if at % 4], order)
     for context in list(plain.totals)[:40]:
@@ -87,9 +90,30 @@ def test_scores_equal_the_plain_models_which_is_normalised(spark, many_partition
     assert_same_rows(scores, [(at, at % 4 > 0, *plain.describe(text)) for at, text in enumerate(texts)])
 
 
+def test_contexts_neither_multiply_with_the_shards_nor_gather_in_one(spark, lakes):
+    corpus = encode_corpus(jobs.read_corpus_table(spark, lakes["sf0.001"]))
+    words, stored = corpus.vocabulary.counts, {}
+    for shards in 8, 512:
+        model = fit_katz(corpus, shard_tokens=words.tokens() // shards + 1)
+        lengths = [unpack(packed)[0] for (packed,) in rows_of(model.contexts.select("contexts"))]
+        stored[shards] = sum(map(len, lengths))
+        assert max(np.count_nonzero(own == 1) for own in lengths) < 3 * words.last_ids[-1] / shards
+        assert max(map(len, lengths)) < 3 * stored[shards] / shards
+    assert stored[512] < 1.6 * stored[8]
+
+
+def test_parcels_stay_large_among_many_receivers_and_a_hot_one_is_spread():
+    addresses = np.random.default_rng(0).integers(70_000, size=300_000) * (np.arange(300_000) % 3 > 0)
+    parcels = routing.Route(1, 70_000).send(0, addresses, [np.arange(300_000)])
+    sizes = [unpack(parcel).shape[1] for parcel in parcels["parcel"].to_pylist()]
+    assert len(sizes) < 300 and max(sizes) < 2 * np.mean(sizes)
+    rows, receivers = routing.received(parcels)
+    assert receivers[np.argsort(rows)].tolist() == addresses.tolist()
+
+
 def test_a_model_scores_another_corpus(spark, odd_docs):
     texts = zipfian_texts(100) + ["the same row", "ÉTÉ one"]
-    model, plain = fit_katz(encode_corpus(documents(spark, enumerate(texts)))), PlainKatz(texts, 2)
+    model, plain = fit_katz(encode_corpus(documents(spark, enumerate(texts)))), PlainKatz(texts, 3)
     scores = score_corpus(model, encode_corpus(odd_docs, False, model.vocabulary))
     assert_same_rows(scores, [(doc_id, False, *plain.describe(text)) for doc_id, text, *_ in ODD_ROWS])
 
@@ -101,7 +125,7 @@ def test_discounts_free_the_mass_of_the_singletons():
 
 
 def test_odd_rows_are_learned_and_scored(odd_docs):
-    plain = PlainKatz([text for doc_id, text, *_ in ODD_ROWS if doc_id not in (None, 5)], 2)
+    plain = PlainKatz([text for doc_id, text, *_ in ODD_ROWS if doc_id not in (None, 5)], 3)
     corpus = encode_corpus(odd_docs, F.col("doc_id") != 5)
     expected = [(doc_id, doc_id not in (None, 5), *plain.describe(text)) for doc_id, text, *_ in ODD_ROWS]
     assert_same_rows(score_corpus(fit_katz(corpus), corpus), expected)
