@@ -31,10 +31,11 @@ class CurrentShots:
     """One stored row per shot, which delivered files correct or add to.
 
     A row remembers the file it came from, so files may be merged in any order and more than once.
+    The shots lie in buckets by game, and a merge reads only those of the games in its files.
     """
 
     def __init__(self, store: Store):
-        self.table = store.keyed_table("current_shots", SHOT_KEY)
+        self.table = store.bucketed_table("current_shots", SHOT_KEY, bucket_by=["game_id"])
         self.deliveries = store.table("corrections", partition_by=[VERDICT])
 
     def start_from(self, records: DataFrame) -> None:

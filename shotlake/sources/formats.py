@@ -10,7 +10,8 @@ from shotlake.sources.inputs import SchemaError
 # RFC 4180 with a header. Spark's defaults would trim values and escape quotes with a backslash.
 _CSV_DIALECT = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
-    "parquet": {},
+    # Sizes each Bloom filter for the values that its row group turns out to have.
+    "parquet": {"parquet.bloom.filter.adaptive.enabled": True},
     "csv": {
         **_CSV_DIALECT,
         "ignoreLeadingWhiteSpace": False,
@@ -34,10 +35,19 @@ _READ_OPTIONS = {
 
 
 def write_table(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    bloom_by: Sequence[str] = (),
 ) -> None:
-    """Write rows into a folder, creating it if need be, and mark it with ``_SUCCESS``. Nothing is removed."""
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    """Write rows into a folder, creating it if need be, and mark it with ``_SUCCESS``. Nothing is removed.
+
+    A scan for one value of a Parquet column in ``bloom_by`` skips the row groups without it, however the rows are
+    sorted. A row group gets a Bloom filter for that unless its dictionary already lists all its values.
+    """
+    filters = {f"parquet.bloom.filter.enabled#{name}": True for name in bloom_by}
+    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **filters)
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.partitionBy(*partition_by).mode("append").save(path)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shotlake.session import shared_folder
+from shotlake.sources.buckets import BucketedTable
 from shotlake.sources.tables import AppendTable, KeyedTable, Table
 
 log = logging.getLogger(__name__)
@@ -43,3 +44,7 @@ class Store:
     def keyed_table(self, name: str, key: Sequence[str], **options) -> KeyedTable:
         """A table that is changed by upserts."""
         return KeyedTable(self.spark, self.path(name), key, **options)
+
+    def bucketed_table(self, name: str, key: Sequence[str], **options) -> BucketedTable:
+        """A large table that is changed by upserts, each of which reads only the buckets of its keys."""
+        return BucketedTable(self.spark, self.path(name), key, **options)

@@ -7,7 +7,7 @@ and readers are never disturbed. A table has one writer at a time.
 
 import json
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +23,9 @@ SCHEMA_FILE = "_schema.json"
 ORIGIN_FILE = "_origin.txt"
 COMPACT_AFTER = 16
 
-_FULL, _PART = "full", "part"
-_WRITE_NAME = re.compile(rf"([0-9]+)-([0-9]+)-({_FULL}|{_PART})")
-_BATCH = "stored_in_batch"
+FULL, PART = "full", "part"
+_WRITE_NAME = re.compile(rf"([0-9]+)-([0-9]+)-({FULL}|{PART})")
+BATCH = "stored_in_batch"
 
 
 class _Write(NamedTuple):
@@ -50,6 +50,7 @@ class _NumberedWrites:
         *,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        bloom_by: Sequence[str] = (),
         file_format: str = "parquet",
     ):
         self.spark = spark
@@ -57,6 +58,7 @@ class _NumberedWrites:
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
         self._sort_by = sort_by
+        self._bloom_by = bloom_by
         self._format = file_format
 
     def exists(self) -> bool:
@@ -90,32 +92,44 @@ class _NumberedWrites:
     def _finished(self, number: int) -> _Write | None:
         return next((w for w in self._started() if w.number == number and self._is_finished(w)), None)
 
+    def _newest(self) -> _Write:
+        if (write := next(filter(self._is_finished, reversed(self._started())), None)) is None:
+            raise FileNotFoundError(f"No write to {self.path} has finished.")
+        return write
+
+    def _note(self, name: str) -> str | None:
+        """A text that was stored with the newest finished write."""
+        noted = f"{self._newest().name}/{name}" if self.exists() else None
+        return self._folder.read_text(noted) if noted and self._folder.has(noted) else None
+
     def _current(self) -> list[_Write]:
         """The finished writes from the newest full one on, oldest first."""
         writes = []
         for write in filter(self._is_finished, reversed(self._started())):
             writes.append(write)
-            if write.extent == _FULL:
+            if write.extent == FULL:
                 break
         if not writes:
             raise FileNotFoundError(f"No write to {self.path} has finished.")
         return writes[::-1]
 
-    def _store(self, rows: DataFrame, number: int, extent: str, origin: str | None = None) -> None:
+    def _store(self, rows: DataFrame, number: int, extent: str, notes: Mapping[str, str] | None = None) -> None:
         earlier = [write.attempt for write in self._started() if write.number == number]
         write = _Write(number, max(earlier, default=-1) + 1, extent)
         # The schema types CSV columns and keeps a partitioned table readable when it is empty.
         self._folder.create_text(f"{write.name}/{SCHEMA_FILE}", rows.schema.json())
-        if origin is not None:
-            self._folder.create_text(f"{write.name}/{ORIGIN_FILE}", origin)
+        for name, text in (notes or {}).items():
+            self._folder.create_text(f"{write.name}/{name}", text)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        write_table(rows, f"{self.path}/{write.name}", self._format, self._partition_by)
+        write_table(rows, f"{self.path}/{write.name}", self._format, self._partition_by, self._bloom_by)
+
+    def _schema(self, write: _Write) -> StructType:
+        return StructType.fromJson(json.loads(self._folder.read_text(f"{write.name}/{SCHEMA_FILE}")))
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{writes[-1].name}/{SCHEMA_FILE}")))
         paths = [f"{literal_path(self.path)}/{write.name}" for write in writes]
-        return read_table(self.spark, paths, schema, self._format)
+        return read_table(self.spark, paths, self._schema(writes[-1]), self._format)
 
 
 class Table(_NumberedWrites):
@@ -126,12 +140,16 @@ class Table(_NumberedWrites):
         started = self._started()
         return bool(started) and self._is_finished(started[-1])
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
+    def write(self, rows: DataFrame, version: int | None = None, origin: str | None = None) -> None:
         """Store ``rows`` as a new version: the next one, or a given one to match another table's."""
         lowest = self.next_number()
         if version is not None and version < lowest:
             raise ValueError(f"{self.path} is already at version {lowest - 1}.")
-        self._store(rows, lowest if version is None else version, _FULL)
+        self._store(rows, lowest if version is None else version, FULL, {} if origin is None else {ORIGIN_FILE: origin})
+
+    def origin(self) -> str | None:
+        """The text by which the newest version's writer named its inputs and settings, if any."""
+        return self._note(ORIGIN_FILE)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest finished version, or a given one."""
@@ -143,9 +161,8 @@ class Table(_NumberedWrites):
 
     def follow(self, origin: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows, built anew unless they came from the same ``origin``: a text naming inputs and settings."""
-        noted = f"{self._current()[-1].name}/{ORIGIN_FILE}" if self.exists() else None
-        if not (noted and self._folder.has(noted) and self._folder.read_text(noted) == origin):
-            self._store(build(), self.next_number(), _FULL, origin)
+        if self.origin() != origin:
+            self.write(build(), origin=origin)
         return self.read()
 
     def ensure(self, build: Callable[[], DataFrame], refresh: bool = False) -> bool:
@@ -175,7 +192,7 @@ class AppendTable(_BatchedTable):
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch unless it is stored already, and return it as stored."""
         if not self.has_batch(batch):
-            self._store(rows, batch, _PART)
+            self._store(rows, batch, PART)
         return self._scan([self._finished(batch)])
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
@@ -217,22 +234,15 @@ class KeyedTable(_BatchedTable):
             return
         if batch < self.next_number():
             raise ValueError(f"{self.path} holds batch {self.last_number()}, so {batch} comes too late.")
-        changes = changes.withColumn(_BATCH, F.lit(batch).cast("long"))
-        if not self.exists():
-            self._store(changes.where(self._keep), batch, _FULL)
-        elif len(self._current()) > self._compact_after:
-            # The overlay reads the changes twice, which a batch of a stateful stream does not allow.
-            self._store(self._overlay(self._rows(), checkpoint(changes)).where(self._keep), batch, _FULL)
-        else:
-            self._store(changes, batch, _PART)
+        self._store_batch(changes.withColumn(BATCH, F.lit(batch).cast("long")), batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._rows().where(self._keep).drop(_BATCH)
+        return self._rows().where(self._keep).drop(BATCH)
 
     def changed_by(self, batch: int) -> DataFrame:
         """The rows that a stored batch upserted and did not remove."""
-        return self._scan([self._finished(batch)]).where(F.col(_BATCH) == batch).where(self._keep).drop(_BATCH)
+        return self._scan([self._finished(batch)]).where(F.col(BATCH) == batch).where(self._keep).drop(BATCH)
 
     def lookup(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that share their key, or the columns ``on``, with one of ``rows``."""
@@ -243,16 +253,25 @@ class KeyedTable(_BatchedTable):
         """``rows`` plus the stored rows of their keys, ready to be aggregated into an upsert."""
         return rows.unionByName(self.lookup(rows)) if self.exists() else rows
 
+    def _store_batch(self, changes: DataFrame, batch: int) -> None:
+        if not self.exists():
+            self._store(changes.where(self._keep), batch, FULL)
+        elif len(self._current()) > self._compact_after:
+            # The overlay reads the changes twice, which a batch of a stateful stream does not allow.
+            self._store(self._overlay(self._rows(), checkpoint(changes)).where(self._keep), batch, FULL)
+        else:
+            self._store(changes, batch, PART)
+
     def _rows(self) -> DataFrame:
         full, *parts = self._current()
         if not parts:
             return self._scan([full])
         changes = self._scan(parts)
-        if len(parts) > 1:
-            values = F.struct(*(name for name in changes.columns if name not in self.key))
-            newest = changes.groupBy(*self.key).agg(F.max_by(values, _BATCH).alias("newest"))
-            changes = newest.select(*self.key, "newest.*")
-        return self._overlay(self._scan([full]), changes)
+        return self._overlay(self._scan([full]), self._newest_rows(changes) if len(parts) > 1 else changes)
+
+    def _newest_rows(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in changes.columns if name not in self.key))
+        return changes.groupBy(*self.key).agg(F.max_by(values, BATCH).alias("newest")).select(*self.key, "newest.*")
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return older.join(newer, self.key, "left_anti").select(*older.columns).unionByName(newer)

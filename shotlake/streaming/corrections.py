@@ -20,8 +20,8 @@ class CorrectedTotals:
     """Players' three-point totals over the current version of each shot."""
 
     def __init__(self, store: Store):
-        # A full copy of this table is as large as all shots, so it is written rarely.
-        self.shots = store.keyed_table("live_shot_versions", SHOT_KEY, sort_by=SHOT_KEY, compact_after=512)
+        # A full copy of this table is as large as all shots, so it is compacted a bucket at a time.
+        self.shots = store.bucketed_table("live_shot_versions", SHOT_KEY, bucket_by=["game_id"], sort_by=SHOT_KEY)
         self.totals = store.keyed_table("live_corrected_totals", _PLAYER_SEASON, keep="threes > 0")
 
     def apply(self, records: DataFrame, batch: int) -> None:

@@ -20,8 +20,13 @@ log = logging.getLogger(__name__)
 
 LAYOUTS = {
     "teams": {},
-    # A season is a folder, and sorted files let a scan for one team or player skip the others' pages.
-    "shots_loc": {"partition_by": BY_VERDICT_AND_SEASON, "sort_by": ("team_id", "player_id")},
+    # A season is a folder, and sorted files let a scan for one team skip the others' pages. Every team's player
+    # ids span the whole range, so it takes Bloom filters to skip the row groups without one player.
+    "shots_loc": {
+        "partition_by": BY_VERDICT_AND_SEASON,
+        "sort_by": ("team_id", "player_id"),
+        "bloom_by": ("player_id",),
+    },
     "summary": {},
     "players": {},
     "hustle": {},

@@ -5,6 +5,7 @@ import importlib.util
 import io
 import lzma
 import math
+import os
 import tarfile
 import uuid
 from collections import Counter
@@ -183,6 +184,24 @@ def stopping_at(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill some files with zeros for a while, keeping their size and time, so that whatever opens one fails."""
+    saved = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+    assert saved
+
+    def rewrite(is_blank: bool) -> None:
+        for file, (content, changed_at) in saved.items():
+            file.write_bytes(bytes(len(content)) if is_blank else content)
+            os.utime(file, ns=(changed_at, changed_at))
+
+    rewrite(True)
+    try:
+        yield
+    finally:
+        rewrite(False)
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that Spark settled on while computing the result."""
     result.toArrow()

@@ -85,6 +85,22 @@ def test_selections_reach_the_scan_of_the_stored_shots(spark, lakes, tmp_path):
     assert "EqualTo(player_id,1)" in final_plan(cross_filter(tables, Selection("player", 1)).shots)
 
 
+def test_bloom_filters_skip_the_row_groups_without_a_player(spark, tmp_path, settings):
+    # As on large data, a file has many row groups, and each has more players than its dictionary takes.
+    settings({"parquet.block.size": "16384", "parquet.dictionary.page.size": "512"})
+    shots = [shot(player_id=player, team_id=player % 200) for player in range(40_000)]
+    stored = build.build_shot_locations(spark, write_lake(tmp_path, shot_detail=shots), tmp_path / "out")
+
+    def rows_scanned() -> int:
+        one = stored.where("player_id = 20123")
+        assert len(one.collect()) == 1
+        return one._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    with_filters = rows_scanned()
+    settings({"parquet.filter.bloom.enabled": "false"})
+    assert 0 < with_filters <= 4000 and rows_scanned() == 40_000
+
+
 def test_one_slice_is_read_from_one_folder(spark, lakes, tmp_path):
     publish.export_selection_shots(spark, lakes["awkward"], tmp_path)
     one = publish.read_selection_shots(Store(spark, tmp_path), Selection("player", 100))
