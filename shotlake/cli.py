@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--out", required=True, help="folder for the tables")
     build.add_argument("--seasons", type=_seasons, default=ANALYSED_SEASONS, metavar="FIRST[:LAST]")
     build.add_argument("--refresh", action="store_true", help="rebuild tables that are complete")
-    build.add_argument("--split-files", action="store_true", help="split large files; no field may hold a line break")
+    build.add_argument("--split-files", action="store_true", help="split at any line break; no field holds one")
 
     find = command("search", _search, "find the teams, players and seasons whose name contains a text")
     find.add_argument("text")

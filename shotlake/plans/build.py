@@ -125,7 +125,7 @@ def build_from_files(
 
     The folder holds ``players.csv`` and ``teams.csv``, and anywhere below it ``shotdetail_{year}.csv``
     for every season and feed replies named like ``player_2014-15.json`` and ``team_2014-15.json``.
-    Season files that are known to have no ``quoted_line_breaks`` are split over many tasks.
+    A large season file is read by many tasks, and only once if it is known to have no ``quoted_line_breaks``.
     """
     warehouse = Warehouse(Store(spark, out_dir))
     warehouse.build(

@@ -1,7 +1,8 @@
 """Opening and storing season archives on the executors.
 
 An archive ``{name}.tar.xz`` holds its data in the member ``{name}.csv``. Spark has no reader for
-that container, so this one step runs in Python; the CSV inside is parsed by Spark afterwards.
+that container, so this one step runs in Python; the CSV inside is parsed by Spark afterwards. A row brings its
+archive as a ``payload``, or names a file by its ``path``, which is then streamed and may have any size.
 """
 
 import hashlib
@@ -11,17 +12,18 @@ import re
 import tarfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import nullcontext
 from functools import partial
 from typing import BinaryIO, TypeVar
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileInfo, FileSystem
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotlake.functions.text import CSV_RECORD
-from shotlake.session import ship_with_tasks
-from shotlake.sources.filesystem import Folder, arrow_location
+from shotlake.session import checkpoint, ship_with_tasks
+from shotlake.sources.filesystem import Folder, arrow_location, open_file
 
 ship_with_tasks(__name__)
 
@@ -31,6 +33,8 @@ EXTRACTED, STORED, NOT_FOUND, CORRUPT, NO_MEMBER = "extracted", "stored", "not_f
 # Subfolders for unpacked members, for unopened archives and for files still being written.
 CSV_FOLDER, ARCHIVE_FOLDER, STAGING_FOLDER = "csv", "archives", "_staging"
 
+ARCHIVE_KEY, CONTENT = ("source_id", "name"), "content_sha256"
+
 CHUNK_BYTES = 1 << 20
 BUFFERED_MEMBER_BYTES = 64 << 20
 _BATCH_BYTES = 16 << 20
@@ -46,8 +50,15 @@ _WHOLE_RECORDS = re.compile(rf"(?:[\r\n]|{CSV_RECORD}[\r\n])*".encode())
 
 _CHUNK_COLUMNS = pa.schema({"problem": pa.string(), "chunk_no": pa.int32(), "body": pa.binary()})
 _FILE_COLUMNS = pa.schema(
-    {"status": pa.string(), "file_name": pa.string(), "file_bytes": pa.int64(), "file_sha256": pa.string()}
+    {
+        "status": pa.string(),
+        "file_name": pa.string(),
+        "file_bytes": pa.int64(),
+        "file_sha256": pa.string(),
+        "file_stamp": pa.string(),
+    }
 )
+_CONSUMED = ("found", "payload", "path")
 
 
 class UnreadableArchive(Exception):
@@ -71,18 +82,12 @@ def with_payloads(selected: DataFrame, served: DataFrame) -> DataFrame:
     dealt to several lanes, each of which gets one copy. Both broadcast tables have a fixed greatest size.
     """
     partitions = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    selected = checkpoint(selected)
     urls = selected.groupBy("url").count()
     hot = urls.where(F.col("count") > _SOURCES_PER_TASK).orderBy(F.desc("count"), "url").limit(_MAX_HOT_URLS)
     lanes = F.least(F.ceil(F.coalesce("count", F.lit(1)) / _SOURCES_PER_TASK), F.lit(partitions))
-
-    # A Bloom filter with one hash function, held as a table of at most a million 64-bit cells.
-    cell = F.expr(f"pmod(xxhash64(url), {_FILTER_BITS}) div 64").alias("cell")
-    bit = F.expr("shiftleft(1L, int(xxhash64(url) & 63))")
-    wanted = selected.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
     payloads = (
-        served.select("url", "payload", cell)
-        .join(F.broadcast(wanted), "cell")
-        .where(F.col("bits").bitwiseAND(bit) != 0)
+        _maybe_listed(served, selected)
         .join(F.broadcast(hot), "url", "left")
         .select("url", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), F.lit(True).alias("found"), "payload")
     )
@@ -93,8 +98,27 @@ def with_payloads(selected: DataFrame, served: DataFrame) -> DataFrame:
     return asked.hint("shuffle_hash").join(payloads, ["url", "lane"], "left").drop("lane")
 
 
+def content_hash() -> Column:
+    """The SHA-256 of a ``payload``. It is empty for a null payload, and null if the url was not ``found``."""
+    return F.coalesce(F.sha2("payload", 256), F.when(F.col("found"), ""))
+
+
+def with_content_hashes(selected: DataFrame, served: DataFrame) -> DataFrame:
+    """Add each selected archive's :func:`content_hash`. Payloads are hashed where they lie, and none is moved."""
+    selected = checkpoint(selected)
+    found = _maybe_listed(served, selected).withColumn("found", F.lit(True))
+    hashed = selected.join(found.select("url", content_hash().alias(CONTENT)), "url", "left")
+    return hashed.select(*selected.columns, CONTENT)
+
+
+def same_content(earlier: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``earlier`` rows whose archive is still ``listed`` with the same content hash, or still without one."""
+    now = listed.select(F.struct(*ARCHIVE_KEY, CONTENT).alias("listed_as"))
+    return earlier.join(now, F.struct(*ARCHIVE_KEY, CONTENT) == F.col("listed_as"), "left_semi")
+
+
 def csv_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Replace each ``payload`` by the CSV in it, cut into rows of about ``chunk_bytes``.
+    """Replace each ``payload`` or ``path`` by the CSV in its archive, cut into rows of about ``chunk_bytes``.
 
     Every chunk's ``body`` holds the header and whole records, so a member of any size is parsed in
     bounded memory. An unreadable archive gives one row with a ``problem`` and no body.
@@ -112,21 +136,29 @@ def store_files(archives: DataFrame, folder: str, unpack: bool) -> DataFrame:
     retried tasks and reruns leave the same files.
     """
     uri = Folder(archives.sparkSession, folder).uri()
-    schema = f"{_passed_on(archives)}, status string, file_name string, file_bytes bigint, file_sha256 string"
-    return archives.mapInArrow(partial(_store_batches, uri=uri, unpack=unpack), schema)
+    outcome = "status string, file_name string, file_bytes bigint, file_sha256 string, file_stamp string"
+    return archives.mapInArrow(partial(_store_batches, uri=uri, unpack=unpack), f"{_passed_on(archives)}, {outcome}")
+
+
+def still_stored(outcomes: DataFrame, folder: str) -> DataFrame:
+    """The outcomes of :func:`store_files` whose file, if they have one, has not been removed or rewritten since."""
+    return outcomes.mapInArrow(partial(_intact_batches, Folder(outcomes.sparkSession, folder).uri()), outcomes.schema)
 
 
 def read_member(archive: dict, consume: Callable[[tarfile.TarFile, tarfile.TarInfo], T]) -> T:
-    """Hand the member ``{name}.csv`` to ``consume`` and check the whole payload, in one pass.
+    """Hand the member ``{name}.csv`` to ``consume`` and check the whole ``payload`` or open ``file``, in one pass.
 
     The result counts only if no :class:`UnreadableArchive` is raised. Of members of one name the last counts.
     """
     if not archive["found"]:
         raise UnreadableArchive(NOT_FOUND)
-    stream, results = _XzStream(io.BytesIO(archive["payload"] or b""), format=lzma.FORMAT_XZ), []
+    packed = archive["file"] if "file" in archive else io.BytesIO(archive["payload"] or b"")
+    stream, results = _XzStream(packed, format=lzma.FORMAT_XZ), []
     try:
         tar = tarfile.open(fileobj=stream, mode="r:")
-        for member in tar:
+        while member := tar.next():
+            # The reader would otherwise remember every member that it has passed.
+            tar.members.clear()
             if member.isfile() and member.name == f"{archive['name']}.csv":
                 results = [consume(tar, member)]
         # Listing stops quietly at a cut, and the checksum is only tested at the end of the stream.
@@ -167,26 +199,35 @@ def split_csv(text: BinaryIO, chunk_bytes: int) -> Iterator[bytes]:
     yield header + pending
 
 
+def _maybe_listed(served: DataFrame, selected: DataFrame) -> DataFrame:
+    """Screen the payloads with a Bloom filter of one hash function, held as at most a million 64-bit cells."""
+    cell = F.expr(f"pmod(xxhash64(url), {_FILTER_BITS}) div 64").alias("cell")
+    bit = F.expr("shiftleft(1L, int(xxhash64(url) & 63))")
+    wanted = F.broadcast(selected.groupBy(cell).agg(F.bit_or(bit).alias("bits")))
+    return served.select("url", "payload", cell).join(wanted, "cell").where(F.col("bits").bitwiseAND(bit) != 0)
+
+
 def _passed_on(files: DataFrame) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in files.drop("found", "payload").dtypes)
+    return ", ".join(f"{name} {data_type}" for name, data_type in files.drop(*_CONSUMED).dtypes)
 
 
 def _answer(batch: pa.RecordBatch, results: list[dict], columns: pa.Schema) -> pa.RecordBatch:
     """Put each result beside the columns of the input ``row`` that it came from."""
     rows = pa.array([result["row"] for result in results], pa.int64())
-    kept = batch.drop_columns(["found", "payload"]).take(rows)
+    kept = batch.select([name for name in batch.column_names if name not in _CONSUMED]).take(rows)
     added = pa.RecordBatch.from_pylist(results, columns)
     return pa.RecordBatch.from_arrays(kept.columns + added.columns, kept.schema.names + columns.names)
 
 
-def _chunks_of(file: dict, chunk_bytes: int) -> Iterator[dict]:
-    try:
-        text = open_member(file)
-    except UnreadableArchive as problem:
-        yield {"problem": str(problem)}
-    else:
-        for chunk_no, body in enumerate(split_csv(text, chunk_bytes)):
-            yield {"chunk_no": chunk_no, "body": body}
+def _chunks_of(archive: dict, chunk_bytes: int) -> Iterator[dict]:
+    with io.BufferedReader(open_file(archive["path"]), CHUNK_BYTES) if "path" in archive else nullcontext() as file:
+        try:
+            text = open_member(archive if file is None else {**archive, "file": file})
+        except UnreadableArchive as problem:
+            yield {"problem": str(problem)}
+        else:
+            for chunk_no, body in enumerate(split_csv(text, chunk_bytes)):
+                yield {"chunk_no": chunk_no, "body": body}
 
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -221,17 +262,38 @@ def _store_file(archive: dict, files: FileSystem, root: str, unpack: bool) -> di
             if drafted:
                 files.delete_file(draft)
             return {"status": str(problem)}
-        status, subfolder, file_name = EXTRACTED, CSV_FOLDER, f"{archive['name']}.csv"
+        status, file_name = EXTRACTED, f"{archive['name']}.csv"
     elif archive["payload"] is None:
         return {"status": NOT_FOUND}
     else:
         write_draft(io.BytesIO(archive["payload"]))
-        status, subfolder, file_name = STORED, ARCHIVE_FOLDER, f"{archive['name']}.tar.xz"
+        status, file_name = STORED, f"{archive['name']}.tar.xz"
+
+    outcome = {"status": status, "file_name": file_name, **drafted}
+    path = _stored_path(root, archive | outcome)
+    files.create_dir(path.rpartition("/")[0])
+    files.move(draft, path)
+    return {**outcome, "file_stamp": _stamp(files.get_file_info(path))}
+
+
+def _stored_path(root: str, outcome: dict) -> str:
+    subfolder = CSV_FOLDER if outcome["status"] == EXTRACTED else ARCHIVE_FOLDER
+    return f"{root}/{subfolder}/source_id={outcome['source_id']}/{outcome['file_name']}"
 
-    source_folder = f"{root}/{subfolder}/source_id={archive['source_id']}"
-    files.create_dir(source_folder)
-    files.move(draft, f"{source_folder}/{file_name}")
-    return {"status": status, "file_name": file_name, **drafted}
+
+def _stamp(file: FileInfo) -> str:
+    return f"{file.size}@{file.mtime_ns}"
+
+
+def _intact_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = arrow_location(uri)
+
+    def is_intact(outcome: dict) -> bool:
+        stamp = outcome["file_stamp"]
+        return stamp is None or stamp == _stamp(files.get_file_info(_stored_path(root, outcome)))
+
+    for batch in batches:
+        yield batch.filter(list(map(is_intact, batch.to_pylist())))
 
 
 def _store_batches(batches: Iterator[pa.RecordBatch], uri: str, unpack: bool) -> Iterator[pa.RecordBatch]:

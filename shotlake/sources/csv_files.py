@@ -1,15 +1,20 @@
-"""Loose shot CSV files of any size and with drifting layouts, read by Spark's CSV reader.
+"""Loose shot CSV files of any size and with drifting layouts, parsed by Spark's CSV reader.
 
-That reader binds columns by position, so the files are grouped by their header and each layout gets a scan.
+That reader binds columns by position, so the files are grouped by their header and each layout gets a scan. It
+cannot split a file whose fields may hold line breaks, so a large one is first cut into records by
+:mod:`~shotlake.sources.csv_splits`.
 """
 
+import codecs
 import csv
-import io
 import json
+import math
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,40 +25,78 @@ from shotlake.operators.screening import is_accepted, screen
 from shotlake.operators.shots import missing_numbers
 from shotlake.session import ship_with_tasks
 from shotlake.sources.csv_bodies import NEEDED_SHOT_COLUMNS, SHOT_CSV_SCHEMA, typed_field
+from shotlake.sources.csv_splits import SPLIT_BYTES, find_quotes, plan_splits, read_records, record_ends
 from shotlake.sources.filesystem import inspect_files, literal_path
 
 ship_with_tasks(__name__)
 
+MAX_HEADER_BYTES = 16 << 10
+
 # Lines end at a line feed. Left to guess, the reader would run records together in a file that mixes endings.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_FIELDS = {"escape": '"'}
+_DIALECT = {**_FIELDS, "header": True, "lineSep": "\n"}
+
+
+class _Head(NamedTuple):
+    """What the beginning of a file tells. With a ``problem`` it has no records to read."""
 
+    problem: str | None
+    header: Sequence[str] = ()
+    follows_empty_lines: bool = False
+    first_record: int = 0
+    size: int = 0
 
-def read_shot_files(spark: SparkSession, uris: Sequence[str], quoted_line_breaks: bool = True) -> DataFrame:
+
+def read_shot_files(
+    spark: SparkSession, uris: Sequence[str], quoted_line_breaks: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """The screened records of shot files, each with its file's ``url``, typed as ``shot_records`` types them.
 
-    A file without a record leaves one quarantined row. A file is read as a stream by one task, unless the
-    caller declares that there are no ``quoted_line_breaks``: then it is split over many.
+    A file without a record, or whose header cannot be read, leaves one quarantined row. A file of more than
+    ``split_bytes`` is read by several tasks, after a first pass that finds where its records start. Declaring that
+    there are no ``quoted_line_breaks`` saves that pass.
     """
-    schema, layouts, unusable = StructType.fromDDL(SHOT_CSV_SCHEMA), defaultdict(list), []
-    for uri, finding in inspect_files(spark, uris, _first_lines).items():
-        header, has_records = json.loads(finding)
-        if has_records:
-            layouts[tuple(header)].append(literal_path(unquote(uri)))
+    schema, unusable = StructType.fromDDL(SHOT_CSV_SCHEMA), []
+    scanned, split = defaultdict(list), defaultdict(list)
+    # A scan names a file without the slashes of an empty authority, and all rows should name it alike.
+    uris = [uri.replace(":///", ":/", 1) for uri in uris]
+    for uri, finding in inspect_files(spark, uris, lambda file: json.dumps(_read_head(file))).items():
+        head = _Head(*json.loads(finding))
+        if head.problem:
+            unusable.append({"url": uri, "reason": head.problem})
+        elif head.follows_empty_lines or (quoted_line_breaks and head.size > split_bytes):
+            split[tuple(head.header)].append({"url": uri, "first_record": head.first_record, "size": head.size})
         else:
-            unusable.append({"url": uri, "reason": _header_problem(header) or "no records"})
-    scans = [_scan(spark, paths, header, schema.names, quoted_line_breaks) for header, paths in layouts.items()]
+            scanned[tuple(head.header)].append(literal_path(unquote(uri)))
     columns = ", ".join(f"{name} string" for name in ["url", *schema.names, "raw_record", "reason"])
+    parts = [literal_table(spark, unusable, columns)]
+    parts += (_named(_scan(spark, paths, header, quoted_line_breaks), header) for header, paths in scanned.items())
+    parts += (_named(_scan_splits(spark, files, header, split_bytes), header) for header, files in split.items())
     typed = {field.name: typed_field(F.col(field.name), field.dataType, truncate=True) for field in schema}
-    records = stack([literal_table(spark, unusable, columns), *scans]).withColumns(typed)
-    screened = screen(records, F.coalesce("reason", missing_numbers()))
+    screened = screen(stack(parts).withColumns(typed), F.coalesce("reason", missing_numbers()))
     return screened.withColumn("raw_record", F.when(~is_accepted(), F.col("raw_record")))
 
 
-def _first_lines(file: pa.NativeFile) -> str:
-    """The file's header and whether anything follows it, as JSON."""
-    lines = io.TextIOWrapper(file, "utf-8-sig", errors="replace", newline="")
-    header = next(filter(None, csv.reader(lines)), [])
-    return json.dumps([header, any(line.strip("\r\n") for line in lines)])
+def _read_head(file: pa.NativeFile) -> _Head:
+    content = file.read(MAX_HEADER_BYTES)
+    unmarked = content.removeprefix(codecs.BOM_UTF8)
+    text = unmarked.lstrip(b"\r\n")
+    data = np.frombuffer(text, np.uint8)
+    quotes = find_quotes(data)
+    ends = record_ends(data, quotes)
+    if not len(ends) and quotes.inside(len(data)):
+        return _Head("header has an unclosed quote")
+    if not len(ends) and len(content) < file.size():
+        return _Head(f"header exceeds {MAX_HEADER_BYTES} bytes")
+    length = int(ends[0]) if len(ends) else len(text)
+    try:
+        header = next(csv.reader([text[:length].decode(errors="replace")]))
+    except csv.Error:
+        return _Head("header has a stray carriage return")
+    first_record = file.seek(len(content) - len(text) + length)
+    if not any(block.strip(b"\r\n") for block in iter(lambda: file.read(MAX_HEADER_BYTES), b"")):
+        return _Head(_header_problem(header) or "no records")
+    return _Head(None, header, len(text) < len(unmarked), first_record, file.size())
 
 
 def _header_problem(header: Sequence[str]) -> str | None:
@@ -61,14 +104,33 @@ def _header_problem(header: Sequence[str]) -> str | None:
     return (f"header lacks {missing}" if header else "empty file") if missing else None
 
 
-def _scan(spark: SparkSession, paths: list[str], header: Sequence[str], names: list[str], whole: bool) -> DataFrame:
-    """The named columns of files with one header, as text. Where the header lacks one it is left out."""
-    fields = [f"field_{at}" for at in range(len(header))]
-    lines = spark.read.options(**_DIALECT).csv(paths, ", ".join(f"{name} string" for name in fields), multiLine=whole)
+def _by_position(header: Sequence[str]) -> str:
+    return ", ".join(f"field_{at} string" for at in range(len(header)))
+
+
+def _scan(spark: SparkSession, paths: list[str], header: Sequence[str], whole: bool) -> DataFrame:
+    """The ``url``, no ``problem``, and the fields of each record in files with one header."""
+    lines = spark.read.options(**_DIALECT).csv(paths, _by_position(header), multiLine=whole)
+    filled = lines.where(r"field_0 IS DISTINCT FROM '\r'")
+    return filled.selectExpr("_metadata.file_path AS url", "string(NULL) AS problem", "*")
+
+
+def _scan_splits(spark: SparkSession, files: list[dict], header: Sequence[str], split_bytes: int) -> DataFrame:
+    """What :func:`_scan` gives, from a task per split. Splits smaller than usual share the cluster's cores."""
+    splits, usual = (sum(math.ceil(file["size"] / size) for file in files) for size in (split_bytes, SPLIT_BYTES))
+    tasks = min(splits, max(usual, spark.sparkContext.defaultParallelism))
+    records = read_records(plan_splits(spark.createDataFrame(pa.Table.from_pylist(files)), tasks, split_bytes), tasks)
+    parsed = records.withColumn("fields", F.from_csv("record", _by_position(header), _FIELDS))
+    return parsed.select("url", "problem", "fields.*")
+
+
+def _named(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The columns of a shot as text, and any ``reason`` to reject it unseen. One that the header lacks is left out."""
+    fields, names = records.drop("url", "problem").columns, StructType.fromDDL(SHOT_CSV_SCHEMA).names
     texts = {name: fields[header.index(name.upper())] for name in names if name.upper() in header}
     texts["raw_record"] = f"array_join(array({', '.join(fields)}), ',', '')"
-    return lines.where(r"field_0 IS DISTINCT FROM '\r'").select(
-        F.col("_metadata.file_path").alias("url"),
+    return records.select(
+        "url",
         *(F.expr(rf"trim(TRAILING '\r' FROM {text}) AS {name}") for name, text in texts.items()),
-        F.lit(_header_problem(header)).cast("string").alias("reason"),
+        F.coalesce(F.lit(_header_problem(header)), "problem").alias("reason"),
     )

@@ -25,6 +25,21 @@ def arrow_location(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", uri), safe="%/:@="))
 
 
+def reachable_by_arrow(uri: str) -> bool:
+    """Whether PyArrow has a file system for this URI. If not, only Spark's readers can open it."""
+    try:
+        arrow_location(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file for reading at any place, also inside a task."""
+    files, path = arrow_location(uri)
+    return files.open_input_file(path)
+
+
 def inspect_files(spark: SparkSession, uris: Sequence[str], look: Callable[[pa.NativeFile], str]) -> dict[str, str]:
     """A short text about each file, from a function that reads a little of it.
 
@@ -34,8 +49,8 @@ def inspect_files(spark: SparkSession, uris: Sequence[str], look: Callable[[pa.N
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             findings = []
-            for files, path in map(arrow_location, batch["uri"].to_pylist()):
-                with files.open_input_file(path) as file:
+            for uri in batch["uri"].to_pylist():
+                with open_file(uri) as file:
                     findings.append(look(file))
             yield batch.append_column("finding", pa.array(findings, pa.string()))
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 from urllib.parse import unquote
 
@@ -10,10 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shotlake.session import ship_with_tasks
-from shotlake.sources.filesystem import Folder, arrow_location, inspect_files, literal_path
+from shotlake.sources.filesystem import Folder, arrow_location, inspect_files, literal_path, reachable_by_arrow
 
 ship_with_tasks(__name__)
 
@@ -70,6 +71,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_input_path(data_dir, name))
 
 
+def input_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``url``, ``size`` and time ``changed_at`` of each file of an input table. No file is opened."""
+    listing = spark.read.load(_input_path(data_dir, name), "binaryFile").select("_metadata.*")
+    return listing.selectExpr("file_path AS url", "file_size AS size", "file_modification_time AS changed_at")
+
+
+def read_input_files(spark: SparkSession, data_dir: str, name: str, uris: Sequence[str]) -> DataFrame:
+    """Validate and scan some of the :func:`input_files` of a table. The others are not opened."""
+    _validate_files(spark, data_dir, name, sorted(uris))
+    return read_input(spark, data_dir, name).where(F.col("_metadata.file_path").isin(list(uris)))
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -83,11 +96,14 @@ def validate_input(spark: SparkSession, data_dir: str, name: str) -> None:
     A scan alone would read an absent column as null and so silently discard that file's rows. Only the
     files' footers are read.
     """
-    uris = sorted(read_input(spark, data_dir, name).inputFiles())
+    _validate_files(spark, data_dir, name, sorted(read_input(spark, data_dir, name).inputFiles()))
+
+
+def _validate_files(spark: SparkSession, data_dir: str, name: str, uris: Sequence[str]) -> None:
     declared = dict(column.split() for column in SCHEMAS[name].split(","))
     # A column that the table is partitioned by is in the names of its folders instead.
     declared = {column: kind for column, kind in declared.items() if any(f"/{column}=" not in uri for uri in uris)}
-    if _reachable_by_arrow(Folder(spark, str(data_dir)).uri()):
+    if reachable_by_arrow(Folder(spark, str(data_dir)).uri()):
         problems = inspect_files(spark, uris, partial(_footer_problems, declared))
     else:
         problems = {uri: _problems(declared, spark.read.parquet(literal_path(unquote(uri))).dtypes) for uri in uris}
@@ -101,7 +117,7 @@ def inputs_digest(spark: SparkSession, data_dir: str, names: Iterable[str]) -> s
     On a file system that PyArrow cannot list it changes every time.
     """
     uri = Folder(spark, str(data_dir)).uri()
-    if not _reachable_by_arrow(uri):
+    if not reachable_by_arrow(uri):
         return uuid.uuid4().hex
     files, root = arrow_location(uri)
     digest = hashlib.sha256()
@@ -111,14 +127,6 @@ def inputs_digest(spark: SparkSession, data_dir: str, names: Iterable[str]) -> s
     return digest.hexdigest()
 
 
-def _reachable_by_arrow(uri: str) -> bool:
-    try:
-        arrow_location(uri)
-    except (pa.ArrowException, OSError):
-        return False
-    return True
-
-
 def _footer_problems(declared: dict[str, str], file: pa.NativeFile) -> str:
     try:
         fields = [field for field in pq.read_schema(file) if field.name.lower() in declared]

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET, season_of_file
+from shotlake.session import spread
 from shotlake.sources.archives import csv_chunks
 from shotlake.sources.csv_files import read_shot_files
-from shotlake.sources.filesystem import literal_path
+from shotlake.sources.csv_splits import SPLIT_BYTES
+from shotlake.sources.filesystem import Folder, literal_path, reachable_by_arrow
 from shotlake.sources.formats import csv_columns, read_table
 from shotlake.sources.manifest import ArchiveRequest
 
@@ -26,8 +28,13 @@ def read_manifests(spark: SparkSession, folder: str, file_name: str = "manifest.
 
 
 def read_archives(spark: SparkSession, folder: str, request: ArchiveRequest) -> DataFrame:
-    """The CSV in the requested ``{name}.tar.xz`` files, as ``csv_chunks`` gives it."""
-    return csv_chunks(_requested_files(spark, folder, request, ".tar.xz"))
+    """The CSV in the requested ``{name}.tar.xz`` files, as ``csv_chunks`` gives it.
+
+    A task streams each file, so its memory does not grow with the archive, and the chunks of a few large ones are
+    dealt to all cores. Only on a file system that PyArrow cannot reach does Spark read a file whole, up to 2 GB.
+    """
+    unused = "payload" if reachable_by_arrow(Folder(spark, str(folder)).uri()) else "path"
+    return spread(csv_chunks(_requested_files(spark, folder, request, ".tar.xz").drop(unused)), "url", "chunk_no")
 
 
 def read_season_files(
@@ -36,6 +43,7 @@ def read_season_files(
     seasons: Sequence[int] = ANALYSED_SEASONS,
     require_all: bool = True,
     quoted_line_breaks: bool = True,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The screened records of the ``shotdetail_{year}.csv`` files, as ``read_shot_files`` gives them.
 
@@ -47,7 +55,7 @@ def read_season_files(
     if require_all and (missing := set(seasons) - {names[uri.rpartition("/")[2]] for uri in uris}):
         raise FileNotFoundError(f"{folder} has no file for the seasons {sorted(missing)}.")
     origin = {"source_id": _source_of("url"), "season": season_of_file(F.substring_index("url", "/", -1))}
-    return read_shot_files(spark, uris, quoted_line_breaks).withColumns(origin)
+    return read_shot_files(spark, uris, quoted_line_breaks, split_bytes).withColumns(origin)
 
 
 def read_hustle_replies(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +101,7 @@ def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
         F.col("path").alias("url"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), local_time).alias("fetched_at"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("content").alias("payload"),
     )
 
@@ -104,5 +113,6 @@ def _requested_files(spark: SparkSession, folder: str, request: ArchiveRequest,
         _files(spark, folder, f"{{{names}}}{suffix}")
         .withColumn("name", F.substring_index("file_name", suffix, 1))
         .join(request.table(spark), "name")
-        .select("source_id", "name", "dataset", "season", "playoffs", "url", F.lit(True).alias("found"), "payload")
+        .withColumn("found", F.lit(True))
+        .select("source_id", "name", "dataset", "season", "playoffs", "url", "found", "path", "payload")
     )

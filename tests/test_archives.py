@@ -3,6 +3,7 @@
 import io
 import lzma
 import random
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -52,6 +53,20 @@ def test_member_too_large_to_hold_is_streamed(monkeypatch):
     assert outcome(ARCHIVE) == MEMBER and outcome(ARCHIVE[:-1]) == CORRUPT
 
 
+def test_memory_does_not_grow_with_an_archive_file(tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "BUFFERED_MEMBER_BYTES", 1 << 16)
+    peaks = []
+    for lines in 40_000, 160_000:
+        member = b"A\n" + random.Random(0).randbytes(32 * lines).hex("\n", 32).encode()
+        (path := tmp_path / f"{lines}.tar.xz").write_bytes(lzma.compress(tar_of({"a.csv": member}), preset=0))
+        tracemalloc.start()
+        chunks = archives._chunks_of({"name": "a", "found": True, "path": path.as_uri()}, 1 << 16)
+        assert sum(len(chunk["body"]) - 2 for chunk in chunks) == len(member) - 2
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.1 * peaks[0] and peaks[1] < path.stat().st_size
+
+
 @pytest.mark.parametrize("size", [100_000, 2**17 - 512, 2**17])
 def test_unpacking_to_a_file_reads_the_payload_once(tmp_path, monkeypatch, size):
     member, bytes_read = random.Random(0).randbytes(size), []

@@ -34,6 +34,17 @@ def test_mirrored_and_unpacked_files_hold_the_archives_shots(spark, lakes, tmp_p
         assert_same_rows(shots, plain.archived_shots(lakes["awkward"]))
 
 
+def test_an_archive_file_is_streamed_past_sparks_size_limit_and_parsed_by_many_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.sources.binaryFile.maxLength": "10"})
+    member = shot_csv(*(f"1,{event},0,0,1,1,1,100,{'a' * 1000}" for event in range(5000)))
+    (folder := tmp_path / "in [é] 5%").mkdir()
+    (folder / "shotdetail_2014.tar.xz").write_bytes(archive_of({"shotdetail_2014.csv": member}))
+    (folder / "shotdetail_2015.tar.xz").write_bytes(archive_of({"shotdetail_2015.csv": member})[:-5])
+    records = shot_records(landing.read_archives(spark, folder, ingest.SHOT_ARCHIVES))
+    assert_same_rows(records.groupBy("season", "reason").count(), [(2014, None, 5000), (2015, "corrupt", 1)])
+    assert accepted(records).selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_missing_season_file_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=r"\[2016\]"):
         landing.read_season_files(spark, small_league.as_files(tmp_path), [2014, 2015, 2016])
