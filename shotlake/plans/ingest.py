@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shotlake.archived import ArchivedShots, archive_origin
 from shotlake.functions.common import stack
 from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET
 from shotlake.lake import CheckedLake, Lake
@@ -16,8 +17,9 @@ from shotlake.operators import phases
 from shotlake.operators.quality import row_counts
 from shotlake.operators.screening import VERDICT, accepted, quarantined
 from shotlake.operators.shots import LOCATION_COLUMNS
-from shotlake.session import cached, run_together, spread
+from shotlake.session import cached, checkpoint, run_together, spread
 from shotlake.sources import archives, csv_bodies, deliveries, manifest
+from shotlake.sources.archives import ARCHIVE_KEY, CONTENT
 from shotlake.sources.hustle_replies import reply_counts
 from shotlake.sources.manifest import DATASETS, ArchiveRequest
 from shotlake.sources.store import Store
@@ -62,14 +64,24 @@ def archived_shots(lake: Lake, request: ArchiveRequest = SHOT_ARCHIVES) -> DataF
 def fetch_archives(lake: Lake, store: Store, request: ArchiveRequest, unpack: bool) -> DataFrame:
     """Put the requested archives, or the CSV files in them, into one folder per source in the store.
 
-    What became of each archive is returned and kept as a report, as are the malformed manifest lines.
+    What became of each archive is returned and kept as a report, as are the malformed manifest lines. An archive is
+    left alone if it has the content hash of the last report and its file has not been touched since.
     """
     outcomes = store.report("unpacked_archives" if unpack else "mirrored_archives")
-    stored = archives.store_files(requested_archives(lake, request), store.folder, unpack)
-    malformed = manifest.malformed_lines(lake.table("manifest_lines"))
-    run_together(
-        lake.spark, lambda: outcomes.write(stored), lambda: store.report("malformed_manifest_lines").write(malformed)
-    )
+    lines, served = lake.table("manifest_lines"), lake.table("season_archives")
+
+    def fetch() -> None:
+        listed, kept = manifest.select_archives(lines, request), []
+        if outcomes.exists():
+            listed = checkpoint(archives.with_content_hashes(listed, served))
+            unchanged = checkpoint(archives.still_stored(archives.same_content(outcomes.read(), listed), store.folder))
+            kept.append(unchanged.drop("url").join(listed.select(*ARCHIVE_KEY, "url"), list(ARCHIVE_KEY)))
+            listed = listed.join(unchanged, list(ARCHIVE_KEY), "left_anti")
+        payloads = archives.with_payloads(listed, served).withColumn(CONTENT, archives.content_hash())
+        outcomes.write(stack([archives.store_files(payloads, store.folder, unpack), *kept]))
+
+    malformed = store.report("malformed_manifest_lines")
+    run_together(lake.spark, fetch, lambda: malformed.write(manifest.malformed_lines(lines)))
     return outcomes.read().select("source_id", "name", "url", "status", "file_name", "file_bytes", "file_sha256")
 
 
@@ -95,11 +107,23 @@ def mirror_season_archives(
 def archives_to_shot_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, request: ArchiveRequest = SHOT_ARCHIVES
 ) -> DataFrame:
-    """Go from manifests and compressed archives to one typed table of shots, quarantining the rest."""
-    table = Store(spark, out_dir).table("archived_shots", partition_by=[VERDICT], sort_by=["season"])
-    lake = CheckedLake(spark, data_dir)
-    records = table.follow(_archive_origin(lake, request), lambda: archived_shots(lake, request))
-    return accepted(records).select("source_id", *LOCATION_COLUMNS)
+    """Go from manifests and compressed archives to one typed table of shots, quarantining the rest.
+
+    A later run into the same folder unpacks only the archives that are new or have changed.
+    """
+    table = ArchivedShots(Store(spark, out_dir))
+    table.sync(CheckedLake(spark, data_dir), request)
+    return table.shots()
+
+
+def sync_changed_archives(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, request: ArchiveRequest = SHOT_ARCHIVES
+) -> DataFrame:
+    """Keep the stored shots in step with the manifests, and tell which archives were added, replaced or removed.
+
+    It keeps the table of :func:`archives_to_shot_table`. An archive whose bytes are known is kept and not unpacked.
+    """
+    return ArchivedShots(Store(spark, out_dir)).sync(CheckedLake(spark, data_dir), request)
 
 
 def compare_playoff_shooting(
@@ -116,7 +140,7 @@ def compare_playoff_shooting(
     """
     lake, store = CheckedLake(spark, data_dir), Store(spark, out_dir)
     request = ArchiveRequest(SHOT_DATASET, seasons, season_type="all", league=leagues)
-    origin, tags = _archive_origin(lake, request), {"league": manifest.archive_league(), "phase": phases.phase()}
+    origin, tags = archive_origin(lake, request), {"league": manifest.archive_league(), "phase": phases.phase()}
 
     def load() -> DataFrame:
         payloads = requested_archives(lake, request).withColumns(tags).drop("dataset", "playoffs")
@@ -140,7 +164,7 @@ def archives_to_event_tables(
     """
     store, request = Store(spark, out_dir), ArchiveRequest(list(schemas), seasons, season_type="all")
     lake = CheckedLake(spark, data_dir)
-    payloads, origin = requested_archives(lake, request), f"{_archive_origin(lake, request)} {dict(schemas)}"
+    payloads, origin = requested_archives(lake, request), f"{archive_origin(lake, request)} {dict(schemas)}"
 
     def load(dataset: str) -> DataFrame:
         chunks = archives.csv_chunks(payloads.where(payloads.dataset == dataset))
@@ -185,8 +209,3 @@ def load_hustle_responses(spark: SparkSession, data_dir: str, out_dir: str | Non
     counts = accepted(store.table("reply_counts", partition_by=[VERDICT]).follow(origin, lambda: reply_counts(replies)))
     store.report("reply_rows").follow(origin, lambda: row_counts(counts, ["entity_type", "season"]))
     return counts.select("source_id", "entity_type", "x_id", "season", "contested_shots_3pt")
-
-
-def _archive_origin(lake: Lake, request: ArchiveRequest) -> str:
-    names = (archive["name"] for archive in request.archives())
-    return " ".join([lake.digest("manifest_lines", "season_archives"), *names])
