@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import record_id
-from shotlake.lake import CheckedLake
+from shotlake.lake import CheckedLake, Lake
 from shotlake.operators import charts, selections
 from shotlake.operators.charts import AXES, Charts
 from shotlake.operators.court_maps import hex_accuracy
@@ -134,10 +134,12 @@ def selection_scatter_charts(
 def republish_changed_selections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the reports in the output folder up to date, rewriting only the selections whose data changed.
 
-    Returns what became of each selection and the size of its stored report. In a new folder all are added.
+    Of the shots, only the files that have landed since the last run are read. Returns what became of each
+    selection and the size of its stored report. In a new folder all are added.
     """
+    lake = Lake(spark, data_dir).validated("hustle_player", "hustle_team", "players", "teams")
     reports = PublishedReports(Store(spark, out_dir))
-    return reports.with_sizes(reports.publish(_chart_tables(CheckedLake(spark, data_dir))))
+    return reports.with_sizes(reports.follow(lake))
 
 
 def _chart_tables(lake: CheckedLake) -> ChartTables:

@@ -1,10 +1,14 @@
 """The published report of every selection, kept current by rewriting only those that changed."""
 
+import json
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shotlake.lake import Lake
+from shotlake.landed_totals import LandedTotals
 from shotlake.operators import charts
 from shotlake.operators.changes import ADDED, KEPT, REMOVED, REWRITTEN, selection_changes
 from shotlake.operators.charts import AXES, Charts, SelectionData
@@ -23,6 +27,7 @@ class PublishedReports:
 
     def __init__(self, store: Store):
         self.spark = store.spark
+        self.totals = LandedTotals(store)
         self.catalogue = store.table("published/catalogue", sort_by=SELECTION)
         self.editions = {name: store.append_table(f"published/{name}", sort_by=SELECTION) for name in Charts._fields}
 
@@ -33,16 +38,30 @@ class PublishedReports:
         """
         new = charts.selection_data(tables, with_all=True)
         new = new._replace(cells=checkpoint(new.cells))
-        changes = checkpoint(selection_changes(self._stored_data(like=new), new))
-        if changes.where(F.col("action") != KEPT).isEmpty():
-            return changes
-        # A stopped publication may have stored charts of other data, so its number is not used again.
-        edition = max(table.next_number() for table in self.editions.values())
-        unfiltered = new.pairs.where(Selection().matches())
-        outdated = changes.where(F.col("action").isin(ADDED, REWRITTEN)).select(*SELECTION)
-        self._store(charts.charts_of(new.narrowed(outdated), unfiltered), edition)
-        self.catalogue.write(charts.with_axes(self._entries(changes, edition), unfiltered), edition)
-        return changes
+        return self._publish(self._stored_data(like=new), new, new.narrowed)
+
+    def follow(self, lake: Lake) -> DataFrame:
+        """What :meth:`publish` does with a lake's tables, reading only the files of shots that are new.
+
+        The catalogue notes which batches of the stored totals it shows. Cells are compared only for the selections
+        that other batches touch, and for those that are newly or no longer on offer.
+        """
+        self.totals.refresh(lake)
+        batches, shown = self.totals.batches(), self.catalogue.origin()
+        new = charts.selection_data(lake.chart_tables(checkpoint(self.totals.summary(batches))), with_all=True)
+        old = self._stored_data(like=new)
+        doubtful = old.offered.select(*SELECTION).union(new.offered)
+        if shown is not None:
+            came_or_went = doubtful.groupBy(*SELECTION).count().where("count = 1").drop("count")
+            doubtful = came_or_went.union(self.totals.selections_in(batches ^ set(json.loads(shown))))
+        doubtful = checkpoint(doubtful.distinct())
+
+        def data_of(wanted: DataFrame) -> SelectionData:
+            return new.narrowed(wanted)._replace(cells=self.totals.cells(batches, wanted))
+
+        cells = self.totals.cells(batches, checkpoint(join_selections(doubtful, new.offered, "left_semi")))
+        compared = old._replace(cells=old.narrowed(doubtful).cells), new._replace(cells=cells)
+        return self._publish(*compared, data_of, json.dumps(sorted(batches)))
 
     def read(self, selection: Selection | None = None) -> Charts:
         """The current charts of all selections or of one, from the editions that hold them and no others."""
@@ -62,6 +81,24 @@ class PublishedReports:
         sizes = charts.describe_charts(selections.select(*SELECTION), self.read())
         return join_selections(selections, sizes.select(*SELECTION, "points", "mapped_shots"))
 
+    def _publish(
+        self,
+        old: SelectionData,
+        new: SelectionData,
+        data_of: Callable[[DataFrame], SelectionData],
+        origin: str | None = None,
+    ) -> DataFrame:
+        changes = checkpoint(selection_changes(old, new))
+        if changes.where(F.col("action") != KEPT).isEmpty():
+            return changes
+        # A stopped publication may have stored charts of other data, so its number is not used again.
+        edition = max(table.next_number() for table in self.editions.values())
+        unfiltered = new.pairs.where(Selection().matches())
+        outdated = changes.where(F.col("action").isin(ADDED, REWRITTEN)).select(*SELECTION)
+        self._store(charts.charts_of(data_of(outdated), unfiltered), edition)
+        self.catalogue.write(charts.with_axes(self._entries(changes, edition), unfiltered), edition, origin)
+        return changes
+
     def _stored_data(self, like: SelectionData) -> SelectionData:
         if not self.catalogue.exists():
             return SelectionData(*(rows.limit(0) for rows in like))

@@ -2,17 +2,20 @@
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shotlake import Lake, Store
+from shotlake.landed_totals import LandedTotals
 from shotlake.operators.charts import AXES, Charts, every_selections_charts
-from shotlake.operators.selections import Selection
+from shotlake.operators.selections import Selection, cells_by_selection
 from shotlake.plans import publish
 from shotlake.reports import PublishedReports
 from tests import small_league
-from tests.support import assert_same_rows, files_below, land, rows_of, shot, stopping_at
+from tests.support import TWO, assert_same_rows, files_below, land, rows_of, shot, stopping_at, unreadable
 
 
 @pytest.fixture
@@ -80,6 +83,62 @@ def test_a_stop_leaves_the_old_reports_and_a_rerun_takes_newer_data(lake, report
     assert_same_charts(reports.read(), every_selections_charts(lake.chart_tables(), with_all=True))
 
 
+def shot_files(lake: Lake) -> set[Path]:
+    return set(Path(lake.data_dir, "shot_detail.parquet").iterdir())
+
+
+def test_republishing_after_a_new_file_opens_no_old_one(spark, tmp_path):
+    lake, out = Lake(spark, small_league.as_tables(tmp_path / "data [é] 5%")), tmp_path / "out"
+    publish.republish_changed_selections(spark, lake.data_dir, out)
+    with unreadable(shot_files(lake)):
+        land_a_new_season(lake)
+        assert not_kept(publish.republish_changed_selections(spark, lake.data_dir, out)) == {
+            ("all", None): ("rewritten", 1, 1, 7, 12),
+            ("team", 200): ("rewritten", 0, 1, 0, 6),
+            ("season", 2016): ("added", 1, 1, 1, 1),
+            ("player", 6): ("added", 1, 1, 1, 1),
+        }
+    reports, written = PublishedReports(Store(spark, out)), files_below(out)
+    assert_same_charts(reports.read(), every_selections_charts(lake.chart_tables(), with_all=True))
+    with unreadable(shot_files(lake)):
+        assert not not_kept(reports.follow(lake)) and files_below(out) == written
+
+
+def test_a_first_three_brings_a_players_earlier_cells_even_after_stops(lake, tmp_path):
+    reports = PublishedReports(Store(lake.spark, tmp_path / "out"))
+    land(lake.data_dir, "shot_detail", [shot(98, player_id=6, loc_y=50, shot_type=TWO)])
+    reports.follow(lake)
+    land_a_new_season(lake)
+    with stopping_at("published/catalogue"):
+        reports.follow(lake)
+    land(lake.data_dir, "shot_detail", [shot(100, loc_x=90, shot_type=TWO)])
+    with stopping_at("totals/files"):
+        reports.follow(lake)
+    assert not_kept(reports.follow(lake))["player", 6] == ("added", 1, 2)
+    assert_same_charts(reports.read(), every_selections_charts(lake.chart_tables(), with_all=True))
+
+
+def test_totals_follow_rewritten_and_removed_files_through_compaction(lake, tmp_path):
+    totals, first = LandedTotals(Store(lake.spark, tmp_path / "out"), compact_after=2), shot_files(lake)
+
+    def refresh_and_compare(untouched: set[Path], batches: set[int]) -> None:
+        with unreadable(untouched):
+            totals.refresh(lake)
+        assert totals.batches() == batches
+        assert_same_rows(totals.summary(batches), lake.summary())
+        assert_same_rows(totals.cells(batches, totals.selections_in(batches)), cells_by_selection(lake.shots(), True))
+
+    totals.refresh(lake)
+    for batches in {0, 1}, {0, 1, 2}, {0, 3}:
+        earlier = shot_files(lake)
+        land(lake.data_dir, "shot_detail", [shot(), shot(player_id=max(batches) + 50)])
+        refresh_and_compare(earlier, batches)
+    rewritten, removed, _ = shot_files(lake) - first
+    pq.write_table(pq.read_table(rewritten)[:1], rewritten)
+    removed.unlink()
+    refresh_and_compare(first, {0, 4})
+
+
 def test_changes_to_the_register_rename_and_remove(lake, reports, many_partitions):
     tables = lake.chart_tables()
     renamed = F.when(F.col("id") == 2, "Bo Luca").otherwise(F.col("full_name"))
