@@ -44,12 +44,17 @@ class TypedTexts(NamedTuple):
     strategy: str
 
 
-def typed_texts(searches: DataFrame) -> TypedTexts:
-    """Compute and measure the texts that are not blank."""
+def typed_grams(searches: DataFrame) -> DataFrame:
+    """The rows of :class:`TypedTexts` for the texts that are not blank."""
     text = F.col("text")
     longest_grams = F.coalesce(*(F.when(F.length(text) >= size, ngrams(text, size)) for size in GRAM_SIZES))
     typed = searches.select("search_text").distinct().where(~is_blank(F.col("search_text")))
-    grams = checkpoint(typed.withColumn("text", F.lower("search_text")).withColumn("gram", F.explode(longest_grams)))
+    return typed.withColumn("text", F.lower("search_text")).withColumn("gram", F.explode(longest_grams))
+
+
+def typed_texts(searches: DataFrame) -> TypedTexts:
+    """Compute and measure the texts that are not blank."""
+    grams = checkpoint(typed_grams(searches))
     return TypedTexts(grams, join_strategy(grams))
 
 
@@ -63,19 +68,41 @@ def suggestions(texts: TypedTexts, candidates: DataFrame) -> DataFrame:
 
     Texts are not compared with every name. A name that contains a text contains each of its
     n-grams, so a text is checked only against the names that hold its rarest one.
+    """
+    index = index_names(candidates)
+    holders = index.join(texts.grams.select("gram").hint(texts.strategy), "gram", "left_semi").groupBy("gram").count()
+    probes = rarest_grams(texts, holders.hint(texts.strategy))
+    return numbered_matches(index.join(probes, "gram").where(F.contains("name", "text")))
+
+
+def index_names(candidates: DataFrame) -> DataFrame:
+    """Each candidate once for every distinct ``gram`` of its lower-case ``name``."""
+    # A name grows into dozens of rows and any number of matches, which Spark cannot tell from its size.
+    # Left alone it would do that in a few tasks, and broadcast the outcome.
+    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last_start = F.length("name") - F.col("size") + 1
+    return (
+        candidates.repartition(partitions, "token")
+        .withColumn("name", F.lower("full_name"))
+        .withColumn("size", F.explode(F.lit(list(GRAM_SIZES))))
+        .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
+        .withColumn("gram", F.substr("name", "start", "size"))
+        .where(F.position("gram", "name") == F.col("start"))
+    )
+
+
+def rarest_grams(texts: TypedTexts, holders: DataFrame) -> DataFrame:
+    """Each text with the one ``gram`` of its own that has the lowest ``count`` of ``holders``."""
+    counted = texts.grams.join(holders, "gram", "left").groupBy("search_text", "text")
+    return counted.agg(F.min(F.struct(F.zeroifnull("count"), "gram"))["gram"].alias("gram")).hint(texts.strategy)
+
+
+def numbered_matches(matches: DataFrame) -> DataFrame:
+    """Give each candidate that matches a ``search_text`` its ``sort_position``.
 
     The matches are never sorted as a whole. Each is numbered within its text and its slice of the candidates,
     so that even a one-letter text is split, and is shifted by the text's matches in earlier slices.
     """
-    (grams, strategy), index = texts, _index_names(candidates)
-    holders = index.join(grams.select("gram").hint(strategy), "gram", "left_semi").groupBy("gram").count()
-    probes = (
-        grams.join(holders.hint(strategy), "gram", "left")
-        .groupBy("search_text", "text")
-        .agg(F.min(F.struct(F.zeroifnull("count"), "gram"))["gram"].alias("gram"))
-    )
-    matches = index.join(probes.hint(strategy), "gram").where(F.contains("name", "text"))
-
     piece = ["search_text", SLICE]
     earlier = F.sum("count").over(Window.partitionBy("search_text").orderBy(SLICE)) - F.col("count")
     shifts = matches.groupBy(*piece).count().select(*piece, earlier.alias("earlier"))
@@ -97,19 +124,3 @@ def _candidates(tables: ChartTables) -> DataFrame:
 
 def _shown_order() -> list[Column | str]:
     return ["section", name_order("sort_name"), "id"]
-
-
-def _index_names(candidates: DataFrame) -> DataFrame:
-    """Each candidate once for every distinct ``gram`` of its lower-case ``name``."""
-    # A name grows into dozens of rows and any number of matches, which Spark cannot tell from its size.
-    # Left alone it would do that in a few tasks, and broadcast the outcome.
-    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last_start = F.length("name") - F.col("size") + 1
-    return (
-        candidates.repartition(partitions, "token")
-        .withColumn("name", F.lower("full_name"))
-        .withColumn("size", F.explode(F.lit(list(GRAM_SIZES))))
-        .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
-        .withColumn("gram", F.substr("name", "start", "size"))
-        .where(F.position("gram", "name") == F.col("start"))
-    )

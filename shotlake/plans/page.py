@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shotlake.functions.hexgrid import CELL
 from shotlake.functions.labels import ImageAddresses, image_url
-from shotlake.lake import Lake
+from shotlake.lake import CheckedLake, Lake
 from shotlake.operators import court_maps, efficiency, search, selections, totals, trends
 from shotlake.operators.reconcile import MEASURES
 from shotlake.operators.selections import SELECTION, ChartTables
+from shotlake.search_index import SearchIndex
 from shotlake.session import checkpoint, run_together
+from shotlake.sources.store import Store
 
 
 def available_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,17 @@ def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.suggestions(texts, candidates)
 
 
+def indexed_search_suggestions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every typed text from a stored index of the names, which is built anew only if their tables change."""
+    lake, index = CheckedLake(spark, data_dir), SearchIndex(Store(spark, out_dir))
+    searches = lake.table("page_searches")
+    origin = lake.digest("shot_detail", "hustle_player", "hustle_team", "players", "teams")
+    texts, _ = run_together(
+        spark, lambda: search.typed_texts(searches), lambda: index.follow(origin, lambda: _chart_tables(lake))
+    )
+    return index.suggestions(texts)
+
+
 def resolve_selections(spark: SparkSession, data_dir: str, images: ImageAddresses = ImageAddresses()) -> DataFrame:
     """Decode every picked token into a season, a team, a player or everything, with its name and picture."""
     lake = Lake(spark, data_dir)

@@ -119,3 +119,5 @@ ranges AS (SELECT kind, selected_id, min(pct) AS low, coalesce(nullif(max(pct),
 SELECT cells.*, CASE WHEN low = high THEN 0.5 ELSE (pct - low) / (high - low) END AS scale_position
 FROM cells JOIN ranges USING (kind, selected_id)
 """
+
+INDEXED_SEARCH_SUGGESTIONS = SEARCH_SUGGESTIONS

@@ -13,6 +13,7 @@ STATED_JOBS = [name for name in JOBS if statement_of(name)]
 SIZE_DEPENDENT_JOBS = [
     "build_player_directory",
     "frequent_shot_spots",
+    "indexed_search_suggestions",
     "player_team_stints",
     "publish_selection_reports",
     "rolling_three_point_form",
