@@ -2,6 +2,9 @@
 
 A reply holds result sets, each with ``headers`` and a ``rowSet`` of positional rows. Only the first
 result set counts, and its columns are found by header because their order varies.
+
+One scan empties the strings that are not needed, and one parse then validates a reply and extracts its rows. Only a
+reply that fails that parse is looked at again, to tell invalid JSON from a valid reply of an unusual shape.
 """
 
 from collections.abc import Sequence
@@ -23,6 +26,12 @@ ID_HEADERS = {PLAYER: "PLAYER_ID", TEAM: "TEAM_ID"}
 _STRING = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _NAME = r"(?:[A-Za-z]|\\u00[4-7]\p{XDigit})(?:\w|\\u\p{XDigit}{4}){0,64}+"
 
+# A reply is parsed as the first of two values. The key of the second is not a name, so no reply can supply it.
+_SEAL_KEY, _SEAL = "?", '{"?":true}'
+_RESULT = "struct<headers: array<string>, rowSet: array<array<string>>>"
+_SEALED_REPLY = f"both array<struct<resultSets: array<{_RESULT}>, `{_SEAL_KEY}`: boolean>>, irregular string"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "irregular"}
+
 
 def reply_counts(replies: DataFrame, seasons: Sequence[int] = ANALYSED_SEASONS) -> DataFrame:
     """The rows of the newest readable reply per source, feed and season, screened.
@@ -55,21 +64,22 @@ def _parse(replies: DataFrame, seasons: Sequence[int]) -> DataFrame:
     reason = (
         F.when(id_header.isNull(), "unknown feed")
         .when(F.col("season").isNull() | ~F.col("season").isin(*seasons), "not a requested season")
-        .when(F.col("document").isNull(), "not valid JSON")
+        .when(F.col("result").isNull(), "not valid JSON")
         .when(F.col("row_set").isNull(), "no result set")
         .when(F.col("id_at").isNull(), F.concat(F.lit("headers lack "), id_header))
         .when(F.col("count_at").isNull(), f"headers lack {COUNT_HEADER}")
     )
     counts = F.transform(
-        F.transform("row_set", _elements),
+        "row_set",
         lambda row: F.struct(
             _integer_at(row, "id_at").alias("x_id"), _integer_at(row, "count_at").alias("contested_shots_3pt")
         ),
     )
     return (
         replies.withColumn("document", _without_texts(F.col("body")))
-        .withColumn("document", F.when(_is_one_value(F.col("document")), F.col("document")))
-        .withColumns({"headers": _first_result("headers"), "row_set": _first_result("rowSet")})
+        .withColumn("parsed", _sealed(F.col("document"), _SEALED_REPLY))
+        .withColumn("result", F.coalesce(_regular_result(F.col("parsed")), _unusual_result(F.col("document"))))
+        .withColumns({"headers": F.col("result.headers"), "row_set": F.col("result.rowSet")})
         .withColumns(layout)
         .withColumn("reason", reason)
         .withColumn("counts", F.when(F.col("reason").isNull(), counts))
@@ -77,22 +87,42 @@ def _parse(replies: DataFrame, seasons: Sequence[int]) -> DataFrame:
 
 
 def _without_texts(body: Column) -> Column:
-    """The reply with every string emptied that is not a name; null if it has a string that JSON does not allow.
+    """The reply with every string emptied that is not a name. One that JSON does not allow keeps its first fault.
 
-    Spark's parser would accept single quotes, give up on long strings, and not tell ``"9"`` from ``9``.
+    Spark's parser would give up on long strings, and not tell ``"9"`` from ``9``.
     """
-    has_valid_strings = body.rlike(rf"""^(?:[^"']++|"{_STRING}")*+\z""")
-    return F.when(has_valid_strings, F.regexp_replace(body, rf'"({_NAME}(?="))?+{_STRING}"', '"$1"'))
+    return F.regexp_replace(body, rf'"({_NAME}(?="))?+{_STRING}("?)', '"$1$2')
+
+
+def _sealed(text: Column, schema: str) -> Column:
+    """Parse a text with the seal behind it. The parser ignores what follows a value, and the seal shows that up."""
+    return F.from_json(F.concat(F.lit('{"both":['), text, F.lit(f",{_SEAL}]}}")), schema, _STRICT)
+
+
+def _is_one_value(parsed: Column) -> Column:
+    return parsed["irregular"].isNull() & (F.array_size(parsed["both"]) == 2)
+
+
+def _regular_result(parsed: Column) -> Column:
+    """The first result set of a valid reply in which all that is read has the usual type; otherwise null."""
+    first = F.get(F.get(parsed["both"], 0)["resultSets"], 0)
+    result = F.struct(first["headers"].alias("headers"), first["rowSet"].alias("rowSet"))
+    return F.when(_is_one_value(parsed) & F.get(parsed["both"], 1)[_SEAL_KEY], result)
+
 
+def _unusual_result(text: Column) -> Column:
+    """The first result set of any valid reply, read level by level so that only a value of the wrong type is null."""
 
-def _is_one_value(text: Column) -> Column:
-    """The parser ignores what follows a list. A text that closes the list early gives both lists one length."""
-    alone, followed = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
-    return (alone == 1) & (followed == 2)
+    def member(json_object: Column, key: str) -> Column:
+        return _elements(F.from_json(json_object, f"{key} string")[key])
 
+    def result(parsed: Column) -> Column:
+        first = F.get(member(F.get(parsed["both"], 0), "resultSets"), 0)
+        rows = F.transform(member(first, "rowSet"), _elements)
+        is_valid = _is_one_value(parsed) & (F.get(parsed["both"], 1) == _SEAL)
+        return F.when(is_valid, F.struct(member(first, "headers").alias("headers"), rows.alias("rowSet")))
 
-def _first_result(key: str) -> Column:
-    return _elements(F.get_json_object("document", f"$.resultSets[0].{key}"))
+    return F.transform(F.array(_sealed(text, "both array<string>, irregular string")), result)[0]
 
 
 def _elements(json_list: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import product
@@ -194,6 +195,10 @@ NEWER_REPLIES = {
     "trailing value": (lambda: reply_text(9) + ',"end of reply"', 5),
     "trailing bracket": (lambda: reply_text(9) + "] and more", 5),
     "single quotes": (lambda: reply_text(9, name="'Ann'"), 5),
+    "bad escape": (lambda: reply_text(9, name=r'"A\"\qnn"'), 5),
+    "not a number": (lambda: reply_text(9, "NaN"), 5),
+    "forged end": (lambda: reply_text(9) + ',{"?":true}]} and more', 5),
+    "later result of another shape": (lambda: reply_text(9)[:-2] + ", 7]}", 9),
     "line break in a string": (lambda: reply_text(9, name='"A\nnn"'), 5),
 }
 
@@ -208,6 +213,19 @@ def test_a_reply_counts_exactly_if_it_is_valid_json(spark, tmp_path, kind):
     assert rows_of(counts.select("x_id", "contested_shots_3pt")) == [(1, count)]
 
 
+def test_garbled_replies_are_read_as_the_standard_library_reads_them(spark, tmp_path):
+    # The damage is made up for the test.
+    chance, pieces, bodies = random.Random(0), [*"{}[],:\"'\\ 0-.e\n", "", "null", "[]", '"rowSet":[[2]],', "{},"], []
+    for _ in range(3000):
+        body = reply_text(9, '{"Season": "2014-15", "x": [1.5, {}]}')
+        for at in chance.choices(range(len(body) + 1), k=chance.randint(1, 2)):
+            body = body[:at] + chance.choice(pieces) + body[at + chance.randrange(2) :]
+        bodies.append(body)
+    replies = [(at, at, "player", "2014-15", datetime(2025, 1, 1), body) for at, body in enumerate(bodies)]
+    land(tmp_path, "hustle_responses", replies)
+    assert_same_rows(ingest.load_hustle_responses(spark, str(tmp_path)), plain.reply_counts(str(tmp_path)))
+
+
 def test_unreadable_replies_are_quarantined_and_rows_reported(spark, lakes, tmp_path):
     ingest.load_hustle_responses(spark, lakes["awkward"], tmp_path)
     assert reasons(spark, tmp_path, "reply_counts") == {
