@@ -6,6 +6,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 _UNREACHED = -(1 << 40)
 _ORIGIN_BITS = 12
+_WORD_CLASSES = 4096
 
 
 def banded_distance(one: np.ndarray, other: np.ndarray, limit: int) -> int | None:
@@ -45,6 +46,18 @@ def _slide(one: np.ndarray, other: np.ndarray, diagonals: np.ndarray, rows: np.n
     return rows
 
 
+def score_ceilings(queries: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """For each pair of rows, a score that no local alignment exceeds, in time linear in the passage.
+
+    It is that of the passage's best stretch if every word that the query may hold were matched, in any order.
+    """
+    rows = np.arange(len(queries))[:, None]
+    held = np.zeros((len(queries), _WORD_CLASSES), bool)
+    held[rows, queries & (_WORD_CLASSES - 1)] = True
+    sums = np.where(held[rows, passages & (_WORD_CLASSES - 1)], MATCH, max(MISMATCH, GAP)).cumsum(axis=1)
+    return (sums - np.minimum.accumulate(np.minimum(sums, 0), axis=1)).max(axis=1)
+
+
 def smith_waterman(queries: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each pair of rows, the best local alignment's score and its start and end in the passage.
 

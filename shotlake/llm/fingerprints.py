@@ -28,6 +28,10 @@ class MinHash:
     band_rows: int = 5
     seed: int = 0
 
+    def sequences(self, texts: pa.Array) -> Ragged:
+        """The shingles of each text."""
+        return shingles(texts, self.shingle_words)
+
     def signatures(self, texts: Ragged) -> np.ndarray:
         """Each text's least shingle under every permutation ``a * x + b`` modulo 2**64, for odd ``a``."""
         count = self.bands * self.band_rows
@@ -64,11 +68,12 @@ def fingerprint(text: Column | str, method: MinHash = MinHash()) -> Column:
     """The whole text's signature as bytes: the low 32 bits of each permutation's least value.
 
     Case and punctuation are ignored. A text of fewer words than a shingle is one shingle. Null, empty and
-    wordless texts all have the fingerprint in which every bit is set.
+    wordless texts all have the fingerprint in which every bit is set. Every shingle of a long text counts. Only
+    the text decides, so other columns, repeated rows and an empty table need no care.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        signatures = method.signatures(shingles(texts, method.shingle_words))
+        signatures = method.signatures(method.sequences(texts))
         return pa.array([row.tobytes() for row in signatures.astype(">u4")], pa.binary())
 
     @F.arrow_udf("binary")

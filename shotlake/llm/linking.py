@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from shotlake.llm.arrays import Ragged, offsets_of, slices
 from shotlake.llm.components import connected_components
 from shotlake.llm.staging import Scratch, sized, stage
-from shotlake.llm.text import shingles
 
 TILE_SIDE = 256
 
@@ -34,11 +33,13 @@ _BITS_PER_ELEMENT = 8
 
 
 class Similarity(Protocol):
-    """A way to propose and verify links between texts, each given as the hashes of its shingles."""
+    """A way to propose and verify links between texts, each given as a sequence of hashes."""
 
-    shingle_words: int
     threshold: float
 
+    def sequences(self, texts: pa.Array) -> Ragged:
+        """Each text as the other methods take it."""
+
     def buckets(self, texts: Ragged) -> np.ndarray:
         """A row of 64-bit bucket keys for each text. No text is empty."""
 
@@ -62,7 +63,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     A class is named after its smallest ``doc_id``, and every other document of it is a duplicate. Null ids
     come last, so ``class_id`` is null only if all ids of the class are. Repeated rows get equal results.
-    A null text equals the empty one, and a text without words is linked only to its exact copies.
+    A null text equals the empty one, and a text without words is linked only to its exact copies. Texts of
+    any length are compared whole. Other columns are ignored, and an empty table has no classes.
     """
     keyed = docs.select("doc_id", text_key().alias("text_key"), "text")
     with Scratch(docs.sparkSession) as scratch:
@@ -209,7 +211,7 @@ def _renamed(classes: DataFrame, roots: DataFrame, scratch: Scratch, count: int)
 
 def _sketches(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        texts = shingles(batch["text"], similarity.shingle_words)
+        texts = similarity.sequences(batch["text"])
         keys = similarity.buckets(Ragged(texts.values, np.unique(texts.offsets)))
         buckets = Ragged(keys.ravel().view(np.int64), offsets_of((texts.lengths() > 0) * keys.shape[1]))
         yield batch.drop_columns("text").append_column("buckets", buckets.to_arrow())
@@ -219,7 +221,7 @@ def _with_bitmaps(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
     """Every element flips one bit, so two bitmaps differ in no more bits than their sets in elements."""
     for batch in slices(batches, "text"):
         sizes, bitmaps = [], []
-        for elements in map(similarity.elements, shingles(batch["text"], similarity.shingle_words).rows()):
+        for elements in map(similarity.elements, similarity.sequences(batch["text"]).rows()):
             bits = max(64, 1 << (len(elements) * _BITS_PER_ELEMENT - 1).bit_length())
             sizes.append(len(elements))
             bitmaps.append(np.packbits(np.bincount(elements.view(np.int64) % bits, minlength=bits) & 1).tobytes())
@@ -274,5 +276,5 @@ def _best_offers(similarity: Similarity, limit: int, seekers: _Members, offered:
 
 def _compare(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", "other"):
-        texts, others = (shingles(batch[name], similarity.shingle_words).rows() for name in ("text", "other"))
+        texts, others = (similarity.sequences(batch[name]).rows() for name in ("text", "other"))
         yield batch.select(["text_key", "partner"]).filter(list(map(similarity.is_similar, texts, others)))

@@ -2,36 +2,48 @@
 
 Plain MinHash sees a text as a set, so it cannot tell a copy from the same passages in another order or
 repeated many times. Order MinHash labels each k-mer with its occurrence number, samples the few with the
-least hashes, and keeps them in text order. Here a k-mer is a shingle of five words.
+least hashes, and keeps them in text order. Here a k-mer is a shingle of five words. The k-mers only propose
+pairs: one changed word spoils five of them, so it is the words themselves that are aligned.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shotlake.llm.alignment import banded_distance
 from shotlake.llm.arrays import GOLDEN, Ragged, mix, pick, random_words, run_offsets
 from shotlake.llm.linking import keep_one_per_class, similarity_classes
+from shotlake.llm.text import circular_ngrams, words
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Edit similarity of the sequences of shingles: 1 less their edit distance over the longer one's length.
+    """Edit similarity of the sequences of words: 1 less their edit distance over the longer one's length.
 
     Each of ``tables`` hash functions samples ``sampled`` k-mers, and texts with an equal sample are aligned.
-    With the defaults, one in a thousand pairs of long texts at the threshold has none, and fewer than one in
-    a hundred million at a similarity of 0.9.
+    A pair whose k-mers have the Jaccard similarity ``j`` has none with probability ``(1 - j ** sampled) ** tables``.
+    With the defaults and edits at random places, that is one pair in twelve at the threshold, and one in 200,000
+    at a similarity of 0.9. Texts that differ in every fifth word share no k-mer and are never linked.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    tables: int = 32
-    sampled: int = 4
+    tables: int = 64
+    sampled: int = 2
     seed: int = 0
 
+    def sequences(self, texts: pa.Array) -> Ragged:
+        """The words of each text."""
+        return words(texts)
+
     def buckets(self, texts: Ragged) -> np.ndarray:
-        """For each text and table, a hash of the sampled k-mers in the order in which the text has them."""
+        """The sketches of the texts' k-mers. These wrap around, so that even a short text has one for each word."""
+        return self.sketches(circular_ngrams(texts, self.shingle_words))
+
+    def sketches(self, texts: Ragged) -> np.ndarray:
+        """For each row of k-mers and each table, a hash of the sampled ones in the order in which the row has them."""
         labelled, lengths = occurrence_labelled(texts), texts.lengths()
         # Only hashes below a ceiling, which a few times the sample are expected to be, have to be sorted.
         share = np.minimum(4 * self.sampled / lengths, 1)
@@ -45,11 +57,11 @@ class OrderMinHash:
         return keys
 
     def elements(self, text: np.ndarray) -> np.ndarray:
-        """The occurrence-labelled k-mers."""
+        """The occurrence-labelled words."""
         return occurrence_labelled(Ragged(text, np.array([0, len(text)])))
 
     def upper_bound(self, shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
-        """The highest edit similarity: an alignment can match only k-mers that both texts have."""
+        """The highest edit similarity: an alignment can match only words that both texts have."""
         return shared / np.maximum(sizes, other_sizes)
 
     def is_similar(self, text: np.ndarray, other: np.ndarray) -> bool:
@@ -71,7 +83,7 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One row of each class, that with the smallest ``doc_id``, with all its columns.
 
-    Null and empty texts are one class, and of repeated rows one stays.
+    Null and empty texts are one class, and of repeated rows one stays. An empty table stays empty.
     """
     return keep_one_per_class(docs, near_duplicate_classes(docs, method))
 

@@ -4,12 +4,12 @@ An *alphabet* maps a character to the one it counts as, or to ``None`` if it sep
 """
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from shotlake.llm.arrays import GOLDEN, Ragged, mix, offsets_of, pick
+from shotlake.llm.arrays import GOLDEN, Ragged, index_ranges, mix, offsets_of, pick
 
 Alphabet = Callable[[str], str | None]
 
@@ -56,11 +56,24 @@ def words(texts: pa.Array, alphabet: Alphabet = letters_and_digits) -> Ragged:
 
 def ngrams(tokens: Ragged, size: int) -> Ragged:
     """A hash for every run of ``size`` tokens, in text order. A shorter row has none."""
+    return spaced_ngrams(tokens, range(size))
+
+
+def spaced_ngrams(tokens: Ragged, shape: Sequence[int]) -> Ragged:
+    """A hash of the tokens at the ascending distances ``shape``, from 0, wherever these fit into a row."""
     hashes = tokens.values.copy()
-    for step in range(1, size):
+    for step in shape[1:]:
         hashes *= GOLDEN
         hashes[:-step] += tokens.values[step:]
-    return pick(Ragged(mix(hashes), tokens.offsets), window_starts(tokens, size))
+    return pick(Ragged(mix(hashes), tokens.offsets), window_starts(tokens, shape[-1] + 1))
+
+
+def circular_ngrams(tokens: Ragged, size: int) -> Ragged:
+    """A hash for the ``size`` tokens from each token on, where a row's end runs on into its start."""
+    lengths = tokens.lengths()
+    longer = (lengths + size - 1) * (lengths > 0)
+    places = index_ranges(np.zeros_like(longer), longer) % np.repeat(lengths, longer)
+    return ngrams(Ragged(tokens.values[np.repeat(tokens.offsets[:-1], longer) + places], offsets_of(longer)), size)
 
 
 def window_starts(tokens: Ragged, size: int) -> np.ndarray:

@@ -82,6 +82,16 @@ def edit_distance(one: Sequence, other: Sequence) -> int:
     return above[-1]
 
 
+def local_score(query: Sequence, passage: Sequence) -> int:
+    above, best = [0] * (len(passage) + 1), 0
+    for word in query:
+        cells = [0]
+        for column, other in enumerate(passage):
+            cells.append(max(0, above[column] + (2 if word == other else -1), above[column + 1] - 1, cells[-1] - 1))
+        above, best = cells, max(best, *cells)
+    return best
+
+
 def classes_of_all_pairs(items: dict[int, object], is_linked: Callable[[object, object], bool]) -> dict[int, int]:
     """The smallest id that each id is connected to."""
     classes = {item_id: item_id for item_id in items}

@@ -7,13 +7,13 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shotlake.llm.alignment import banded_distance, smith_waterman
+from shotlake.llm.alignment import banded_distance, score_ceilings, smith_waterman
 from shotlake.llm.arrays import Ragged, offsets_of, random_words, slices
 from shotlake.llm.fingerprints import MinHash
 from shotlake.llm.near_duplicates import OrderMinHash, occurrence_labelled
 from shotlake.llm.packing import pack, row_keys, unpack
-from shotlake.llm.text import shingles, unspaced, words
-from tests.llm.corpus import edit_distance, plain_shingles
+from shotlake.llm.text import circular_ngrams, shingles, unspaced, words
+from tests.llm.corpus import edit_distance, local_score, plain_shingles
 
 repeatable = settings(deadline=None, derandomize=True)
 sequences = st.lists(st.integers(0, 2), max_size=14)
@@ -60,16 +60,6 @@ def test_banded_distance_is_the_edit_distance_within_its_limit(one, other, limit
     assert banded_distance(*padded, limit) == (distance if distance <= limit else None)
 
 
-def local_score(query: list[int], passage: list[int]) -> int:
-    above, best = [0] * (len(passage) + 1), 0
-    for word in query:
-        cells = [0]
-        for column, other in enumerate(passage):
-            cells.append(max(0, above[column] + (2 if word == other else -1), above[column + 1] - 1, cells[-1] - 1))
-        above, best = cells, max(best, *cells)
-    return best
-
-
 @repeatable
 @given(sequences, sequences)
 def test_smith_waterman_finds_the_best_score_and_its_span(query, passage):
@@ -77,6 +67,14 @@ def test_smith_waterman_finds_the_best_score_and_its_span(query, passage):
     assert score == local_score(query, passage) == local_score(query, passage[start:end])
     for shorter in passage[start + 1 : end], passage[: end - 1]:
         assert not score or local_score(query, shorter) < score
+    assert score_ceilings(np.array([query + [-1]]), np.array([passage + [-2]]))[0] >= score
+
+
+@repeatable
+@given(st.lists(sequences, min_size=1, max_size=5))
+def test_circular_ngrams_run_on_into_the_start(rows):
+    expected = [[tuple((row * 6)[at : at + 5]) for at in range(len(row))] for row in rows]
+    assert_one_to_one(circular_ngrams(ragged(rows), 5), expected)
 
 
 def test_signature_is_the_least_value_of_each_permutation():
@@ -100,7 +98,7 @@ def test_order_sketches_are_equal_when_the_ordered_samples_are(rows):
         for table, (a, b) in enumerate(random_words(16, 0).reshape(-1, 2).tolist()):
             least = sorted(range(len(row)), key=lambda at: ((a | 1) * int(labels[at]) + b) % 2**64)[:2]
             samples.append((table, *(row[at] for at in sorted(least))))
-    assert_one_to_one(Ragged(method.buckets(texts).ravel(), np.array([0, len(samples)])), [samples])
+    assert_one_to_one(Ragged(method.sketches(texts).ravel(), np.array([0, len(samples)])), [samples])
 
 
 @repeatable

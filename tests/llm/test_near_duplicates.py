@@ -1,6 +1,7 @@
 """Fingerprints and classes of copies, against a comparison of all pairs."""
 
 import random
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ from tests.llm.corpus import (
     edit_distance,
     edited,
     plain_shingles,
+    plain_words,
     prose,
     with_clashing_columns,
 )
@@ -35,26 +37,28 @@ def shares_shingles(one: list, other: list) -> bool:
 
 
 def aligns(one: list, other: list) -> bool:
+    """Whether two lists of words are at least 0.8 alike."""
     return jaccard(one, other) > 0.3 and 5 * edit_distance(one, other) <= max(len(one), len(other))
 
 
-def families() -> dict[int, str]:
+def families(step: int = 1) -> dict[int, str]:
     """Copies on both sides of the threshold, a chain of drifting copies, and texts that only share a passage."""
-    texts = [edited(prose(family, 90), family * 50 + copy, copy % 6) for family in range(3) for copy in range(24)]
+    texts = [edited(prose(kin, 90), kin * 50 + copy, copy % 6 * step) for kin in range(3) for copy in range(24)]
     texts.append(prose(9, 90))
-    for step in range(15):
-        texts.append(edited(texts[-1], 1000 + step, 1))
+    for link in range(15):
+        texts.append(edited(texts[-1], 1000 + link, step))
     texts += [prose(10, 60) + prose(100 + other, 30) for other in range(20)]
     random.Random(0).shuffle(texts)
     return dict(enumerate(map(" ".join, texts)))
 
 
 @pytest.mark.parametrize(
-    ("classify", "is_linked"), [(jaccard_classes, shares_shingles), (near_duplicate_classes, aligns)]
+    ("classify", "split", "is_linked", "step"),
+    [(jaccard_classes, plain_shingles, shares_shingles, 1), (near_duplicate_classes, plain_words, aligns, 12)],
 )
-def test_classes_equal_those_of_all_pairs(spark, classify, is_linked):
-    texts = families()
-    classes = classes_of_all_pairs({doc_id: plain_shingles(text) for doc_id, text in texts.items()}, is_linked)
+def test_classes_equal_those_of_all_pairs(spark, classify, split, is_linked, step):
+    texts = families(step)
+    classes = classes_of_all_pairs({doc_id: split(text) for doc_id, text in texts.items()}, is_linked)
     sizes = list(classes.values()).count
     assert 25 < len(set(classes.values())) < 80
     assert_same_rows(
@@ -63,6 +67,22 @@ def test_classes_equal_those_of_all_pairs(spark, classify, is_linked):
     )
 
 
+def test_recall_against_word_edit_distance_on_short_and_long_texts(spark):
+    kinds = [(length, share) for length in (10, 25, 80, 300) for share in (0.02, 0.05, 0.1, 0.15)]
+    kinds += [(2000, 0.1), (80, 0.3)]
+    cases = [kind for kind in kinds for _ in range(40 if kind[0] < 1000 else 1)]
+    originals = [prose(at, length) for at, (length, _) in enumerate(cases)]
+    copies = [edited(originals[at], at, max(1, int(length * share))) for at, (length, share) in enumerate(cases)]
+    docs = documents(spark, enumerate(map(" ".join, originals + copies)))
+    classes = dict(rows_of(near_duplicate_classes(docs).select("doc_id", "class_id")))
+    found = defaultdict(list)
+    for at, kind in enumerate(cases):
+        is_alike = aligns(originals[at], copies[at])
+        assert classes[at] == at and classes[len(cases) + at] in (len(cases) + at, at if is_alike else None)
+        found[kind] += [classes[len(cases) + at] == at] * is_alike
+    assert all(sum(outcomes) >= 0.9 * len(outcomes) for outcomes in found.values())
+
+
 def test_no_link_is_lost_in_one_crowded_bucket_that_the_bitmaps_do_not_thin_out(spark, many_partitions, monkeypatch):
     @dataclass(frozen=True)
     class Undiscerning(MinHash):
