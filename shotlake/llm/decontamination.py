@@ -1,31 +1,39 @@
 """Finding copies of benchmark items in training documents, also edited ones, by seed and extend.
 
-Seeds are the items' word trigrams. Every seed, however frequent, joins the passages of documents that hold it
-to its items. A Smith-Waterman alignment of the words then decides. Case and punctuation are ignored. Equal
-passages are aligned once, and their verdict goes to all documents that hold them.
-Documents are only scanned: a bit table of bounded size tells a task which trigrams may be seeds, and nothing
-but the passages around those is shuffled.
+Seeds are the items' word trigrams, and n-grams with gaps for copies that are reworded too densely to keep one.
+A *rare* seed, which few items share, joins the passages of documents that hold it straight to those items. A
+frequent one, such as a stock opening, would pair every passage with every item, so it is joined together with the
+items' rarer words, of which any copy must hold some. That loses nothing. A Smith-Waterman alignment of the words
+then decides. Equal passages are aligned once, and their verdict goes to all documents that hold them.
+
+Documents are only scanned: a bit table of bounded size tells a task which n-grams may be seeds, and nothing
+but the passages around those is shuffled. Case and punctuation are ignored, and in scripts that are written
+without spaces every character counts as a word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shotlake.llm.alignment import MATCH, smith_waterman
+from shotlake.llm.alignment import MATCH, score_ceilings, smith_waterman
 from shotlake.llm.arrays import Ragged, from_lists, index_ranges, offsets_of, run_offsets, slices
 from shotlake.llm.linking import text_key
 from shotlake.llm.staging import Scratch, sized, stage
-from shotlake.llm.text import ngrams, words
+from shotlake.llm.text import spaced_ngrams, words
 
-SEED_WORDS = 3
+# The places of a seed's words. The last two survive a change of every third and of every second word.
+SEED_SHAPES = ((0, 1, 2), (0, 1, 3, 4), (0, 2, 4, 6))
 PIECE_WORDS = 64
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+
 # A passage is a stretch of a document that holds a seed, with a margin that a padded copy of a piece fits in.
 _STRETCH_WORDS, _MARGIN_WORDS = 32, 96
 _FILTER_BITS_PER_SEED, _MAX_FILTER_BITS = 1024, 1 << 27
@@ -40,48 +48,53 @@ class Sensitivity:
     item). That of ``enough_words`` always suffices.
     """
 
-    rare_pairs: int = 100
-    sure_words: int = 6
     share: float = 0.5
     fewest_words: int = 8
     enough_words: int = 13
 
+    def bar(self, length: Column) -> Column:
+        """The score that a copy of so many words has to reach."""
+        needed = F.greatest(length * self.share, F.least(length, F.lit(self.fewest_words)))
+        return F.ceil(MATCH * F.least(needed, F.lit(self.enough_words)))
+
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
+def benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity(), rare_pieces: int = 4
+) -> DataFrame:
     """The copies of items (``item_id``, ``text``) in documents: the best alignment of each in each passage.
 
     The columns are ``doc_id``, ``text_key``, ``item_id``, the alignment's ``score``, its ``similarity`` (the
     share of the best possible score), and the span of the document's words from ``start_word`` up to
     ``end_word``, counted from 0. Items of more than 64 words are aligned in pieces that overlap by half.
+    A seed is rare if at most ``rare_pieces`` pieces hold it, which changes the cost but not the result.
 
-    A copy is found if it keeps three consecutive words of the item, in however many documents it stands.
-    Null texts and texts of fewer than three words match nothing. Items with equal words are reported under
-    the smallest of their ids. Repeated rows give one match.
+    A copy is found if it keeps one seed, wherever it stands in a text of any length and in however many documents.
+    An item of one or two words is its own seed and matches wherever they stand, so leave out items that are mere
+    common words. Null and wordless texts match nothing, and nor does an empty table. Items with equal words are
+    reported under the smallest of their ids. Repeated rows give one match, and other columns are ignored.
     """
     keyed = docs.select("doc_id", text_key().alias("text_key"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        pieces = scratch.stage(_item_pieces(benchmark))
+        pieces = scratch.stage(_item_pieces(benchmark, sensitivity))
         seeds = scratch.stage(pieces.select("piece", F.explode(F.array_distinct("seeds")).alias("seed")))
+        short = pieces.where(F.col("length") < len(SEED_SHAPES[0])).select("length").distinct().collect()
+        shapes = [*SEED_SHAPES, *(range(row.length) for row in short)]
 
         schema = f"doc_id {keyed.dtypes[0][1]}, text_key long, first_word long, words array<int>, seeds array<long>"
-        passages = keyed.mapInArrow(partial(_cut_passages, _seed_filter(seeds)), schema)
+        passages = keyed.mapInArrow(partial(_cut_passages, _seed_filter(seeds), shapes), schema)
         passages = scratch.stage(passages.withColumn("passage", F.xxhash64("words", "seeds")))
-        seeded = passages.select("passage", F.explode("seeds").alias("seed")).distinct().join(sized(seeds), "seed")
         # Stored passages compress so well that their size on disk must not get them broadcast.
         distinct = passages.select("passage", "words").dropDuplicates(["passage"]).hint("merge")
         candidates = (
-            seeded.select("passage", "piece")
-            .distinct()
+            _seeded_pairs(passages, pieces, seeds, rare_pieces, scratch)
             .join(distinct, "passage")
             .join(sized(pieces.drop("seeds")), "piece")
-            .select("passage", "item_id", "words", "item_words")
+            .select("passage", "item_id", "length", "bar", "words", "item_words")
         )
-        ids = ", ".join(" ".join(column) for column in candidates.dtypes[:2])
-        aligned = candidates.mapInArrow(_align, f"{ids}, length long, score int, start_word long, end_word long")
-        length = F.col("length")
-        needed = F.greatest(length * sensitivity.share, F.least(length, F.lit(sensitivity.fewest_words)))
-        copies = aligned.where(F.col("score") >= MATCH * F.least(needed, F.lit(sensitivity.enough_words)))
-        copies = scratch.stage(copies.withColumn("similarity", F.col("score") / (MATCH * length)))
+        passed_on = ", ".join(" ".join(column) for column in candidates.dtypes[:4])
+        aligned = candidates.mapInArrow(_align, f"{passed_on}, score int, start_word long, end_word long")
+        similarity = F.col("score") / (MATCH * F.col("length"))
+        copies = scratch.stage(aligned.where("score >= bar").withColumn("similarity", similarity))
         matches = passages.drop("words", "seeds").join(sized(copies), "passage")
         span = ((F.col("first_word") + F.col(name)).alias(name) for name in ("start_word", "end_word"))
         return stage(matches.select("doc_id", "text_key", "item_id", "score", *span, "similarity").distinct())
@@ -106,11 +119,43 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensit
     return docs.join(sized(leaked), text_key(docs["text"]) == leaked["text_key"], "left_anti")
 
 
-def _item_pieces(benchmark: DataFrame) -> DataFrame:
+def _item_pieces(benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     items = benchmark.select("item_id", "text")
     pieces = items.mapInArrow(_cut_items, f"item_id {items.dtypes[0][1]}, item_words array<int>, seeds array<long>")
     distinct = pieces.groupBy("item_words", "seeds").agg(F.min("item_id").alias("item_id"))
-    return distinct.withColumn("piece", F.monotonically_increasing_id())
+    piece, length = F.monotonically_increasing_id(), F.array_size("item_words")
+    return distinct.withColumns({"piece": piece, "length": length, "bar": sensitivity.bar(length)})
+
+
+def _seeded_pairs(passages: DataFrame, pieces: DataFrame, seeds: DataFrame, rare: int, scratch: Scratch) -> DataFrame:
+    """Each ``passage`` and ``piece`` that share a rare seed, or a frequent seed and enough of its witnesses."""
+    holders = seeds.groupBy("seed").agg(F.count("*").alias("holders"))
+    frequent = sized(scratch.stage(holders.where(F.col("holders") > rare)))
+    hits = passages.select("passage", "words", F.explode(F.array_distinct("seeds")).alias("seed"))
+    pairs = hits.join(sized(seeds.join(frequent, "seed", "left_anti")), "seed").select("passage", "piece")
+    if not frequent.isEmpty():
+        witnesses = scratch.stage(_witnesses(pieces, seeds.join(frequent, "seed")))
+        seen = hits.join(frequent, "seed", "left_semi").withColumn("word", F.explode(F.array_distinct("words")))
+        heard = seen.join(sized(witnesses), ["seed", "word"]).select("passage", *witnesses.columns).distinct()
+        votes = heard.groupBy("passage", "piece", "seed", "required").agg(F.sum("times").alias("votes"))
+        pairs = pairs.union(votes.where("votes >= required").select("passage", "piece"))
+    return pairs.distinct()
+
+
+def _witnesses(pieces: DataFrame, frequent_seeds: DataFrame) -> DataFrame:
+    """Per frequent ``seed`` and ``piece``: some of its words, of whose ``times`` a copy holds at least ``required``.
+
+    A copy can ``spare`` only so many of a piece's words, so of any larger selection it holds the rest. The rarest
+    words are selected until one is required, and so are all that far fewer pieces share than the seed.
+    """
+    spare = (F.col("length") - F.ceil(F.col("bar") / MATCH)).alias("spare")
+    held = pieces.select("piece", spare, F.explode("item_words").alias("word"))
+    held = held.groupBy("piece", "spare", "word").agg(F.count("*").alias("times"))
+    rarer = F.sum("times").over(Window.partitionBy("piece").orderBy("count", "word")) - F.col("times")
+    ranked = held.join(held.groupBy("word").count().hint("rebalance"), "word").withColumn("rarer", rarer)
+    selected = ranked.join(frequent_seeds, "piece").where("rarer <= spare OR 2 * count < holders")
+    required = F.sum("times").over(Window.partitionBy("piece", "seed")) - F.col("spare")
+    return selected.select("seed", "word", "piece", "times", required.alias("required"))
 
 
 def _seed_filter(seeds: DataFrame) -> Broadcast:
@@ -123,8 +168,27 @@ def _seed_filter(seeds: DataFrame) -> Broadcast:
     return seeds.sparkSession.sparkContext.broadcast(table.view(np.uint8))
 
 
-def _hits(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
-    bits = grams.view(np.int64) & (8 * len(table) - 1)
+def _words(texts: pa.Array) -> Ragged:
+    return words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
+def _seeds(tokens: Ragged, shapes: Sequence[Sequence[int]], table: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The n-grams of these shapes, or only those whose bit is set, and the ascending indices of their first tokens."""
+    seeds, starts = [], []
+    for shape in shapes:
+        grams = spaced_ngrams(tokens, shape)
+        # Adding the shape's span tells equal words at other distances apart.
+        hashes = grams.values.view(np.int64) + shape[-1]
+        kept = np.arange(len(hashes)) if table is None else _hits(hashes, table)
+        rows = np.searchsorted(grams.offsets, kept, side="right") - 1
+        seeds.append(hashes[kept])
+        starts.append(tokens.offsets[rows] + kept - grams.offsets[rows])
+    order = np.argsort(np.concatenate(starts), kind="stable")
+    return np.concatenate(seeds)[order], np.concatenate(starts)[order]
+
+
+def _hits(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    bits = hashes & (8 * len(table) - 1)
     return np.flatnonzero(table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
 
 
@@ -141,30 +205,33 @@ def _short_hashes(tokens: Ragged) -> pa.ListArray:
 def _cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stride = PIECE_WORDS // 2
     for batch in slices(batches, "text"):
-        tokens = words(batch["text"])
+        tokens = _words(batch["text"])
         last_starts = np.maximum(tokens.lengths() - PIECE_WORDS, 0)
-        counts = (tokens.lengths() >= SEED_WORDS) * (1 + (last_starts + stride - 1) // stride)
+        counts = (tokens.lengths() > 0) * (1 + (last_starts + stride - 1) // stride)
         rows = np.repeat(np.arange(batch.num_rows), counts)
         starts = np.minimum(index_ranges(np.zeros_like(counts), counts) * stride, last_starts[rows])
-        pieces = _excerpts(tokens, rows, starts, starts + PIECE_WORDS)
-        seeds = ngrams(pieces, SEED_WORDS)
-        yield pa.record_batch(
-            {
-                "item_id": batch["item_id"].take(rows),
-                "item_words": _short_hashes(pieces),
-                "seeds": Ragged(seeds.values.view(np.int64), seeds.offsets).to_arrow(),
-            }
-        )
-
-
-def _cut_passages(table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, shapes in {1: [range(1)], 2: [range(2)], 3: SEED_SHAPES}.items():
+            chosen = np.minimum(tokens.lengths()[rows], 3) == length
+            pieces = _excerpts(tokens, rows[chosen], starts[chosen], starts[chosen] + PIECE_WORDS)
+            seeds, places = _seeds(pieces, shapes)
+            yield pa.record_batch(
+                {
+                    "item_id": batch["item_id"].take(rows[chosen]),
+                    "item_words": _short_hashes(pieces),
+                    "seeds": Ragged(seeds, np.searchsorted(places, pieces.offsets)).to_arrow(),
+                }
+            )
+
+
+def _cut_passages(
+    table: Broadcast, shapes: Sequence[Sequence[int]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        tokens = words(batch["text"])
-        grams = ngrams(tokens, SEED_WORDS)
-        hits = _hits(grams.values, table.value)
-        rows = np.searchsorted(grams.offsets, hits, side="right") - 1
-        stretches = (hits - grams.offsets[rows]) // _STRETCH_WORDS * _STRETCH_WORDS
-        seeds = Ragged(grams.values[hits].view(np.int64), run_offsets(tokens.offsets[rows] + stretches))
+        tokens = _words(batch["text"])
+        hits, places = _seeds(tokens, shapes, table.value)
+        rows = np.searchsorted(tokens.offsets, places, side="right") - 1
+        stretches = (places - tokens.offsets[rows]) // _STRETCH_WORDS * _STRETCH_WORDS
+        seeds = Ragged(hits, run_offsets(tokens.offsets[rows] + stretches))
         rows, stretches = rows[seeds.offsets[:-1]], stretches[seeds.offsets[:-1]]
         starts = np.maximum(stretches - _MARGIN_WORDS, 0)
         yield pa.record_batch(
@@ -185,15 +252,11 @@ def _padded(rows: Ragged, filler: int) -> np.ndarray:
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (whole.slice(start, 256) for whole in batches for start in range(0, whole.num_rows, 256)):
-        items = from_lists(batch["item_words"])
-        scores, starts, ends = smith_waterman(_padded(items, -1), _padded(from_lists(batch["words"]), -2))
-        yield pa.record_batch(
-            {
-                **{name: batch[name] for name in ("passage", "item_id")},
-                "length": items.lengths(),
-                "score": scores,
-                "start_word": starts.astype(np.int64),
-                "end_word": ends,
-            }
-        )
+    """Align the pairs that may reach their bar."""
+    for batch in (whole.slice(start, 1024) for whole in batches for start in range(0, whole.num_rows, 1024)):
+        items, passages = _padded(from_lists(batch["item_words"]), -1), _padded(from_lists(batch["words"]), -2)
+        hopeful = score_ceilings(items, passages) >= batch["bar"].to_numpy()
+        scores, starts, ends = smith_waterman(items[hopeful], passages[hopeful])
+        pairs = batch.drop_columns(["words", "item_words"]).filter(hopeful)
+        found = {"score": scores, "start_word": starts.astype(np.int64), "end_word": ends}
+        yield pa.record_batch({**dict(zip(pairs.column_names, pairs.columns)), **found})

@@ -1,8 +1,10 @@
 """Planted copies of benchmark items are found, and nothing else. All items are made up for the tests."""
 
-from shotlake.llm import jobs
+import random
+
+from shotlake.llm import decontamination, jobs
 from shotlake.llm.decontamination import benchmark_matches, contamination, drop_contaminated
-from tests.llm.corpus import LONG_TEXT, documents, edited, plain_words, prose, with_clashing_columns
+from tests.llm.corpus import LONG_TEXT, documents, edited, local_score, plain_words, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, records_of, rows_of
 
 ITEM = "item_id bigint, text string"
@@ -50,11 +52,59 @@ def test_a_paraphrase_is_found_in_each_of_a_thousand_documents(spark):
     assert_same_rows(found, [*expected, (1000, False, None, None, None, None, None)])
 
 
+def test_a_shared_opening_does_not_multiply_the_alignments(spark, monkeypatch):
+    counts, pair_up = [], decontamination._seeded_pairs
+
+    def count_pairs(*arguments):
+        counts.append((pairs := pair_up(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_seeded_pairs", count_pairs)
+    opening = "which of the following is".split()
+    items = [(at, " ".join(opening + prose(at, 20))) for at in range(400)]
+    texts = [(at, " ".join(prose(1000 + at, 60) + opening)) for at in range(1000)]
+    # This copy has a word added after every two, so the opening holds its only seeds.
+    padded = [word for at in range(0, 20, 2) for word in (*prose(7, 20)[at : at + 2], "um", "er")]
+    docs = documents(spark, [*texts, (-1, " ".join([*opening, "um", "er", *padded]))])
+    matches = benchmark_matches(docs, frame(spark, items, ITEM))
+    assert rows_of(matches.select("doc_id", "item_id")) == [(-1, 7)] and counts[0] < 400
+
+
+def test_recall_against_all_alignments_by_either_route(spark):
+    chance = random.Random(3)
+    items = [prose(at, chance.choice([9, 16, 30, 60])) for at in range(12)]
+    copies = [edited(items[at % 12], at, int(len(items[at % 12]) * chance.uniform(0, 0.6))) for at in range(150)]
+    copies += [[word if at % step else "new" for at, word in enumerate(item)] for item in items for step in (2, 3)]
+    texts = [prose(100 + at, 8) + copy + prose(400 + at, 8) for at, copy in enumerate(copies)]
+    expected = {
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := local_score(item, text)) >= min(max(len(item), 16), 26)
+    }
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEM)
+    direct, witnessed = (benchmark_matches(docs, benchmark, rare_pieces=rare) for rare in (100, 0))
+    assert_same_rows(direct, witnessed)
+    found = set(rows_of(direct.select("doc_id", "item_id", "score")))
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 100
+
+
+def test_short_and_unspaced_items_and_ties(spark):
+    unspaced = "".join(chr(0x4E00 + 7 * at) for at in range(80))
+    items = [(5, unspaced), (4, "Grobnik's"), (3, "zorp flim"), (2, "flim zorp")]
+    texts = [f"序言{unspaced}完", "so, zorp flim!", "zorp and flim", "a zorp flim zorp flim zorp", unspaced[:9]]
+    assert_same_rows(
+        contamination(documents(spark, enumerate(texts)), frame(spark, items, ITEM)).dropna().drop("contaminated"),
+        [(0, 5, 128, 1.0, 2, 66), (1, 3, 4, 1.0, 1, 3), (3, 2, 4, 1.0, 2, 4)],
+    )
+
+
 def test_odd_rows_and_items(spark, odd_docs):
     repeated = (4, "The same row comes three times over.")
     items = [(1, None), (2, ""), (3, "One"), repeated, repeated, (None, "whose row lacks"), (5, LONG_TEXT[-150:])]
     kept = drop_contaminated(odd_docs, with_clashing_columns(frame(spark, items, ITEM)))
-    assert_same_rows(kept, odd_docs.where("doc_id NOT IN (7, 9) OR text IS NULL"))
+    assert_same_rows(kept, odd_docs.where("doc_id NOT IN (5, 7, 9) AND text NOT LIKE 'one %' OR text IS NULL"))
 
 
 def test_empty_tables(spark, odd_docs, no_docs):
