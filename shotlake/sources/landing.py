@@ -3,7 +3,7 @@
 Files of several sources lie in subfolders named ``source_id=N``. Files outside any belong to source 0.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET, season_of_file
-from shotlake.session import spread
 from shotlake.sources.archives import csv_chunks
 from shotlake.sources.csv_files import read_shot_files
 from shotlake.sources.csv_splits import SPLIT_BYTES
@@ -19,6 +18,9 @@ from shotlake.sources.filesystem import Folder, literal_path, reachable_by_arrow
 from shotlake.sources.formats import csv_columns, read_table
 from shotlake.sources.manifest import ArchiveRequest
 
+_ARCHIVE_SUFFIX = ".tar.xz"
+_TASKS_PER_CORE = 2
+
 
 def read_manifests(spark: SparkSession, folder: str, file_name: str = "manifest.txt") -> DataFrame:
     """Each source's manifest file as rows of ``manifest_lines``."""
@@ -33,8 +35,17 @@ def read_archives(spark: SparkSession, folder: str, request: ArchiveRequest) ->
     A task streams each file, so its memory does not grow with the archive, and the chunks of a few large ones are
     dealt to all cores. Only on a file system that PyArrow cannot reach does Spark read a file whole, up to 2 GB.
     """
-    unused = "payload" if reachable_by_arrow(Folder(spark, str(folder)).uri()) else "path"
-    return spread(csv_chunks(_requested_files(spark, folder, request, ".tar.xz").drop(unused)), "url", "chunk_no")
+    names = [f"{archive['name']}{_ARCHIVE_SUFFIX}" for archive in request.archives()]
+    uris, cores = _find(spark, folder, names), spark.sparkContext.defaultParallelism
+    if reachable_by_arrow(Folder(spark, str(folder)).uri()):
+        listed = spark.createDataFrame(pa.table({"url": pa.array(uris, pa.string())}))
+        files = listed.repartition(max(1, min(len(uris), _TASKS_PER_CORE * cores))).selectExpr("url", "url AS path")
+    else:
+        files = _files(spark, folder, _any_of(names)).select("url", "payload")
+    name = F.substring_index(F.substring_index("url", "/", -1), _ARCHIVE_SUFFIX, 1)
+    origin = {"source_id": _source_of("url"), "name": name, "found": F.lit(True)}
+    chunks = csv_chunks(files.withColumns(origin).join(request.table(spark), "name"))
+    return chunks.repartition(cores, "url", "chunk_no") if len(uris) < cores else chunks
 
 
 def read_season_files(
@@ -50,8 +61,7 @@ def read_season_files(
     With ``require_all``, a season that has no file raises ``FileNotFoundError``.
     """
     names = {f"{SHOT_DATASET}_{season}.csv": season for season in seasons}
-    listing = spark.read.text(literal_path(folder), pathGlobFilter=f"{{{','.join(names)}}}", recursiveFileLookup=True)
-    uris = [uri for uri in listing.inputFiles() if uri.rpartition("/")[2] in names]
+    uris = _find(spark, folder, names)
     if require_all and (missing := set(seasons) - {names[uri.rpartition("/")[2]] for uri in uris}):
         raise FileNotFoundError(f"{folder} has no file for the seasons {sorted(missing)}.")
     origin = {"source_id": _source_of("url"), "season": season_of_file(F.substring_index("url", "/", -1))}
@@ -101,18 +111,15 @@ def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
         F.col("path").alias("url"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), local_time).alias("fetched_at"),
-        F.col("_metadata.file_path").alias("path"),
         F.col("content").alias("payload"),
     )
 
 
-def _requested_files(spark: SparkSession, folder: str, request: ArchiveRequest, suffix: str) -> DataFrame:
-    """The requested files. The others are left out of the listing, so they are never opened."""
-    names = ",".join(archive["name"] for archive in request.archives())
-    return (
-        _files(spark, folder, f"{{{names}}}{suffix}")
-        .withColumn("name", F.substring_index("file_name", suffix, 1))
-        .join(request.table(spark), "name")
-        .withColumn("found", F.lit(True))
-        .select("source_id", "name", "dataset", "season", "playoffs", "url", "found", "path", "payload")
-    )
+def _any_of(names: Collection[str]) -> str:
+    return f"{{{','.join(names)}}}"
+
+
+def _find(spark: SparkSession, folder: str, names: Collection[str]) -> list[str]:
+    """The URIs of the files with these names anywhere below a folder, empty ones included. None is opened."""
+    listing = spark.read.text(literal_path(folder), pathGlobFilter=_any_of(names), recursiveFileLookup=True)
+    return [uri for uri in listing.inputFiles() if uri.rpartition("/")[2] in names]

@@ -40,11 +40,21 @@ def test_an_archive_file_is_streamed_past_sparks_size_limit_and_parsed_by_many_t
     (folder := tmp_path / "in [é] 5%").mkdir()
     (folder / "shotdetail_2014.tar.xz").write_bytes(archive_of({"shotdetail_2014.csv": member}))
     (folder / "shotdetail_2015.tar.xz").write_bytes(archive_of({"shotdetail_2015.csv": member})[:-5])
+    (folder / "shotdetail_2016.tar.xz").touch()
     records = shot_records(landing.read_archives(spark, folder, ingest.SHOT_ARCHIVES))
-    assert_same_rows(records.groupBy("season", "reason").count(), [(2014, None, 5000), (2015, "corrupt", 1)])
+    expected = [(2014, None, 5000), (2015, "corrupt", 1), (2016, "corrupt", 1)]
+    assert_same_rows(records.groupBy("season", "reason").count(), expected)
     assert accepted(records).selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_spark_reads_the_archive_files_that_pyarrow_cannot_reach(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "reachable_by_arrow", lambda uri: False)
+    member = {"shotdetail_2014.csv": shot_csv("1,5,0,0,1,1,1,100,a")}
+    (tmp_path / "shotdetail_2014.tar.xz").write_bytes(archive_of(member))
+    records = shot_records(landing.read_archives(spark, tmp_path, ingest.SHOT_ARCHIVES))
+    assert rows_of(records.select("season", "game_event_id")) == [(2014, 5)] and "binaryFile" in final_plan(records)
+
+
 def test_missing_season_file_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=r"\[2016\]"):
         landing.read_season_files(spark, small_league.as_files(tmp_path), [2014, 2015, 2016])
