@@ -58,6 +58,12 @@ class ArchivedShots:
         """The current shots with their ``source_id``: what a fresh load of all archives would give."""
         return accepted(self.records()).select("source_id", *LOCATION_COLUMNS)
 
+    def compact(self) -> None:
+        """Copy the current rows into one batch, without unpacking anything, so that reads skip all outdated rows."""
+        batch, entries = self.batches.next_number(), self.ledger.read()
+        self.batches.append(self.records().withColumn("batch", F.lit(batch)), batch)
+        self.ledger.write(entries.withColumn("batch", F.lit(batch)), origin=self.ledger.origin())
+
     def _load(self, lake: Lake, request: ArchiveRequest, before: DataFrame | None) -> DataFrame:
         """Store the archives that the ledger ``before`` lacks, and return the entries of the next one."""
         listed, served = manifest.select_archives(lake.table("manifest_lines"), request), lake.table("season_archives")

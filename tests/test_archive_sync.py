@@ -10,7 +10,16 @@ from shotlake.archived import ArchivedShots
 from shotlake.operators.screening import quarantined
 from shotlake.plans import ingest
 from tests import plain_readers as plain
-from tests.support import archive_of, assert_same_rows, files_below, rows_of, shot_csv, stopping_at, write_lake
+from tests.support import (
+    archive_of,
+    assert_same_rows,
+    files_below,
+    rows_of,
+    shot_csv,
+    stopping_at,
+    unreadable,
+    write_lake,
+)
 
 
 def season(year: int, *made: int | str) -> bytes:
@@ -91,6 +100,16 @@ def test_one_more_archive_is_unpacked_alone_and_a_rerun_unpacks_nothing(spark, s
     assert {action for action, *_ in sync(spark, sources({}), out).values()} == {"removed"}
 
 
+def test_compacting_leaves_one_batch_that_later_runs_build_on(spark, sources, out):
+    for listed in FIRST, SECOND:
+        ingest.sync_changed_archives(spark, data_dir := sources(listed), out)
+    (table := ArchivedShots(Store(spark, out))).compact()
+    with unreadable((out / "archived_shots").glob("00000[01]-*/*/*.parquet")):
+        assert {action for action, *_ in sync(spark, data_dir, out).values()} == {"kept"}
+        assert sync(spark, sources(FIRST), out)[1, 2014] == ("kept", 2, 2, 2)
+    assert table.batches.numbers() == [0, 1, 2, 3]
+
+
 @pytest.mark.parametrize("table", ["archived_shots", "archive_ledger"])
 def test_a_stop_leaves_the_old_shots_and_a_rerun_takes_newer_archives(spark, sources, out, table):
     sync(spark, first := sources(FIRST), out)
