@@ -10,7 +10,7 @@ from shotlake.operators.reconcile import reconcile
 from shotlake.operators.screening import BY_VERDICT_AND_SEASON, VERDICT, accepted, screen
 from shotlake.operators.shots import LOCATION_COLUMNS, SHOT_KEY, complete_shots, three_pointers
 from shotlake.operators.totals import ENTITY_SEASON, entity_totals
-from shotlake.session import checkpoint, run_together
+from shotlake.session import broadcast_if_small, checkpoint, run_together
 from shotlake.sources.deliveries import FILE_PRECEDENCE, delivered_shots, file_loads, files_of_seasons
 from shotlake.sources.store import Store
 
@@ -36,7 +36,7 @@ class CurrentShots:
 
     def __init__(self, store: Store):
         self.table = store.bucketed_table("current_shots", SHOT_KEY, bucket_by=["game_id"])
-        self.deliveries = store.table("corrections", partition_by=[VERDICT])
+        self.deliveries = store.append_table("corrections", partition_by=[VERDICT])
 
     def start_from(self, records: DataFrame) -> None:
         """Store the current version of each raw shot, unless the table has been started already."""
@@ -47,27 +47,39 @@ class CurrentShots:
         }
         self.table.upsert(versions.current_shots(records).withColumns(origin), batch=0)
 
-    def receive(self, files: DataFrame, origin: str) -> None:
-        """Store the files' records for the next merge, unless those last received had the same ``origin``.
+    def receive(self, files: DataFrame) -> None:
+        """Store the records of the files whose id is new as a batch. The others are not parsed again.
 
         A record that does not name its shot is quarantined too.
         """
+        if self.deliveries.exists():
+            ids, known = files_of_seasons(files).select("file_id"), self.deliveries.read().select("file_id").distinct()
+            new = broadcast_if_small(ids.join(known, "file_id", "left_anti"))
+            if new.isEmpty():
+                return
+            files = files.join(new, "file_id", "left_semi")
         unnamed = F.when(~all_present(SHOT_KEY), f"no number in {' or '.join(SHOT_KEY)}")
-        self.deliveries.follow(origin, lambda: screen(delivered_shots(files), F.coalesce("reason", unnamed)))
+        records = screen(delivered_shots(files), F.coalesce("reason", unnamed))
+        self.deliveries.append(records, max(self.deliveries.next_number(), 1))
 
     def merge(self) -> None:
-        """Apply the accepted records last received. Only the shots that change are written."""
-        changes = accepted(self.deliveries.read())
+        """Apply the accepted records received since the last merge. Only the shots that change are written.
+
+        The table takes the number of the last batch that it has merged, and 0 when it is started.
+        """
+        merged = self.table.last_number()
+        if not (pending := [batch for batch in self.deliveries.numbers() if batch > merged]):
+            return
+        changes = accepted(self.deliveries.read(pending))
         winners = versions.keep_greatest(changes, SHOT_KEY, [*FILE_PRECEDENCE, "record_no", *LOCATION_COLUMNS])
         stored = self.table.lookup(changes).select(*SHOT_KEY, "action", F.struct(*FILE_PRECEDENCE).alias("origin"))
         action = F.when(F.col("action").isin("untouched", "replaced"), "replaced").otherwise("inserted")
-        newer = checkpoint(
+        newer = (
             winners.join(stored, list(SHOT_KEY), "left")
             .where(F.col("origin").isNull() | (F.struct(*FILE_PRECEDENCE) > F.col("origin")))
             .select(*SHOT_KEY, *LOCATION_COLUMNS, *FILE_PRECEDENCE, action.alias("action"))
         )
-        if not newer.isEmpty():
-            self.table.upsert(newer, self.table.next_number())
+        self.table.upsert(newer, pending[-1])
 
     def read(self) -> DataFrame:
         """Every shot, with the ``action`` that files had on it and the ``file_id`` of the last."""
@@ -80,7 +92,7 @@ def upsert_shot_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
     run_together(
         spark,
         lambda: shots.start_from(lake.table("shot_detail")),
-        lambda: shots.receive(lake.table("season_files"), lake.digest("season_files")),
+        lambda: shots.receive(lake.table("season_files")),
     )
     shots.merge()
     return shots.read()

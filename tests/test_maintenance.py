@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from shotlake import Lake, Store
@@ -21,6 +22,7 @@ from tests.support import (
     shot,
     shot_csv,
     stopping_at,
+    unreadable,
     write_lake,
 )
 
@@ -72,6 +74,22 @@ def test_corrections_survive_any_order_a_stop_and_a_rerun(spark, lakes, tmp_path
     assert rejected.where("reason = 'no number in game_id or game_event_id'").count() == 4
 
 
+def test_a_new_file_is_merged_from_the_bucket_of_its_game_alone(spark, tmp_path):
+    def correction(game: int) -> dict:
+        file = {"file_id": game, "delivery_id": 1, "file_name": "shotdetail_2015.csv"}
+        return file | {"landed_at": datetime(2025, 6, 1), "body": shot_csv(f"{game},1,5,5,0,1,7,100,a")}
+
+    shots, out = [shot(game_id=game) for game in range(100)], tmp_path / "out"
+    data_dir = write_lake(tmp_path, shot_detail=shots, season_files=map(correction, range(50)))
+    maintenance.upsert_shot_corrections(spark, data_dir, out)
+    land(data_dir, "season_files", [correction(77)])
+    stored = list((out / "current_shots").rglob("*.parquet"))
+    (own,) = {file.parent.name for file in stored if 77 in pq.ParquetFile(file).read()["game_id"].to_pylist()}
+    with unreadable(file for file in stored if file.parent.name != own):
+        merged = maintenance.upsert_shot_corrections(spark, data_dir, out)
+    assert_same_rows(merged, replayed_corrections(data_dir))
+
+
 def test_wholly_replaced_batches_are_not_scanned(spark, tmp_path):
     data_dir, delivered = write_lake(tmp_path), maintenance.DeliveredSeasons(Store(spark, tmp_path / "out"))
     for day in 1, 2:
