@@ -26,7 +26,8 @@ STOP_WORDS = frozenset(
     they this to was we were which will with you
     als am auch auf aus bei das dass dem den der des die ein eine einen er für hat ich im ist mit nach nicht sich sie
     sind und von war wie wird zu
-    au aux avec ce dans de du elle en est et il je la le les mais ne nous ou par pas plus pour que qui se sont sur un une
+    au aux avec ce dans de du elle en est et il je la le les mais ne nous ou par pas plus pour que qui se sont sur
+    un une
     al como con del el es las lo los más no para pero por su sus una y""".split()
 )
 

@@ -5,7 +5,8 @@ Pages are read as leniently as a browser reads them: tags may be unclosed, stray
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from string import digits
@@ -71,6 +72,18 @@ class _Element:
     in_content: bool = False
     in_link: bool = False
     is_unread: bool = False
+    box: "_Element | None" = None
+
+    def __post_init__(self):
+        self.box = self if self.parent is None or self.tag in _BOXES else self.parent.box
+
+    def kind(self) -> tuple:
+        """What like siblings have in common."""
+        return self.parent, self.tag, self.classes
+
+    def share(self, running_sums: list[int]) -> int:
+        """The sum over the element's blocks."""
+        return running_sums[self.end] - running_sums[self.first]
 
 
 class Block(NamedTuple):
@@ -101,11 +114,11 @@ def page_blocks(source: str) -> list[Block]:
 
 
 class _Page:
-    """The ``blocks`` read so far, the element that ``holders`` names for each, and all block-level ``elements``."""
+    """The ``blocks`` read so far, the innermost of the ``boxes`` around each, and all block-level ``elements``."""
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.holders: list[_Element] = []
+        self.boxes: list[_Element] = []
         self.elements: list[_Element] = []
         self._current, self._open = _Element("body", block_tag="body"), Counter()
         self._pieces, self._link_chars, self._after_break = [], 0, False
@@ -154,7 +167,7 @@ class _Page:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, self._current.block_tag, self._link_chars))
-            self.holders.append(self._current)
+            self.boxes.append(self._current.box)
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
@@ -180,8 +193,8 @@ def _child(parent: _Element, tag: str, source: str, first: int) -> _Element:
 
 
 def _zones(page: _Page) -> list[str]:
-    """The zone of each block. Besides the article itself, only elements that look like it can continue it."""
-    marked = _marked_furniture(page)
+    """The zone of each block. Besides the article itself, only later siblings of its class can continue it."""
+    marked = _covered([*_marked_furniture(page), *_threads(page)], len(page.blocks))
     is_linked = [2 * block.link_chars > len(block.text) for block in page.blocks]
     weights = [
         0 if furniture or linked else len(block.text) * (10 if len(block.text) >= _LONG_BLOCK else 1)
@@ -189,15 +202,21 @@ def _zones(page: _Page) -> list[str]:
     ]
     if not any(weights):
         return [FURNITURE if furniture else UNMARKED for furniture in marked]
-    article = _article(page, weights)
-    # An element that opens with an unmarked menu frames the whole page.
-    opening = next((at for at in range(article.first, article.end) if weights[at] and _is_prose(page.blocks[at])), 0)
-    is_frame = not article.is_article and any(is_linked[at] and not marked[at] for at in range(article.first, opening))
-    own_zone, zones = UNMARKED if is_frame else ARTICLE, [FURNITURE] * len(marked)
-    for other in [*page.elements, article]:
-        if (other.parent, other.tag, other.classes) == (article.parent, article.tag, article.classes):
-            zone = own_zone if other is article or (other.classes and not other.is_article) else UNMARKED
-            zones[other.first : other.end] = [zone] * (other.end - other.first)
+    # A heading above a menu names the site.
+    titles = [at for at, block in enumerate(page.blocks) if block.tag == "h1" and weights[at]]
+    titles = [at for at in titles if sum(is_linked[at + 1 : at + 5]) < 3]
+    article = _article(page, weights, titles)
+
+    # An undeclared article starts at its title. If an unmarked menu comes first, the element frames the whole page.
+    start, zone = article.first, ARTICLE
+    if not article.is_article:
+        start = next((at for at in titles if article.first <= at < article.end), start)
+        opening = next((at for at in range(start, article.end) if weights[at] and _is_prose(page.blocks[at])), start)
+        if any(is_linked[at] and not marked[at] for at in range(article.first, opening)):
+            zone = UNMARKED
+    kin = [other for other in page.elements if other.classes and other.first > start and other.kind() == article.kind()]
+    zones = [UNMARKED if continues else FURNITURE for continues in _covered(kin, len(marked))]
+    zones[start : article.end] = [zone] * (article.end - start)
     return [FURNITURE if furniture else zone for furniture, zone in zip(marked, zones)]
 
 
@@ -205,37 +224,71 @@ def _is_prose(block: Block) -> bool:
     return block.tag in HEADINGS or block.tag == "p" or len(block.text) >= _LONG_BLOCK
 
 
-def _marked_furniture(page: _Page) -> list[bool]:
-    """Whether each block is inside an element marked as furniture. One that wraps the whole story does not count."""
+def _covered(elements: Iterable[_Element], blocks: int) -> list[bool]:
+    """Whether each block lies in any of the elements."""
+    depth = [0] * (blocks + 1)
+    for element in elements:
+        depth[element.first] += 1
+        depth[element.end] -= 1
+    return [inside > 0 for inside in accumulate(depth[:-1])]
+
+
+def _marked_furniture(page: _Page) -> Iterator[_Element]:
+    """The elements that are marked as furniture, but for one that wraps the title and most of the text."""
     sizes = [0, *accumulate(len(block.text) for block in page.blocks)]
     titles = [0, *accumulate(block.tag == "h1" for block in page.blocks)]
     paragraphs = [0, *accumulate(block.tag == "p" for block in page.blocks)]
-    depth = [0] * len(sizes)
     for element in filter(lambda element: element.is_furniture, page.elements):
-        size, title, paragraph = (sums[element.end] - sums[element.first] for sums in (sizes, titles, paragraphs))
+        size, title, paragraph = map(element.share, (sizes, titles, paragraphs))
         if not (0 < title == titles[-1] and 2 * size > sizes[-1] and 2 * paragraph > paragraphs[-1]):
-            depth[element.first] += 1
-            depth[element.end] -= 1
-    return [inside > 0 for inside in accumulate(depth[:-1])]
+            yield element
 
 
-def _article(page: _Page, weights: list[int]) -> _Element:
-    """The declared article, or else the smallest box around the title that holds a fair share of the running text."""
-    sums = [0, *accumulate(weight * (block.tag not in HEADINGS) for weight, block in zip(weights, page.blocks))]
-    titles = [at for at, block in enumerate(page.blocks) if block.tag == "h1" and weights[at]]
-    heaviest = max(range(len(weights)), key=lambda at: sums[at + 1] - sums[at])
-    title = max((at for at in titles if at <= heaviest), default=min(titles, default=-1))
+def _threads(page: _Page) -> Iterator[_Element]:
+    """Unmarked comments: like siblings that follow running text, and that each open with a name or a date."""
+    long_blocks = [0, *accumulate(len(block.text) >= _LONG_BLOCK for block in page.blocks)]
+    titles, siblings = [0, *accumulate(block.tag in ("h1", "h2") for block in page.blocks)], defaultdict(list)
+    for element in page.elements:
+        if element.tag in ("article", "div", "li") and element.end > element.first:
+            siblings[element.kind()].append(element)
+
+    def is_post(element: _Element) -> bool:
+        line = page.blocks[element.first]
+        is_signed = len(line.text) < _LONG_BLOCK and line.tag not in HEADINGS and line.text[-1] not in ".!?"
+        return is_signed and element.end - element.first > 1 and not element.share(titles)
+
+    for posts in siblings.values():
+        if len(posts) > 1 and long_blocks[posts[0].first] and all(map(is_post, posts)):
+            is_alone = posts[0].parent.share(long_blocks) == sum(post.share(long_blocks) for post in posts)
+            yield from [posts[0].parent] if is_alone else posts
+
 
-    def weight(element: _Element) -> int:
-        return sums[element.end] - sums[element.first]
+def _article(page: _Page, weights: list[int], titles: list[int]) -> _Element:
+    """The declared article, or else the smallest box with a fair share of the running text.
+
+    The search for that box starts at the title, or without one at the box that holds the most text itself.
+    A title with two finished paragraphs is an article however short.
+    """
+    body = [weight * (block.tag not in HEADINGS) for weight, block in zip(weights, page.blocks)]
+    sums, boxes = [0, *accumulate(body)], Counter()
+    for box, weight in zip(page.boxes, body):
+        boxes[box] += weight
+    sentences = [0, *accumulate(block.tag == "p" and block.text[-1] in ".!?" for block in page.blocks)]
+    box = max(boxes, key=boxes.get)
+    title = max((at for at in titles if at < box.end), default=min(titles, default=-1))
+    enough = (sums[-1] - sums[title]) / 4 if titles else sums[-1] / 3
 
     def rank(element: _Element) -> tuple[bool, int]:
-        return element.first <= title < element.end, weight(element)
+        return element.first <= title < element.end, element.share(sums)
+
+    def is_whole(element: _Element) -> bool:
+        tells_a_story = bool(titles) and element.share(sentences) > 1
+        has_share = element.share(sums) >= enough and element.end - element.first > 1
+        return element.tag == "main" or tells_a_story or has_share
 
-    if declared := [element for element in page.elements if element.is_article and any(rank(element))]:
+    if declared := [element for element in page.elements if element.is_article and rank(element) > (False, enough)]:
         return max(declared, key=rank)
-    box = page.holders[title if titles else heaviest]
-    enough = (sums[-1] - sums[title]) / 4 if titles else sums[-1] / 2
-    while box.parent and (box.tag not in _BOXES or weight(box) < enough):
-        box = box.parent
+    box = page.boxes[title] if titles else box
+    while box.parent and not is_whole(box):
+        box = box.parent.box
     return box

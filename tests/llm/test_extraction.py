@@ -43,6 +43,11 @@ LAYOUTS = {
     "table": """<table><tr><td colspan=2><a href=/>The site</a><tr><td>{menu}<td>{title}{opening}{rest}
         <tr><td>© The site</table>""",
     "flat": """<div>{menu}</div><div>Monday</div>{title}{opening}{rest}<h3>See also</h3>{menu}<p>© The site""",
+    "bare": """<div><p>{other}</div><div><h1>The site</h1>{menu}</div><div>{title}{opening}{rest}</div>
+        <div><h3>Us</h3><p>It is the site of a few of us, and we write for it in the evening and on a Sunday.</div>
+        <div><p>Made by us</div>""",
+    "thread": """<div>{other}</div><div>{title}{opening}{rest}<div><h3>Two replies</h3><div><b>Ann</b> today<p>{other}
+        </div><div><a href=/bo>Bo</a><p>{other}<p>Thanks.</div></div></div>""",
     "wrapped": """<form id=all><div class=menu>{menu}</div><div>{title}{opening}{rest}</div></form>""",
 }
 
