@@ -224,6 +224,10 @@ def _is_prose(block: Block) -> bool:
     return block.tag in HEADINGS or block.tag == "p" or len(block.text) >= _LONG_BLOCK
 
 
+def _is_sentence(block: Block) -> bool:
+    return len(block.text) >= _LONG_BLOCK or block.text[-1] in ".!?"
+
+
 def _covered(elements: Iterable[_Element], blocks: int) -> list[bool]:
     """Whether each block lies in any of the elements."""
     depth = [0] * (blocks + 1)
@@ -245,22 +249,24 @@ def _marked_furniture(page: _Page) -> Iterator[_Element]:
 
 
 def _threads(page: _Page) -> Iterator[_Element]:
-    """Unmarked comments: like siblings that follow running text, and that each open with a name or a date."""
+    """Unmarked comments: like siblings that follow running text, and each put a name or date before some prose."""
     long_blocks = [0, *accumulate(len(block.text) >= _LONG_BLOCK for block in page.blocks)]
-    titles, siblings = [0, *accumulate(block.tag in ("h1", "h2") for block in page.blocks)], defaultdict(list)
+    titles, siblings = [0, *accumulate(block.tag == "h1" for block in page.blocks)], defaultdict(list)
+    remarks = [0, *accumulate(block.tag != "li" and _is_sentence(block) for block in page.blocks)]
     for element in page.elements:
         if element.tag in ("article", "div", "li") and element.end > element.first:
             siblings[element.kind()].append(element)
 
     def is_post(element: _Element) -> bool:
         line = page.blocks[element.first]
-        is_signed = len(line.text) < _LONG_BLOCK and line.tag not in HEADINGS and line.text[-1] not in ".!?"
-        return is_signed and element.end - element.first > 1 and not element.share(titles)
+        is_signed = line.tag not in HEADINGS and not _is_sentence(line)
+        return is_signed and element.share(remarks) > 0 and not element.share(titles)
 
     for posts in siblings.values():
         if len(posts) > 1 and long_blocks[posts[0].first] and all(map(is_post, posts)):
-            is_alone = posts[0].parent.share(long_blocks) == sum(post.share(long_blocks) for post in posts)
-            yield from [posts[0].parent] if is_alone else posts
+            section = posts[0].parent
+            is_alone = section.share(long_blocks) == sum(post.share(long_blocks) for post in posts)
+            yield from [section] if is_alone and not section.share(titles) else posts
 
 
 def _article(page: _Page, weights: list[int], titles: list[int]) -> _Element:
@@ -273,7 +279,7 @@ def _article(page: _Page, weights: list[int], titles: list[int]) -> _Element:
     sums, boxes = [0, *accumulate(body)], Counter()
     for box, weight in zip(page.boxes, body):
         boxes[box] += weight
-    sentences = [0, *accumulate(block.tag == "p" and block.text[-1] in ".!?" for block in page.blocks)]
+    sentences = [0, *accumulate(block.tag == "p" and _is_sentence(block) for block in page.blocks)]
     box = max(boxes, key=boxes.get)
     title = max((at for at in titles if at < box.end), default=min(titles, default=-1))
     enough = (sums[-1] - sums[title]) / 4 if titles else sums[-1] / 3

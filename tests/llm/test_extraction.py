@@ -6,6 +6,8 @@ import re
 import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shotlake.llm import jobs
@@ -16,6 +18,7 @@ from tests.support import assert_same_rows, final_plan, frame, records_of, rows_
 
 PAGE = "page_id bigint, html string"
 MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World news", "About us")) + "</ul>"
+TAGS = [f"<{tag}>" for tag in [*"article b br div form h1 h2 hr li main nav p svg table td tr ul".split(), "a href"]]
 
 
 def sentence(seed: int, length: int = 60) -> str:
@@ -88,6 +91,7 @@ def test_markup_references_and_white_space(spark):
         '<p>a<script>let end = "</p>";</SCRIPT><!-- <p>no --><style>p {}</style> 1 < 2 <': "a 1 < 2 <",
         "<p>seen<span hidden>no<span>t</span>!</span><p style='display: none'>no<p>too<svg><text>no</svg>": "seen\ntoo",
         "<article><ul><li>one<li>two</ul><table><tr><td>1<td>2</table><pre> x\n y</pre>": "one\ntwo\n1\n2\nx y",
+        f"<p>{sentence(1)}<ul><li>a<ul><li>b.</ul><li>c<ul><li>d.</ul></ul>": f"{sentence(1)}\na\nb.\nc\nd.",
         "</div></p>plain text<p>cut <a href='/o": "plain text\ncut",
         f"<![if x]><p>&#{'9' * 5000}; &#{'0' * 5000}65; &#xD800;": "� A �",
         f"<nav>{MENU}</nav><footer>{sentence(1)}</footer>": "",
@@ -114,6 +118,12 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - started < 10
 
 
+@settings(deadline=None, derandomize=True, max_examples=1000)
+@given(st.lists(st.sampled_from([*TAGS, *(f"</{tag[1:]}" for tag in TAGS), "x", "y.", " ", "<", "&", sentence(1, 20)])))
+def test_any_tag_soup_gives_trimmed_blocks(pieces):
+    assert all(block.text == block.text.strip() != "" for block in page_blocks("".join(pieces * 3)))
+
+
 def test_job_gives_the_articles_without_a_shuffle(spark, lakes):
     expected = []
     for page in records_of(lakes["sf0.01"], "pages"):
