@@ -10,14 +10,18 @@ its own, so an insulting passage counts the same however much harmless text surr
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotlake.llm.arrays import GOLDEN, Ragged, by_slice, index_ranges, mix, offsets_of, random_words, slices
+from shotlake.llm.arrays import GOLDEN, Ragged, by_slice, from_lists, index_ranges, mix, offsets_of, slices
+from shotlake.llm.packing import pack, unpack
 from shotlake.llm.sampling import labelled_sample
 from shotlake.llm.staging import Scratch
 from shotlake.llm.text import window_starts, words
@@ -28,7 +32,7 @@ WINDOW_WORDS = 400
 # Words take the lower half of the feature space, so that the far more numerous pairs cannot drown them.
 _FEATURE_BITS = 22
 _FEATURES = 1 << _FEATURE_BITS
-_INTERCEPT = _FEATURES
+_FEATURE_RANGES = 64
 _MAX_SKIPPED_WORDS = 2
 
 # The 95% point of the chi-squared distribution with one degree of freedom.
@@ -45,17 +49,15 @@ class Ftrl:
     l2: float = 0.1
     epochs: int = 4
 
-    def fit(self, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, features: int) -> np.ndarray:
-        """The weights for sparse examples, each given as its distinct features and their values."""
+    def fit(self, examples: Iterable[tuple[np.ndarray, np.ndarray, int]], features: int) -> np.ndarray:
+        """The weights after a stream of sparse examples, each its distinct features, their values and a label."""
         pulls, norms = np.zeros(features), np.zeros(features)
-        for epoch in range(self.epochs):
-            for row in np.argsort(random_words(len(examples), epoch)):
-                present, values = examples[row]
-                pull, norm = pulls[present], norms[present]
-                weights = self._weights(pull, norm)
-                gradient = (_sigmoid(weights @ values) - labels[row]) * values
-                norms[present] = new_norm = np.hypot(norm, gradient)
-                pulls[present] = pull + gradient - (new_norm - norm) / self.alpha * weights
+        for present, values, label in examples:
+            pull, norm = pulls[present], norms[present]
+            weights = self._weights(pull, norm)
+            gradient = (_sigmoid(weights @ values) - label) * values
+            norms[present] = new_norm = np.hypot(norm, gradient)
+            pulls[present] = pull + gradient - (new_norm - norm) / self.alpha * weights
         return self._weights(pulls, norms)
 
     def _weights(self, pulls: np.ndarray, norms: np.ndarray) -> np.ndarray:
@@ -93,20 +95,17 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    rows_per_label: int = 8000,
-    task_bytes: int = 24 << 20,
-    optimizer: Ftrl = Ftrl(),
+    docs: DataFrame, labels: DataFrame, *, rows_per_label: int = 8000, optimizer: Ftrl = Ftrl()
 ) -> ToxicityModel:
-    """Train on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
+    """Train on the whole texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     At most ``rows_per_label`` documents of each label are drawn, and the intercept is corrected for the
-    shares drawn. The sample is dealt to tasks of about ``task_bytes`` of text, whose weights are averaged.
+    shares drawn. Features are counted and chosen over the whole sample, by all tasks. Only the chosen ones of each
+    text then stream through the optimizer, in a fixed order. The model therefore does not depend on how many
+    tasks there are, and no task holds the sample.
 
-    Null ids, other labels and labels without a document are ignored; a repeated label counts once. If a
-    label does not occur at all there is nothing to tell apart, and every text scores 0.
+    Null ids, other labels, other columns and labels without a document are ignored; a repeated label counts once.
+    If a label does not occur at all, as in an empty table, there is nothing to tell apart, and every text scores 0.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     with Scratch(docs.sparkSession) as scratch:
@@ -115,20 +114,13 @@ def fit_toxicity(
         if len(available) < 2:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
         sample = scratch.stage(labelled_sample(docs, known, rows_per_label))
-        sample_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        tasks = min(math.ceil(sample_bytes / task_bytes), rows_per_label, *available.values())
-        fitted = (
-            sample.withColumn("task", F.pmod(F.hash("doc_id"), F.lit(tasks)))
-            .repartitionById(tasks, "task")
-            .groupBy("task")
-            .applyInArrow(lambda share: _train(share, optimizer), "feature long, weight double")
-        )
-        averaged = fitted.groupBy("feature").agg((F.sum("weight") / tasks).alias("weight")).toArrow()
-    features, weights = (column.to_numpy() for column in averaged.sort_by("feature").columns)
+        counts = sample.select("label", "text").mapInArrow(_count_features, "first long, counts binary, totals binary")
+        chosen = counts.groupBy("first").applyInArrow(_choose_features, "feature long, scale float").toArrow()
+        features, scales = (column.to_numpy() for column in chosen.sort_by("feature").columns)
+        *weights, intercept = _fit_weights(sample, features, scales, optimizer)
+    weights = weights * scales
     clean_share, toxic_share = (min(1, rows_per_label / available[label]) for label in (0, 1))
-    hashed = features != _INTERCEPT
-    intercept = float(weights[~hashed].sum()) + math.log(clean_share / toxic_share)
-    return ToxicityModel(features[hashed], weights[hashed], intercept)
+    return ToxicityModel(features[weights != 0], weights[weights != 0], intercept + math.log(clean_share / toxic_share))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -164,28 +156,52 @@ def _features(tokens: Ragged, wanted: np.ndarray | None = None) -> tuple[Ragged,
     return Ragged((keys % _FEATURES).astype(np.int32), offsets), np.sqrt(300 / (tokens.lengths() + 30))
 
 
-def _train(share: pa.Table, optimizer: Ftrl) -> pa.Table:
-    share = share.sort_by([("label", "ascending"), ("doc_id", "ascending")])
-    labels = share["label"].to_numpy()
-    texts = []
-    for part in slices(share.to_batches(), "text"):
-        present, values = _features(words(part["text"]))
-        texts += zip(present.rows(), values)
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's texts of each label have each feature, in ranges that all carry the labels' totals."""
     counts = np.zeros((2, _FEATURES), np.int32)
-    for (present, _), label in zip(texts, labels):
-        counts[label, present] += 1
-
-    # Only informative features are admitted. They are numbered consecutively, with the intercept last.
-    totals = counts.sum(axis=1, keepdims=True) + 1
-    scales = np.concatenate([_informativeness(part, totals / totals.sum()) for part in np.split(counts, 64, axis=1)])
-    admitted = np.flatnonzero(scales)
-    examples = []
-    for present, value in texts:
-        present = present[scales[present] > 0]
-        numbers = np.append(np.searchsorted(admitted, present), len(admitted))
-        examples.append((numbers, np.append(scales[present] * value, 1)))
-    weights = optimizer.fit(examples, labels, len(admitted) + 1) * np.append(scales[admitted], 1)
-    return pa.table({"feature": np.append(admitted, _INTERCEPT)[weights != 0], "weight": weights[weights != 0]})
+    for part in slices(batches, "text"):
+        for present, label in zip(_features(words(part["text"]))[0].rows(), part["label"].to_pylist()):
+            counts[label, present] += 1
+    if counts.any():
+        totals, ranges = pack(counts.sum(axis=1, keepdims=True)), np.split(counts, _FEATURE_RANGES, axis=1)
+        firsts = np.arange(0, _FEATURES, _FEATURES // _FEATURE_RANGES)
+        yield pa.record_batch({"first": firsts, "counts": list(map(pack, ranges)), "totals": [totals] * len(ranges)})
+
+
+def _choose_features(shares: pa.Table) -> pa.Table:
+    counts, totals = (sum(map(unpack, shares[name].to_pylist())) for name in ("counts", "totals"))
+    scales = _informativeness(counts, (totals + 1) / (totals + 1).sum())
+    return pa.table({"feature": shares["first"][0].as_py() + np.flatnonzero(scales), "scale": scales[scales != 0]})
+
+
+def _fit_weights(sample: DataFrame, features: np.ndarray, scales: np.ndarray, optimizer: Ftrl) -> list[float]:
+    """The weights of the scaled features, followed by the intercept. Each epoch has an order of its own."""
+    chosen = sample.sparkSession.sparkContext.broadcast((features, scales))
+    texts = sample.select(F.xxhash64("doc_id", "label").alias("key"), "label", "text")
+    examples = texts.mapInArrow(partial(_examples, chosen), "key long, label int, present array<int>, value double")
+    epochs = examples.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(optimizer.epochs))))
+    in_order = epochs.repartition(1).sortWithinPartitions("epoch", F.xxhash64("key", "epoch"))
+    return in_order.mapInArrow(partial(_train, chosen, optimizer), "weights array<double>").collect()[0].weights
+
+
+def _examples(chosen: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the places of its features among the chosen ones, and their value."""
+    features, is_chosen = chosen.value[0], np.zeros(_FEATURES, bool)
+    is_chosen[features] = True
+    for part in slices(batches, "text"):
+        present, values = _features(words(part["text"]), is_chosen)
+        places = Ragged(np.searchsorted(features, present.values).astype(np.int32), present.offsets)
+        yield part.drop_columns("text").append_column("present", places.to_arrow()).append_column("value", values)
+
+
+def _train(chosen: Broadcast, optimizer: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    scales = chosen.value[1]
+    examples = (
+        (np.append(present, len(scales)), np.append(scales[present] * value.as_py(), 1), label.as_py())
+        for batch in batches
+        for present, value, label in zip(from_lists(batch["present"]).rows(), batch["value"], batch["label"])
+    )
+    yield pa.record_batch({"weights": [optimizer.fit(examples, len(scales) + 1)]})
 
 
 def _informativeness(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:

@@ -3,16 +3,18 @@
 import math
 import random
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shotlake.llm import jobs
-from shotlake.llm.arrays import random_words
-from shotlake.llm.language import fit_languages, presence_kernel, spectra
+from shotlake.llm.arrays import GOLDEN, mix
+from shotlake.llm.language import LanguageClassifier, fit_languages, presence_kernel, spectra
 from shotlake.llm.sampling import labelled_sample
-from shotlake.llm.toxicity import Ftrl, drop_toxic, fit_toxicity
+from shotlake.llm.text import words
+from shotlake.llm.toxicity import Ftrl, ToxicityModel, drop_toxic, fit_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, final_plan, frame, records_of, rows_of
 
@@ -37,12 +39,13 @@ def test_optimizer_follows_the_published_update():
     def weight(i: int) -> float:
         return 0.0 if abs(z[i]) <= 0.8 else -(z[i] - math.copysign(0.8, z[i])) / ((1 + math.sqrt(n[i])) / 0.3 + 0.1)
 
-    for row in np.argsort(random_words(60, 0)):
+    for row in range(60):
         error = 1 / (1 + math.exp(-sum(weight(i) * x for i, x in examples[row].items()))) - labels[row]
         for i, x in examples[row].items():
             z[i] += error * x - (math.sqrt(n[i] + (error * x) ** 2) - math.sqrt(n[i])) / 0.3 * weight(i)
             n[i] += (error * x) ** 2
-    fitted = optimizer.fit([(np.array(list(row)), np.array(list(row.values()))) for row in examples], labels, 12)
+    stream = ((np.array(list(row)), np.array(list(row.values())), label) for row, label in zip(examples, labels))
+    fitted = optimizer.fit(stream, 12)
     assert fitted.tolist() == pytest.approx(list(map(weight, range(12))))
     assert 0 < np.count_nonzero(fitted) < 12
 
@@ -60,6 +63,38 @@ def test_toxicity_of_held_out_documents(spark, lakes):
     assert caught / (caught + missed) > 0.85 and caught / (caught + wronged) > 0.95
 
 
+def test_model_does_not_depend_on_the_number_of_tasks(spark, lakes, settings, many_partitions):
+    docs, labels = (jobs.read_corpus_table(spark, lakes["sf0.01"], name) for name in ("documents", "labels"))
+    models = []
+    for tasks in 1, 4, 15:
+        settings({"spark.sql.shuffle.partitions": str(tasks)})
+        model = fit_toxicity(docs.repartition(tasks), labels)
+        models.append((model.features.tolist(), model.weights.tolist(), model.intercept))
+    assert models[0] == models[1] == models[2] and models[0][0]
+
+
+def test_scores_equal_a_plain_version_of_features_and_windows(spark):
+    vocabulary = [f"w{at}" for at in range(40)]
+    hashes = dict(zip(vocabulary, words(pa.array(vocabulary)).values.tolist()))
+    weights = np.random.default_rng(0).normal(0, 0.03, 1 << 22) * (np.arange(1 << 22) % 8 == 0)
+
+    @cache
+    def feature(first: str, second: str, distance: int) -> int:
+        pair = (hashes[first] * int(GOLDEN) + hashes[second] + distance) % 2**64
+        return (int(mix(np.array([pair], np.uint64))[0]) >> 43) + (2**21 if distance else 0)
+
+    def probability(window: list[str]) -> float:
+        present = {feature(*pair, distance) for distance in range(4) for pair in zip(window, window[distance:])}
+        return 1 / (1 + math.exp(1 - sum(weights[at] for at in present) * math.sqrt(300 / (len(window) + 30))))
+
+    texts = [prose(length, length, 40) for length in (0, 1, 3, 399, 400, 401, 600, 601, 1500)]
+    starts = [[*range(0, len(text) - 400, 200), max(len(text) - 400, 0)] for text in texts]
+    expected = [max(probability(text[at : at + 400]) for at in own) for text, own in zip(texts, starts)]
+    model = ToxicityModel(np.flatnonzero(weights), weights[weights != 0], -1.0)
+    scored = documents(spark, enumerate(map(" ".join, texts))).select("doc_id", model.score("text"))
+    assert_same_rows(scored, enumerate(expected))
+
+
 def test_a_skip_gram_of_harmless_words_is_learned(spark):
     def text(at: int) -> str:
         filler = prose(at, 30)
@@ -67,7 +102,7 @@ def test_a_skip_gram_of_harmless_words_is_learned(spark):
         return " ".join([*filler[:10], first, filler[10], second, *filler[11:]])
 
     docs = documents(spark, [(at, text(at)) for at in range(500)])
-    model = fit_toxicity(docs, frame(spark, [(at, at % 2) for at in range(400)], LABEL), task_bytes=30_000)
+    model = fit_toxicity(docs, frame(spark, [(at, at % 2) for at in range(400)], LABEL))
     assert len(model.features) < 200
     assert_same_rows(drop_toxic(docs.where("doc_id >= 400"), model).select("doc_id"), zip(range(400, 500, 2)))
 
@@ -139,3 +174,10 @@ def test_languages_of_odd_rows_and_without_training(odd_docs, no_docs):
     assert no_docs.select(model.predict("text")).isEmpty()
     untaught = odd_docs.select(fit_languages(no_docs).predict("text")).distinct()
     assert rows_of(untaught) == [({"lang": "und", "score": 0},)]
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "aa")])
+    model = fit_languages(docs)
+    undecided = LanguageClassifier(model.languages, np.ones_like(model.weights))
+    assert rows_of(docs.select(undecided.predict("text")["lang"])) == [("aa",)] * 2
