@@ -2,15 +2,16 @@
 
 Splitters are found without moving a document. Each pass counts the exact bytes between candidate keys, the
 probes, over a narrow table of keys and sizes, and puts new probes only where a splitter is still too far off.
-The documents are then exchanged once. A shard is made of several key ranges that are sorted by different
-tasks, so neither a task nor its memory grows with the shard.
+The documents are then exchanged once. A shard is dealt to several lanes that are sorted by different
+tasks, so neither a task nor its memory grows with the shard or with a group of copies in it.
 """
 
+import heapq
 import json
 import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -21,13 +22,15 @@ from shotlake.llm.staging import Scratch, shuffle_partitions
 
 _PROBES_PER_SPLITTER = 32
 
+# A group with more than this share of a shard is placed by itself, for it could push a boundary too far.
+_BULKY_SHARE = 0.02
+
 
 class KeyRange(NamedTuple):
-    """The rows between two neighbouring probes: their least and greatest key, number and summed size."""
+    """The rows between two neighbouring probes: their least and greatest key and their summed size."""
 
     low: int
     high: int
-    rows: int
     size: int
 
 
@@ -42,55 +45,46 @@ def assign_shards(
     *,
     size: Column | None = None,
     tolerance: float = 0.001,
-    largest_group: float = 0.1,
     task_bytes: int = 256 << 20,
     seed: int = 0,
 ) -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` in it, from 0 without gaps, replacing such columns.
 
-    Rows are ordered by a hash of text and ``seed``, which shuffles them repeatably, and then by ``doc_id``.
-    Every boundary is within ``tolerance`` of a shard's ``size`` from its ideal place, or as near as it can be
-    without parting a group of equal texts. A group of more than ``largest_group`` of a shard, or more than
-    ``task_bytes``, is instead scattered by ``doc_id``.
+    Equal texts are a group and go to one shard. Only a group that exceeds a shard's share of the total ``size`` is
+    parted, by ``doc_id``. The few bulky groups, among them any very long text, go largest first to the emptiest
+    shard. All others are ordered by a hash of text and ``seed`` and are cut so as to level the shards: every
+    boundary is within ``tolerance`` of a shard from its ideal place, or as near as whole groups allow.
+
+    Slots shuffle a shard repeatably, so that neither a group's rows nor repeats of one row follow each other as a
+    rule. ``task_bytes`` bounds what one task sorts and has no bearing on a row's shard.
 
-    Null texts are one group. Rows that repeat id and text take consecutive slots. With fewer texts than
-    shards, some shards stay empty.
+    Null texts are one group, and a null id is an id. With fewer texts than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    spark = docs.sparkSession
+    spark, group = docs.sparkSession, F.xxhash64("text", F.lit(seed))
     rows = docs.select(
-        "doc_id",
-        F.xxhash64("text", F.lit(seed)).alias("group"),
+        group.alias("group"),
+        F.xxhash64(group, "doc_id").alias("member"),
         F.greatest((stored_bytes() if size is None else size).cast("long"), F.lit(1)).alias("size"),
         F.struct("*").dropFields("shard", "slot").alias("row"),
     )
     with Scratch(spark) as scratch:
         keys = scratch.stage(rows.drop("row"))
         total = keys.agg(F.sum("size")).first()[0] or 1
-        groups = keys.groupBy("group").agg(F.sum("size").alias("size"))
-        # Each of these groups has a fixed share of the total, which bounds their number.
-        oversized = groups.where(F.col("size") > min(largest_group * total / shards, task_bytes)).collect()
-        is_scattered = F.col("group").isin([row.group for row in oversized])
-        key = F.when(is_scattered, F.xxhash64("group", "doc_id")).otherwise(F.col("group"))
-        tasks = max(shuffle_partitions(spark), math.ceil(total / task_bytes))
-        ranges = refined_ranges(keys.select(key.alias("key"), "size"), shards, tolerance, total / tasks)
-
-    middles = [(end - part.size / 2) / total for part, end in zip(ranges, accumulate(part.size for part in ranges))]
-    shard_of, first_slots, filled = [int(middle * shards) for middle in middles], [], Counter()
-    for part, shard in zip(ranges, shard_of):
-        first_slots.append(filled[shard])
-        filled[shard] += part.rows
-
-    def of_range(values: Iterable[int]) -> Column:
-        return F.get(_longs(values), F.col("range"))
-
-    placed = rows.withColumn("key", key).withColumn("range", _range_of(F.col("key"), [part.low for part in ranges]))
-    placed = placed.withColumn("task", of_range(int(middle * tasks) for middle in middles).cast("int"))
-    place = F.row_number().over(Window.partitionBy("task", "range").orderBy("key", "doc_id"))
-    return placed.repartitionById(tasks, "task").select(
-        "row.*", of_range(shard_of).cast("int").alias("shard"), (of_range(first_slots) + place - 1).alias("slot")
-    )
+        lanes = math.ceil(max(shuffle_partitions(spark), total / task_bytes) / shards)
+        task = (_shard_of(keys, shards, total, tolerance) * lanes + F.pmod("member", F.lit(lanes))).cast("int")
+        filled = Counter(dict(keys.groupBy(task).count().collect()))
+
+    lane_sizes = ([filled[shard * lanes + lane] for lane in range(lanes)] for shard in range(shards))
+    first_slots = [first for sizes in lane_sizes for first in accumulate(sizes[:-1], initial=0)]
+    # Numbering a task's rows tells repeats apart, so that a hash of the number can scatter them.
+    in_task = Window.partitionBy("task")
+    placed = rows.withColumn("task", task).repartitionById(shards * lanes, "task")
+    placed = placed.withColumn("number", F.row_number().over(in_task.orderBy("member")))
+    place = F.row_number().over(in_task.orderBy(F.xxhash64("member", "number")))
+    slot = F.get(_longs(first_slots), F.col("task")) + place - 1
+    return placed.select("row.*", F.expr(f"int(task div {lanes})").alias("shard"), slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -98,35 +92,73 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def refined_ranges(keys: DataFrame, shards: int, tolerance: float, largest_range: float) -> list[KeyRange]:
-    """Cut the integers ``key`` into ranges such that one ends near each multiple of a shard's ``size``.
+def refined_ranges(keys: DataFrame, goals: Sequence[float], slack: float) -> list[KeyRange]:
+    """Cut the integers ``key`` into ranges such that one ends within ``slack`` of each goal for the summed ``size``.
 
-    No range is larger than ``largest_range`` unless it is a single key. Keys may be spread in any way.
+    Where a single key is in the way, it becomes a range of its own. Keys may be spread in any way.
     """
     ranges = _histogram(keys, [])
-    while ranges:
+    while True:
         below = [0, *accumulate(part.size for part in ranges)]
-        cuts = {at: math.ceil(3 * part.size / largest_range) for at, part in enumerate(ranges)}
-        cuts = {at: count for at, count in cuts.items() if ranges[at].size > largest_range}
-        for goal in (below[-1] * shard / shards for shard in range(1, shards)):
-            at = bisect_right(below, goal) - 1
-            if min(goal - below[at], below[at + 1] - goal) > tolerance * below[-1] / shards:
-                cuts[at] = max(cuts.get(at, 0), _PROBES_PER_SPLITTER)
+        places = ((goal, bisect_right(below, goal) - 1) for goal in goals if goal < below[-1])
+        coarse = {ranges[at] for goal, at in places if min(goal - below[at], below[at + 1] - goal) > slack}
         probes = {
-            ranges[at].low + 1 + (ranges[at].high - ranges[at].low) * step // count
-            for at, count in cuts.items()
-            if ranges[at].low < ranges[at].high
-            for step in range(1, count)
+            part.low + 1 + (part.high - part.low) * step // _PROBES_PER_SPLITTER
+            for part in coarse
+            if part.low < part.high
+            for step in range(1, _PROBES_PER_SPLITTER)
         }
         if not probes:
-            break
+            return ranges
         ranges = _histogram(keys, sorted(probes.union(part.low for part in ranges)))
-    return ranges
+
+
+def _shard_of(keys: DataFrame, shards: int, total: int, tolerance: float) -> Column:
+    """The shard of a row with the columns ``group`` and ``member``."""
+    share = total / shards
+    key, bulky = F.col("group"), _larger_than(keys, F.col("group"), _BULKY_SHARE * share)
+    if oversized := [group for group, size in bulky.items() if size > share]:
+        key = F.when(key.isin(oversized), F.col("member")).otherwise(key)
+        bulky = _larger_than(keys, key, _BULKY_SHARE * share)
+    homes, loads = _largest_first(bulky, shards)
+    goals = list(accumulate(_room_to_level(loads, total)))[:-1]
+    others = keys.where(~key.isin(list(bulky))).select(key.alias("key"), "size")
+    ranges = refined_ranges(others, goals, tolerance * share)
+    ends = accumulate(part.size for part in ranges)
+    splitters = {part.low: bisect_right(goals, end - part.size / 2) for part, end in zip(ranges, ends)}
+    return F.when(key.isin(list(bulky)), _look_up(key, homes)).otherwise(_look_up(key, splitters))
+
+
+def _larger_than(keys: DataFrame, key: Column, size: float) -> dict[int, int]:
+    """The sizes of the large keys. Each has a fixed share of the total, which bounds their number."""
+    return dict(keys.groupBy(key).agg(F.sum("size").alias("size")).where(F.col("size") > size).collect())
+
+
+def _largest_first(sizes: Mapping[int, int], shards: int) -> tuple[dict[int, int], list[int]]:
+    """The shard of each key, and the load of each shard."""
+    homes, emptiest = {}, [(0, shard) for shard in range(shards)]
+    for key in sorted(sizes, key=lambda key: (-sizes[key], key)):
+        load, homes[key] = emptiest[0]
+        heapq.heapreplace(emptiest, (load + sizes[key], homes[key]))
+    return homes, [load for load, _ in sorted(emptiest, key=lambda entry: entry[1])]
+
+
+def _room_to_level(loads: Sequence[int], total: int) -> list[float]:
+    """What each shard still takes if the rest of the total fills the emptiest ones to one level."""
+    rest = total - sum(loads)
+    level = min((rest + held) / count for count, held in enumerate(accumulate(sorted(loads)), start=1))
+    return [max(level - load, 0) for load in loads]
+
+
+def _look_up(key: Column, values: Mapping[int, int]) -> Column:
+    """The value of the greatest entry that does not exceed the key."""
+    lows = sorted(values)
+    return F.get(_longs(values[low] for low in lows), _range_of(key, lows))
 
 
 def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[KeyRange]:
     counted = keys.withColumn("range", _range_of(F.col("key"), probes)).groupBy("range")
-    counted = counted.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size")).drop("range")
+    counted = counted.agg(F.min("key"), F.max("key"), F.sum("size")).drop("range")
     return sorted(KeyRange(*row) for row in counted.collect())
 
 

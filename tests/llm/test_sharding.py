@@ -3,7 +3,7 @@
 import re
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,22 +23,36 @@ def assert_gapless(sharded) -> None:
 def test_without_tolerance_the_shards_are_the_best_cuts_of_the_sorted_documents(spark):
     docs = documents(spark, [(at, f"{at} " + "é" * (at * 37 % 300)) for at in range(1500)])
     ordered = sorted(rows_of(docs.select(F.xxhash64("text", F.lit(0)), "doc_id", stored_bytes())))
-    ends, filled, expected = list(accumulate(size for *_, size in ordered)), Counter(), []
-    for (_, doc_id, size), end in zip(ordered, ends):
-        shard = int((end - size / 2) * 5 / ends[-1])
-        expected.append((doc_id, shard, filled[shard]))
-        filled[shard] += 1
-    assert_same_rows(assign_shards(docs, 5, tolerance=0).select("doc_id", "shard", "slot"), expected)
+    ends = list(accumulate(size for *_, size in ordered))
+    expected = [(doc_id, int((end - size / 2) * 5 / ends[-1])) for (_, doc_id, size), end in zip(ordered, ends)]
+    sharded = assign_shards(docs, 5, tolerance=0)
+    assert_same_rows(sharded.select("doc_id", "shard"), expected)
+    assert_same_rows(assign_shards(docs.repartition(7), 5, tolerance=0), sharded)
+    assert_gapless(sharded)
 
 
 def test_splitters_are_found_among_unevenly_spread_keys(spark):
     keys = frame(spark, [(key, 1) for key in [-(2**63), 2**63 - 1, *range(398)]], "key bigint, size bigint")
-    ranges = refined_ranges(keys, 4, 0, 60)
-    assert {100, 200, 300, 400} <= set(accumulate(part.size for part in ranges))
-    assert max(part.size for part in ranges) <= 60
+    assert {100, 200, 300, 400} <= set(accumulate(part.size for part in refined_ranges(keys, [100, 200, 300], 0)))
+
+
+def test_groups_that_fit_a_shard_stay_whole_and_still_span_tasks(spark):
+    texts = [f"text {at // 6:05}" for at in range(3300)] + ["bulky one!"] * 1400 + ["bulky two!"] * 1300
+    docs = documents(spark, enumerate(texts))
+    sharded = assign_shards(docs, 4, task_bytes=4000).withColumn("task", F.spark_partition_id())
+    assert_same_rows(sharded.select("doc_id", "shard"), assign_shards(docs, 4).select("doc_id", "shard"))
+    assert sharded.select("text", "shard").distinct().count() == len(set(texts))
+    assert all(abs(rows - 1500) <= 6 for _, rows in rows_of(sharded.groupBy("shard").count()))
+    assert max(rows for _, rows in rows_of(sharded.groupBy("task").count())) < 400
+
+
+def test_repeats_of_a_row_do_not_follow_each_other(spark):
+    sharded = assign_shards(documents(spark, [(at, f"text {at}") for at in range(1000)] * 3), 4)
+    in_order = [doc_id for *_, doc_id in sorted(rows_of(sharded.select("shard", "slot", "doc_id")))]
+    assert sum(one == other for one, other in pairwise(in_order)) < 40
 
 
-def test_a_hot_group_is_scattered_and_small_groups_stay_whole(spark, tmp_path):
+def test_a_group_larger_than_a_shard_is_scattered(spark, tmp_path):
     docs = documents(spark, [(at, f"text {at // 6:05}" if at % 3 else "the hot one") for at in range(6000)])
     sharded = assign_shards(docs, 4, task_bytes=4000)
     assert_gapless(sharded)
@@ -71,5 +85,6 @@ def test_job_exchanges_once_natively_and_without_the_texts(spark, lakes):
     expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes", None) for doc_id, text in texts.items()]
     assert_same_rows(result.drop("shard", "slot"), expected)
     assert_gapless(result)
+    assert result.select("text_crc32", "shard").distinct().count() == len(set(texts.values()))
     sizes = dict(rows_of(result.groupBy("shard").sum("size")))
     assert [sizes[shard] for shard in range(8)] == pytest.approx([sum(sizes.values()) / 8] * 8, rel=0.05)
