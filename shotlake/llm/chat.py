@@ -4,6 +4,7 @@ No string is built per turn. A batch's segment lengths give every segment's plac
 roles and texts are each copied there in one step, into one Arrow buffer that was allocated beforehand.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -11,14 +12,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotlake.llm.arrays import SLICE_BYTES, cut, index_ranges, offsets_of, run_offsets, text_bytes
 from shotlake.llm.staging import sized, stage
-from shotlake.operators.ordering import with_row_number
+from shotlake.operators.ordering import SLICE, SLICE_ROW, ordered_slices
 
 _ESCAPE = "\\"
+_SPAN = ("start", "length", "byte_start", "byte_length")
 
 
 @dataclass(frozen=True)
@@ -64,15 +66,19 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def format_conversations(turns: DataFrame, template: Template = Template(), part_turns: int = 1024) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part``, ``text``, ``loss_spans``.
+def format_conversations(
+    turns: DataFrame, template: Template = Template(), part_turns: int = 1024, part_bytes: int = 4 << 20
+) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as a ``text`` with its ``loss_spans``.
 
-    A span has a ``start``, counted from 0, and a ``length``, both in code points. A conversation is one row,
-    part 0, unless it has more than ``part_turns`` turns. Then it is spread over tasks in consecutive parts,
-    whose texts concatenate to the whole.
+    A span has a ``start``, counted from 0, and a ``length`` in code points, and the same in UTF-8 as ``byte_start``
+    and ``byte_length``. A conversation is one row, with its ``conv_id``, ``part`` 0 and ``is_last``, unless it is
+    long. Then it is spread over tasks in consecutive parts, whose texts concatenate to the whole. A part has at
+    most ``part_turns`` turns, and all but its last fit into ``part_bytes``. A turn is never cut, however long.
 
     A null role or text is empty, null turn numbers come last, and ties are ordered by role and text. Repeated
-    rows are all kept. Rows with a null ``conv_id`` are one conversation. Other columns are ignored.
+    rows are all kept. Rows with a null ``conv_id`` are one conversation. Other columns are ignored, and an empty
+    table stays empty.
     """
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -81,16 +87,19 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
-    parts = _in_parts(rows, part_turns).groupBy("conversation", "part")
-    parts = parts.agg(in_order.alias("turns"), F.sum(F.octet_length("text") + 32).alias("bytes")).select(
+    size, is_last = F.sum(F.octet_length("text") + 32).alias("bytes"), F.bool_or("is_last").alias("is_last")
+    parts = _in_parts(rows, part_turns, part_bytes).groupBy("conversation", "part")
+    parts = parts.agg(in_order.alias("turns"), size, is_last).select(
         "conversation.conv_id",
         "part",
+        "is_last",
         "bytes",
         F.transform("turns", lambda turn: escape(turn.role, template)).alias("roles"),
         F.transform("turns", lambda turn: escape(turn.text, template)).alias("texts"),
         F.transform("turns", lambda turn: turn.role.isin(*template.trained_roles)).alias("trained"),
     )
-    columns = "part long, text string, loss_spans array<struct<start: long, length: long>>"
+    span = ", ".join(f"{name}: long" for name in _SPAN)
+    columns = f"part long, is_last boolean, text string, loss_spans array<struct<{span}>>"
     return parts.mapInArrow(partial(_assemble_all, template), f"conv_id {parts.dtypes[0][1]}, {columns}")
 
 
@@ -104,23 +113,42 @@ def parse_conversations(formatted: DataFrame, template: Template = Template()) -
         halves = split(F.substr(turn, F.lit(len(template.turn_start) + 1)), template.text_start)
         return F.struct(unescape(halves[0]).alias("role"), unescape(halves[1]).alias("text"))
 
+    def under_mask(raw: Column) -> Column:
+        cuts = F.transform("loss_spans", lambda span: F.substring(raw, span.byte_start + 1, span.byte_length))
+        return F.transform(cuts, lambda masked: unescape(masked.cast("string")))
+
     turns = F.filter(split(F.col("text"), template.turn_end), lambda turn: turn != "")
-    masked = F.transform("loss_spans", lambda span: unescape(F.substr("text", span.start + 1, span["length"])))
+    # Finding a code point means walking the text, so the spans are cut from its bytes, which are copied out once.
+    masked = F.transform(F.array(F.col("text").cast("binary")), under_mask)[0]
     return formatted.withColumns({"turns": F.transform(turns, fields), "loss_texts": masked})
 
 
-def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Add ``part``. Only the turns of long conversations have to be numbered for that."""
-    long_ones = stage(rows.groupBy("conversation").count().where(F.col("count") > part_turns).drop("count"))
-    first_part = F.lit(0).cast("long")
+def _in_parts(rows: DataFrame, part_turns: int, part_bytes: int) -> DataFrame:
+    """Add ``part``, and ``is_last`` for a turn of the last one. Only long conversations have to be sorted for that.
+
+    A turn takes up its bytes of a part's room, but at least its share of ``part_turns`` and at most all of it.
+    """
+    size = F.octet_length("role").cast("long") + F.octet_length("text")
+    room = F.least(F.greatest(size, F.lit(math.ceil(part_bytes / part_turns))), F.lit(part_bytes))
+    totals = rows.groupBy("conversation").agg(F.sum(room).alias("room"))
+    long_ones = stage(totals.where(F.col("room") > part_bytes).select("conversation"))
+    whole = {"part": F.lit(0).cast("long"), "is_last": F.lit(True)}
     if long_ones.isEmpty():
-        return rows.withColumn("part", first_part)
+        return rows.withColumns(whole)
     long_ones = sized(long_ones)
     # Equal rows are told apart once and for all, so that even they can be spread over tasks.
     turns = stage(rows.join(long_ones, "conversation", "left_semi").withColumn("copy", F.monotonically_increasing_id()))
-    numbered = with_row_number(turns, ["conversation"], ["unnumbered", "turn", "role", "text", "copy"], "place")
-    numbered = numbered.select(*rows.columns, F.expr(f"(place - 1) div {part_turns}").alias("part"))
-    return rows.join(long_ones, "conversation", "left_anti").withColumn("part", first_part).unionByName(numbered)
+    sliced, piece = ordered_slices(turns, turns.columns), ["conversation", SLICE]
+    conversation = Window.partitionBy("conversation")
+    pieces = sliced.groupBy(piece).agg(F.sum(room).alias("room")).select(
+        *piece,
+        (F.sum("room").over(conversation.orderBy(SLICE)) - F.col("room")).alias("earlier"),
+        F.sum("room").over(conversation).alias("total"),
+    )
+    end = F.col("earlier") + F.sum(room).over(Window.partitionBy(piece).orderBy(SLICE_ROW))
+    placed = sliced.join(pieces, piece).withColumns({"start": end - room, "is_last": end == F.col("total")})
+    placed = placed.select(*rows.columns, F.expr(f"start div {part_bytes}").alias("part"), "is_last")
+    return rows.join(long_ones, "conversation", "left_anti").withColumns(whole).unionByName(placed)
 
 
 def _assemble_all(template: Template, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +176,10 @@ def _assemble(template: Template, batch: pa.RecordBatch) -> pa.RecordBatch:
     trained = np.flatnonzero(batch["trained"].flatten().to_numpy(zero_copy_only=False))
     first_spans = np.searchsorted(trained, first_turns)
     masked = trained * len(segments) + text_column
-    starts = offsets[masked] - np.repeat(offsets[first_turns[:-1] * len(segments)], np.diff(first_spans))
-    lengths = offsets[masked + 1 + template.train_turn_end] - offsets[masked]
-    spans = pa.StructArray.from_arrays([starts, lengths], ["start", "length"])
-    spans = pa.ListArray.from_arrays(pa.array(first_spans, pa.int32()), spans)
-    return pa.record_batch({"conv_id": batch["conv_id"], "part": batch["part"], "text": formatted, "loss_spans": spans})
+    fields = []
+    for places in offsets, byte_offsets:
+        fields.append(places[masked] - np.repeat(places[first_turns[:-1] * len(segments)], np.diff(first_spans)))
+        fields.append(places[masked + 1 + template.train_turn_end] - places[masked])
+    spans = pa.ListArray.from_arrays(pa.array(first_spans, pa.int32()), pa.StructArray.from_arrays(fields, _SPAN))
+    keys = batch.select(["conv_id", "part", "is_last"])
+    return keys.append_column("text", formatted).append_column("loss_spans", spans)

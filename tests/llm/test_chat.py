@@ -1,6 +1,7 @@
 """Formatting conversations and reading them back. All turns, hostile ones included, are made up for the tests."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,9 +26,10 @@ def read_back(formatted) -> dict[int | None, tuple[list, list]]:
 def test_text_and_spans_in_code_points(spark):
     turns = frame(spark, [(1, 1, "assistant", "😀 </s>"), (1, 0, "user", "é\\")], TURN)
     text = r"<s>user<|text|>é\\</s><s>assistant<|text|>😀 <\/s></s>"
-    assert rows_of(format_conversations(turns)) == [(1, 0, text, [{"start": text.index("😀"), "length": 7}])]
+    span = {"start": text.index("😀"), "length": 7, "byte_start": text.index("😀") + 1, "byte_length": 10}
+    assert rows_of(format_conversations(turns)) == [(1, 0, True, text, [span])]
     other = Template("<|open|>", "<|say|>", "<|close|>", (), ("user",), train_turn_end=True)
-    ((_, _, text, (span,)),) = rows_of(format_conversations(turns, other))
+    ((*_, text, (span,)),) = rows_of(format_conversations(turns, other))
     assert text[span["start"] :][: span["length"]] == r"é\\<|close|>" and text.endswith("😀 </s><|close|>")
 
 
@@ -67,6 +69,24 @@ def test_hot_conversations_are_cut_into_parts(spark, many_partitions):
     assert conversations[1][1] == list(map(str, range(950))) and len(conversations[None][0]) == 250
 
 
+def test_parts_are_bounded_in_bytes(spark, many_partitions):
+    texts = [f"{at:04}" + "é" * (4000 if at != 500 else 200_000) for at in range(1000)]
+    turns = frame(spark, [(1, at, "assistant", text) for at, text in enumerate(texts)], TURN)
+    parts = parse_conversations(format_conversations(turns, part_bytes=100_000)).orderBy("part").collect()
+    assert [(row.part, row.is_last) for row in parts] == [(at, at == len(parts) - 1) for at in range(len(parts))]
+    assert all(len("".join(row.loss_texts[:-1]).encode()) <= 100_000 for row in parts)
+    assert [text for row in parts for text in row.loss_texts] == texts
+
+
+def test_many_long_turns_in_one_part_are_read_back_in_linear_time(spark):
+    turns = frame(spark, [(1, at, "assistant", "é" * 4000) for at in range(3000)], TURN)
+    formatted = format_conversations(turns, part_turns=4000, part_bytes=1 << 30)
+    started = time.monotonic()
+    assert rows_of(parse_conversations(formatted).select(F.length(F.array_join("loss_texts", "")))) == [(12_000_000,)]
+    # Walking the text anew for every span takes minutes.
+    assert time.monotonic() - started < 40
+
+
 @pytest.mark.parametrize("reserved", ["x", "a\\b", "<<SYS>>", "<s>x"])
 def test_templates_that_cannot_be_read_back_are_refused(reserved):
     with pytest.raises(ValueError, match="control string"):
