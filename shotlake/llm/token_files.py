@@ -16,6 +16,7 @@ all of them share one dictionary that is trained on serialized id arrays. A fold
 
 import hashlib
 import json
+import math
 import os
 import uuid
 from collections.abc import Iterator
@@ -41,7 +42,8 @@ from shotlake.sources.filesystem import Folder, literal_path
 DICTIONARY, INDEX, MANIFEST = "dictionary.zstd", "index", "manifest.json"
 
 _MARK = b"TOKZ0001"
-_SHORT_TEXT_BYTES = 8 << 10
+# A document gives the dictionary's trainer at most so many stretches of so many ids. It needs a few to work with.
+_SAMPLES_PER_ROW, _SAMPLE_IDS, _FEWEST_SAMPLES = 8, 512, 16
 _ENCODE_BYTES, _READ_BYTES = 4 << 20, 1 << 20
 
 
@@ -58,11 +60,12 @@ def write_tokens(
 ) -> None:
     """Encode every whole text and write the ids into the new folder ``path``, which PyArrow must be able to reach.
 
-    The dictionary is trained on the short ones among ``dictionary_rows`` documents, drawn by id. See
+    The dictionary is trained on ``dictionary_rows`` documents, drawn by id and cut into samples of 512 ids. A long
+    document gives eight, spread evenly over it. Only with fewer than 16 samples is there no dictionary. See
     :class:`~shotlake.llm.tokenizing.Encoder` for ``by_word``.
 
     A null text is empty and has only the end id. Null ids come first. Rows of one id are all written, ordered
-    by a hash of their text. Other columns are ignored.
+    by a hash of their text. Other columns are ignored. An empty table gives a finished folder without token files.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -134,15 +137,19 @@ def _encoder(recipe: Broadcast) -> Encoder:
 def _train_dictionary(docs: DataFrame, recipe: Broadcast, rows: int, size: int, level: int) -> bytes:
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", limit=_ENCODE_BYTES):
-            yield pa.record_batch({"ids": [ids.tobytes() for ids in _encoder(recipe).encode(batch["text"]).rows()]})
+            documents = _encoder(recipe).encode(batch["text"]).rows()
+            yield pa.record_batch({"ids": [sample for ids in documents for sample in _samples(ids)]})
 
     drawn = labelled_sample(docs, docs.select("doc_id", F.lit("any").alias("label")), rows)
-    short = drawn.where(F.octet_length("text") <= _SHORT_TEXT_BYTES).select("text")
-    samples = sorted(bytes(row.ids) for row in short.mapInArrow(serialize, "ids binary").collect())
-    try:
-        return zstandard.train_dictionary(size, samples, k=256, d=6, level=level).as_bytes()
-    except zstandard.ZstdError:
+    samples = sorted(bytes(row.ids) for row in drawn.select("text").mapInArrow(serialize, "ids binary").collect())
+    if len(samples) < _FEWEST_SAMPLES:
         return b""
+    return zstandard.train_dictionary(size, samples, k=256, d=6, level=level).as_bytes()
+
+
+def _samples(ids: np.ndarray) -> list[bytes]:
+    step = max(_SAMPLE_IDS, math.ceil(len(ids) / _SAMPLES_PER_ROW))
+    return [ids[start : start + _SAMPLE_IDS].tobytes() for start in range(0, len(ids), step)]
 
 
 def _write_file(

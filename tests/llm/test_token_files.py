@@ -16,9 +16,12 @@ from tokenizers import Tokenizer
 from shotlake.llm import jobs, tokenizing
 from shotlake.llm.token_files import DICTIONARY, read_tokens, write_tokens
 from shotlake.llm.tokenizing import Encoder
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, records_of, rows_of
 
+if "TOKENIZER_DIR" not in os.environ:
+    pytest.fail("Set TOKENIZER_DIR to the folder that holds the vocabulary files.", pytrace=False)
+
 WORD_BPE, BYTE_BPE = (Path(os.environ["TOKENIZER_DIR"], name) for name in (jobs.TOKENIZER, "byte_bpe_50k.json"))
 PIECES = [*"aZ1'sé.Σİ中😀́\0 \t\n\v\f\r\x1c\x85  ", "<|endoftext|>", "'ll", " Éß, ", "да."]
 
@@ -75,6 +78,14 @@ def test_no_documents_give_an_empty_but_finished_folder(spark, no_docs, tmp_path
         write_tokens(no_docs, str(tmp_path), WORD_BPE, 1)
 
 
+@pytest.mark.parametrize(("rows", "length", "is_trained"), [(30, 4000, True), (16, 0, True), (3, 50, False)])
+def test_only_a_corpus_too_small_to_train_on_has_no_dictionary(spark, tmp_path, rows, length, is_trained):
+    texts = [" ".join(prose(at, length)) for at in range(rows)]
+    write_tokens(documents(spark, enumerate(texts)), str(tmp_path), WORD_BPE, 1)
+    assert bool((tmp_path / DICTIONARY).read_bytes()) == is_trained
+    assert [ids for *_, ids in sorted(rows_of(read_tokens(spark, str(tmp_path))))] == plain_ids(WORD_BPE, texts)
+
+
 def test_dictionary_shrinks_short_documents_and_damage_is_noticed(spark, tmp_path):
     docs = documents(spark, [(at, f"thank you for your order {at}, which ships in two days") for at in range(900)])
     sizes = {}
