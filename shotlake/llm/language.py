@@ -68,7 +68,8 @@ def fit_languages(
     """Train on ``text`` and ``lang`` of at most ``rows_per_language`` documents of each language.
 
     The ``landmarks`` are shared evenly among the languages. Rows with a null id or language, or without a
-    letter, teach nothing, and a repeated id counts once. More than 256 languages are an error.
+    letter, teach nothing, and a repeated id counts once. More than 256 languages are an error. Texts of any length
+    are read whole, other columns are ignored, and an empty table gives a model without languages.
     """
 
     @F.arrow_udf("binary")

@@ -88,7 +88,8 @@ def plan_mix(
 
     A null source is a source, and one without a weight gives nothing. A document of null or no size is never
     taken. One whose priority is null or not positive gets only the whole copies. Rows that repeat id and text
-    tie in rank and are taken or left together, as one document.
+    tie in rank and are taken or left together, as one document. A text of any length is taken whole or not at all.
+    Other columns are passed on, and an empty table gives an empty mix.
     """
     size = word_count() if size is None else size.cast("long")
     priority = F.lit(1.0) if priority is None else F.nanvl(priority.cast("double"), F.lit(0.0))
