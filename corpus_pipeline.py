@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Shuffle all documents into shards of nearly equal bytes, adding or replacing ``shard`` and ``slot``.
 
-    A null text takes one byte, and repeated rows take consecutive slots.
+    A null text takes one byte, and a document's repeats are scattered within its shard.
     """
     return assign_shards(docs, SHARDS)
 
