@@ -8,13 +8,15 @@ pairs of a bucket are never listed:
    copies with one comparison per member, however large the group.
 3. In a bucket that still holds several classes, the members outside the largest class look for partners.
    The bucket is cut into tiles of bounded size, in which parity bitmaps rule out nearly all dissimilar pairs
-   and never a similar one (Sandes et al., "Bitmap filter", 2020). Each text's likeliest partners are
-   compared. If a text may have more than were listed, this step repeats with a longer list.
+   and never a similar one (Sandes et al., "Bitmap filter", 2020). A pair that shares several buckets counts
+   only in the smallest. Each text's likeliest partners are compared. If a text may have more than were listed,
+   this step repeats with a longer list.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise, product
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shotlake.llm.arrays import Ragged, offsets_of, slices
+from shotlake.llm.arrays import Ragged, from_lists, offsets_of, slices
 from shotlake.llm.components import connected_components
 from shotlake.llm.staging import Scratch, sized, stage
 
@@ -114,11 +116,11 @@ def _text_classes(keyed: DataFrame, nodes: DataFrame, similarity: Similarity, sc
     centres = entries.groupBy("bucket").agg(F.max(F.struct("centrality", "text_key")).alias("centre"))
     pairs = _central_pairs(entries.join(sized(scratch.stage(centres, count)), "bucket"))
     classes = _roots(nodes, _verified(pairs, texts, similarity), scratch, count)
-    limit = _FIRST_PARTNERS
+    limit, profiles = _FIRST_PARTNERS, texts.drop("text").join(nodes.drop("centrality"), "text_key")
     while True:
         members = entries.join(classes, "text_key")
         members = members.join(sized(scratch.stage(_divided_buckets(members), count)), "bucket")
-        pairs = scratch.stage(_likely_pairs(members, texts, similarity, limit), count)
+        pairs = scratch.stage(_likely_pairs(members, profiles, similarity, limit), count)
         most = pairs.agg(F.max("place")).first()[0] or 0
         if most:
             links = _verified(pairs, texts, similarity).join(classes, "text_key")
@@ -176,7 +178,7 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def _likely_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
+def _likely_pairs(members: DataFrame, profiles: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
     """Each text's ``limit`` likeliest partners among the members of other classes in its divided buckets."""
     # Every member is offered in one column of tiles; one outside the largest class also seeks in one row.
     places = """inline(concat(
@@ -184,11 +186,13 @@ def _likely_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity,
         transform(
             if(class_key = largest_class, array(), sequence(0, width - 1)),
             j -> struct(pmod(text_key, height) AS down, j AS across, true AS seeks))))"""
+    member = "struct(text_key, class_key, size, bitmap, filter(buckets, other -> other < bucket) AS smaller) AS member"
     tiles = (
-        members.join(texts.drop("text"), "text_key")
-        .selectExpr("bucket", "text_key", "class_key", "size", "bitmap", places)
+        members.join(profiles, "text_key")
+        .selectExpr("bucket", member, "text_key", "class_key", "largest_class", "height", "width")
+        .selectExpr("bucket", "member", places)
         .groupBy("bucket", "down", "across")
-        .agg(F.collect_list(F.struct("seeks", "text_key", "class_key", "size", "bitmap")).alias("members"))
+        .agg(F.collect_list(F.struct("seeks", "member.*")).alias("members"))
     )
     pairs = tiles.select("members").mapInArrow(
         partial(_search_tiles, similarity, limit), "text_key long, partner long, bound double"
@@ -229,34 +233,49 @@ def _with_bitmaps(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
 
 
 class _Members(NamedTuple):
-    """Members of a tile whose bitmaps have one width."""
+    """Members of a tile whose bitmaps have one width, with their buckets that are ``smaller`` than the tile's."""
 
     keys: np.ndarray
     classes: np.ndarray
     sizes: np.ndarray
     bitmaps: np.ndarray
+    smaller: list[np.ndarray]
 
     def folded(self, width: int) -> np.ndarray:
         return np.bitwise_xor.reduce(self.bitmaps.reshape(len(self.keys), -1, width), axis=1)
 
 
-def _by_width(members: list[dict], seeks: bool) -> list[_Members]:
-    groups = defaultdict(list)
-    for member in members:
-        if member["seeks"] == seeks:
-            bitmap = np.frombuffer(member["bitmap"], np.uint64)
-            groups[len(bitmap)].append((member["text_key"], member["class_key"], member["size"], bitmap))
-    return [_Members(*map(np.array, zip(*group))) for group in groups.values()]
+def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[list[_Members], list[_Members]]]:
+    """Each tile's seekers and offers, grouped by the width of their bitmaps."""
+    seeks, *numbers, bitmaps, smaller = batch["members"].flatten().flatten()
+    seeks, numbers, smaller = seeks.to_pylist(), [column.to_numpy() for column in numbers], from_lists(smaller).rows()
+    bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps.to_pylist()]
+    for start, end in pairwise(offsets_of(batch["members"].value_lengths().to_numpy()).tolist()):
+        groups, sides = defaultdict(list), {True: [], False: []}
+        for at in range(start, end):
+            groups[seeks[at], len(bitmaps[at])].append(at)
+        for (side, _), rows in groups.items():
+            own_bitmaps, own_smaller = np.array([bitmaps[at] for at in rows]), [smaller[at] for at in rows]
+            sides[side].append(_Members(*(column[rows] for column in numbers), own_bitmaps, own_smaller))
+        yield sides[True], sides[False]
+
+
+def _meet_elsewhere(seekers: _Members, offered: _Members) -> np.ndarray:
+    """Which pairs share a smaller bucket."""
+    both = [*seekers.smaller, *offered.smaller]
+    buckets, columns = np.unique(np.concatenate(both), return_inverse=True)
+    holds = np.zeros((len(both), len(buckets)), bool)
+    holds[np.repeat(np.arange(len(both)), list(map(len, both))), columns] = True
+    own, others = np.split(holds, [len(seekers.keys)])
+    common = own.any(axis=0) & others.any(axis=0)
+    return own[:, common].astype(np.float32) @ others[:, common].T.astype(np.float32) > 0
 
 
 def _search_tiles(similarity: Similarity, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for tile in batch["members"]:
-            members = tile.as_py()
-            offers = _by_width(members, seeks=False)
-            for seekers in _by_width(members, seeks=True):
-                found += [_best_offers(similarity, limit, seekers, offered) for offered in offers]
+        for seekers, offers in _tiles(batch):
+            found += [_best_offers(similarity, limit, *sides) for sides in product(seekers, offers)]
         if found:
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["text_key", "partner", "bound"])
 
@@ -268,6 +287,8 @@ def _best_offers(similarity: Similarity, limit: int, seekers: _Members, offered:
     shared = np.minimum((sizes + offered.sizes - differing) // 2, np.minimum(sizes, offered.sizes))
     bounds = similarity.upper_bound(shared, sizes, offered.sizes)
     bounds[seekers.classes[:, None] == offered.classes] = -1
+    if (bounds >= similarity.threshold).any():
+        bounds[_meet_elsewhere(seekers, offered)] = -1
     best = np.argsort(-bounds, axis=1)[:, :limit]
     rows, places = np.nonzero(np.take_along_axis(bounds, best, axis=1) >= similarity.threshold)
     columns = best[rows, places]

@@ -3,8 +3,10 @@
 import random
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shotlake.llm import linking
@@ -99,6 +101,17 @@ def test_no_link_is_lost_in_one_crowded_bucket_that_the_bitmaps_do_not_thin_out(
     assert_same_rows(classes.select("doc_id", "class_id"), expected.items())
 
 
+def test_a_pair_is_proposed_by_the_smallest_bucket_that_it_shares():
+    buckets, tiles = {1: [10, 20, 30], 2: [10, 20, 30], 3: [5, 20, 30]}, []
+    for bucket in 10, 20, 30:
+        members = [(key, [other for other in own if other < bucket]) for key, own in buckets.items() if bucket in own]
+        tiles.append([(seeks, key, key, 9, bytes(8), smaller) for key, smaller in members for seeks in (True, False)])
+    types = [pa.bool_(), *[pa.int64()] * 3, pa.binary(), pa.list_(pa.int64())]
+    member = pa.struct(dict(zip(["seeks", "text_key", "class_key", "size", "bitmap", "smaller"], types)))
+    found = linking._search_tiles(MinHash(), 8, [pa.record_batch({"members": pa.array(tiles, pa.list_(member))})])
+    assert_same_rows(pa.Table.from_batches(found).drop_columns("bound"), permutations(buckets, 2))
+
+
 def test_a_large_group_of_near_copies_takes_one_comparison_per_member(spark, monkeypatch):
     compared, verify = [], linking._verified
 
