@@ -7,8 +7,8 @@ items' rarer words, of which any copy must hold some. That loses nothing. A Smit
 then decides. Equal passages are aligned once, and their verdict goes to all documents that hold them.
 
 Documents are only scanned: a bit table of bounded size tells a task which n-grams may be seeds, and nothing
-but the passages around those is shuffled. Case and punctuation are ignored, and in scripts that are written
-without spaces every character counts as a word.
+but the passages around those is shuffled. Case and punctuation are ignored, and in Chinese and Japanese, which
+have no spaces, every character counts as a word.
 """
 
 from collections.abc import Iterator, Sequence
@@ -32,7 +32,7 @@ from shotlake.llm.text import spaced_ngrams, words
 SEED_SHAPES = ((0, 1, 2), (0, 1, 3, 4), (0, 2, 4, 6))
 PIECE_WORDS = 64
 
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 
 # A passage is a stretch of a document that holds a seed, with a margin that a padded copy of a piece fits in.
 _STRETCH_WORDS, _MARGIN_WORDS = 32, 96
