@@ -132,8 +132,8 @@ def store_files(archives: DataFrame, folder: str, unpack: bool) -> DataFrame:
     """Write each archive's member, or the archive itself, into its source's folder below ``folder``.
 
     The files are written when the result is computed. It tells each archive's ``status`` and its
-    ``file_name``, ``file_bytes`` and ``file_sha256``. A file gets its name only once it is whole, so
-    retried tasks and reruns leave the same files.
+    ``file_name``, ``file_bytes``, ``file_sha256`` and a ``file_stamp`` of size and time. A file gets its name only
+    once it is whole, so retried tasks and reruns leave the same files.
     """
     uri = Folder(archives.sparkSession, folder).uri()
     outcome = "status string, file_name string, file_bytes bigint, file_sha256 string, file_stamp string"
