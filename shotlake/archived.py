@@ -1,22 +1,37 @@
-"""The shots of the sources' archives, kept in step with their manifests by the archives' content hashes."""
+"""The records of the sources' archives, kept in step with their manifests by the archives' content hashes.
 
-from pyspark.sql import DataFrame
+Each load stores the records of the new and changed archives as one batch, and never touches an earlier one.
+A ledger names every current archive's hash and batch. It is written last, so after a stop all archives read
+as they were before, and replacing or removing one is a matter of its entry alone.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shotlake.functions.common import sum_if
+from shotlake.functions.common import stack, sum_if
 from shotlake.lake import Lake
+from shotlake.operators import phases
 from shotlake.operators.changes import ADDED, KEPT, REMOVED
-from shotlake.operators.screening import VERDICT, accepted, is_accepted
+from shotlake.operators.screening import VERDICT, accepted, is_accepted, quarantined
 from shotlake.operators.shots import LOCATION_COLUMNS
-from shotlake.session import checkpoint, join_strategy
+from shotlake.session import cached, checkpoint, join_strategy, run_together
 from shotlake.sources import archives, manifest
 from shotlake.sources.archives import ARCHIVE_KEY, CONTENT
-from shotlake.sources.csv_bodies import shot_records
+from shotlake.sources.csv_bodies import shot_records, typed_records
 from shotlake.sources.manifest import ArchiveRequest
 from shotlake.sources.store import Store
+from shotlake.sources.tables import AppendTable, Table
 
 REPLACED = "replaced"
 
+# What the event tables call an archive's columns, which leaves the plain names to the caller's schemas.
+_EVENT_NAMES = {"name": "archive_name", "url": "archive_url", "batch": "archive_batch", CONTENT: "archive_sha256"}
+
 
 def archive_origin(lake: Lake, request: ArchiveRequest) -> str:
     """A text that stays the same for as long as the request and the files of manifests and archives do."""
@@ -24,17 +39,49 @@ def archive_origin(lake: Lake, request: ArchiveRequest) -> str:
     return " ".join([lake.digest("manifest_lines", "season_archives"), *names])
 
 
-class ArchivedShots:
-    """The screened records of every archive that a source lists now.
+class _ArchivedRecords(ABC):
+    """The ledger that all kinds of archived records share: it decides what to unpack and which stored rows count."""
 
-    Each load stores the records of the new and changed archives as one batch, and never touches an earlier one.
-    A ledger names every current archive's hash and batch. It is written last, so after a stop all archives read
-    as they were before, and replacing or removing one is a matter of its entry alone.
-    """
+    def __init__(self, ledger: Table):
+        self.ledger = ledger
 
-    def __init__(self, store: Store):
-        self.batches = store.append_table("archived_shots", partition_by=[VERDICT], sort_by=["season"])
-        self.ledger = store.table("archive_ledger")
+    @abstractmethod
+    def _unpack(self, listed: DataFrame, served: DataFrame) -> DataFrame:
+        """Store a batch and return its ledger entries. Even an unreadable archive leaves a row to take one from."""
+
+    def _reusable(self, entries: DataFrame, listed: DataFrame) -> DataFrame:
+        """The entries whose rows stay valid if their archive is ``listed`` with the same bytes."""
+        return entries
+
+    def _needs_batch(self, outdated: DataFrame) -> bool:
+        return not outdated.isEmpty()
+
+    def _load(self, lake: Lake, request: ArchiveRequest) -> DataFrame:
+        """Store the archives that the ledger lacks, and return the entries of the next one."""
+        listed, served = manifest.select_archives(lake.table("manifest_lines"), request), lake.table("season_archives")
+        if not self.ledger.exists():
+            return self._unpack(listed, served)
+        listed = checkpoint(archives.with_content_hashes(listed, served))
+        kept = archives.same_content(self._reusable(self.ledger.read(), listed), listed)
+        outdated = checkpoint(listed.join(kept, list(ARCHIVE_KEY), "left_anti").drop(CONTENT))
+        return kept.unionByName(self._unpack(outdated, served)) if self._needs_batch(outdated) else kept
+
+    def _current_rows(self, batches: AppendTable, entries: DataFrame) -> DataFrame:
+        """The stored rows that match one of ``entries``, whose last column is the batch. No other batch is scanned."""
+        batch = entries.columns[-1]
+        if batches.numbers() == self.ledger.numbers() == [0]:
+            return batches.read().drop(batch)
+        stored = batches.read({row[batch] for row in entries.select(batch).distinct().collect()})
+        return stored.join(entries.hint(join_strategy(entries)), entries.columns, "left_semi").drop(batch)
+
+
+class _ShotBatches(_ArchivedRecords):
+    """Screened shot records, partitioned by some ``tags`` that describe their archive."""
+
+    def __init__(self, store: Store, name: str, ledger: str, tags: Mapping[str, Column]):
+        super().__init__(store.table(ledger))
+        self.batches = store.append_table(name, partition_by=[VERDICT, *tags], sort_by=["season"])
+        self._tags = dict(tags)
 
     def sync(self, lake: Lake, request: ArchiveRequest) -> DataFrame:
         """Bring the table up to date, unpacking only the archives whose bytes it does not hold, whatever their url.
@@ -43,44 +90,30 @@ class ArchivedShots:
         ``source_id``, ``name``, ``season``, the ``action`` taken, its hash and shots before and after, and ``made``.
         """
         before = self.ledger.read() if self.ledger.exists() else None
-        after = self.ledger.follow(archive_origin(lake, request), lambda: self._load(lake, request, before))
+        after = self.ledger.follow(archive_origin(lake, request), partial(self._load, lake, request))
         return _changes(after.limit(0) if before is None else before, after)
 
     def records(self) -> DataFrame:
         """The accepted and quarantined rows of the current archives. A wholly outdated batch is not scanned."""
-        if self.batches.numbers() == self.ledger.numbers() == [0]:
-            return self.batches.read().drop("batch")
-        current = self.ledger.read().select(*ARCHIVE_KEY, "batch")
-        stored = self.batches.read({row.batch for row in current.select("batch").distinct().collect()})
-        return stored.join(current.hint(join_strategy(current)), current.columns, "left_semi").drop("batch")
-
-    def shots(self) -> DataFrame:
-        """The current shots with their ``source_id``: what a fresh load of all archives would give."""
-        return accepted(self.records()).select("source_id", *LOCATION_COLUMNS)
+        return self._current(self.batches)
 
     def compact(self) -> None:
         """Copy the current rows into one batch, without unpacking anything, so that reads skip all outdated rows."""
         batch, entries = self.batches.next_number(), self.ledger.read()
-        self.batches.append(self.records().withColumn("batch", F.lit(batch)), batch)
+        self._store(self.records(), batch)
         self.ledger.write(entries.withColumn("batch", F.lit(batch)), origin=self.ledger.origin())
 
-    def _load(self, lake: Lake, request: ArchiveRequest, before: DataFrame | None) -> DataFrame:
-        """Store the archives that the ledger ``before`` lacks, and return the entries of the next one."""
-        listed, served = manifest.select_archives(lake.table("manifest_lines"), request), lake.table("season_archives")
-        if before is None:
-            return self._unpack(listed, served)
-        listed = checkpoint(archives.with_content_hashes(listed, served))
-        kept = archives.same_content(before, listed)
-        outdated = checkpoint(listed.join(kept, list(ARCHIVE_KEY), "left_anti").drop(CONTENT))
-        return kept if outdated.isEmpty() else kept.unionByName(self._unpack(outdated, served))
+    def _current(self, batches: AppendTable) -> DataFrame:
+        return self._current_rows(batches, self.ledger.read().select(*ARCHIVE_KEY, "batch"))
+
+    def _store(self, records: DataFrame, batch: int) -> DataFrame:
+        return self.batches.append(records.withColumn("batch", F.lit(batch)), batch)
 
     def _unpack(self, listed: DataFrame, served: DataFrame) -> DataFrame:
-        """Store a batch and return its ledger entries. Even an unreadable archive leaves a row to take one from."""
-        # A stopped load may have stored other archives, so its number is not used again.
-        batch = self.batches.next_number()
-        payloads = archives.with_payloads(listed.drop("dataset", "playoffs"), served)
+        payloads = archives.with_payloads(listed.withColumns(self._tags).drop("dataset", "playoffs"), served)
         records = shot_records(archives.csv_chunks(payloads.withColumn(CONTENT, archives.content_hash())))
-        stored = self.batches.append(records.withColumn("batch", F.lit(batch)), batch)
+        # A stopped load may have stored other archives, so its number is not used again.
+        stored = self._store(records, self.batches.next_number())
         return stored.groupBy(*ARCHIVE_KEY, "season", CONTENT, "batch").agg(
             F.count_if(is_accepted()).alias("shots"),
             sum_if(is_accepted(), "shot_made_flag").alias("made"),
@@ -88,6 +121,103 @@ class ArchivedShots:
         )
 
 
+class ArchivedShots(_ShotBatches):
+    """The screened shot records of every archive that a source lists now."""
+
+    def __init__(self, store: Store):
+        super().__init__(store, "archived_shots", "archive_ledger", tags={})
+
+    def shots(self) -> DataFrame:
+        """The current shots with their ``source_id``: what a fresh load of all archives would give."""
+        return accepted(self.records()).select("source_id", *LOCATION_COLUMNS)
+
+
+class ArchivedPhases(_ShotBatches):
+    """Shot records with their ``league`` and ``phase``, and beside each batch the totals of its archives."""
+
+    def __init__(self, store: Store):
+        tags = {"league": manifest.archive_league(), "phase": phases.phase()}
+        super().__init__(store, "phase_shots", "phase_ledger", tags)
+        self.totals = store.append_table("phase_totals")
+
+    def comparison(self) -> DataFrame:
+        """Playoffs against regular season per source and league. It reads the stored totals, and no shot."""
+        return phases.compare_phases(self._current(self.totals), ["source_id", "league"])
+
+    def _store(self, records: DataFrame, batch: int) -> DataFrame:
+        stored = super()._store(records, batch)
+        self.totals.append(phases.phase_totals(accepted(stored), [*ARCHIVE_KEY, "batch", "league"]), batch)
+        return stored
+
+
+class ArchivedEvents(_ArchivedRecords):
+    """A typed table of play-by-play records per dataset. ``schemas`` gives each dataset's columns as DDL.
+
+    The tables share one ledger, so the payloads are hashed and fetched once for all, and all move on together.
+    """
+
+    def __init__(self, store: Store, schemas: Mapping[str, str]):
+        super().__init__(store.table("event_ledger"))
+        self.schemas = {dataset: StructType.fromDDL(ddl) for dataset, ddl in schemas.items()}
+        self.batches = {dataset: store.append_table(f"events/{dataset}", partition_by=[VERDICT]) for dataset in schemas}
+
+    def sync(self, lake: Lake, seasons: Sequence[int]) -> None:
+        """Unpack the archives that are new or have changed, and all of a dataset whose schema has changed."""
+        request = ArchiveRequest(list(self.schemas), seasons, season_type="all")
+        origin = " ".join([archive_origin(lake, request), *map(self._layout, self.schemas)])
+        self.ledger.follow(origin, partial(self._load, lake, request))
+
+    def records(self, dataset: str) -> DataFrame:
+        """The accepted and quarantined rows of a dataset's current archives."""
+        entries = self.ledger.read().where(F.col("layout") == self._layout(dataset)).select(*ARCHIVE_KEY, "batch")
+        return self._current_rows(self.batches[dataset], entries.withColumnsRenamed(_EVENT_NAMES))
+
+    def events(self) -> DataFrame:
+        """The current events of all datasets, with nulls in the columns that a dataset lacks."""
+        tags = ("source_id", "dataset", "season", "playoffs")
+        return stack([accepted(self.records(name)).select(*tags, *self.schemas[name].names) for name in self.schemas])
+
+    def unreadable(self) -> DataFrame:
+        """The current archives that gave no event, each with its ``reason``."""
+        columns = ("source_id", "archive_name", "archive_url", "reason")
+        return stack([quarantined(self.records(dataset)).select(*columns) for dataset in self.schemas])
+
+    def _layout(self, dataset: str) -> str:
+        return f"{dataset} {self.schemas[dataset].simpleString()}"
+
+    def _reusable(self, entries: DataFrame, listed: DataFrame) -> DataFrame:
+        # An unreadable archive that has moved is read again, so that its report names the url listed now.
+        moved = entries.where(F.col("events") == 0).join(listed, [*ARCHIVE_KEY, "url"], "left_anti")
+        same_layout = entries.where(F.col("layout").isin(*map(self._layout, self.schemas)))
+        return same_layout.join(moved, list(ARCHIVE_KEY), "left_anti")
+
+    def _needs_batch(self, outdated: DataFrame) -> bool:
+        return bool(self._due(outdated))
+
+    def _due(self, outdated: DataFrame) -> list[str]:
+        """The datasets with an archive to unpack, and those that need an empty batch to get their columns."""
+        named = {row.dataset for row in outdated.select("dataset").distinct().collect()}
+        return [dataset for dataset in self.schemas if dataset in named or not self._has_columns(dataset)]
+
+    def _has_columns(self, dataset: str) -> bool:
+        wanted = {(field.name, field.dataType.simpleString()) for field in self.schemas[dataset]}
+        return self.batches[dataset].exists() and wanted <= set(self.batches[dataset].read().dtypes)
+
+    def _unpack(self, listed: DataFrame, served: DataFrame) -> DataFrame:
+        due = self._due(listed) if self.ledger.exists() else self.schemas
+        # The still compressed payloads stay where they arrive, which saves fetching them once per dataset.
+        with cached(archives.with_payloads(listed, served).withColumn(CONTENT, archives.content_hash())) as payloads:
+            return stack(run_together(listed.sparkSession, *(partial(self._store, name, payloads) for name in due)))
+
+    def _store(self, dataset: str, payloads: DataFrame) -> DataFrame:
+        batch = self.batches[dataset].next_number()
+        chunks = archives.csv_chunks(payloads.where(F.col("dataset") == dataset)).withColumn("batch", F.lit(batch))
+        records = typed_records(chunks.withColumnsRenamed(_EVENT_NAMES), self.schemas[dataset])
+        archive = (F.col(_EVENT_NAMES[name]).alias(name) for name in ("name", "url", CONTENT, "batch"))
+        entries = self.batches[dataset].append(records, batch).groupBy("source_id", *archive)
+        return entries.agg(F.count_if(is_accepted()).alias("events"), F.lit(self._layout(dataset)).alias("layout"))
+
+
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     key, has_payload = [*ARCHIVE_KEY, "season"], F.col(CONTENT) != ""
     old, new = (

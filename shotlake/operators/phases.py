@@ -17,22 +17,23 @@ def phase() -> Column:
     return F.when(F.col("playoffs"), PLAYOFF).otherwise(REGULAR)
 
 
-def compare_phases(shots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every player's and team's shots, threes and accuracy in each ``phase`` side by side, per ``by`` and season.
+def phase_totals(shots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every player's and team's ``shots``, ``made_3pt`` and ``attempted_3pt`` per ``by``, ``phase`` and season."""
+    made, attempted = (sum_if(is_three(), flag) for flag in ("shot_made_flag", "shot_attempted_flag"))
+    figures = [F.count("*").alias("shots"), made.alias("made_3pt"), attempted.alias("attempted_3pt")]
+    return entity_aggregates(shots, figures, [*by, "phase"])
+
+
+def compare_phases(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`phase_totals` and accuracy of each phase side by side, per ``by``, season and player or team.
 
     Counts are 0 in a phase without shots. Accuracy is null without attempts, and then so is ``pct_change``,
     the playoffs' accuracy less the regular season's. Both phases are summed in one aggregation, without a join.
     """
     figures = {}
     for name in (REGULAR, PLAYOFF):
-        in_phase = F.col("phase") == name
-        made, attempted = (sum_if(in_phase & is_three(), flag) for flag in ("shot_made_flag", "shot_attempted_flag"))
-        figures |= {
-            f"{name}_shots": F.count_if(in_phase),
-            f"{name}_made_3pt": made,
-            f"{name}_attempted_3pt": attempted,
-            f"{name}_pct": F.try_divide(made, attempted),
-        }
-    totals = entity_aggregates(shots, [figure.alias(name) for name, figure in figures.items()], by)
-    change = F.col(f"{PLAYOFF}_pct") - F.col(f"{REGULAR}_pct")
-    return totals.select(*by, "season", *ENTITY, *figures, change.alias("pct_change"))
+        sums = {total: sum_if(F.col("phase") == name, total) for total in ("shots", "made_3pt", "attempted_3pt")}
+        sums["pct"] = F.try_divide(sums["made_3pt"], sums["attempted_3pt"])
+        figures |= {f"{name}_{total}": figure for total, figure in sums.items()}
+    both = totals.groupBy(*by, "season", *ENTITY).agg(*(figure.alias(name) for name, figure in figures.items()))
+    return both.withColumn("pct_change", F.col(f"{PLAYOFF}_pct") - F.col(f"{REGULAR}_pct"))

@@ -4,20 +4,17 @@ A job that loads a table parses and stores nothing if its input files and settin
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from shotlake.archived import ArchivedShots, archive_origin
+from shotlake.archived import ArchivedEvents, ArchivedPhases, ArchivedShots
 from shotlake.functions.common import stack
 from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET
 from shotlake.lake import CheckedLake, Lake
-from shotlake.operators import phases
 from shotlake.operators.quality import row_counts
-from shotlake.operators.screening import VERDICT, accepted, quarantined
+from shotlake.operators.screening import VERDICT, accepted
 from shotlake.operators.shots import LOCATION_COLUMNS
-from shotlake.session import cached, checkpoint, run_together, spread
+from shotlake.session import checkpoint, run_together, spread
 from shotlake.sources import archives, csv_bodies, deliveries, manifest
 from shotlake.sources.archives import ARCHIVE_KEY, CONTENT
 from shotlake.sources.hustle_replies import reply_counts
@@ -136,19 +133,13 @@ def compare_playoff_shooting(
     """Load the leagues' archives and compare every player's and team's threes in playoffs and regular season.
 
     The shots are stored with their league, phase and season, beside the quarantined archives and records.
-    Sources and leagues are never mixed, even where they use the same ids.
+    Sources and leagues are never mixed, even where they use the same ids. A later run into the same folder unpacks
+    only the archives that are new or have changed, and reads no shot of the others.
     """
-    lake, store = CheckedLake(spark, data_dir), Store(spark, out_dir)
-    request = ArchiveRequest(SHOT_DATASET, seasons, season_type="all", league=leagues)
-    origin, tags = archive_origin(lake, request), {"league": manifest.archive_league(), "phase": phases.phase()}
-
-    def load() -> DataFrame:
-        payloads = requested_archives(lake, request).withColumns(tags).drop("dataset", "playoffs")
-        return csv_bodies.shot_records(archives.csv_chunks(payloads))
-
-    records = store.table("phase_shots", partition_by=[VERDICT, *tags], sort_by=["season"]).follow(origin, load)
-    compare = partial(phases.compare_phases, accepted(records), ["source_id", "league"])
-    return store.table("playoff_comparison").follow(origin, compare)
+    store = Store(spark, out_dir)
+    shots = ArchivedPhases(store)
+    shots.sync(CheckedLake(spark, data_dir), ArchiveRequest(SHOT_DATASET, seasons, season_type="all", league=leagues))
+    return store.table("playoff_comparison").follow(shots.ledger.origin(), shots.comparison)
 
 
 def archives_to_event_tables(
@@ -161,24 +152,13 @@ def archives_to_event_tables(
     """Read play-by-play archives, regular season and playoffs, into one typed table per dataset.
 
     ``schemas`` names the datasets and gives each one's columns as DDL. The result stacks the tables.
+    A later run into the same folder unpacks only the archives whose bytes or whose dataset's schema are new.
     """
-    store, request = Store(spark, out_dir), ArchiveRequest(list(schemas), seasons, season_type="all")
-    lake = CheckedLake(spark, data_dir)
-    payloads, origin = requested_archives(lake, request), f"{archive_origin(lake, request)} {dict(schemas)}"
-
-    def load(dataset: str) -> DataFrame:
-        chunks = archives.csv_chunks(payloads.where(payloads.dataset == dataset))
-        table = store.table(f"events/{dataset}", partition_by=[VERDICT])
-        files = chunks.withColumnsRenamed({"name": "archive_name", "url": "archive_url"})
-        return table.follow(origin, lambda: csv_bodies.typed_records(files, StructType.fromDDL(schemas[dataset])))
-
-    # The still compressed payloads stay where they arrive, which saves fetching them once per dataset.
-    with cached(payloads):
-        events = stack(run_together(spark, *(partial(load, dataset) for dataset in schemas)))
-    unreadable = quarantined(events).select("source_id", "archive_name", "archive_url", "reason")
-    store.report("unreadable_event_archives").follow(origin, lambda: unreadable)
-    columns = dict.fromkeys(name for ddl in schemas.values() for name in StructType.fromDDL(ddl).names)
-    return accepted(events).select("source_id", "dataset", "season", "playoffs", *columns)
+    store = Store(spark, out_dir)
+    tables = ArchivedEvents(store, schemas)
+    tables.sync(CheckedLake(spark, data_dir), seasons)
+    store.report("unreadable_event_archives").follow(tables.ledger.origin(), tables.unreadable)
+    return tables.events()
 
 
 def load_season_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
