@@ -130,7 +130,7 @@ def build_from_files(
     warehouse = Warehouse(Store(spark, out_dir))
     warehouse.build(
         landing.read_season_files(spark, folder, seasons, quoted_line_breaks=quoted_line_breaks),
-        reply_counts(landing.read_hustle_replies(spark, folder), seasons),
+        reply_counts(landing.read_hustle_replies(spark, folder), seasons, is_spread=True),
         landing.read_register(spark, f"{folder}/players.csv"),
         landing.read_register(spark, f"{folder}/teams.csv"),
         by=["source_id"],

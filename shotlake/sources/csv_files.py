@@ -10,7 +10,7 @@ import csv
 import json
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -23,10 +23,11 @@ from pyspark.sql.types import StructType
 from shotlake.functions.common import literal_table, stack
 from shotlake.operators.screening import is_accepted, screen
 from shotlake.operators.shots import missing_numbers
-from shotlake.session import ship_with_tasks
+from shotlake.session import checkpoint, ship_with_tasks
 from shotlake.sources.csv_bodies import NEEDED_SHOT_COLUMNS, SHOT_CSV_SCHEMA, typed_field
 from shotlake.sources.csv_splits import SPLIT_BYTES, find_quotes, plan_splits, read_records, record_ends
-from shotlake.sources.filesystem import inspect_files, literal_path
+from shotlake.sources.filesystem import inspect_files, literal_path, open_file
+from shotlake.sources.listing import reading_tasks
 
 ship_with_tasks(__name__)
 
@@ -36,6 +37,17 @@ MAX_HEADER_BYTES = 16 << 10
 _FIELDS = {"escape": '"'}
 _DIALECT = {**_FIELDS, "header": True, "lineSep": "\n"}
 
+_HEAD_FIELDS = "url string, problem string, header array<string>, first_record long, size long"
+_HEADS = pa.schema(
+    {
+        "url": pa.string(),
+        "problem": pa.string(),
+        "header": pa.list_(pa.string()),
+        "first_record": pa.int64(),
+        "size": pa.int64(),
+    }
+)
+
 
 class _Head(NamedTuple):
     """What the beginning of a file tells. With a ``problem`` it has no records to read."""
@@ -56,8 +68,7 @@ def read_shot_files(
     ``split_bytes`` is read by several tasks, after a first pass that finds where its records start. Declaring that
     there are no ``quoted_line_breaks`` saves that pass.
     """
-    schema, unusable = StructType.fromDDL(SHOT_CSV_SCHEMA), []
-    scanned, split = defaultdict(list), defaultdict(list)
+    unusable, scanned, split = [], defaultdict(list), defaultdict(list)
     # A scan names a file without the slashes of an empty authority, and all rows should name it alike.
     uris = [uri.replace(":///", ":/", 1) for uri in uris]
     for uri, finding in inspect_files(spark, uris, lambda file: json.dumps(_read_head(file))).items():
@@ -68,15 +79,46 @@ def read_shot_files(
             split[tuple(head.header)].append({"url": uri, "first_record": head.first_record, "size": head.size})
         else:
             scanned[tuple(head.header)].append(literal_path(unquote(uri)))
-    columns = ", ".join(f"{name} string" for name in ["url", *schema.names, "raw_record", "reason"])
-    parts = [literal_table(spark, unusable, columns)]
+    parts = [literal_table(spark, unusable, "url string, reason string")]
     parts += (_named(_scan(spark, paths, header, quoted_line_breaks), header) for header, paths in scanned.items())
     parts += (_named(_scan_splits(spark, files, header, split_bytes), header) for header, files in split.items())
+    return _screened(spark, parts)
+
+
+def read_listed_shot_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """What :func:`read_shot_files` gives, for a table of any number of ``url``. Only a row per layout is collected."""
+    spark, heads = files.sparkSession, checkpoint(files.select("url").mapInArrow(_read_heads, _HEAD_FIELDS))
+    usable = heads.where("problem IS NULL")
+    layouts = usable.groupBy("header").agg(F.count("*"), F.sum("size"), F.max("size")).collect()
+    parts = [heads.where("problem IS NOT NULL").selectExpr("url", "problem AS reason")]
+    for header, count, size, largest in layouts:
+        own = usable.where(F.col("header") == F.lit(header)).select("url", "first_record", "size")
+        splits = own.where(F.col("size") <= split_bytes).toDF("url", "start", "end")
+        tasks = reading_tasks(spark, count, size)
+        if largest > split_bytes:
+            splits = splits.union(plan_splits(own.where(F.col("size") > split_bytes), tasks, split_bytes))
+        parts.append(_named(_parsed(read_records(splits, tasks), header), header))
+    return _screened(spark, parts)
+
+
+def _screened(spark: SparkSession, parts: Sequence[DataFrame]) -> DataFrame:
+    schema = StructType.fromDDL(SHOT_CSV_SCHEMA)
+    columns = ", ".join(f"{name} string" for name in ["url", *schema.names, "raw_record", "reason"])
+    texts = stack([literal_table(spark, [], columns).limit(0), *parts])
     typed = {field.name: typed_field(F.col(field.name), field.dataType, truncate=True) for field in schema}
-    screened = screen(stack(parts).withColumns(typed), F.coalesce("reason", missing_numbers()))
+    screened = screen(texts.withColumns(typed), F.coalesce("reason", missing_numbers()))
     return screened.withColumn("raw_record", F.when(~is_accepted(), F.col("raw_record")))
 
 
+def _read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        heads = []
+        for url in batch["url"].to_pylist():
+            with open_file(url) as file:
+                heads.append({"url": url, **_read_head(file)._asdict()})
+        yield pa.RecordBatch.from_pylist(heads, _HEADS)
+
+
 def _read_head(file: pa.NativeFile) -> _Head:
     content = file.read(MAX_HEADER_BYTES)
     unmarked = content.removeprefix(codecs.BOM_UTF8)
@@ -120,6 +162,10 @@ def _scan_splits(spark: SparkSession, files: list[dict], header: Sequence[str],
     splits, usual = (sum(math.ceil(file["size"] / size) for file in files) for size in (split_bytes, SPLIT_BYTES))
     tasks = min(splits, max(usual, spark.sparkContext.defaultParallelism))
     records = read_records(plan_splits(spark.createDataFrame(pa.Table.from_pylist(files)), tasks, split_bytes), tasks)
+    return _parsed(records, header)
+
+
+def _parsed(records: DataFrame, header: Sequence[str]) -> DataFrame:
     parsed = records.withColumn("fields", F.from_csv("record", _by_position(header), _FIELDS))
     return parsed.select("url", "problem", "fields.*")
 

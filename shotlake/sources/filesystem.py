@@ -82,6 +82,17 @@ class Folder:
         joined = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
         return f",{joined}".split(f",{paths[0].getParent()}/")[1:]
 
+    def holds_more_than(self, limit: int) -> bool:
+        """Whether more than so many files and folders lie below this one. The search ends once that is known."""
+        folders = [self._root] if self._files.isDirectory(self._root) else []
+        while folders and limit >= 0:
+            entries = self._files.listStatusIterator(folders.pop())
+            while limit >= 0 and entries.hasNext():
+                limit -= 1
+                if (entry := entries.next()).isDirectory():
+                    folders.append(entry.getPath())
+        return limit < 0
+
     def has(self, name: str) -> bool:
         """Whether there is an entry at this relative path."""
         return self._files.exists(self._hadoop_path(self._root, name))

@@ -33,17 +33,18 @@ _SEALED_REPLY = f"both array<struct<resultSets: array<{_RESULT}>, `{_SEAL_KEY}`:
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "irregular"}
 
 
-def reply_counts(replies: DataFrame, seasons: Sequence[int] = ANALYSED_SEASONS) -> DataFrame:
+def reply_counts(replies: DataFrame, seasons: Sequence[int] = ANALYSED_SEASONS, is_spread: bool = False) -> DataFrame:
     """The rows of the newest readable reply per source, feed and season, screened.
 
     A value that is not a JSON integer is null. Every unreadable reply is one quarantined row. Replies and
     their strings may have any size. As RFC 8259 allows, nesting ends at 1,000 levels and numbers at 1,000 digits.
+    Replies that come as a file each are already dealt to tasks by number and size; ``is_spread`` leaves them there.
     """
     # Each unreadable reply is a group of its own, so one pass yields both winners and quarantine.
     unreadable_id = F.when(F.col("reason").isNotNull(), F.col("response_id"))
     newest = F.max_by(F.struct("response_id", "reason", "counts"), F.struct("fetched_at", "response_id"))
     rows = (
-        _parse(spread(replies, "response_id"), seasons)
+        _parse(replies if is_spread else spread(replies, "response_id"), seasons)
         .groupBy("source_id", F.col("feed").alias("entity_type"), "season", unreadable_id)
         .agg(newest.alias("reply"))
         .select("source_id", "entity_type", "season", "reply.*")

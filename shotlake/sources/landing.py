@@ -1,9 +1,11 @@
 """Reading loose files into the shapes of the input tables.
 
 Files of several sources lie in subfolders named ``source_id=N``. Files outside any belong to source 0.
+A folder of many files is listed and read on the executors, by :mod:`~shotlake.sources.listing`.
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +14,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shotlake.functions.seasons import ANALYSED_SEASONS, SHOT_DATASET, season_of_file
 from shotlake.sources.archives import csv_chunks
-from shotlake.sources.csv_files import read_shot_files
+from shotlake.sources.csv_files import read_listed_shot_files, read_shot_files
 from shotlake.sources.csv_splits import SPLIT_BYTES
 from shotlake.sources.filesystem import Folder, literal_path, reachable_by_arrow
 from shotlake.sources.formats import csv_columns, read_table
+from shotlake.sources.listing import has_many_files, list_files, with_contents
 from shotlake.sources.manifest import ArchiveRequest
 
 _ARCHIVE_SUFFIX = ".tar.xz"
@@ -36,16 +39,19 @@ def read_archives(spark: SparkSession, folder: str, request: ArchiveRequest) ->
     dealt to all cores. Only on a file system that PyArrow cannot reach does Spark read a file whole, up to 2 GB.
     """
     names = [f"{archive['name']}{_ARCHIVE_SUFFIX}" for archive in request.archives()]
-    uris, cores = _find(spark, folder, names), spark.sparkContext.defaultParallelism
+    if has_many_files(spark, folder):
+        listed = list_files(spark, folder, _any_of(names))
+    else:
+        listed = spark.createDataFrame(pa.table({"url": pa.array(_find(spark, folder, names), pa.string())}))
+    count, cores = listed.count(), spark.sparkContext.defaultParallelism
     if reachable_by_arrow(Folder(spark, str(folder)).uri()):
-        listed = spark.createDataFrame(pa.table({"url": pa.array(uris, pa.string())}))
-        files = listed.repartition(max(1, min(len(uris), _TASKS_PER_CORE * cores))).selectExpr("url", "url AS path")
+        files = listed.repartition(max(1, min(count, _TASKS_PER_CORE * cores))).selectExpr("url", "url AS path")
     else:
         files = _files(spark, folder, _any_of(names)).select("url", "payload")
     name = F.substring_index(F.substring_index("url", "/", -1), _ARCHIVE_SUFFIX, 1)
     origin = {"source_id": _source_of("url"), "name": name, "found": F.lit(True)}
     chunks = csv_chunks(files.withColumns(origin).join(request.table(spark), "name"))
-    return chunks.repartition(cores, "url", "chunk_no") if len(uris) < cores else chunks
+    return chunks.repartition(cores, "url", "chunk_no") if count < cores else chunks
 
 
 def read_season_files(
@@ -58,14 +64,22 @@ def read_season_files(
 ) -> DataFrame:
     """The screened records of the ``shotdetail_{year}.csv`` files, as ``read_shot_files`` gives them.
 
-    With ``require_all``, a season that has no file raises ``FileNotFoundError``.
+    With ``require_all``, a season that has no file raises ``FileNotFoundError``. Declaring that there are no
+    ``quoted_line_breaks`` suits few large files, for these are always left to Spark's reader and its list of files.
     """
     names = {f"{SHOT_DATASET}_{season}.csv": season for season in seasons}
-    uris = _find(spark, folder, names)
-    if require_all and (missing := set(seasons) - {names[uri.rpartition("/")[2]] for uri in uris}):
+    file_name = F.substring_index("url", "/", -1)
+    if quoted_line_breaks and has_many_files(spark, folder):
+        files = list_files(spark, folder, _any_of(names))
+        found = {name for (name,) in files.select(file_name).distinct().collect()}
+        read = partial(read_listed_shot_files, files, split_bytes)
+    else:
+        uris = _find(spark, folder, names)
+        found = {uri.rpartition("/")[2] for uri in uris}
+        read = partial(read_shot_files, spark, uris, quoted_line_breaks, split_bytes)
+    if require_all and (missing := set(seasons) - {names[name] for name in found}):
         raise FileNotFoundError(f"{folder} has no file for the seasons {sorted(missing)}.")
-    origin = {"source_id": _source_of("url"), "season": season_of_file(F.substring_index("url", "/", -1))}
-    return read_shot_files(spark, uris, quoted_line_breaks, split_bytes).withColumns(origin)
+    return read().withColumns({"source_id": _source_of("url"), "season": season_of_file(file_name)})
 
 
 def read_hustle_replies(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +118,12 @@ def _source_of(path: str) -> Column:
 
 
 def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    """The files with matching names anywhere below a folder, without the empty ones."""
+    if has_many_files(spark, folder):
+        files = with_contents(list_files(spark, folder, pattern).where("size > 0"))
+        files = files.withColumnsRenamed({"changed_at": "modificationTime", "payload": "content"})
+    else:
+        files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     local_time = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(
         _source_of("path").alias("source_id"),
