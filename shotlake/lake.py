@@ -60,7 +60,7 @@ class Lake:
         return efficiency.plotted_points(self.contested())
 
     def player_cells(self) -> DataFrame:
-        """Every player's court map over all seasons."""
+        """Every player's court map over all seasons. This view counts the shots at once, to size its tasks."""
         return court_maps.hex_accuracy(self.shots(), ["player_id"])
 
     def shooters(self) -> DataFrame:

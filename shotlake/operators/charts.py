@@ -11,6 +11,7 @@ from shotlake.functions.hexgrid import CELL, hex_centre
 from shotlake.functions.labels import cell_label, point_label, trend_labels
 from shotlake.operators import court_maps, efficiency, selections
 from shotlake.operators.entities import label_entities
+from shotlake.operators.grouping import deal
 from shotlake.operators.selections import ALL, SEASON, SELECTION, ChartTables, Selection, join_selections
 from shotlake.operators.totals import ENTITY_SEASON
 from shotlake.operators.trends import season_trend
@@ -85,14 +86,18 @@ def selection_data(tables: ChartTables, with_all: bool = False) -> SelectionData
     return SelectionData(offered, pairs, join_selections(cells, offered.hint(join_strategy(offered)), "left_semi"))
 
 
-def charts_of(data: SelectionData, unfiltered: DataFrame) -> Charts:
-    """The charts of the selections in ``data``, keyed by ``kind`` and ``selected_id``."""
-    return _with_point_labels(chart_data(data.pairs, data.cells, unfiltered, data.offered))
+def charts_of(data: SelectionData, unfiltered: DataFrame, cell_count: int = 0) -> Charts:
+    """The charts of the selections in ``data``, keyed by ``kind`` and ``selected_id``.
+
+    ``cell_count`` is about how many cells there are, which decides how many tasks share the maps.
+    """
+    cells = deal(data.cells, SELECTION, cell_count)
+    return _with_point_labels(chart_data(data.pairs, cells, unfiltered, data.offered))
 
 
 def every_selections_charts(tables: ChartTables, with_all: bool = False) -> Charts:
     """The charts of all seasons, teams and players on offer, and on request of "everything"."""
-    return charts_of(selection_data(tables, with_all), tables.contested)
+    return charts_of(selection_data(tables, with_all), tables.contested, tables.shots.count())
 
 
 def points_with_lines(points: DataFrame, fit: DataFrame) -> DataFrame:

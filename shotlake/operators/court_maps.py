@@ -13,6 +13,7 @@ from shotlake.functions.common import sum_if, sums
 from shotlake.functions.court import court_zone
 from shotlake.functions.hexgrid import CELL, DEFAULT_RADIUS, hex_cell, hex_centre, touching_cells
 from shotlake.functions.labels import percent_text
+from shotlake.operators.grouping import reduce_groups
 from shotlake.operators.ordering import first_rows
 from shotlake.operators.shots import half_court
 from shotlake.session import broadcast_if_small
@@ -36,8 +37,16 @@ def hex_bins(shots: DataFrame, radius: float | str = DEFAULT_RADIUS) -> DataFram
 
 
 def hex_accuracy(shots: DataFrame, by: Sequence[str] = (), radius: float = DEFAULT_RADIUS) -> DataFrame:
-    """``attempts``, ``made`` and ``pct`` per ``by`` and non-empty cell, over shots of every type."""
-    return with_pct(hex_bins(shots, radius).groupBy(*by, *CELL).agg(*attempts_and_made()))
+    """``attempts``, ``made`` and ``pct`` per ``by`` and non-empty cell, over shots of every type.
+
+    Unlike those of teams and seasons, the cells of players grow with the shots. So these are counted at once, and
+    each task gets a bounded number of whole maps.
+    """
+    binned = hex_bins(shots, radius)
+    if "player_id" not in by or shots.isStreaming:
+        return with_pct(binned.groupBy(*by, *CELL).agg(*attempts_and_made()))
+    single = binned.selectExpr(*by, *CELL, "1L AS attempts", "bigint(shot_made_flag) AS made")
+    return with_pct(reduce_groups(single, by, lambda rows: rows.groupBy(*by, *CELL).agg(*sums("attempts", "made"))))
 
 
 def spot_totals(shots: DataFrame) -> DataFrame:

@@ -112,7 +112,8 @@ def publish_selection_reports(
     With a ``token``, only that selection is stored, in a folder of its own.
     """
     folder, report = _report_of(_chart_tables(CheckedLake(spark, data_dir)), token)
-    stored = Charts(*_store_charts(Store(spark, out_dir), folder, report._asdict(), ["selected_id"]))
+    # The cells are in this order before they get their labels, so the much wider finished rows need no sort.
+    stored = Charts(*_store_charts(Store(spark, out_dir), folder, report._asdict(), SELECTION))
     return charts.describe_charts(stored.fit.select(*SELECTION), stored)
 
 

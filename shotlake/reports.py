@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -48,7 +49,9 @@ class PublishedReports:
         """
         self.totals.refresh(lake)
         batches, shown = self.totals.batches(), self.catalogue.origin()
-        new = charts.selection_data(lake.chart_tables(checkpoint(self.totals.summary(batches))), with_all=True)
+        tables = lake.chart_tables(checkpoint(self.totals.summary(batches)))
+        # The cells come from the stored totals, so the shots need not even be counted.
+        new = charts.selection_data(replace(tables, shots=tables.shots.limit(0)), with_all=True)
         old = self._stored_data(like=new)
         doubtful = old.offered.select(*SELECTION).union(new.offered)
         if shown is not None:
