@@ -9,6 +9,7 @@ from shotlake.functions.common import sums
 from shotlake.functions.hexgrid import CELL
 from shotlake.lake import Lake
 from shotlake.operators.court_maps import with_pct
+from shotlake.operators.grouping import deal
 from shotlake.operators.selections import SELECTION, cells_by_selection, join_selections
 from shotlake.operators.shots import complete_shots, three_pointers
 from shotlake.operators.totals import ENTITY_SEASON, entity_totals
@@ -62,7 +63,12 @@ class LandedTotals:
     def cells(self, batches: Collection[int], selections: DataFrame) -> DataFrame:
         """The court cells of some stored ``selections`` in these batches. Only theirs are shuffled."""
         keys = selections.hint(join_strategy(selections))
-        return with_pct(_summed_cells(join_selections(self.cell_batches.read(batches), keys, "left_semi")))
+        cells = join_selections(self.cell_batches.read(batches), keys, "left_semi")
+        return with_pct(_summed_cells(cells, self.cell_count(batches)))
+
+    def cell_count(self, batches: Collection[int]) -> int:
+        """How many rows of cells these batches hold."""
+        return self.cell_batches.read(batches).count()
 
     def selections_in(self, batches: Collection[int]) -> DataFrame:
         """The selections to whose maps these batches add something."""
@@ -71,7 +77,8 @@ class LandedTotals:
     def _store(self, shots: DataFrame, merged: Collection[int], number: int) -> None:
         cells, summary = cells_by_selection(shots, with_all=True).drop("pct"), entity_totals(three_pointers(shots))
         if merged:
-            cells = _summed_cells(cells.unionByName(self.cell_batches.read(merged)))
+            count = shots.count() + self.cell_count(merged)
+            cells = _summed_cells(cells.unionByName(self.cell_batches.read(merged)), count)
             summary = _summed_summary(summary.unionByName(self.summary_batches.read(merged)))
         run_together(
             shots.sparkSession,
@@ -80,8 +87,8 @@ class LandedTotals:
         )
 
 
-def _summed_cells(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*SELECTION, *CELL).agg(*sums("attempts", "made"))
+def _summed_cells(cells: DataFrame, count: int) -> DataFrame:
+    return deal(cells, SELECTION, count).groupBy(*SELECTION, *CELL).agg(*sums("attempts", "made"))
 
 
 def _summed_summary(summary: DataFrame) -> DataFrame:

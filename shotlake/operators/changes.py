@@ -1,7 +1,7 @@
 """Which selections differ between two states of the data?
 
 Old rows count -1 and new rows +1, so what is unchanged cancels out in a sum. That needs no outer join,
-and a selection as large as "everything" is spread over tasks by its rows and cells.
+and a selection as large as "everything" is spread over tasks by its rows. Its cells are one map like any other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shotlake.functions.common import fingerprint, stack, sums
 from shotlake.functions.hexgrid import CELL
 from shotlake.operators.charts import POINT_NAME, SelectionData
+from shotlake.operators.grouping import deal
 from shotlake.operators.reconcile import MEASURES
 from shotlake.operators.selections import SELECTION
 from shotlake.operators.totals import ENTITY_SEASON
@@ -19,13 +20,14 @@ ADDED, REMOVED, REWRITTEN, KEPT = "added", "removed", "rewritten", "kept"
 _COUNTS = ["changed_pairs", "changed_cells"]
 
 
-def selection_changes(old: SelectionData, new: SelectionData) -> DataFrame:
+def selection_changes(old: SelectionData, new: SelectionData, cell_count: int = 0) -> DataFrame:
     """One row per selection of either state, with the ``action`` that brings its report up to date.
 
     ``changed_pairs`` counts the copies of reconciled rows that came or went, and ``changed_cells`` the cells that
     came, went or have other totals. A selection with neither is still rewritten if a point has another name.
+    ``cell_count`` is about how many cells both states have together, which decides how many tasks compare them.
     """
-    parts = [_signed(old.offered, new.offered), _pair_changes(old, new), _cell_changes(old, new)]
+    parts = [_signed(old.offered, new.offered), _pair_changes(old, new), _cell_changes(old, new, cell_count)]
     totals = stack(parts).groupBy(*SELECTION).agg(*sums("sign", *_COUNTS), F.count_if("renamed").alias("renamed"))
     action = (
         F.when(F.col("sign") > 0, ADDED)
@@ -50,10 +52,10 @@ def _pair_changes(old: SelectionData, new: SelectionData) -> DataFrame:
     )
 
 
-def _cell_changes(old: SelectionData, new: SelectionData) -> DataFrame:
+def _cell_changes(old: SelectionData, new: SelectionData, count: int) -> DataFrame:
     differs = F.expr("sum(sign * attempts) != 0 OR sum(sign * made) != 0")
     return (
-        _signed(old.cells, new.cells, *CELL, "attempts", "made")
+        deal(_signed(old.cells, new.cells, *CELL, "attempts", "made"), SELECTION, count)
         .groupBy(*SELECTION, *CELL)
         .agg(differs.cast("long").alias("changed_cells"))
         .drop(*CELL)

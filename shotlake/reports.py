@@ -39,7 +39,7 @@ class PublishedReports:
         """
         new = charts.selection_data(tables, with_all=True)
         new = new._replace(cells=checkpoint(new.cells))
-        return self._publish(self._stored_data(like=new), new, new.narrowed)
+        return self._publish(self._stored_data(like=new), new, new.narrowed, new.cells.count())
 
     def follow(self, lake: Lake) -> DataFrame:
         """What :meth:`publish` does with a lake's tables, reading only the files of shots that are new.
@@ -64,7 +64,7 @@ class PublishedReports:
 
         cells = self.totals.cells(batches, checkpoint(join_selections(doubtful, new.offered, "left_semi")))
         compared = old._replace(cells=old.narrowed(doubtful).cells), new._replace(cells=cells)
-        return self._publish(*compared, data_of, json.dumps(sorted(batches)))
+        return self._publish(*compared, data_of, self.totals.cell_count(batches), json.dumps(sorted(batches)))
 
     def read(self, selection: Selection | None = None) -> Charts:
         """The current charts of all selections or of one, from the editions that hold them and no others."""
@@ -89,16 +89,17 @@ class PublishedReports:
         old: SelectionData,
         new: SelectionData,
         data_of: Callable[[DataFrame], SelectionData],
+        cell_count: int,
         origin: str | None = None,
     ) -> DataFrame:
-        changes = checkpoint(selection_changes(old, new))
+        changes = checkpoint(selection_changes(old, new, old.cells.count() + cell_count))
         if changes.where(F.col("action") != KEPT).isEmpty():
             return changes
         # A stopped publication may have stored charts of other data, so its number is not used again.
         edition = max(table.next_number() for table in self.editions.values())
         unfiltered = new.pairs.where(Selection().matches())
         outdated = changes.where(F.col("action").isin(ADDED, REWRITTEN)).select(*SELECTION)
-        self._store(charts.charts_of(data_of(outdated), unfiltered), edition)
+        self._store(charts.charts_of(data_of(outdated), unfiltered, cell_count), edition)
         self.catalogue.write(charts.with_axes(self._entries(changes, edition), unfiltered), edition, origin)
         return changes
 

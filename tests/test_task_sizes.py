@@ -32,3 +32,10 @@ def test_the_maps_of_all_selections_are_shared_among_tasks(spark, league, tmp_pa
     described = JOBS["publish_selection_reports"](spark, league, tmp_path)
     support.assert_matches_sql(described, league, support.statement_of("publish_selection_reports"))
     assert largest_file(tmp_path / "selections/cells") < 2 * TASK_ROWS
+
+
+def test_the_maps_of_landed_files_are_shared_among_tasks(spark, league, tmp_path):
+    changes = JOBS["republish_changed_selections"](spark, league, tmp_path).where("kind = 'player'")
+    support.assert_same_rows(changes.groupBy("action").sum("changed_cells", "mapped_shots"), [("added", 5000, 7000)])
+    assert largest_file(tmp_path / "totals/cells") < 2 * TASK_ROWS
+    assert largest_file(tmp_path / "published/cells") < 2 * TASK_ROWS
