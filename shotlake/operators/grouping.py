@@ -20,6 +20,15 @@ def deal(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(_tasks(rows, count), *key) if count > TASK_ROWS else rows
 
 
+def deal_in_ranges(rows: DataFrame, order: Sequence[str], row_id: str, count: int) -> DataFrame:
+    """Like :func:`deal`, but each task gets a range of ``order``. The hash ``row_id`` parts ties, and is dropped."""
+    if count > TASK_ROWS:
+        tasks = _tasks(rows, count)
+        # A few values per task are enough, and compress far better than the whole hash.
+        rows = rows.withColumn(row_id, F.pmod(row_id, F.lit(8 * tasks))).repartitionByRange(tasks, *order, row_id)
+    return rows.drop(row_id)
+
+
 def reduce_groups(rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an aggregation that has about as many groups as rows, each within one value of ``key``.
 

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shotlake.functions.common import record_id
 from shotlake.functions.seasons import ANALYSED_SEASONS, season_label
 from shotlake.lake import CheckedLake, Lake
 from shotlake.operators import entities
+from shotlake.operators.grouping import deal_in_ranges
 from shotlake.operators.quality import row_counts
 from shotlake.operators.reconcile import MEASURES
 from shotlake.operators.screening import accepted
@@ -76,7 +78,7 @@ def build_team_directory(
 
 def build_tables(lake: Lake, warehouse: Warehouse, refresh: bool = False) -> dict[str, bool]:
     """Fill a warehouse from a lake's shots, feeds and registers; tell for each table whether it was built."""
-    shots = shot_locations(lake.table("shot_detail"))
+    shots = _locations_in_ranges(lake)
     return warehouse.build(shots, _labelled_hustle(lake), lake.table("players"), lake.table("teams"), refresh=refresh)
 
 
@@ -139,6 +141,14 @@ def build_from_files(
     return warehouse.control_totals()
 
 
+def _locations_in_ranges(lake: Lake) -> DataFrame:
+    """The screened locations, cut along their stored order into ranges that one task can sort."""
+    records, layout = lake.table("shot_detail"), LAYOUTS["shots_loc"]
+    shots = shot_locations(records.withColumn("row_id", record_id()), keep=["row_id"])
+    order = [*layout["partition_by"], *layout["sort_by"]]
+    return deal_in_ranges(shots, order, "row_id", records.count())
+
+
 def _labelled_hustle(lake: Lake) -> DataFrame:
     label = season_label(F.col("season")).alias("season_label")
     return lake.hustle().select(*ENTITY_SEASON, label, "contested_shots_3pt")

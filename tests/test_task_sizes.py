@@ -39,3 +39,9 @@ def test_the_maps_of_landed_files_are_shared_among_tasks(spark, league, tmp_path
     support.assert_same_rows(changes.groupBy("action").sum("changed_cells", "mapped_shots"), [("added", 5000, 7000)])
     assert largest_file(tmp_path / "totals/cells") < 2 * TASK_ROWS
     assert largest_file(tmp_path / "published/cells") < 2 * TASK_ROWS
+
+
+def test_the_whole_build_sorts_shots_in_small_ranges(spark, league, tmp_path):
+    totals = JOBS["build_all_tables"](spark, league, tmp_path)
+    support.assert_matches_sql(totals, league, support.statement_of("build_all_tables"))
+    assert largest_file(tmp_path / "shots_loc") < 2 * TASK_ROWS
