@@ -31,7 +31,7 @@ def build_shot_locations(
     """Validate raw shots and store the location table, quarantining the rows that lack a number."""
     lake = Lake(spark, data_dir).validated("shot_detail")
     table = Store(spark, out_dir).table("shots_loc", **LAYOUTS["shots_loc"])
-    return accepted(table.materialize(lambda: shot_locations(lake.table("shot_detail")), refresh))
+    return accepted(table.materialize(lambda: _locations_in_ranges(lake), refresh))
 
 
 def build_three_point_summary(
