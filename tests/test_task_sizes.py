@@ -51,3 +51,11 @@ def test_locations_are_sorted_in_small_ranges_even_among_copies(spark, league, t
     stored = JOBS["build_shot_locations"](spark, league, tmp_path)
     support.assert_matches_sql(stored, league, support.statement_of("build_shot_locations"))
     assert largest_file(tmp_path / "shots_loc") < 2 * TASK_ROWS
+
+
+def test_a_resumed_build_sorts_shots_in_small_ranges(spark, league, tmp_path):
+    with support.stopping_at("shots_loc"):
+        JOBS["build_all_tables"](spark, league, tmp_path)
+    totals = JOBS["build_all_tables"](spark, league, tmp_path)
+    support.assert_matches_sql(totals, league, support.statement_of("build_all_tables"))
+    assert largest_file(tmp_path / "shots_loc/000000-1-full") < 2 * TASK_ROWS
