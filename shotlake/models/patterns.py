@@ -32,6 +32,8 @@ _LEAGUE_SHARE_AT_START = 0.1
 _SHOTS_ADDED_PER_CELL = 0.01
 _MIX_TOLERANCE = 1e-5
 _MOMENTUM, _MAX_PASSES, _MAX_TASKS = 0.9, 1000, 1024
+# So many maps are worked on at a time, because their arrays then fit a processor's cache.
+_MAPS_AT_ONCE = 96
 _CELL_FIELDS = "hex_i int, hex_j int, shares array<double>"
 
 
@@ -62,7 +64,8 @@ class ShotPatterns:
 
     def refined(self, maps: DataFrame) -> "ShotPatterns":
         """One step of expectation-maximisation: credit all shots to patterns, and redraw those from them."""
-        credits = maps.coalesce(_MAX_TASKS).mapInArrow(partial(_credit_batches, **vars(self)), "shots binary")
+        tasks = min(maps.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
+        credits = maps.coalesce(tasks).mapInArrow(partial(_credit_batches, **vars(self)), "shots binary")
         credited = sum(np.frombuffer(row.shots) for row in credits.collect()).reshape(self.shares.shape)
         return self.with_joint(credited + _SHOTS_ADDED_PER_CELL)
 
@@ -147,15 +150,26 @@ def _count_matrix(batch: pa.RecordBatch, cells: list[tuple[int, int]]) -> np.nda
 
 def _best_mixes(counts: np.ndarray, shares: np.ndarray, league_mix: np.ndarray) -> np.ndarray:
     mixes = np.tile(league_mix, (len(counts), 1))
-    moving = np.arange(len(counts))
+    moving, before, ones = np.arange(len(counts)), mixes.copy(), np.ones(len(shares))
     while len(moving):
-        before = mixes[moving]
-        credited = before * ((counts[moving] / (before @ shares)) @ shares.T)
-        mixes[moving] = _as_shares(credited + PRIOR_SHOTS * league_mix)
-        moving = moving[np.abs(mixes[moving] - before).sum(axis=1) > _MIX_TOLERANCE]
+        credited = before * _pulls(counts, moving, before, shares) + PRIOR_SHOTS * league_mix
+        after = credited / (credited @ ones)[:, None]
+        moves = np.abs(after - before) @ ones > _MIX_TOLERANCE
+        mixes[moving[~moves]] = after.compress(~moves, axis=0)
+        moving, before = moving[moves], after.compress(moves, axis=0)
     return mixes
 
 
+def _pulls(counts: np.ndarray, rows: np.ndarray, mixes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """For some rows of ``counts`` and their mixes, the shots credited to each pattern per unit of its weight."""
+    pulls, by_cell = np.empty_like(mixes), np.ascontiguousarray(shares.T)
+    for start in range(0, len(rows), _MAPS_AT_ONCE):
+        part = slice(start, start + _MAPS_AT_ONCE)
+        expected = mixes[part] @ shares
+        np.matmul(np.divide(counts.take(rows[part], axis=0), expected, out=expected), by_cell, out=pulls[part])
+    return pulls
+
+
 def _credit_batches(
     batches: Iterator[pa.RecordBatch], cells: list, shares: np.ndarray, league_mix: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
