@@ -1,6 +1,7 @@
 """Starting, pacing and awaiting streams. Progress is kept in the job's store, so a rerun resumes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -16,6 +17,7 @@ from shotlake.sources.store import Store
 from shotlake.sources.tables import KeyedTable
 
 _RANGE_BINS = 4096
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 128
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class StreamJob:
         self._pace = pace
         self._writers: dict[str, DataStreamWriter] = {}
         self._empty_starts: dict[str, Callable[[], None]] = {}
+        self._appends_to_folders = False
 
     def read(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema. The files that have landed so far are validated."""
@@ -50,6 +53,7 @@ class StreamJob:
         """Append rows to the Parquet folder ``name``. Spark's file sink commits each batch exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.store.path(name))
         self._writers[name] = writer.partitionBy(*partition_by)
+        self._appends_to_folders |= bool(partition_by)
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch and its number to ``handle``, which may see the last batch again after a stop.
@@ -80,6 +84,13 @@ class StreamJob:
 
     def run(self) -> None:
         """Run all streams until they end. If one fails, the others are stopped and its error is raised."""
+        with _writing_unsorted(self.spark) if self._appends_to_folders else nullcontext():
+            self._run_streams()
+        for name, start_empty in self._empty_starts.items():
+            if not Folder(self.spark, f"{self._progress(name)}/offsets").names():
+                start_empty()
+
+    def _run_streams(self) -> None:
         trigger = {"processingTime": self._pace.every} if self._pace.every else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
@@ -91,9 +102,6 @@ class StreamJob:
         finally:
             for query in queries:
                 query.stop()
-        for name, start_empty in self._empty_starts.items():
-            if not Folder(self.spark, f"{self._progress(name)}/offsets").names():
-                start_empty()
 
     def _progress(self, name: str) -> str:
         return self.store.path(f"_progress/{name}")
@@ -113,3 +121,14 @@ def within_ranges_of(batch: DataFrame, name: str, ranges: int = 16) -> Column:
     cuts = sorted(range(1, len(bins)), key=lambda at: bins[at - 1].high - bins[at].low)[: ranges - 1]
     runs = pairwise([0, *sorted(cuts), len(bins)])
     return reduce(or_, (F.col(name).between(bins[start].low, bins[end - 1].high) for start, end in runs))
+
+
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Have a task keep a file open per output folder, instead of holding all its rows to sort them by folder."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, int(before) or _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)

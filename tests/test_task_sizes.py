@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shotlake.jobs import JOBS
+from shotlake.streaming.runner import Pace, StreamJob
 from tests import support
 
 TASK_ROWS = 500
@@ -59,3 +60,14 @@ def test_a_resumed_build_sorts_shots_in_small_ranges(spark, league, tmp_path):
     totals = JOBS["build_all_tables"](spark, league, tmp_path)
     support.assert_matches_sql(totals, league, support.statement_of("build_all_tables"))
     assert largest_file(tmp_path / "shots_loc/000000-1-full") < 2 * TASK_ROWS
+
+
+def test_a_stream_writes_rows_to_their_folders_as_it_reads_them(spark, tmp_path):
+    shots = [support.shot(event, season=2014 + event % 2) for event in range(100)]
+    job = StreamJob(spark, support.write_lake(tmp_path / "in", shot_detail=shots), tmp_path, Pace())
+    event = "if(game_event_id < 99, game_event_id, raise_error('the last row')) AS event"
+    job.append("live", job.read("shot_detail").selectExpr("season", event), ["season"])
+    with pytest.raises(Exception, match="the last row"):
+        job.run()
+    assert {folder.name for folder in tmp_path.glob("live/season=*")} == {"season=2014", "season=2015"}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
