@@ -5,7 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shotlake import Lake, Store
 from shotlake.jobs import JOBS
+from shotlake.reports import PublishedReports
 from shotlake.streaming.runner import Pace, StreamJob
 from tests import support
 
@@ -71,3 +73,9 @@ def test_a_stream_writes_rows_to_their_folders_as_it_reads_them(spark, tmp_path)
         job.run()
     assert {folder.name for folder in tmp_path.glob("live/season=*")} == {"season=2014", "season=2015"}
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_maps_published_from_whole_tables_are_shared_among_tasks(spark, league, tmp_path):
+    changes = PublishedReports(Store(spark, tmp_path)).publish(Lake(spark, league).chart_tables())
+    support.assert_same_rows(changes.where("kind = 'player'").groupBy("action").sum("changed_cells"), [("added", 5000)])
+    assert largest_file(tmp_path / "published/cells") < 2 * TASK_ROWS
