@@ -79,3 +79,13 @@ def test_maps_published_from_whole_tables_are_shared_among_tasks(spark, league,
     changes = PublishedReports(Store(spark, tmp_path)).publish(Lake(spark, league).chart_tables())
     support.assert_same_rows(changes.where("kind = 'player'").groupBy("action").sum("changed_cells"), [("added", 5000)])
     assert largest_file(tmp_path / "published/cells") < 2 * TASK_ROWS
+
+
+def largest_task(rows) -> int:
+    return max(size for _, size in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+
+
+def test_the_maps_of_players_are_shared_among_tasks(spark, league):
+    maps = JOBS["hex_accuracy_by_player"](spark, league)
+    support.assert_matches_sql(maps, league, support.statement_of("hex_accuracy_by_player"))
+    assert largest_task(maps) < 2 * TASK_ROWS
