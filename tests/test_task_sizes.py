@@ -89,3 +89,11 @@ def test_the_maps_of_players_are_shared_among_tasks(spark, league):
     maps = JOBS["hex_accuracy_by_player"](spark, league)
     support.assert_matches_sql(maps, league, support.statement_of("hex_accuracy_by_player"))
     assert largest_task(maps) < 2 * TASK_ROWS
+
+
+def test_hot_zones_are_connected_a_few_players_at_a_time(spark, league, monkeypatch):
+    tiles = []
+    monkeypatch.setattr("shotlake.operators.regions.checkpoint", lambda rows: tiles.append(rows) or rows)
+    regions = JOBS["hot_zone_regions"](spark, league)
+    support.assert_matches_sql(regions, league, support.statement_of("hot_zone_regions"))
+    assert largest_task(tiles[0].selectExpr("explode(cell)")) < 2 * TASK_ROWS
