@@ -1,7 +1,7 @@
 """Reducing repeated, re-sent and corrected records to the current one.
 
-The winner is picked by an aggregate and not by a window, so each task reduces its own copies before
-the shuffle and a record repeated a billion times costs no more than any other.
+The winner is picked by an aggregate and not by a window, so each task reduces its own copies of a
+hot record before the shuffle, and one repeated a billion times costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import fingerprint
+from shotlake.operators.grouping import reduce_groups
 from shotlake.operators.shots import LOCATION_COLUMNS, SHOT_KEY
 from shotlake.operators.totals import ENTITY_SEASON
 
@@ -40,16 +41,18 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
 
 def current_shots(records: DataFrame) -> DataFrame:
     """The current record of every shot, even if it is incomplete."""
-    return keep_greatest(records, SHOT_KEY, SHOT_PRECEDENCE)
+    versions = records.select(*SHOT_KEY, *SHOT_PRECEDENCE)
+    return reduce_groups(versions, SHOT_KEY, lambda rows: keep_greatest(rows, SHOT_KEY, SHOT_PRECEDENCE))
 
 
 def shot_versions(records: DataFrame) -> DataFrame:
     """The current record of every shot, how many ``versions`` it has and whether it was ``corrected``."""
     values = fingerprint(SHOT_TIE_BREAKERS)
-    current = keep_greatest(
-        records, SHOT_KEY, SHOT_PRECEDENCE, versions=F.count("*"), corrected=F.min(values) < F.max(values)
-    )
-    return current.select(*SHOT_KEY, *LOCATION_COLUMNS, "versions", "corrected")
+    alone = {"versions": F.lit(1).cast("long"), "lowest": values, "highest": values}
+    merged = {"versions": F.sum("versions"), "lowest": F.min("lowest"), "highest": F.max("highest")}
+    versions = records.select(*SHOT_KEY, *SHOT_PRECEDENCE).withColumns(alone)
+    current = reduce_groups(versions, SHOT_KEY, lambda rows: keep_greatest(rows, SHOT_KEY, SHOT_PRECEDENCE, **merged))
+    return current.selectExpr(*SHOT_KEY, *LOCATION_COLUMNS, "versions", "lowest < highest AS corrected")
 
 
 def current_counts(hustle: DataFrame) -> DataFrame:

@@ -97,3 +97,10 @@ def test_hot_zones_are_connected_a_few_players_at_a_time(spark, league, monkeypa
     regions = JOBS["hot_zone_regions"](spark, league)
     support.assert_matches_sql(regions, league, support.statement_of("hot_zone_regions"))
     assert largest_task(tiles[0].selectExpr("explode(cell)")) < 2 * TASK_ROWS
+
+
+def test_versions_are_shared_among_tasks_and_copies_shrink_before_they_move(spark, league):
+    latest = JOBS["latest_shot_versions"](spark, league)
+    support.assert_matches_sql(latest, league, support.statement_of("latest_shot_versions"))
+    assert largest_task(latest) < 2 * TASK_ROWS
+    assert "partial_max" in support.final_plan(latest).rpartition("Exchange")[2]
