@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shotlake.functions.common import sums
 from shotlake.operators.shots import SHOT_KEY, complete_shots, three_pointers
-from shotlake.operators.versions import SHOT_PRECEDENCE
+from shotlake.operators.versions import SHOT_PRECEDENCE, current_shots
 from shotlake.sources.store import Store
 from shotlake.streaming.runner import Pace, StreamJob, within_ranges_of
 
@@ -33,7 +33,7 @@ class CorrectedTotals:
 
     def _changes(self, records: DataFrame) -> DataFrame:
         """The shots that the records change, with their ``current`` version and any that it ``replaced``."""
-        arrived = records.groupBy(*SHOT_KEY).agg(F.max(F.struct(*SHOT_PRECEDENCE)).alias("current"))
+        arrived = current_shots(records).select(*SHOT_KEY, F.struct(*SHOT_PRECEDENCE).alias("current"))
         if not self.shots.exists():
             return arrived.withColumn("replaced", F.lit(None).cast(arrived.schema["current"].dataType))
         stored = self.shots.lookup(records).where(within_ranges_of(records, "game_id"))

@@ -8,6 +8,7 @@ import pytest
 from shotlake import Lake, Store
 from shotlake.jobs import JOBS
 from shotlake.reports import PublishedReports
+from shotlake.sources.buckets import BucketedTable
 from shotlake.streaming.runner import Pace, StreamJob
 from tests import support
 
@@ -104,3 +105,16 @@ def test_versions_are_shared_among_tasks_and_copies_shrink_before_they_move(spar
     support.assert_matches_sql(latest, league, support.statement_of("latest_shot_versions"))
     assert largest_task(latest) < 2 * TASK_ROWS
     assert "partial_max" in support.final_plan(latest).rpartition("Exchange")[2]
+
+
+def test_a_large_batch_of_corrections_is_shared_among_tasks(spark, league, monkeypatch):
+    upsert, sizes = BucketedTable.upsert, []
+
+    def measure_and_upsert(table, changes, batch):
+        sizes.append(largest_task(changes))
+        upsert(table, changes, batch)
+
+    monkeypatch.setattr(BucketedTable, "upsert", measure_and_upsert)
+    totals = JOBS["stream_corrected_totals"](spark, league)
+    support.assert_matches_sql(totals, league, support.statement_of("stream_corrected_totals"))
+    assert max(sizes) < 2 * TASK_ROWS
