@@ -5,6 +5,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # Text is worked on in slices of this size, whose temporary arrays fit a processor's cache.
@@ -85,6 +86,32 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+class HashIndex:
+    """Finds many well-mixed 64-bit hashes at once among distinct ones.
+
+    A hash's leading bits name its one slot, so a batch of lookups is two gathers that need not wait for each other's
+    cache misses. The few hashes that lose their slot are kept in an ordinary index.
+    """
+
+    def __init__(self, hashes: np.ndarray):
+        bits, places = len(hashes).bit_length() + 1, np.arange(len(hashes), dtype=np.int32)
+        self._hashes, self._shift, self._slots = np.append(hashes, 0), 64 - bits, np.full(1 << bits, -1, np.int32)
+        slots = self._slot_of(hashes)
+        self._slots[slots] = places
+        losers = np.flatnonzero(self._slots[slots] != places)
+        self._losers, self._loser_places = pd.Index(hashes[losers]), np.append(losers, -1)
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each hash stands among the indexed ones; -1 if it is not there."""
+        places = self._slots[self._slot_of(hashes)].astype(np.intp)
+        others = np.flatnonzero((self._hashes[places] != hashes) & (places >= 0))
+        places[others] = self._loser_places[self._losers.get_indexer(hashes[others])]
+        return places
+
+    def _slot_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes.view(np.uint64) >> np.uint64(self._shift)).view(np.int64)
+
+
 def random_words(count: int, seed: int) -> np.ndarray:
     """Random 64-bit integers that depend on the seed alone, whatever the version of NumPy."""
     return mix(mix(np.array([seed], np.uint64)) + np.arange(1, count + 1, dtype=np.uint64) * GOLDEN)

@@ -24,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shotlake.llm.arrays import GOLDEN, Ragged, index_ranges, mix, run_offsets
+from shotlake.llm.arrays import GOLDEN, HashIndex, Ragged, index_ranges, mix, run_offsets
 from shotlake.llm.packing import pack, row_keys, sum_equal, unpack, unpack_each
 from shotlake.llm.routing import PARCELS, Route, received, records
 from shotlake.llm.staging import shuffle_partitions, stage
@@ -32,6 +32,9 @@ from shotlake.llm.vocabulary import EncodedCorpus, Vocabulary, WordCounts, block
 
 _CONTEXTS = "shard long, contexts binary, backoffs binary"
 
+# So many n-grams are hashed at a time, because their temporary arrays then fit a processor's cache.
+_GRAMS_AT_ONCE = 1 << 13
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -47,15 +50,20 @@ class Layout:
 
     def shard_of(self, previous: np.ndarray, dealt_by: np.ndarray) -> np.ndarray:
         """One of the shards of each previous word: for an n-gram by its word, and for a home by the word before."""
-        first = mix(previous.view(np.uint64)).view(np.int64) % self.shards
-        return (first + dealt_by % self.spread(previous)) % self.shards
+        shards, dealt_by = np.empty(len(previous), np.int64), np.broadcast_to(dealt_by, len(previous))
+        for part in _parts(len(previous)):
+            first = _modulo(mix(previous[part].view(np.uint64)).view(np.int64), self.shards)
+            shards[part] = _modulo(first + np.fmod(dealt_by[part], self.spread(previous[part])), self.shards)
+        return shards
 
     def grams(self, tokens: Ragged) -> np.ndarray:
         """The n-gram that ends at each token. End tokens stand before a document's first word."""
-        positions = tokens.positions()
-        return np.stack(
-            [np.where(positions < back, self.words.end_id, np.roll(tokens.values, back)) for back in range(self.order)]
-        )
+        grams, starts = np.empty((self.order, len(tokens.values)), np.int64), tokens.offsets[:-1][tokens.lengths() > 0]
+        grams[0] = tokens.values
+        for back in range(1, self.order):
+            grams[back, 1:] = grams[back - 1, :-1]
+            grams[back, starts] = self.words.end_id
+        return grams
 
     @cached_property
     def _spreads(self) -> np.ndarray:
@@ -134,8 +142,9 @@ def fit_katz(corpus: EncodedCorpus, order: int = 3, discount_up_to: int = 5, sha
 def hashed(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each column."""
     hashes = np.zeros(grams.shape[1], np.uint64)
-    for ids in grams:
-        hashes = mix(hashes + ids.view(np.uint64) + GOLDEN)
+    for part in _parts(len(hashes)):
+        for ids in grams[:, part]:
+            hashes[part] = mix(hashes[part] + ids.view(np.uint64) + GOLDEN)
     return hashes.view(np.int64)
 
 
@@ -145,6 +154,15 @@ def stored_contexts(contexts: bytes, backoffs: bytes) -> tuple[np.ndarray, np.nd
     return _context_hashes(table[0], table[1:-2]), table[-2].copy(), unpack(backoffs)[0].view(np.float64)[table[-1]]
 
 
+def _parts(length: int) -> Iterator[slice]:
+    return (slice(start, start + _GRAMS_AT_ONCE) for start in range(0, length, _GRAMS_AT_ONCE))
+
+
+def _modulo(values: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy divides by one number far faster than it takes the remainder."""
+    return values - values // divisor * divisor
+
+
 class _Sums(NamedTuple):
     """Per context: its ``total`` count, the count ``freed``, and what its words have ``covered`` one order below.
 
@@ -213,7 +231,7 @@ def _context_sums(layout: Layout, discounts: Discounts, shard: dict[str, pa.Scal
         if below is None:
             covered = discounts.unigram(grams[0])
         else:
-            places = pd.Index(hashed(below[:-1])).get_indexer(hashed(grams[:-1]))
+            places = HashIndex(hashed(below[:-1])).places(hashed(grams[:-1]))
             covered = discounts.kept(len(grams) - 1, below[-1, places])
         starts, below = run_offsets(hashed(grams[1:]))[:-1], table
         keys = np.zeros((layout.order, len(starts)), np.int64)
@@ -270,9 +288,10 @@ def _normalised(shard: pa.Scalar, sums: _Sums) -> pa.Table:
     """A row of ``_CONTEXTS``. Rare contexts have few distinct weights, so each names its own in a list of those."""
     lengths, words, frees_nothing = sums.keys[0], sums.keys[1:], sums.freed == 0
     total = sums.total + frees_nothing
-    shorter = pd.Index(_context_hashes(lengths, words)).get_indexer(_context_hashes(lengths - 1, words))
-    uncovered = 1 - sums.covered / np.append(total, 1)[shorter]
-    weights, places = np.unique((sums.freed + frees_nothing) / total / uncovered, return_inverse=True)
+    short = np.flatnonzero(lengths < len(words))
+    shorter = HashIndex(_context_hashes(lengths[short], words[:, short])).places(_context_hashes(lengths - 1, words))
+    uncovered = 1 - sums.covered / np.append(total[short], 1)[shorter]
+    places, weights = pd.factorize((sums.freed + frees_nothing) / total / uncovered, use_na_sentinel=False)
     contexts, backoffs = pack([*sums.keys, total, places]), pack([weights.view(np.int64)])
     return pa.table({"shard": [shard], "contexts": [contexts], "backoffs": [backoffs]})
 

@@ -11,15 +11,14 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import stack
-from shotlake.llm.arrays import Ragged
+from shotlake.llm.arrays import HashIndex, Ragged
 from shotlake.llm.katz import Discounts, KatzModel, Layout, hashed, stored_contexts
-from shotlake.llm.packing import pack, row_keys, sum_equal, unpack, unpack_each
+from shotlake.llm.packing import pack, row_keys, sort_order, sum_equal, unpack, unpack_each
 from shotlake.llm.routing import PARCELS, Route, received, records
 from shotlake.llm.staging import Scratch, sized, stage
 from shotlake.llm.vocabulary import EncodedCorpus, WordCounts, block_tokens
@@ -81,34 +80,40 @@ def _wave(model: KatzModel, blocks: DataFrame, lanes: DataFrame, shards: range)
     return back.deliver(answers).groupBy("address").applyInArrow(_add_answers, "address long, parcel binary")
 
 
-def _questions(layout: Layout, tokens: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shard, n-gram and document of every question that a block has."""
-    grams, owners = layout.grams(tokens), tokens.owners()
-    shards = layout.shard_of(grams[1], grams[0])
-    if layout.order == 2:
-        return shards, grams, owners
-    shared = np.flatnonzero(layout.spread(grams[1]) > 1)
-    contexts = grams.take(shared, axis=1)
-    contexts[0] = _NO_WORD
-    homes = layout.shard_of(contexts[1], contexts[2])
-    return np.append(shards, homes), np.hstack([grams, contexts]), np.append(owners, owners[shared])
+def _addresses(layout: Layout, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shard of every n-gram, the places of those that also ask their context's home, and those homes."""
+    shared = np.flatnonzero((layout.spread(grams[1]) > 1) & (layout.order > 2))
+    homes = layout.shard_of(grams[1].take(shared), grams[2].take(shared) if layout.order > 2 else 0)
+    return layout.shard_of(grams[1], grams[0]), shared, homes
+
+
+def _questions(layout: Layout, tokens: Ragged, wave: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shard, n-gram and document of every question that a block has for the shards of one wave."""
+    grams, is_due = layout.grams(tokens), np.arange(layout.shards) % wave.step == wave.start
+    shards, shared, homes = _addresses(layout, grams)
+    own, at_home = np.flatnonzero(is_due.take(shards)), np.flatnonzero(is_due.take(homes))
+    places = np.append(own, shared[at_home])
+    asked = grams.take(places, axis=1)
+    asked[0, len(own) :] = _NO_WORD
+    return np.append(shards[own], homes[at_home]), asked, tokens.owners()[places]
 
 
 def _shard_loads(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     loads = np.zeros(layout.shards, np.int64)
     for block in records(batches):
-        loads += np.bincount(_questions(layout, block_tokens(block))[0], minlength=layout.shards)
+        shards, _, homes = _addresses(layout, layout.grams(block_tokens(block)))
+        loads += np.bincount(shards, minlength=layout.shards) + np.bincount(homes, minlength=layout.shards)
     yield pa.record_batch({"shard": np.flatnonzero(loads), "tokens": loads[loads > 0]})
 
 
 def _ask(layout: Layout, route: Route, wave: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in records(batches):
-        number, (shards, grams, owners) = block["block"].as_py(), _questions(layout, block_tokens(block))
-        due = np.flatnonzero(shards % wave.step == wave.start)
+        number, (shards, grams, owners) = block["block"].as_py(), _questions(layout, block_tokens(block), wave)
         # Sorted and without negative numbers, the columns pack best.
-        due = due[np.argsort(row_keys([grams[1, due], grams[0, due] - _NO_WORD]))]
-        columns = [grams[0, due] - _NO_WORD, *grams[1:].take(due, axis=1), np.full(len(due), number), owners[due]]
-        yield from route.send(number, shards[due], columns).to_batches()
+        grams[0] -= _NO_WORD
+        order = sort_order(row_keys([grams[1], grams[0]]))
+        columns = [*grams.take(order, axis=1), np.full(len(order), number), owners[order]]
+        yield from route.send(number, shards[order], columns).to_batches()
 
 
 class _Shard:
@@ -118,10 +123,10 @@ class _Shard:
         self._layout, self._discounts, self._ngrams = layout, discounts, {}
         for table in map(unpack, stored["ngrams"].combine_chunks().flatten().to_pylist()):
             order = len(table) - 1
-            self._ngrams[order] = pd.Index(hashed(table[:-1])), np.append(discounts.kept(order, table[-1]), 0)
+            self._ngrams[order] = HashIndex(hashed(table[:-1])), np.append(discounts.kept(order, table[-1]), 0)
         parts = map(stored_contexts, *(stored[name].drop_null().to_pylist() for name in ("contexts", "backoffs")))
         contexts, self._totals, self._backoffs = map(np.concatenate, zip(*parts, (np.empty(0, np.int64), [1], [1.0])))
-        self._contexts = pd.Index(contexts)
+        self._contexts = HashIndex(contexts)
 
     def answers(self, grams: np.ndarray) -> np.ndarray:
         """What each question adds to its document's score, in units."""
@@ -129,7 +134,7 @@ class _Shard:
         units = np.zeros(len(is_token), np.int64)
         units[is_token] = _units(self._probabilities(grams.compress(is_token, axis=1)))
         for length in range(2, len(grams)):
-            contexts = self._contexts.get_indexer(hashed(grams[1 : 1 + length].compress(is_shared, axis=1)))
+            contexts = self._contexts.places(hashed(grams[1 : 1 + length].compress(is_shared, axis=1)))
             units[is_shared] += np.where(is_token[is_shared], -1, 1) * _units(self._backoffs[contexts])
         return units
 
@@ -137,9 +142,9 @@ class _Shard:
         """The probability of each n-gram's word after its context."""
         if len(grams) == 1:
             return self._discounts.unigram(grams[0])
-        known, kept = self._ngrams.get(len(grams)) or (pd.Index([], np.int64), np.zeros(1))
-        contexts = self._contexts.get_indexer(hashed(grams[1:]))
-        probabilities = kept[known.get_indexer(hashed(grams))] / self._totals[contexts]
+        known, kept = self._ngrams.get(len(grams)) or (HashIndex(np.empty(0, np.int64)), np.zeros(1))
+        contexts = self._contexts.places(hashed(grams[1:]))
+        probabilities = kept[known.places(hashed(grams))] / self._totals[contexts]
         unseen = np.flatnonzero(probabilities == 0)
         probabilities[unseen] = self._backoffs[contexts[unseen]] * self._probabilities(grams[:-1].take(unseen, axis=1))
         return probabilities

@@ -1,12 +1,13 @@
 """Columns of integers as compact bytes, so that one Spark row can carry thousands of tokens through a shuffle."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from shotlake.llm.arrays import run_offsets
+from shotlake.llm.arrays import Ragged, offsets_of, run_offsets
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -17,7 +18,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     parts = [bytes([len(widths), *widths])]
     for column, width in zip(columns, widths):
         for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            parts += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
@@ -25,11 +26,14 @@ def unpack(packed: bytes) -> np.ndarray:
     """The packed columns, as the rows of a matrix."""
     widths = packed[1 : 1 + packed[0]]
     planes = np.frombuffer(zstandard.decompress(packed[1 + len(widths) :]), np.uint8).reshape(sum(widths), -1)
-    columns = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
-    places = [(column, byte) for column, width in enumerate(widths) for byte in range(width)]
-    for (column, byte), plane in zip(places, planes):
-        columns[column, :, byte] = plane
-    return columns.view("<i8")[:, :, 0]
+    columns = np.empty((len(widths), planes.shape[1]), np.uint64)
+    for column, width, end in zip(columns, widths, accumulate(widths)):
+        values = planes[end - 1].astype(np.uint32 if width <= 4 else np.uint64)
+        for plane in planes[end - width : end - 1][::-1]:
+            values <<= 8
+            values |= plane
+        column[:] = values
+    return columns.view(np.int64)
 
 
 def unpack_each(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
@@ -43,13 +47,38 @@ def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
     for column in columns[1:]:
         radix = int(column.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * radix >= 1 << 63:
-            keys = np.unique(keys, return_inverse=True)[1]
+            keys = _ranks(keys)
         keys = keys * radix + column
     return keys
 
 
 def sum_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, ascending, the index of one of its rows and the sum of its counts."""
-    order = np.argsort(keys)
-    starts = run_offsets(keys[order])[:-1]
-    return order[starts], np.add.reduceat(counts[order], starts)
+    order = sort_order(keys)
+    offsets = run_offsets(keys.take(order))
+    return order.take(offsets[:-1]), np.diff(offsets_of(counts.take(order)).take(offsets))
+
+
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit integers.
+
+    NumPy sorts values several times faster than it finds their order. So each value takes its place along in its
+    low bits, and keys too wide for that are sorted by a part of their bits at a time, the lowest first.
+    """
+    place_bits, places = len(keys).bit_length(), np.arange(len(keys), dtype=np.uint64)
+    keys, order = (keys - keys.min(initial=0)).view(np.uint64), None
+    for shift in range(0, max(1, int(keys.max(initial=0)).bit_length()), 64 - place_bits):
+        tagged = keys.copy() if order is None else keys.take(order)
+        tagged >>= np.uint64(shift)
+        tagged <<= np.uint64(place_bits)
+        tagged |= places
+        tagged.sort()
+        tagged &= np.uint64((1 << place_bits) - 1)
+        order = tagged.view(np.int64) if order is None else order.take(tagged.view(np.int64))
+    return order
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    order, ranks = sort_order(keys), np.empty_like(keys)
+    ranks[order] = Ragged(order, run_offsets(keys[order])).owners()
+    return ranks
