@@ -9,6 +9,7 @@ from shotlake import Lake, Store
 from shotlake.jobs import JOBS
 from shotlake.reports import PublishedReports
 from shotlake.sources.buckets import BucketedTable
+from shotlake.sources.formats import write_table
 from shotlake.streaming.runner import Pace, StreamJob
 from tests import support
 
@@ -65,6 +66,24 @@ def test_a_resumed_build_sorts_shots_in_small_ranges(spark, league, tmp_path):
     assert largest_file(tmp_path / "shots_loc/000000-1-full") < 2 * TASK_ROWS
 
 
+def test_a_resumed_build_does_not_broadcast_large_totals_from_small_files(spark, league, tmp_path, monkeypatch):
+    monkeypatch.setattr("shotlake.session.MAX_BROADCAST_BYTES", 1000)
+    counts = [{"player_id": player, "season": 2015, "contested_shots_3pt": 3} for player in range(1000, 1500)]
+    support.land(league, "hustle_player", counts)
+    with support.stopping_at("summary"):
+        JOBS["build_all_tables"](spark, league, tmp_path)
+    plans = {}
+
+    def explain_and_write(rows, path, *layout):
+        plans[Path(path).parent.name] = support.final_plan(rows)
+        write_table(rows, path, *layout)
+
+    monkeypatch.setattr("shotlake.sources.tables.write_table", explain_and_write)
+    totals = JOBS["build_all_tables"](spark, league, tmp_path)
+    support.assert_matches_sql(totals, league, support.statement_of("build_all_tables"))
+    assert "Broadcast" not in plans["shots_contested"] + plans["players"]
+
+
 def test_a_stream_writes_rows_to_their_folders_as_it_reads_them(spark, tmp_path):
     shots = [support.shot(event, season=2014 + event % 2) for event in range(100)]
     job = StreamJob(spark, support.write_lake(tmp_path / "in", shot_detail=shots), tmp_path, Pace())
