@@ -10,10 +10,10 @@ from shotlake.functions.hexgrid import CELL
 from shotlake.lake import Lake
 from shotlake.operators.court_maps import with_pct
 from shotlake.operators.grouping import deal
-from shotlake.operators.selections import SELECTION, cells_by_selection, join_selections
+from shotlake.operators.selections import SELECTION, SelectionLookup, cells_by_selection
 from shotlake.operators.shots import complete_shots, three_pointers
 from shotlake.operators.totals import ENTITY_SEASON, entity_totals
-from shotlake.session import checkpoint, join_strategy, run_together
+from shotlake.session import checkpoint, run_together
 from shotlake.sources.inputs import input_files, read_input_files
 from shotlake.sources.store import Store
 from shotlake.sources.tables import COMPACT_AFTER
@@ -62,8 +62,7 @@ class LandedTotals:
 
     def cells(self, batches: Collection[int], selections: DataFrame) -> DataFrame:
         """The court cells of some stored ``selections`` in these batches. Only theirs are shuffled."""
-        keys = selections.hint(join_strategy(selections))
-        cells = join_selections(self.cell_batches.read(batches), keys, "left_semi")
+        cells = SelectionLookup(selections).join(self.cell_batches.read(batches))
         return with_pct(_summed_cells(cells, self.cell_count(batches)))
 
     def cell_count(self, batches: Collection[int]) -> int:

@@ -39,8 +39,8 @@ class SelectionData(NamedTuple):
 
     def narrowed(self, wanted: DataFrame) -> "SelectionData":
         """The data of the ``wanted`` selections. These are measured and read several times, so store them first."""
-        keys = wanted.hint(join_strategy(wanted))
-        return SelectionData(wanted, *(join_selections(rows, keys, "left_semi") for rows in (self.pairs, self.cells)))
+        lookup = selections.SelectionLookup(wanted)
+        return SelectionData(wanted, lookup.join_pairs(self.pairs), lookup.join(self.cells))
 
 
 def with_axes(rows: DataFrame, unfiltered: DataFrame) -> DataFrame:
@@ -79,11 +79,13 @@ def selection_charts(tables: ChartTables, selection: Selection = Selection()) ->
 
 def selection_data(tables: ChartTables, with_all: bool = False) -> SelectionData:
     """The data of all seasons, teams and players on offer, and on request of "everything"."""
+    # The players are looked up four times. Derived anew each time, their sorts would pile up in the same tasks.
+    tables = replace(tables, players=checkpoint(tables.players.select("id", "full_name")))
     offered = selections.offered_selections(tables, with_all)
     pairs = selections.contested_by_selection(_with_names(tables)).where(F.lit(with_all) | (F.col("kind") != ALL))
     offered, pairs = run_together(pairs.sparkSession, lambda: checkpoint(offered), lambda: checkpoint(pairs))
     cells = selections.cells_by_selection(tables.shots, with_all)
-    return SelectionData(offered, pairs, join_selections(cells, offered.hint(join_strategy(offered)), "left_semi"))
+    return SelectionData(offered, pairs, selections.SelectionLookup(offered).join(cells))
 
 
 def charts_of(data: SelectionData, unfiltered: DataFrame, cell_count: int = 0) -> Charts:

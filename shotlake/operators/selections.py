@@ -17,6 +17,7 @@ from shotlake.operators.court_maps import TEAM_SEASON, hex_accuracy, with_pct
 from shotlake.operators.entities import one_entity_per_id
 from shotlake.operators.reconcile import MEASURES
 from shotlake.operators.totals import PLAYER, TEAM
+from shotlake.session import join_strategy
 
 SEASON, ALL = "season", "all"
 SELECTION = ("kind", "selected_id")
@@ -80,6 +81,32 @@ def join_selections(rows: DataFrame, other: DataFrame, how: str = "inner", also_
     return rows.join(other.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
+class SelectionLookup:
+    """A stored table with one row per selection, measured once, by which larger tables are narrowed.
+
+    If it is too large to broadcast, each task hashes its share of it and the other table's rows stream past. A merge
+    join would sort those, and their keys compress so well that Spark would give one task many millions.
+    """
+
+    def __init__(self, table: DataFrame, also_on: Sequence[str] = ()):
+        self._table = table
+        self._also_on = also_on
+        self._is_small = join_strategy(table) == "broadcast"
+
+    def join(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows of the listed selections, for a table in which none has many, such as cells."""
+        table = self._table.hint("broadcast" if self._is_small else "shuffle_hash")
+        return join_selections(rows, table, how, self._also_on)
+
+    def join_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of the listed selections. The seasons and "everything" hold most, so theirs stay where they are."""
+        if self._is_small:
+            return self.join(pairs)
+        is_wide = F.col("kind").isin(SEASON, ALL)
+        wide = SelectionLookup(self._table.where(is_wide), self._also_on)
+        return wide.join(pairs.where(is_wide)).unionByName(self.join(pairs.where(~is_wide)))
+
+
 def resolve_tokens(picks: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Add the ``kind``, ``selected_id`` and ``full_name`` that each row's ``token`` stands for."""
     known = entity_kinds(players, teams).withColumn("token", F.col("selected_id").cast("string"))

@@ -13,8 +13,8 @@ from shotlake.landed_totals import LandedTotals
 from shotlake.operators import charts
 from shotlake.operators.changes import ADDED, KEPT, REMOVED, REWRITTEN, selection_changes
 from shotlake.operators.charts import AXES, Charts, SelectionData
-from shotlake.operators.selections import SELECTION, ChartTables, Selection, join_selections
-from shotlake.session import checkpoint, join_strategy, run_together
+from shotlake.operators.selections import SELECTION, ChartTables, Selection, SelectionLookup, join_selections
+from shotlake.session import checkpoint, run_together
 from shotlake.sources.store import Store
 
 
@@ -71,11 +71,11 @@ class PublishedReports:
         is_wanted = F.lit(True) if selection is None else selection.matches()
         entries = self.catalogue.read().where(is_wanted)
         in_use = {row.edition for row in entries.select("edition").distinct().collect()}
-        entries = entries.hint(join_strategy(entries))
+        lookup = SelectionLookup(entries, also_on=["edition"])
 
         def current(name: str) -> DataFrame:
             rows, how = self.editions[name].read(in_use).where(is_wanted), "inner" if name == "fit" else "left_semi"
-            return join_selections(rows, entries, how, also_on=["edition"]).drop("edition")
+            return (lookup.join_pairs(rows) if name == "points" else lookup.join(rows, how)).drop("edition")
 
         return Charts(*map(current, Charts._fields))
 

@@ -7,6 +7,7 @@ import pytest
 
 from shotlake import Lake, Store
 from shotlake.jobs import JOBS
+from shotlake.operators.charts import SelectionData
 from shotlake.reports import PublishedReports
 from shotlake.sources.buckets import BucketedTable
 from shotlake.sources.formats import write_table
@@ -105,6 +106,26 @@ def largest_task(rows) -> int:
     return max(size for _, size in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
 
 
+def test_stored_maps_are_not_sorted_when_selections_are_too_many_to_broadcast(spark, league, tmp_path, monkeypatch):
+    monkeypatch.setattr("shotlake.session.MAX_BROADCAST_BYTES", 1000)
+    changes = JOBS["republish_changed_selections"](spark, league, tmp_path).where("kind = 'player'")
+    support.assert_same_rows(changes.groupBy("action").sum("changed_cells", "mapped_shots"), [("added", 5000, 7000)])
+    reports = PublishedReports(Store(spark, tmp_path))
+    assert "Sort" not in support.final_plan(reports.read().cells)
+    assert "Sort" not in support.final_plan(reports.totals.cells({0}, reports.catalogue.read()))
+
+
+def test_the_pairs_of_everything_stay_spread_when_selections_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("shotlake.session.MAX_BROADCAST_BYTES", 1000)
+    takers = "stack(3, 'player', id, 'season', 2015 + id % 2, 'all', NULL) AS (kind, selected_id)"
+    pairs = spark.range(2000, numPartitions=10).selectExpr(takers, "id AS x_id")
+    keys = {("all", None), ("season", 2015), *(("player", player) for player in range(100))}
+    wanted = support.frame(spark, keys, "kind string, selected_id bigint")
+    narrowed = SelectionData(wanted, pairs, pairs.limit(0)).narrowed(wanted).pairs
+    support.assert_same_rows(narrowed, [pair for pair in support.rows_of(pairs) if pair[:2] in keys])
+    assert largest_task(narrowed) < 2 * TASK_ROWS
+
+
 def test_the_maps_of_players_are_shared_among_tasks(spark, league):
     maps = JOBS["hex_accuracy_by_player"](spark, league)
     support.assert_matches_sql(maps, league, support.statement_of("hex_accuracy_by_player"))
