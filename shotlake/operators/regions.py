@@ -1,15 +1,15 @@
 """Connected regions of hexagonal cells.
 
-The grid is cut into square tiles. Cells are first connected within each map's tile, which bounds what
-one task holds. Pieces that touch across a tile's edge are then joined by Spark. One tile covers the
-half court at the default cell size, so that second step usually has nothing to do.
+The grid is cut into square tiles. Cells are first connected and summed within each map's tile, which bounds
+what one task holds. Only the pieces on a tile's edge move again, to be joined with those they touch. One tile
+covers the half court at the default cell size, so that second step usually has nothing to do.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotlake.functions.common import sums
@@ -18,6 +18,9 @@ from shotlake.session import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_MEASURES = ("attempts", "made")
+_CELL_TYPE = "struct<hex_j int, hex_i int, attempts bigint, made bigint>"
+
 
 def connected_regions(cells: DataFrame, by: Sequence[str], tile_size: int = 128) -> DataFrame:
     """One row per maximal set of touching cells in a map, with its ``cells``, ``attempts`` and ``made``.
@@ -25,29 +28,37 @@ def connected_regions(cells: DataFrame, by: Sequence[str], tile_size: int = 128)
     A region is named by its first cell in the order of ``hex_j``, then ``hex_i``.
     """
     # The margin keeps shots just outside the lines in the same tile as the court.
-    shifted = [F.col(index) + tile_size // 4 for index in CELL]
-    tile = F.array(*(F.floor(index / tile_size) for index in shifted))
-    on_side, on_end = (F.pmod(index, tile_size).isin(0, tile_size - 1) for index in shifted)
+    margin = tile_size // 4
+    tile = F.array(*(F.floor((F.col(index) + margin) / tile_size) for index in CELL))
+
+    def on_edge(cell: Column) -> Column:
+        on_side, on_end = (F.pmod(cell[index] + margin, tile_size).isin(0, tile_size - 1) for index in CELL)
+        return on_side | on_end
 
-    first_cells = F.arrow_udf(_first_connected_cells, "array<struct<hex_j int, hex_i int>>")
-    tiles = checkpoint(
+    pieces_of = F.arrow_udf(_connected_pieces, f"array<array<{_CELL_TYPE}>>")
+    pieces = checkpoint(
         cells.groupBy(*by, tile)
-        .agg(F.sort_array(F.collect_list(F.struct("hex_j", "hex_i", "attempts", "made"))).alias("cell"))
-        .select(*by, "cell", first_cells("cell").alias("piece"))
-    )
-    pieces = tiles.select(*by, F.inline(F.arrays_zip("cell", "piece"))).select(*by, "piece", "cell.*")
-    across_edges = (
-        pieces.where(on_side | on_end)
-        .select(*by, tile.alias("own_tile"), F.col("piece").alias("other"), F.inline(touching_cells()))
-        .where(tile != F.col("own_tile"))
-    )
+        .agg(F.sort_array(F.collect_list(F.struct("hex_j", "hex_i", *_MEASURES).cast(_CELL_TYPE))).alias("cell"))
+        .select(*by, F.explode(pieces_of("cell")).alias("cell"))
+    ).withColumn("piece", F.expr("struct(cell[0].hex_j AS hex_j, cell[0].hex_i AS hex_i)"))
+    totals = {"cells": F.size("cell").cast("long"), **{name: _array_sum(f"cell.{name}") for name in _MEASURES}}
+    regions = pieces.withColumns(totals)
+
+    edge_cells = pieces.select(*by, "piece", F.inline("cell")).where(on_edge(F.struct(*CELL)))
+    reached = edge_cells.select(*by, tile.alias("own_tile"), F.col("piece").alias("other"), F.inline(touching_cells()))
+    across_edges = reached.where(tile != F.col("own_tile"))
     if not across_edges.isEmpty():
-        links = across_edges.join(pieces, [*by, *CELL]).select(*by, "piece", "other").distinct()
-        joined = pieces.join(_first_linked(checkpoint(links), by), [*by, "piece"], "left")
-        pieces = joined.withColumn("piece", F.coalesce("first", "piece"))
-    return pieces.groupBy(*by, "piece.hex_i", "piece.hex_j").agg(
-        F.count("*").alias("cells"), *sums("attempts", "made")
-    )
+        links = across_edges.join(edge_cells, [*by, *CELL]).select(*by, "piece", "other").distinct()
+        is_open = F.exists("cell", on_edge)
+        joined = regions.where(is_open).join(_first_linked(checkpoint(links), by), [*by, "piece"], "left")
+        merged = joined.groupBy(*by, F.coalesce("first", "piece").alias("piece")).agg(*sums(*totals))
+        regions = regions.where(~is_open).drop("cell").unionByName(merged)
+    return regions.select(*by, "piece.hex_i", "piece.hex_j", *totals)
+
+
+def _array_sum(name: str) -> Column:
+    """Like the aggregate, this skips nulls and is null without a value."""
+    return F.aggregate(name, F.lit(None).cast("long"), lambda total, value: F.coalesce(total + value, total, value))
 
 
 def _first_linked(links: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -66,8 +77,8 @@ def _first_linked(links: DataFrame, by: Sequence[str]) -> DataFrame:
         guesses = compared.select(*by, "piece", F.least("first", "offer").alias("first"))
 
 
-def _first_connected_cells(tiles: pa.Array) -> pa.Array:
-    """For each cell of each tile's sorted list, the first cell of the list that it is connected to."""
+def _connected_pieces(tiles: pa.Array) -> pa.Array:
+    """Each tile's sorted list of cells, split into sorted lists of those that are connected."""
     cells, lengths = tiles.flatten(), tiles.value_lengths().to_numpy()
     starts = np.concatenate([[0], np.cumsum(lengths)])
     tile_no = np.repeat(np.arange(len(tiles)), lengths)
@@ -87,6 +98,7 @@ def _first_connected_cells(tiles: pa.Array) -> pa.Array:
         np.minimum.at(first, np.maximum(first[one], first[other]), np.minimum(first[one], first[other]))
         while (first[first] != first).any():
             first = first[first]
-    names = ["hex_j", "hex_i"]
-    firsts = pa.StructArray.from_arrays([cells.field(name).take(first) for name in names], names)
-    return pa.ListArray.from_arrays(starts, firsts)
+    order = np.argsort(first, kind="stable")
+    piece_starts = np.flatnonzero(first[order] == order)
+    pieces = pa.ListArray.from_arrays(np.append(piece_starts, len(order)), cells.take(order))
+    return pa.ListArray.from_arrays(np.searchsorted(piece_starts, starts), pieces)

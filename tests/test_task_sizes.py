@@ -140,6 +140,14 @@ def test_hot_zones_are_connected_a_few_players_at_a_time(spark, league, monkeypa
     assert largest_task(tiles[0].selectExpr("explode(cell)")) < 2 * TASK_ROWS
 
 
+@pytest.mark.parametrize("stray_spots", [(), range(450, 490, 4)], ids=["on_court", "across_tiles"])
+def test_hot_zones_are_summed_in_the_tasks_that_connected_them(spark, league, stray_spots):
+    support.land(league, "shot_detail", [support.shot(-x, player_id=1001, loc_x=x) for x in stray_spots])
+    regions = JOBS["hot_zone_regions"](spark, league)
+    support.assert_matches_sql(regions, league, support.statement_of("hot_zone_regions"))
+    assert largest_task(regions) < 2 * TASK_ROWS
+
+
 def test_versions_are_shared_among_tasks_and_copies_shrink_before_they_move(spark, league):
     latest = JOBS["latest_shot_versions"](spark, league)
     support.assert_matches_sql(latest, league, support.statement_of("latest_shot_versions"))
